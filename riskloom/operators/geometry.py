@@ -1,0 +1,66 @@
+"""Array arithmetic on one block of weighted points, as tasks run it."""
+
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks get this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The mean distance to a cell's points lies between that to its centroid (a share of 0) and the
+# root mean square distance (a share of 1). Three or four evenly spread dimensions give this share.
+_VARIANCE_SHARE = 0.7
+_POINTS_PER_SLAB = 128
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per point and one column per centre."""
+    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre, the lowest on ties."""
+    return squared_distances(points, centres).argmin(axis=1)
+
+
+def cluster_sums(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """One row per cluster: its number of points, its weight and its weighted coordinate sums."""
+    terms = [None, weights, *(points.T * weights)]
+    return np.column_stack([np.bincount(labels, term, k) for term in terms])
+
+
+def silhouette_sums(
+    points: np.ndarray, weights: np.ndarray, cells: tuple, centre_sets: list[np.ndarray]
+) -> np.ndarray:
+    """The weighted sum of silhouettes in each cluster of each set, measured against the cells."""
+    centroids, cell_weights, variances = cells
+    members = [np.eye(len(centres))[nearest(centroids, centres)] * cell_weights[:, None] for centres in centre_sets]
+    all_members = np.hstack(members)
+    cell_terms = np.vstack([-2 * centroids.T, (centroids**2).sum(axis=1) + _VARIANCE_SHARE * variances, np.ones(len(centroids))])
+    point_terms = np.column_stack([points, np.ones(len(points)), (points**2).sum(axis=1)])
+
+    distance_sums = np.empty((len(points), all_members.shape[1]))
+    for start in range(0, len(points), _POINTS_PER_SLAB):
+        slab = slice(start, start + _POINTS_PER_SLAB)
+        squares = point_terms[slab] @ cell_terms
+        distance_sums[slab] = np.sqrt(np.abs(squares, out=squares), out=squares) @ all_members
+
+    totals = []
+    per_set = np.hsplit(distance_sums, np.cumsum([len(centres) for centres in centre_sets])[:-1])
+    for centres, member, sums in zip(centre_sets, members, per_set, strict=True):
+        labels = nearest(points, centres)
+        totals.append(np.bincount(labels, weights * _silhouettes(sums, member.sum(axis=0), labels), len(centres)))
+    return np.concatenate(totals)
+
+
+def _silhouettes(distance_sums: np.ndarray, cluster_weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point's silhouette; 0 if it is alone in its cluster or there is no other cluster."""
+    own = (np.arange(len(labels)), labels)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inside = distance_sums[own] / (cluster_weights[labels] - 1)
+        means = np.where(cluster_weights > 0, distance_sums / cluster_weights, np.inf)
+        means[own] = np.inf
+        outside = means.min(axis=1)
+        values = (outside - inside) / np.maximum(inside, outside)
+    return np.where((cluster_weights[labels] > 1) & np.isfinite(values), values, 0)
