@@ -1,9 +1,10 @@
-"""The four fraud classifiers, fitted by MLlib, behind one small scoring interface."""
+"""The four fraud classifiers behind one small interface for fitting, scoring and saving."""
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import storage
 from riskloom.functions.frames import assign, measure, project
 from riskloom.functions.sql import ident, literal
+from riskloom.modeling.boosting import BoostedClassifier, Booster, fit_boosters
 from riskloom.modeling.features import add_vector
 from riskloom.operators.metrics import DECISION_THRESHOLD
 from riskloom.schema import ROLES, SEED, Roles
 
-LOGISTIC, FOREST, BOOSTING, TREE = "logistic_regression", "random_forest", "gradient_boosting", "decision_tree"
+LOGISTIC = "logistic_regression"
+FOREST = "random_forest"
+BOOSTING = "gradient_boosting"
+TREE = "decision_tree"
 
 # Each model's untuned settings. ``c`` is the inverse L2 strength; a depth of None is unlimited.
 DEFAULT_SETTINGS = {
@@ -41,50 +46,30 @@ class LinearClassifier:
 
     def add_probability(self, inputs: DataFrame) -> DataFrame:
         terms = [f"{literal(weight)} * {ident(name)}" for name, weight in self.weights.items()]
-        return assign(inputs, {"probability": f"1 / (1 + exp(-({' + '.join([literal(self.intercept), *terms])})))"})
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        document = {"intercept": self.intercept, "weights": dict(self.weights)}
-        storage.save_document(spark, storage.join(folder, "classifier.json"), document)
+        log_odds = " + ".join([literal(self.intercept), *terms])
+        return assign(inputs, {"probability": f"1 / (1 + exp(-({log_odds})))"})
 
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """An MLlib tree, forest or boosted ensemble with the order of its features."""
+    """An MLlib decision tree or random forest, with the order of its features."""
 
-    model: classification.ProbabilisticClassificationModel
+    model: classification.DecisionTreeClassificationModel | classification.RandomForestClassificationModel
     features: Sequence[str]
 
     def add_probability(self, inputs: DataFrame) -> DataFrame:
         scored = self.model.transform(add_vector(inputs, self.features))
         return scored.select(*map(ident, inputs.columns), vector_to_array("probability")[1].alias("probability"))
 
-    def first_trees(self, spark: SparkSession, count: int) -> "TreeClassifier":
-        """The ensemble of the first trees, which is what a fit of that size would have given."""
+    def first_trees(self, count: int) -> "TreeClassifier":
+        """A smaller forest. Its trees are independent, so any of them are a fit of that size."""
         whole = self.model._java_obj
-        trees = spark._jvm.java.util.Arrays.copyOf(whole.trees(), count)
-        constructor = getattr(spark._jvm, whole.getClass().getName())
-        if isinstance(self.model, classification.GBTClassificationModel):
-            part = constructor(whole.uid(), trees, spark._jvm.java.util.Arrays.copyOf(whole.treeWeights(), count))
-        else:
-            part = constructor(whole.uid(), trees, whole.numFeatures(), whole.numClasses())
+        forest = getattr(SparkContext._jvm, whole.getClass().getName())
+        part = forest(whole.uid(), whole.trees()[:count], whole.numFeatures(), whole.numClasses())
         return TreeClassifier(type(self.model)(part), self.features)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().overwrite().save(storage.join(folder, "trees"))
-        document = {"mllib_model": type(self.model).__name__, "features": list(self.features)}
-        storage.save_document(spark, storage.join(folder, "classifier.json"), document)
-
 
-Classifier = LinearClassifier | TreeClassifier
-
-
-def load_classifier(spark: SparkSession, folder: str) -> Classifier:
-    document = storage.load_document(spark, storage.join(folder, "classifier.json"))
-    if "mllib_model" not in document:
-        return LinearClassifier(**document)
-    model = getattr(classification, document["mllib_model"]).load(storage.join(folder, "trees"))
-    return TreeClassifier(model, document["features"])
+Classifier = LinearClassifier | TreeClassifier | BoostedClassifier
 
 
 def predict(classifier: Classifier, inputs: DataFrame) -> DataFrame:
@@ -93,10 +78,30 @@ def predict(classifier: Classifier, inputs: DataFrame) -> DataFrame:
     return assign(classifier.add_probability(inputs), {"prediction": decision})
 
 
+def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) -> None:
+    """Write a classifier as JSON, and MLlib's trees in their own format beside it."""
+    if isinstance(classifier, TreeClassifier):
+        classifier.model.write().overwrite().save(storage.join(folder, "trees"))
+        document = {"kind": type(classifier.model).__name__, "features": list(classifier.features)}
+    else:
+        document = {"kind": type(classifier).__name__, **asdict(classifier)}
+    storage.save_document(spark, storage.join(folder, "classifier.json"), document)
+
+
+def load_classifier(spark: SparkSession, folder: str) -> Classifier:
+    """Read what :func:`save_classifier` wrote."""
+    document = storage.load_document(spark, storage.join(folder, "classifier.json"))
+    kind = document.pop("kind")
+    for plain in (LinearClassifier, BoostedClassifier):
+        if kind == plain.__name__:
+            return plain(**document)
+    return TreeClassifier(getattr(classification, kind).load(storage.join(folder, "trees")), **document)
+
+
 def training_rows(inputs: DataFrame, roles: Roles = ROLES) -> DataFrame:
     """Key, features and target, stored for the many passes that fitting makes.
 
-    Partitions are sized by the row count and filled by key, so that a seeded fit does not depend
+    Partitions are sized by the row count and filled by hash, so that a seeded fit does not depend
     on the layout of the input files.
     """
     stored = storage.materialize(project(inputs, [roles.key, *roles.model_features, roles.target]))
@@ -113,18 +118,21 @@ def fit_classifier(
 
     Rows of a single class leave nothing to learn, and give a model that always predicts it.
     """
-    chosen = resolve_settings(model_name, settings)
+    chosen, features = resolve_settings(model_name, settings), roles.model_features
     counts = measure(rows, {"rows": "count(*)", "frauds": f"count_if({ident(roles.target)} = 1)"})
     if counts["frauds"] in (0, counts["rows"]):
         log_odds = _CERTAIN_LOG_ODDS if counts["frauds"] else -_CERTAIN_LOG_ODDS
-        return LinearClassifier(log_odds, dict.fromkeys(roles.model_features, 0.0))
+        return LinearClassifier(log_odds, dict.fromkeys(features, 0.0))
+    if model_name == BOOSTING:
+        boosters = [Booster(chosen["learning_rate"])]
+        return fit_boosters(rows, features, roles.target, boosters, chosen["trees"], chosen["max_depth"])[0]
 
-    labelled = project(add_vector(rows, roles.model_features), ["features"], {"label": ident(roles.target)})
+    labelled = project(add_vector(rows, features), ["features"], {"label": ident(roles.target)})
     model = _estimator(model_name, chosen, counts["rows"]).fit(labelled)
     if model_name == LOGISTIC:
-        weights = dict(zip(roles.model_features, model.coefficients.toArray().tolist(), strict=True))
+        weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
         return LinearClassifier(model.intercept, weights)
-    return TreeClassifier(model, roles.model_features)
+    return TreeClassifier(model, features)
 
 
 def resolve_settings(model_name: str, settings: Mapping | None = None) -> dict:
@@ -139,13 +147,14 @@ def resolve_settings(model_name: str, settings: Mapping | None = None) -> dict:
 
 def _estimator(model_name: str, settings: Mapping, row_count: int):
     if model_name == LOGISTIC:
-        # MLlib averages the loss, so half the squared weights per c summed losses is 1 / (c * n).
+        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         return classification.LogisticRegression(
             regParam=1 / (settings["c"] * row_count), standardization=False, maxIter=_LOGISTIC_ITERATIONS
         )
     shared = {"maxDepth": settings["max_depth"] or _DEEPEST_TREE, "seed": SEED}
-    if model_name == FOREST:
-        return classification.RandomForestClassifier(numTrees=settings["trees"], featureSubsetStrategy="sqrt", **shared)
-    if model_name == BOOSTING:
-        return classification.GBTClassifier(maxIter=settings["trees"], stepSize=settings["learning_rate"], **shared)
-    return classification.DecisionTreeClassifier(impurity=settings["criterion"], **shared)
+    if model_name == TREE:
+        return classification.DecisionTreeClassifier(impurity=settings["criterion"], **shared)
+    # Cached node ids spare every level a walk from the root of each deep tree.
+    return classification.RandomForestClassifier(
+        numTrees=settings["trees"], featureSubsetStrategy="sqrt", cacheNodeIds=True, **shared
+    )

@@ -9,7 +9,7 @@ from riskloom import storage
 from riskloom.concurrency import concurrently
 from riskloom.functions.frames import aggregate, collect_bounded, small_frame
 from riskloom.functions.sql import ident
-from riskloom.modeling.classifiers import Classifier, LinearClassifier, load_classifier, predict
+from riskloom.modeling.classifiers import Classifier, LinearClassifier, load_classifier, predict, save_classifier
 from riskloom.modeling.features import FeatureEncoder, fit_gap_fills, model_input
 from riskloom.operators.cleaning import parse_times, standardize_categories
 from riskloom.operators.imputation import Imputer
@@ -65,7 +65,7 @@ class ScoringModel:
         spark = self.encoder.woe.bins.sparkSession
         self.encoder.save(folder)
         self.gaps.save(spark, storage.join(folder, MEDIANS_FILE))
-        self.classifier.save(spark, folder)
+        save_classifier(spark, folder, self.classifier)
 
     def _respelled(self, frame: DataFrame) -> DataFrame:
         require_columns(frame, self.roles.customer, self.roles.time, *self.roles.categories, *self.roles.numbers)

@@ -1,0 +1,64 @@
+"""A numeric table packed for the many scans of an iterative fit."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from riskloom.storage import materialize
+
+COLLECTED_BYTES = 64 << 20
+
+BlockFunction = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Thousands of rows per binary cell, so that a scan converts nothing row by row.
+
+    Functions see a block as an array of doubles with one array row per column of the table.
+    """
+
+    packed: DataFrame
+    width: int
+
+    @classmethod
+    def pack(cls, numbers: DataFrame) -> "Blocks":
+        """Store a frame of numeric columns, keeping its partitions."""
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch({"block": [np.array(batch.columns, dtype=float).tobytes()]})
+
+        return cls(materialize(numbers.mapInArrow(pack, "block binary")), len(numbers.columns))
+
+    def map(self, function: BlockFunction) -> "Blocks":
+        """Store the result of a function that keeps the number of columns."""
+        mapped = _per_task(self.packed, (self.width, -1), lambda blocks: map(function, blocks))
+        return Blocks(materialize(mapped), self.width)
+
+    def total(self, function: BlockFunction, shape: tuple[int, ...]) -> np.ndarray:
+        """Add up the function's results, arrays of ``shape``, over all blocks.
+
+        Each task returns one partial sum. If those would exceed :data:`COLLECTED_BYTES` together,
+        they are first merged on the executors.
+        """
+        partials = _per_task(self.packed, (self.width, -1), lambda blocks: [sum(map(function, blocks), np.zeros(shape))])
+        affordable = max(COLLECTED_BYTES // (8 * math.prod(shape)), 1)
+        if self.packed.rdd.getNumPartitions() > affordable:
+            partials = _per_task(partials.repartition(affordable), shape, lambda sums: [sum(sums, np.zeros(shape))])
+        return sum((np.frombuffer(found.block).reshape(shape) for found in partials.collect()), np.zeros(shape))
+
+
+def _per_task(
+    packed: DataFrame, shape: tuple[int, ...], task: Callable[[Iterable[np.ndarray]], Iterable[np.ndarray]]
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = (np.frombuffer(cell.as_py()).reshape(shape) for batch in batches for cell in batch.column(0))
+        for result in task(arrays):
+            yield pa.record_batch({"block": [result.tobytes()]})
+
+    return packed.mapInArrow(run, packed.schema)

@@ -1,20 +1,19 @@
 """Weighted points in a few dimensions, and a summary of them whose size does not grow."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign, measure, project
 from riskloom.functions.sql import all_of, ident, literal
+from riskloom.operators.blocks import Blocks
 
 # Cells can be halved this many times: the finest is 1/1024 of the points' extent.
 _DEPTH = 10
-_MAX_COLLECTED_PARTIALS = 2000
 
 
 class Cells(NamedTuple):
@@ -40,24 +39,12 @@ class Points:
         return self.frame.where(f"{present} AND {ident(self.weight)} > 0")
 
     @cached_property
-    def _numbers(self) -> DataFrame:
-        return project(self.complete, [], {name: f"double({ident(name)})" for name in (*self.columns, self.weight)})
+    def _blocks(self) -> Blocks:
+        return Blocks.pack(project(self.complete, [*self.columns, self.weight]))
 
     def total(self, function: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """Add up ``function(coordinates, weights)``, a vector of ``size``, over blocks of all points."""
-
-        def partial_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
-            for batch in batches:
-                block = np.column_stack([column.to_numpy() for column in batch.columns])
-                total += function(block[:, :-1], block[:, -1])
-            yield pa.record_batch({"total": [total]})
-
-        partials = self._numbers.mapInArrow(partial_total, "total array<double>")
-        if self._numbers.rdd.getNumPartitions() <= _MAX_COLLECTED_PARTIALS:
-            return sum((np.array(found.total) for found in partials.collect()), np.zeros(size))
-        merged = aggregate(partials.selectExpr("posexplode(total)"), ["pos"], {"total": "sum(col)"})
-        return np.array([found.total for found in sorted(merged.collect())])
+        """Add up ``function(coordinates, weights)``, a vector of ``size``, over all points."""
+        return self._blocks.total(lambda block: function(block[:-1].T, block[-1]), (int(size),))
 
     def summarize(self, splits: int, label: str = "0") -> Cells:
         """Cover all points with cells that are fine where the weight is and coarse elsewhere.

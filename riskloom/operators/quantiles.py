@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import aggregate, assign, measure
+from riskloom.functions.frames import aggregate, assign
 from riskloom.functions.sql import any_of, ident, literal
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -101,8 +101,8 @@ def approximate_quantiles(
     frame: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """Sketched quantiles of each column that has any value, from a single scan."""
-    found = measure(frame, {name: sketched_quantiles(ident(name), probabilities) for name in columns})
-    return {name: values for name, values in found.items() if values}
+    found = frame.approxQuantile(list(map(ident, columns)), list(probabilities), 1 / SKETCH_ACCURACY)
+    return {name: values for name, values in zip(columns, found, strict=True) if values}
 
 
 def _holder(cells: list[_Cell], rank: int) -> _Cell:

@@ -10,11 +10,11 @@ from riskloom import storage
 from riskloom.concurrency import job_pool
 from riskloom.functions.frames import project, small_frame
 from riskloom.functions.sql import literal
-from riskloom.modeling.classifiers import Classifier, fit_classifier, load_classifier, predict, training_rows
+from riskloom.modeling.classifiers import Classifier, fit_classifier, load_classifier, predict, save_classifier, training_rows
 from riskloom.modeling.features import FeatureEncoder, fit_features, fit_gap_fills, model_input
 from riskloom.modeling.scoring import MEDIANS_FILE
 from riskloom.modeling.splitting import IS_TEST, IS_TRAIN, IS_VALIDATION, add_split
-from riskloom.modeling.tuning import GRIDS, Grid, best_trial, grid_search, search_report
+from riskloom.modeling.tuning import GRIDS, Grid, grid_search, search_report
 from riskloom.operators.cleaning import standardize_categories
 from riskloom.operators.imputation import Imputer
 from riskloom.operators.metrics import CONFUSION, RATES, evaluate
@@ -115,7 +115,7 @@ def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> N
     winner = (best, True)
     test = _evaluate_all({winner: entrants[winner]}, inputs.where(IS_TEST), roles)[winner]
 
-    entrants[winner].save(spark, folder.model_dir)
+    save_classifier(spark, folder.model_dir, entrants[winner])
     lines = [
         (*entrant, *metrics.values(), entrant == winner, test["roc_auc"] if entrant == winner else None)
         for entrant, metrics in validation.items()
@@ -125,7 +125,7 @@ def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> N
     report = {
         "best_model": best,
         "test_metrics": test,
-        "winning_settings": {name: best_trial(search.trials).settings for name, search in searches.items()},
+        "winning_settings": {name: search.best.settings for name, search in searches.items()},
     }
     storage.save_document(spark, folder.file("training.json"), report)
 
