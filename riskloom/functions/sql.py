@@ -72,6 +72,15 @@ def struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
 
 
+def once(expression: str) -> str:
+    """A costly expression as a column that is computed once per row.
+
+    Catalyst gives each later filter its own copy of a plain projection, but does not look through
+    a generator.
+    """
+    return f"explode(array({expression}))"
+
+
 def rows(records: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns each input row into one output row per record."""
     return f"inline(array({', '.join(map(struct, records))}))"

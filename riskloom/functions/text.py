@@ -10,8 +10,12 @@ WHITE_SPACE = (
 
 
 def strip(text: str) -> str:
-    """The text without leading and trailing Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without leading and trailing Unicode white space.
+
+    Most texts begin and end with a visible ASCII character, which two bytes are enough to tell.
+    """
+    unpadded = f"{text} >= '!' AND {text} < '~' AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return f"if({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def standard_spelling(text: str) -> str:

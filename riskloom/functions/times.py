@@ -1,7 +1,7 @@
 """Expressions over times. None of them depends on the session's time zone."""
 
-from riskloom.functions.sql import case, literal
-from riskloom.functions.text import matches, strip
+from riskloom.functions.sql import literal
+from riskloom.functions.text import matches
 from riskloom.schema import CALENDAR
 
 MICROS_PER_DAY = 86_400_000_000
@@ -14,15 +14,11 @@ _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 def parse_instant(text: str) -> str:
     """ISO text as an instant. No zone means UTC; other text and impossible dates give null."""
-    bare = strip(text)
-    zoned = case(
-        [
-            (matches(bare, _DATE + _CLOCK + _ZONE), bare),
-            (matches(bare, _DATE + _CLOCK), f"concat({bare}, 'Z')"),
-            (matches(bare, _DATE), f"concat({bare}, 'T00:00:00Z')"),
-        ]
-    )
-    return f"try_cast({zoned} AS timestamp)"
+    spelling = literal(rf"(?U)\A\s*({_DATE}(?:{_CLOCK}{_ZONE}?)?)\s*\z")
+    completed = f"regexp_extract({text}, {spelling}, 1)"
+    for partial, ending in ((_DATE, "T00:00:00"), (_DATE + _CLOCK, "Z")):
+        completed = f"regexp_replace({completed}, {literal(f'^{partial}$')}, {literal(f'$0{ending}')})"
+    return f"try_cast(if({matches(text, _DATE + _CLOCK + _ZONE)}, {text}, {completed}) AS timestamp)"
 
 
 def as_instant(value: str, kind: str) -> str:

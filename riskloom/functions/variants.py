@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import project
+from riskloom.functions.frames import compile_apart, project
 from riskloom.functions.numbers import decimal_from_text, whole_digits
 from riskloom.functions.sql import case, ident, literal
 
@@ -66,8 +66,9 @@ def explode_records(frame: DataFrame, keep: Sequence[str], schema: Mapping[str,
     """
     exploded = frame.selectExpr(*map(ident, keep), "posexplode_outer(records) AS (place, record)")
     cells = {name: f"get(record.cells, int(array_position(record.names, {literal(name)})) - 1)" for name in schema}
-    located = project(exploded, keep, {"record_no": "coalesce(place + 1, 0)", **cells})
-    return project(located, [*keep, "record_no"], {name: _typed(name, kind) for name, kind in schema.items()})
+    located = compile_apart(project(exploded, keep, {"record_no": "coalesce(place + 1, 0)", **cells}))
+    typed = {name: _typed(name, kind) for name, kind in schema.items()}
+    return compile_apart(project(located, [*keep, "record_no"], typed))
 
 
 def _typed(name: str, kind: str) -> str:

@@ -8,10 +8,11 @@ from pyspark import SparkContext
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.functions.frames import assign, measure, project
-from riskloom.functions.sql import ident, literal
+from riskloom.functions.sql import ident, idents, literal
 from riskloom.modeling.boosting import BoostedClassifier, Booster, fit_boosters
 from riskloom.modeling.features import add_vector
 from riskloom.operators.metrics import DECISION_THRESHOLD
@@ -104,11 +105,11 @@ def training_rows(inputs: DataFrame, roles: Roles = ROLES) -> DataFrame:
     Partitions are sized by the row count and filled by hash, so that a seeded fit does not depend
     on the layout of the input files.
     """
-    stored = storage.materialize(project(inputs, [roles.key, *roles.model_features, roles.target]))
-    count, cores = stored.count(), inputs.sparkSession.sparkContext.defaultParallelism
+    rows = project(inputs, [roles.key, *roles.model_features, roles.target])
+    count, cores = rows.count(), inputs.sparkSession.sparkContext.defaultParallelism
     partitions = max(math.ceil(count / _ROWS_PER_PARTITION), min(cores, count // _ROWS_WORTH_A_TASK), 1)
-    columns = list(map(ident, stored.columns))
-    return storage.materialize(stored.repartition(partitions, *columns).sortWithinPartitions(*columns))
+    digest = F.expr(f"xxhash64({idents(rows.columns)})")
+    return storage.materialize(rows.repartition(partitions, digest).sortWithinPartitions(digest))
 
 
 def fit_classifier(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.concurrency import job_pool
-from riskloom.functions.frames import assign, project
+from riskloom.functions.frames import assign, compile_apart, project
 from riskloom.functions.sql import ident, idents, literal
 from riskloom.functions.times import whole_days_between
 from riskloom.operators.binning import with_classes
@@ -57,7 +57,7 @@ class FeatureEncoder:
         shared = project(profiles, [self.roles.customer, *AGGREGATES, *RFMS, *SEGMENT, "payment_count"])
         joined = attach_customers(self._weigh(payments), shared, self.roles)
         neutral = assign(joined, {name: f"coalesce({name}, 0D)" for name in AGGREGATES})
-        return add_calendar(neutral, self.roles.time, self.roles.zone)
+        return self._with_calendar(neutral)
 
     def transform_within(self, records: DataFrame, scope: str) -> DataFrame:
         """Encode each ``scope``'s records as if they were the whole table.
@@ -68,7 +68,7 @@ class FeatureEncoder:
         latest = f"max({ident(self.roles.time)}) OVER (PARTITION BY {ident(scope)})"
         measures = self._measures(customer)
         measures["recency"] = whole_days_between(measures.pop("last_time"), latest)
-        return add_calendar(self.encode_measures(assign(records, measures)), self.roles.time, self.roles.zone)
+        return self._with_calendar(self.encode_measures(assign(records, measures)))
 
     def profile_customers(self, payments: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
         """Each customer's finished features and ``extra`` aggregates, encoded before any join."""
@@ -102,7 +102,10 @@ class FeatureEncoder:
         return Roles(**storage.load_document(spark, storage.join(folder, "roles.json")))
 
     def _weigh(self, frame: DataFrame) -> DataFrame:
-        return self.woe.transform(self.scaler.transform(frame))
+        return compile_apart(self.woe.transform(self.scaler.transform(frame)))
+
+    def _with_calendar(self, frame: DataFrame) -> DataFrame:
+        return compile_apart(add_calendar(frame, self.roles.time, self.roles.zone))
 
     def _measures(self, over: str = "") -> dict[str, str]:
         amount, value = (self.scaler[name].expression(ident(name)) for name in (self.roles.amount, self.roles.value))

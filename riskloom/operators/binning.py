@@ -8,6 +8,7 @@ row, and each step is a single aggregate that serves all features.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -25,9 +26,10 @@ _RUNS_PER_OCTAVE = 2048
 
 
 class _Cut(NamedTuple):
-    """A cut just above ``value``, with the classes counted up to there."""
+    """A cut between the values ``below`` and ``above``, with the classes counted up to it."""
 
-    value: float
+    below: float
+    above: float | None
     good: int
     bad: int
 
@@ -64,11 +66,9 @@ def approximate_bins(tables: Sequence[DataFrame], features: Sequence[str], max_b
     for table, own in _assign_features(tables, features):
         medians = approximate_quantiles(table, own, [0.5])
         middle = case(((f"feature = {literal(name)}", literal(found[0])) for name, found in medians.items()), "0D")
-        run = {
-            "side": f"signum(value - {middle})",
-            "run": f"floor({_RUNS_PER_OCTAVE} * log2(abs(value - {middle})))",
-        }
-        parts.append(assign(_values(table, own, "double"), run))
+        offsets = assign(_values(table, own, "double"), {"offset": f"value - {middle}"})
+        run = {"side": "signum(offset)", "run": f"floor({_RUNS_PER_OCTAVE} * log2(abs(offset)))"}
+        parts.append(assign(offsets, run))
     runs = aggregate(
         reduce(DataFrame.union, parts),
         ["feature", "side", "run"],
@@ -95,43 +95,43 @@ def _values(table: DataFrame, features: Sequence[str], kind: str) -> DataFrame:
 
 def _grow_bins(runs: DataFrame, max_bins: int) -> DataFrame:
     """Greedy cuts between runs of values, given as ``feature, low, high, good, bad``."""
-    if max_bins < 1:
-        raise ValueError("max_bins must be at least 1")
-    totals = materialize(running_totals(runs, ["feature"], ["high"], ["good", "bad"]))
+    if max_bins < 2:
+        raise ValueError("max_bins must be at least 2")
+    totals = running_totals(runs, ["feature"], ["high"], ["good", "bad"], peek=["low", "good", "bad"])
+    # The best cut never parts two runs of one and the same class (Fayyad and Irani, 1992).
+    candidates = materialize(totals.where("next_low IS NULL OR (good + next_good > 0 AND bad + next_bad > 0)"))
+
     cuts: dict[str, list[_Cut]] = {}
-    bins = _examine_bins(totals, cuts)
     for _ in range(max_bins - 1):
-        offers = {feature: [found.best for found in own if found.best] for feature, own in bins.items()}
-        if not any(offers.values()):
+        features = _best_cuts(candidates, cuts)
+        further = {found.feature: _Cut(*found.cut) for found in features if found.cut}
+        if not further:
             break
-        for feature, offered in offers.items():
-            if offered:
-                best = max(offered)
-                cuts[feature] = sorted([*cuts.get(feature, []), _Cut(-best.lowness, best.good, best.bad)])
-        bins = _examine_bins(totals, cuts)
+        cuts |= {feature: sorted([*cuts.get(feature, []), cut]) for feature, cut in further.items()}
 
     lines = []
-    for feature, own in bins.items():
-        bounds = [None, *(_midpoint(left.high, right.low) for left, right in zip(own, own[1:])), None]
-        lines += [(feature, at + 1, bounds[at], bounds[at + 1], found.good, found.bad) for at, found in enumerate(own)]
+    for feature, _, all_good, all_bad in features:
+        inner = [(_midpoint(totals, feature, cut), cut.good, cut.bad) for cut in cuts.get(feature, [])]
+        edges = pairwise([(None, 0, 0), *inner, (None, all_good, all_bad)])
+        for number, ((lower, good_before, bad_before), (upper, good, bad)) in enumerate(edges, 1):
+            lines.append((feature, number, lower, upper, good - good_before, bad - bad_before))
     return small_frame(runs.sparkSession, lines, BINS_SCHEMA)
 
 
-def _examine_bins(totals: DataFrame, cuts: dict[str, list[_Cut]]) -> dict[str, list[Row]]:
-    """Each feature's current bins in rising order, with the best cut that each one offers."""
+def _best_cuts(candidates: DataFrame, cuts: dict[str, list[_Cut]]) -> list[Row]:
+    """Each feature's class totals and the further ``cut`` that gains most, the lowest on ties."""
     made = [(f"feature = {literal(feature)}", cut) for feature, own in cuts.items() for cut in own]
     start = case(
-        ((f"{mine} AND high > {literal(cut.value)}", literal([cut.good, cut.bad])) for mine, cut in reversed(made)),
+        ((f"{mine} AND high > {literal(cut.below)}", literal([cut.good, cut.bad])) for mine, cut in reversed(made)),
         "array(0L, 0L)",
     )
     end = case(
-        ((f"{mine} AND high <= {literal(cut.value)}", literal([cut.good, cut.bad])) for mine, cut in made),
+        ((f"{mine} AND high <= {literal(cut.below)}", literal([cut.good, cut.bad])) for mine, cut in made),
         "array(total_good, total_bad)",
     )
     sides = assign(
-        assign(totals, {"bin_start": start, "bin_end": end}),
+        assign(candidates, {"bin_start": start, "bin_end": end}),
         {
-            "rows_before": "bin_start[0] + bin_start[1]",
             "left_good": "double(running_good - bin_start[0])",
             "left_bad": "double(running_bad - bin_start[1])",
             "right_good": "double(bin_end[0] - running_good)",
@@ -142,24 +142,16 @@ def _examine_bins(totals: DataFrame, cuts: dict[str, list[_Cut]]) -> dict[str, l
     left, right = "(left_good + left_bad)", "(right_good + right_bad)"
     gain = f"2 * pow(left_good * right_bad - left_bad * right_good, 2) / ({left} * {right} * ({left} + {right}))"
     possible = f"{right} > 0 AND left_good + right_good > 0 AND left_bad + right_bad > 0"
-    offer = f"struct({gain} AS gain, -high AS lowness, running_good AS good, running_bad AS bad)"
-    examined = aggregate(
-        sides,
-        ["feature", "rows_before"],
-        {
-            "low": "min(low)",
-            "high": "max(high)",
-            "good": "sum(good)",
-            "bad": "sum(bad)",
-            "best": f"max(if({possible}, {offer}, NULL))",
-        },
-    )
-    bins = {}
-    for found in sorted(examined.collect(), key=lambda found: (found.feature, found.rows_before)):
-        bins.setdefault(found.feature, []).append(found)
-    return bins
-
-
-def _midpoint(below: float, above: float) -> float:
-    middle = below / 2 + above / 2
-    return middle if below <= middle < above else below
+    offer = f"struct(-{gain}, struct(high, next_low, running_good, running_bad) AS cut)"
+    figures = {"cut": f"min(if({possible}, {offer}, NULL)).cut", "good": "max(total_good)", "bad": "max(total_bad)"}
+    return aggregate(sides, ["feature"], figures).collect()
+
+
+def _midpoint(runs: DataFrame, feature: str, cut: _Cut) -> float:
+    above = cut.above
+    if above is None:
+        # The cut is at the end of a slice, so its upper neighbour has to be looked up.
+        higher = runs.where(f"feature = {literal(feature)} AND low > {literal(cut.below)}")
+        above = measure(higher, {"above": "min(low)"})["above"]
+    middle = cut.below / 2 + above / 2
+    return middle if cut.below <= middle < above else cut.below

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign
 from riskloom.functions.numbers import whole_digits
-from riskloom.functions.sql import all_of, any_of, ident, literal, rows
+from riskloom.functions.sql import all_of, any_of, ident, literal, once, rows
 from riskloom.functions.text import standard_spelling
 from riskloom.functions.times import as_instant, calendar_parts, wall_clock
 from riskloom.operators.imputation import Imputer, fit_imputer
@@ -68,9 +68,7 @@ def instant_of(frame: DataFrame, column: str) -> str:
 def parse_times(frame: DataFrame, column: str, output: str | None = None) -> DataFrame:
     """Read a column as instants, in place or into ``output``, and drop the rows that have none."""
     output = output or column
-    # Behind a generator the text is parsed once; a plain filter would get its own copy of the parse.
-    parsed = assign(frame, {output: f"explode(array({instant_of(frame, column)}))"})
-    return parsed.where(f"{ident(output)} IS NOT NULL")
+    return drop_incomplete(_with_instants(frame, column, output), [output])
 
 
 def add_calendar(frame: DataFrame, column: str, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -112,11 +110,15 @@ class Cleaner:
         """Drop the junk columns and fill the gaps."""
         return self.imputer.transform(_without_junk(raw, self.rules))
 
-    def finish(self, distinct: DataFrame) -> DataFrame:
-        """Parse times, dropping rows without one, and give codes and categories one spelling."""
-        typed = codes_to_text(parse_times(distinct, self.rules.time), self.rules.codes)
+    def convert(self, distinct: DataFrame) -> DataFrame:
+        """Parse times, leaving null for bad ones, and give codes and categories one spelling."""
+        typed = codes_to_text(_with_instants(distinct, self.rules.time, self.rules.time), self.rules.codes)
         return standardize_categories(typed, self.rules.categories)
 
+    def finish(self, distinct: DataFrame) -> DataFrame:
+        """:meth:`convert` the rows and drop those without a time."""
+        return drop_incomplete(self.convert(distinct), [self.rules.time])
+
     def transform(self, raw: DataFrame) -> DataFrame:
         """All steps on a batch."""
         return self.finish(self.fill(raw).distinct())
@@ -158,5 +160,9 @@ class Cleaner:
         )
 
 
+def _with_instants(frame: DataFrame, column: str, output: str) -> DataFrame:
+    return assign(frame, {output: once(instant_of(frame, column))})
+
+
 def _without_junk(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     return nan_to_null(raw.drop(*rules.junk))

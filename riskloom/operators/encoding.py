@@ -1,8 +1,8 @@
 """Label codes and one-hot indicators for category columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from riskloom.functions.frames import aggregate, assign, collect_bounded, long_f
 from riskloom.functions.sql import ident, literal
 from riskloom.operators.dictionary import Dictionary
 from riskloom.operators.ordering import number_rows
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import read_table, write_table
 
 NULL_NAME = "nan"
 MAX_INDICATOR_COLUMNS = 2000
@@ -22,63 +22,58 @@ _LEVELS = "feature string, category string, code int"
 class _LevelEncoder:
     """An encoder defined by ``levels``: every ``feature``'s categories with a ``code`` from 0."""
 
+    columns: Sequence[str]
     levels: DataFrame
 
-    def save(self, path: str) -> None:
-        """Write the ordered levels to a ``.parquet`` path."""
-        write_table(self.levels, path)
+    def save(self, folder: str) -> None:
+        write_table(self.levels, storage.join(folder, "levels.parquet"))
+        storage.save_document(self.levels.sparkSession, storage.join(folder, "columns.json"), list(self.columns))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str):
-        return cls(spark.read.schema(_LEVELS).parquet(path))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        levels = read_table(spark, storage.join(folder, "levels.parquet"), _LEVELS)
+        return cls(storage.load_document(spark, storage.join(folder, "columns.json")), levels)
 
-    @cached_property
-    def _shapes(self) -> dict[str, tuple[int, int | None]]:
-        """Each feature's number of levels, and the code of its null level if it has one."""
-        shape = {"levels": "count(*)", "null_code": "max(if(category IS NULL, code, NULL))"}
-        found = aggregate(self.levels, ["feature"], shape).collect()
-        return {feature: (levels, null_code) for feature, levels, null_code in found}
+    @property
+    def _code_columns(self) -> dict[str, str]:
+        return {f"_code_{name}": name for name in self.columns}
 
-    def _with_codes(self, frame: DataFrame) -> tuple[DataFrame, Mapping[str, str]]:
-        """The frame with a code column per fitted feature, and ``{code column: feature}``."""
-        outputs = {f"_code_{name}": name for name in frame.columns if name in self._shapes}
-        return Dictionary(self.levels, "code").look_up(frame, outputs), outputs
+    def _with_codes(self, frame: DataFrame) -> DataFrame:
+        return Dictionary(self.levels, "code").look_up(frame, self._code_columns)
 
 
 class LabelEncoder(_LevelEncoder):
     """Replaces categories by their place in code point order. A null counts as the text 'nan'."""
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "LabelEncoder":
-        return cls(_find_levels(_name_nulls(frame, columns), columns))
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
+        return cls(columns, _find_levels(_name_nulls(frame, columns), columns))
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Encode the fitted columns in place. A category that fitting never saw gives null."""
-        fitted = [name for name in frame.columns if name in self._shapes]
-        coded, outputs = self._with_codes(_name_nulls(frame, fitted))
-        return assign(coded, {name: ident(code) for code, name in outputs.items()}).drop(*outputs)
+        coded = self._with_codes(_name_nulls(frame, self.columns))
+        return assign(coded, {name: ident(code) for code, name in self._code_columns.items()}).drop(*self._code_columns)
 
 
 class OneHotEncoder(_LevelEncoder):
     """Turns categories into 0/1 indicators. Null is a last level; unseen values give all zeros."""
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
-        return cls(_find_levels(frame, columns))
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
+        return cls(columns, _find_levels(frame, columns))
 
-    def add_flags(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def add_flags(self, frame: DataFrame) -> DataFrame:
         """Add ``<column>_flags``, one element per level, and the set one's ``<column>_name``."""
-        coded, outputs = self._with_codes(frame)
-        added = {}
-        for name in columns:
-            levels, null_code = self._shapes.get(name, (0, None))
-            known = ident(f"_code_{name}") if levels else "NULL"
-            code = f"int(if({ident(name)} IS NULL, {literal(null_code)}, {known}))"
-            flags = f"concat(array_repeat(0D, {code}), array(1D), array_repeat(0D, {levels - 1} - {code}))"
-            label = f"concat({literal(name + '_')}, {_null_named(name)})"
-            added[f"{name}_flags"] = f"coalesce({flags}, array_repeat(0D, {levels}))"
-            added[f"{name}_name"] = f"if({code} IS NULL, NULL, {label})"
-        return assign(coded, added).drop(*outputs)
+        shape = {"levels": "count(*)", "null_code": "max(if(category IS NULL, code, NULL))"}
+        shapes = {feature: own for feature, *own in aggregate(self.levels, ["feature"], shape).collect()}
+        flags, names = {}, {}
+        for code_column, name in self._code_columns.items():
+            levels, null_code = shapes.get(name, (0, None))
+            code = f"int(if({ident(name)} IS NULL, {literal(null_code)}, {ident(code_column)}))"
+            one_set = f"concat(array_repeat(0D, {code}), array(1D), array_repeat(0D, {levels - 1} - {code}))"
+            flags[f"{name}_flags"] = f"coalesce({one_set}, array_repeat(0D, {levels}))"
+            names[f"{name}_name"] = f"if({code} IS NULL, NULL, concat({literal(name + '_')}, {_null_named(name)}))"
+        return assign(self._with_codes(frame), flags | names).drop(*self._code_columns)
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace each fitted column by one ``<column>_<value>`` column per level, for flat files."""
@@ -90,7 +85,7 @@ class OneHotEncoder(_LevelEncoder):
             while name.lower() in indicators:
                 name += "_"
             indicators[name.lower()] = name, f"double(string({ident(feature)}) <=> {literal(category)})"
-        return assign(frame, dict(indicators.values())).drop(*{level.feature for level in levels})
+        return assign(frame, dict(indicators.values())).drop(*self.columns)
 
 
 def _null_named(column: str) -> str:

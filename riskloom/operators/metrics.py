@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import aggregate, assign, project
+from riskloom.functions.frames import aggregate, assign, long_form, project, small_frame
 from riskloom.functions.numbers import ratio
 from riskloom.functions.sql import ident, literal
 from riskloom.operators.ordering import running_totals
@@ -65,6 +65,17 @@ def evaluate(
     return project(figures, [*groups, *CONFUSION], RATES | {"roc_auc": "roc_auc"})
 
 
+def column_aucs(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """The exact AUC of each column taken as a score, over the labelled rows where it is not null."""
+    scores = long_form(frame, columns, "double", [target], ("score_column", "score"))
+    every_column = small_frame(frame.sparkSession, [(name,) for name in columns], "score_column string")
+    return project(
+        every_column.join(evaluate(scores, "score", target, ["score_column"]), "score_column", "left"),
+        ["score_column"],
+        {"positives": "coalesce(tp + fn, 0)", "negatives": "coalesce(fp + tn, 0)", "roc_auc": "roc_auc"},
+    )
+
+
 def threshold_metrics(frame: DataFrame, score: str, target: str) -> DataFrame:
     """Confusion counts and rates of the rule "fraud if score >= threshold" at every distinct score."""
     below = {"fn": "running_positives - positives", "tn": "running_negatives - negatives"}

@@ -16,30 +16,35 @@ from riskloom.storage import materialize
 
 
 def running_totals(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str], peek: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_<column>``, up to and including each row, and the group's ``total_<column>``.
 
     Rows run in ascending order of the ``order`` columns, which must tell a group's rows apart.
+    For the columns in ``peek``, ``next_<column>`` is the following row's value, or null where the
+    group or its slice ends.
     """
     ranged = frame.repartitionByRange(*map(ident, [*groups, *order]))
     # Range bounds come from a random sample, so the slices are stored before they are read twice.
     sliced = materialize(assign(ranged, {"_slice": "spark_partition_id()"}))
+    slices = sliced.rdd.getNumPartitions()
 
     part = idents(["_slice", *groups])
-    so_far = f"ORDER BY {idents(order)} ROWS UNBOUNDED PRECEDING"
+    in_order = f"PARTITION BY {part} ORDER BY {idents(order)}"
+    following = {f"next_{name}": f"lead({ident(name)}) OVER ({in_order})" for name in peek}
     sums = {}
     for name in columns:
-        sums[f"running_{name}"] = f"sum({ident(name)}) OVER (PARTITION BY {part} {so_far})"
-        sums[f"total_{name}"] = f"sum({ident(name)}) OVER (PARTITION BY {part})"
-    within_slices = assign(sliced, sums)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return within_slices.drop("_slice")
+        from_start = f"sum({ident(name)}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING"
+        sums[f"running_{name}"] = f"{from_start} AND CURRENT ROW)"
+        sums[f"total_{name}"] = f"{from_start} AND UNBOUNDED FOLLOWING)"
+    if slices <= 1:
+        return project(sliced, frame.columns, following | sums)
 
-    offsets = F.broadcast(_slice_offsets(sliced, groups, columns))
-    joined = assign(within_slices, {"_part": f"struct({part})"}).join(offsets, "_part", "left")
+    # Hashing would put several slices into some tasks and none into others.
+    within_slices = assign(sliced.repartitionById(slices, "_slice"), following | sums | {"_part": f"struct({part})"})
+    joined = within_slices.join(F.broadcast(_slice_offsets(sliced, groups, columns)), "_part", "left")
     shifted = {name: f"{ident(name)} + coalesce({ident('_' + name)}, 0)" for name in sums}
-    return project(joined, frame.columns, shifted)
+    return project(joined, [*frame.columns, *following], shifted)
 
 
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from riskloom.functions.frames import aggregate, assign, measure, project
 from riskloom.functions.sql import all_of, ident, literal
 from riskloom.operators.blocks import Blocks
 
-# Cells can be halved this many times: the finest is 1/1024 of the points' extent.
-_DEPTH = 10
+# Cells can be halved this many times: the finest is 1/256 of the points' extent.
+_DEPTH = 8
 
 
 class Cells(NamedTuple):
@@ -46,19 +46,22 @@ class Points:
         """Add up ``function(coordinates, weights)``, a vector of ``size``, over all points."""
         return self._blocks.total(lambda block: function(block[:-1].T, block[-1]), (int(size),))
 
-    def summarize(self, splits: int, label: str = "0") -> Cells:
+    def summarize(self, splits: int, label: str | None = None) -> Cells:
         """Cover all points with cells that are fine where the weight is and coarse elsewhere.
 
         Spark aggregates the points on nested grids and picks the ``splits`` cells in which halving
         removes most distortion, so the result has at most ``splits * 2^dimensions`` cells. Points
         that differ in the expression ``label`` share no cell, and each label has its own budget.
         """
-        parents = self._parents(label)
-        distortion = "weight * pow(4, level) DESC, place"
-        ranked = assign(parents, {"rank": f"row_number() OVER (PARTITION BY label ORDER BY {distortion})"})
+        parents = assign(self._parents(label or "0"), {"priority": "-weight * pow(4, level)"})
+        if label:
+            ranked = assign(parents, {"rank": "row_number() OVER (PARTITION BY label ORDER BY priority, place)"})
+            chosen = ranked.where(f"rank <= {splits}").collect()
+        else:
+            chosen = parents.orderBy("priority", "place").take(splits)
 
         leaves = {}
-        for parent in sorted(ranked.where(f"rank <= {splits}").collect(), key=lambda found: found.rank):
+        for parent in sorted(chosen, key=lambda found: found.priority):
             # A cell with one child was skipped, so the leaf that this split replaces may be coarser.
             for up in range(_DEPTH - parent.level):
                 leaves.pop((parent.label, parent.level + up, tuple(at >> up for at in parent.place)), None)

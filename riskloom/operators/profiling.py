@@ -6,7 +6,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign, long_form, project, small_frame
-from riskloom.functions.sql import ident, literal, rows, struct
+from riskloom.functions.numbers import clip
+from riskloom.functions.sql import ident, idents, literal, rows, struct
 from riskloom.operators.ordering import number_rows
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles, sketched_quantiles
 from riskloom.schema import numeric_columns
@@ -149,22 +150,21 @@ def correlation_matrix(frame: DataFrame) -> DataFrame:
     if not columns:
         raise ValueError("The table has no numeric columns to correlate")
     pairs = list(combinations_with_replacement(columns, 2))
-    values = frame.selectExpr(
-        rows(
-            {"pair": str(number), "x": f"double({ident(a)})", "y": f"double({ident(b)})"}
-            for number, (a, b) in enumerate(pairs)
-        )
-    ).where("x IS NOT NULL AND y IS NOT NULL")
-    every_pair = small_frame(
-        frame.sparkSession, [(number, None, None) for number in range(len(pairs))], "pair int, x double, y double"
-    )
+    firsts, seconds = (literal([columns.index(name) for name in side]) for side in zip(*pairs, strict=True))
+    numbers = project(frame, [], {"numbers": f"cast(array({idents(columns)}) AS array<double>)"})
+    values = project(
+        assign(numbers, {"pair": f"explode(sequence(0, {len(pairs) - 1}))"}),
+        ["pair"],
+        {"x": f"numbers[{firsts}[pair]]", "y": f"numbers[{seconds}[pair]]"},
+    ).dropna()
+    no_values = [(number, None, None) for number in range(len(pairs))]
+    every_pair = small_frame(frame.sparkSession, no_values, "pair int, x double, y double")
+    # A constant's variance can come out a hair above zero, so constancy is read off the extremes.
+    pearson = clip("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))", -1.0, 1.0)
     coefficients = aggregate(
         values.union(every_pair),
         ["pair"],
-        {
-            "pair_count": "count(x)",
-            "correlation": "if(min(x) < max(x) AND min(y) < max(y), greatest(-1, least(1, corr(x, y))), NULL)",
-        },
+        {"pair_count": "count(x)", "correlation": f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL)"},
     )
     names = f"{literal(pairs)}[pair]"
     mirrored = assign(coefficients, {"names": f"explode(array_distinct(array({names}, reverse({names}))))"})

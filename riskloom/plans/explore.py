@@ -45,7 +45,7 @@ def explore_raw(
     with job_pool(raw.sparkSession) as submit:
         writes = [submit(write_report, name, build) for name, build in reports.items()]
         overview = profiling.table_overview(raw)
-        write_table(overview.coalesce(1), storage.join(output_dir, "overview.parquet"))
+        write_table(overview, storage.join(output_dir, "overview.parquet"))
         for write in writes:
             write.result()
     return overview

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom import storage
 from riskloom.concurrency import concurrently
-from riskloom.operators.cleaning import RULES, Cleaner, CleaningRules
+from riskloom.operators.cleaning import RULES, Cleaner, CleaningRules, drop_incomplete
 from riskloom.plans.ingest import quarantine
 from riskloom.schema import SHEET_TRANSACTION
 from riskloom.sources.sinks import write_table
@@ -25,11 +25,11 @@ class Preprocessed(NamedTuple):
 def preprocess(raw: DataFrame, output_dir: str, rules: CleaningRules = RULES) -> Preprocessed:
     """Clean ``raw`` by the rules into ``clean.csv`` and ``clean.json``, replacing earlier ones.
 
-    The one shuffle, which removes repeated rows, is stored so that both outputs share it.
+    There is one shuffle, which removes repeated rows. Its converted result serves both outputs.
     """
     cleaner = Cleaner.fit(raw, rules)
-    distinct = storage.materialize(cleaner.fill(raw).distinct())
-    clean = cleaner.finish(distinct)
+    distinct = storage.materialize(cleaner.convert(cleaner.fill(raw).distinct()))
+    clean = drop_incomplete(distinct, [rules.time])
     writes = [partial(write_table, clean, storage.join(output_dir, name)) for name in ("clean.csv", "clean.json")]
     loaded, different, *_ = concurrently(raw.sparkSession, [raw.count, distinct.count, *writes])
 

@@ -120,8 +120,8 @@ def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> N
         (*entrant, *metrics.values(), entrant == winner, test["roc_auc"] if entrant == winner else None)
         for entrant, metrics in validation.items()
     ]
-    write_table(small_frame(spark, lines, _LEADERBOARD).coalesce(1), folder.file("leaderboard.parquet"))
-    write_table(search_report(spark, searches).coalesce(1), folder.file("grid_search.parquet"))
+    write_table(small_frame(spark, lines, _LEADERBOARD), folder.file("leaderboard.parquet"))
+    write_table(search_report(spark, searches), folder.file("grid_search.parquet"))
     report = {
         "best_model": best,
         "test_metrics": test,

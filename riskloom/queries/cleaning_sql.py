@@ -1,7 +1,9 @@
 """DuckDB SQL for the results of the cleaning queries."""
 
 from riskloom.operators.cleaning import RULES
-from riskloom.queries.shared_sql import each, instant, respelled, stacked, stripped
+from riskloom.queries.cleaning import WHOLE_NUMBER_CANDIDATES
+from riskloom.queries.shared_sql import each, instant, respelled, stripped
+from riskloom.schema import SHEET_TRANSACTION
 
 _MODE = """coalesce({0}, (
     SELECT {0} FROM raw_transactions WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS {0}"""
@@ -29,19 +31,19 @@ IMPUTE_MISSING = f"""
 
 REMOVE_DUPLICATES = "SELECT *, count(*) AS copies FROM raw_transactions GROUP BY ALL"
 
-_FROM_TEXT = f"""
-    SELECT '{{0}}' AS column_name, 'string' AS old_type, {{0}} IS NOT NULL AS present,
-        if(regexp_full_match({stripped("{0}")}, '[+-]?[0-9]+'), try_cast({stripped("{0}")} AS BIGINT), NULL) AS whole
-    FROM raw_transactions"""
-_FROM_NUMBER = "SELECT '{0}', 'double', {0} IS NOT NULL, try_cast(trunc({0}) AS BIGINT) FROM raw_transactions"
+_WHOLE_NUMBER = {
+    "string": f"if(regexp_full_match({stripped('{0}')}, '[+-]?[0-9]+'), {stripped('{0}')}, NULL)",
+    "double": "trunc({0})",
+}
 
-CONVERT_TYPES = f"""
-    SELECT column_name, count(*) FILTER (present AND whole IS NULL) AS failed_count,
-        failed_count = 0 AS converted, if(converted, 'bigint', old_type) AS result_type,
+CONVERT_TYPES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count({name}) - count(whole) AS failed_count,
+        failed_count = 0 AS converted, if(converted, 'bigint', '{kind}') AS result_type,
         if(converted, coalesce(sum(whole), 0)::DOUBLE, NULL) AS converted_sum
-    FROM ({stacked(_FROM_TEXT, ("account_id", "unnamed_17"))}
-        UNION ALL {stacked(_FROM_NUMBER, ("country_code", "amount", "pricing_strategy"))})
-    GROUP BY column_name, old_type"""
+    FROM (SELECT {name}, try_cast({each(_WHOLE_NUMBER[kind], [name])} AS BIGINT) AS whole FROM raw_transactions)"""
+    for name, kind in SHEET_TRANSACTION.items()
+    if name in WHOLE_NUMBER_CANDIDATES
+)
 
 PARSE_TIMESTAMPS = f"""
     SELECT transaction_id, transaction_start_time AS time_text, {_INSTANT} AS utc_time,

@@ -44,16 +44,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product category and channel as 0/1 indicators; the levels are saved for later data."""
     payments = _payments(spark, data_dir).select(ROLES.key, *ROLES.one_hot)
     encoder = OneHotEncoder.fit(payments, ROLES.one_hot)
-    encoder.save(join(new_folder(spark, "encoder"), "levels.parquet"))
-    added = [f"{name}_{part}" for part in ("flags", "name") for name in ROLES.one_hot]
-    return encoder.add_flags(payments, ROLES.one_hot).select(ROLES.key, *added)
+    encoder.save(new_folder(spark, "encoder"))
+    return encoder.add_flags(payments).drop(*ROLES.one_hot)
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency, country and provider as dense codes; the class lists are saved for later data."""
     payments = _payments(spark, data_dir).select(ROLES.key, *ROLES.label_coded)
     encoder = LabelEncoder.fit(payments, ROLES.label_coded)
-    encoder.save(join(new_folder(spark, "encoder"), "classes.parquet"))
+    encoder.save(new_folder(spark, "encoder"))
     return encoder.transform(payments)
 
 

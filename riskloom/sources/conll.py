@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import assign, project
-from riskloom.functions.sql import ident, literal
+from riskloom.functions.sql import ident, literal, once
 from riskloom.functions.text import strip
 from riskloom.sources.files import LOST, Parsed, body_text, file_columns, spread
 
@@ -18,9 +18,9 @@ def read_conll(files: DataFrame) -> Parsed:
     lines = f"transform(split({body_text(files)}, {_NEWLINE}), line -> {strip('line')})"
     first_bad = f"array_position(transform(lines, line -> line != '' AND size(split(line, {_TAB})) != 2), true)"
     judged = project(
-        project(spread(files, files, keys), keys, {"lines": f"explode(array({lines}))"}),
+        project(spread(files, files, keys), keys, {"lines": once(lines)}),
         keys,
-        {"bad_line": f"explode(array({first_bad}))", "text": f"btrim(array_join(lines, {_NEWLINE}), {_NEWLINE})"},
+        {"bad_line": once(first_bad), "text": f"btrim(array_join(lines, {_NEWLINE}), {_NEWLINE})"},
     )
     reason = (
         f"CASE WHEN text IS NULL THEN {literal(LOST)} "

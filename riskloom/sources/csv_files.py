@@ -17,7 +17,7 @@ from riskloom.storage import materialize
 INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 _SPELLINGS = {"double": DECIMAL_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
-_LINE_END = literal(r"\r?\n")
+_CRLF, _LF = literal("\r\n"), literal("\n")
 # Spark's CSV source splits large files and skips their headers. With no quoting, and a delimiter
 # that text cannot hold, it hands over each line whole.
 _WHOLE_LINES = {"header": True, "quote": "", "sep": chr(0xFFFE), "recursiveFileLookup": True}
@@ -100,9 +100,8 @@ def infer_types(files: DataFrame, columns: Sequence[str] = tuple(TRANSACTION), d
 def _numbered_lines(files: DataFrame) -> DataFrame:
     """Lines are shared out before they are parsed, so that one huge file does not hold up a task."""
     keys = file_columns(files)
-    lines = files.selectExpr(
-        *map(ident, keys), f"posexplode(split({body_text(files)}, {_LINE_END})) AS (line_no, line)"
-    )
+    pieces = f"split(replace({body_text(files)}, {_CRLF}, {_LF}), {_LF})"
+    lines = files.selectExpr(*map(ident, keys), f"posexplode({pieces}) AS (line_no, line)")
     return spread(lines, files, [*keys, "line_no"])
 
 

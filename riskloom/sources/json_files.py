@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import variants
 from riskloom.functions.frames import assign, project
-from riskloom.functions.sql import case, literal
+from riskloom.functions.sql import case, literal, once
 from riskloom.functions.text import strip
 from riskloom.schema import TRANSACTION
 from riskloom.sources.files import LOST, Parsed, body_text, file_columns, spread
@@ -21,7 +21,7 @@ def read_json(files: DataFrame, schema: Mapping[str, str] = TRANSACTION) -> Pars
     variants.let_last_key_win(files)
     keys = file_columns(files)
     texts = project(spread(files, files, keys), keys, {"text": body_text(files)})
-    documents = assign(texts, {"document": f"explode(array({variants.parse_document('text')}))"})
+    documents = assign(texts, {"document": once(variants.parse_document("text"))})
 
     lines = f"filter(split(text, {_NEWLINE}), line -> {strip('line')} != '')"
     line_objects = f"transform({lines}, line -> {variants.as_object(variants.parse_document('line'))})"
@@ -40,7 +40,7 @@ def read_json(files: DataFrame, schema: Mapping[str, str] = TRANSACTION) -> Pars
     across = variants.record("map_keys(columns)", "transform(map_values(columns), cells -> cells[at])")
     records = f"if({is_columnar}, transform({first}, (cell, at) -> {across}), {variants.records_of_objects('objects')})"
     judged = assign(
-        assign(layouts, {"records": f"explode(array({records}))"}),
+        assign(layouts, {"records": once(records)}),
         {"reason": case([("lost", literal(LOST)), ("records IS NULL", literal(NO_LAYOUT))])},
     )
     typed = variants.explode_records(judged, [*keys, "reason"], schema)

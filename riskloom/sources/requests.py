@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions import variants
 from riskloom.functions.frames import assign, project
-from riskloom.functions.sql import case, ident, literal
+from riskloom.functions.sql import case, ident, literal, once
 from riskloom.functions.times import parse_instant
 from riskloom.schema import REQUEST_RECORD, ROLES
 from riskloom.sources.files import Parsed, spread
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame, schema: Mapping[str, str] = REQUEST_RECO
     A request without records keeps one row, with ``record_no`` 0 and its ``unread_payload``.
     """
     variants.let_last_key_win(requests)
-    documents = assign(requests, {"document": f"explode(array({variants.parse_document('payload')}))"})
+    documents = assign(requests, {"document": once(variants.parse_document("payload"))})
     shapes = project(
         documents,
         ["request_id", "payload"],
@@ -45,7 +45,7 @@ def parse_requests(requests: DataFrame, schema: Mapping[str, str] = REQUEST_RECO
         [("names IS NOT NULL AND data IS NOT NULL", f"transform(data, cells -> {data_row})")],
         variants.records_of_objects("objects"),
     )
-    listed = assign(shapes, {"records": f"explode(array({records}))"})
+    listed = assign(shapes, {"records": once(records)})
     judged = assign(listed, {"unread_payload": "if(array_size(records) > 0, NULL, payload)"})
     return variants.explode_records(judged, ["request_id", "unread_payload"], schema)
 
@@ -60,7 +60,7 @@ def validate_requests(
     values = {name: parse_instant(ident(name)) if name == time else ident(name) for name in schema}
     faults = ", ".join(f"if({value} IS NULL, {literal(name)}, NULL)" for name, value in values.items())
     bad_fields = f"if(record_no = 0, array('payload'), array_compact(array({faults})))"
-    checked = assign(parse_requests(requests, schema), {"bad_fields": f"explode(array({bad_fields}))"})
+    checked = assign(parse_requests(requests, schema), {"bad_fields": once(bad_fields)})
     reason = case(
         [
             ("record_no = 0", "'the payload is unreadable or holds no records'"),

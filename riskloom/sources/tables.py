@@ -53,10 +53,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the schema of a table."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the :data:`TABLES` as a stream that picks up part files as they are added."""
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return stream_folder(spark, table_path(data_dir, f"{{{name}}}"), name)
