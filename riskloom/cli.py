@@ -16,7 +16,6 @@ from riskloom.plans import end_to_end, explore, features, ingest, preprocess, re
 from riskloom.schema import Roles
 from riskloom.session import start_session
 from riskloom.sources import csv_files
-from riskloom.sources.files import read_folder
 from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import stream_folder
 from riskloom.streaming import cleaning as stream_cleaning
@@ -81,8 +80,8 @@ def _preprocess(run: Run) -> dict:
 
 def _preprocess_workbooks(run: Run) -> dict:
     """Clean a folder of workbooks as one table and publish it."""
-    files = read_folder(run.spark, run.arguments.input)
-    return preprocess.preprocess_workbooks(files, run.output, run.arguments.sheet, run.rules).report
+    folder, sheet = run.arguments.input, run.arguments.sheet
+    return preprocess.preprocess_workbook_folder(run.spark, folder, run.output, sheet, run.rules).report
 
 
 def _features(run: Run) -> dict:

@@ -113,9 +113,13 @@ def _candidate_splits(rows: DataFrame, features: Sequence[str]) -> list[tuple[in
 
 def _priors(labelled: DataFrame, boosters: Sequence[Booster]) -> list[float]:
     """The log-odds of fraud among each booster's own rows, kept finite by half a row per class."""
-    folds = aggregate(labelled, ["_fold"], {"frauds": "count_if(_label = 1)", "others": "count_if(_label = 0)"}).collect()
-    seen = [[fold for fold in folds if fold["_fold"] != booster.held_out] for booster in boosters]
-    return [math.log((0.5 + sum(fold.frauds for fold in own)) / (0.5 + sum(fold.others for fold in own))) for own in seen]
+    classes = {"frauds": "count_if(_label = 1)", "others": "count_if(_label = 0)"}
+    folds = aggregate(labelled, ["_fold"], classes).collect()
+    priors = []
+    for booster in boosters:
+        own = [fold for fold in folds if fold["_fold"] != booster.held_out]
+        priors.append(math.log((0.5 + sum(fold.frauds for fold in own)) / (0.5 + sum(fold.others for fold in own))))
+    return priors
 
 
 def _best_splits(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -131,7 +131,8 @@ class FittedFeatures(NamedTuple):
 
 def class_totals(roles: Roles = ROLES, learn: str = "true") -> dict[str, str]:
     """Aggregates that count a customer's ``good`` and ``bad`` payments among those to learn from."""
-    return {name: f"count_if({learn} AND {ident(roles.target)} = {label})" for label, name in enumerate(("good", "bad"))}
+    target = ident(roles.target)
+    return {"good": f"count_if(({learn}) AND {target} = 0)", "bad": f"count_if(({learn}) AND {target} = 1)"}
 
 
 def customer_classes(payments: DataFrame, roles: Roles = ROLES) -> DataFrame:
@@ -164,8 +165,8 @@ def fit_features(
     aggregates per customer, and never joined.
     """
     require_columns(payments, roles.customer, roles.time, roles.target, *roles.categories, *roles.numbers)
-    extra = amount_aggregates(ident(roles.amount)) | class_totals(roles, learn) | {"learning_count": f"count_if({learn})"}
-    customers = storage.materialize(customer_rfms(payments, roles, extra))
+    counts = class_totals(roles, learn) | {"learning_count": f"count_if({learn})"}
+    customers = storage.materialize(customer_rfms(payments, roles, amount_aggregates(ident(roles.amount)) | counts))
     learning = payments.where(learn)
 
     with job_pool(payments.sparkSession) as submit:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from riskloom.functions.frames import aggregate, assign, long_form, small_frame
+from riskloom.functions.frames import aggregate, assign, long_form, measure, small_frame
 from riskloom.functions.sql import case, ident, literal
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.quantiles import approximate_quantiles

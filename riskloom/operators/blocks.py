@@ -46,11 +46,15 @@ class Blocks:
         Each task returns one partial sum. If those would exceed :data:`COLLECTED_BYTES` together,
         they are first merged on the executors.
         """
-        partials = _per_task(self.packed, (self.width, -1), lambda blocks: [sum(map(function, blocks), np.zeros(shape))])
+
+        def add_up(arrays: Iterable[np.ndarray]) -> np.ndarray:
+            return sum(arrays, np.zeros(shape))
+
+        partials = _per_task(self.packed, (self.width, -1), lambda blocks: [add_up(map(function, blocks))])
         affordable = max(COLLECTED_BYTES // (8 * math.prod(shape)), 1)
         if self.packed.rdd.getNumPartitions() > affordable:
-            partials = _per_task(partials.repartition(affordable), shape, lambda sums: [sum(sums, np.zeros(shape))])
-        return sum((np.frombuffer(found.block).reshape(shape) for found in partials.collect()), np.zeros(shape))
+            partials = _per_task(partials.repartition(affordable), shape, lambda sums: [add_up(sums)])
+        return add_up(np.frombuffer(found.block).reshape(shape) for found in partials.collect())
 
 
 def _per_task(

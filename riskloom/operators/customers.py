@@ -13,6 +13,7 @@ from riskloom.concurrency import concurrently
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import ident
 from riskloom.functions.times import whole_days_between
+from riskloom.operators.boxplots import box_statistics
 from riskloom.operators.joins import attach
 from riskloom.operators.scaling import Scaler, fit_clipped_scaler, fit_scaler
 from riskloom.schema import AGGREGATES, RFMS, ROLES, Roles
@@ -80,6 +81,17 @@ def normalized_rfms(
     return scaler.transform(customers), scaler
 
 
+def normalization_boxes(payments: DataFrame, roles: Roles = ROLES) -> DataFrame:
+    """Box statistics of each measure over customers, at the stages ``measured`` and ``normalized``."""
+    customers = materialize(customer_rfms(payments, roles))
+    scaler = fit_clipped_scaler(customers, RFMS)
+    stages = {f"measured {name}": name for name in RFMS}
+    stages |= {f"normalized {name}": scaler[name].expression(name) for name in RFMS}
+    boxes = box_statistics(project(customers, [], stages), list(stages))
+    names = ["split(column_name, ' ')[0] AS stage", "split(column_name, ' ')[1] AS measure"]
+    return boxes.selectExpr(*names, *boxes.columns[1:])
+
+
 def attach_customers(payments: DataFrame, customers: DataFrame, roles: Roles = ROLES) -> DataFrame:
     """Put the columns of a materialized :func:`per_customer` table beside every payment."""
     return attach(payments, customers, [roles.customer], fact_count="payment_count")

@@ -37,7 +37,9 @@ def silhouette_sums(
     centroids, cell_weights, variances = cells
     members = [np.eye(len(centres))[nearest(centroids, centres)] * cell_weights[:, None] for centres in centre_sets]
     all_members = np.hstack(members)
-    cell_terms = np.vstack([-2 * centroids.T, (centroids**2).sum(axis=1) + _VARIANCE_SHARE * variances, np.ones(len(centroids))])
+    # Expanding the square turns all squared distances into one matrix product.
+    cell_squares = (centroids**2).sum(axis=1) + _VARIANCE_SHARE * variances
+    cell_terms = np.vstack([-2 * centroids.T, cell_squares, np.ones(len(centroids))])
     point_terms = np.column_stack([points, np.ones(len(points)), (points**2).sum(axis=1)])
 
     distance_sums = np.empty((len(points), all_members.shape[1]))

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import any_of, case, ident, literal, rows
+from riskloom.operators.profiling import summary_statistics
+from riskloom.storage import materialize
 
 HALF_A_CENT = 0.005
 
+_SPREAD = ("non_null_count", "mean_value", "std_value", "min_value", "q25", "q50", "q75", "max_value")
+
 
 def reconcile_rows(
     loads: Mapping[str, DataFrame], key: str, sums: Mapping[str, str], tolerance: float = HALF_A_CENT
@@ -63,6 +67,16 @@ def reconcile_totals(loads: Mapping[str, DataFrame], columns: Sequence[str]) ->
     return _stack(loads, columns).selectExpr(rows(map(line, columns)))
 
 
+def reconcile_summaries(loads: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Count, moments and exact quartiles of each numeric column in each of two named loads."""
+    sides = [(name, load) for name in columns for load in loads]
+    apart = {str(at): f"if(_load = {literal(load)}, {ident(name)}, NULL)" for at, (name, load) in enumerate(sides)}
+    # Quartiles take several scans, which should not each parse a load again.
+    summary = summary_statistics(materialize(project(_stack(loads, columns), [], apart)))
+    side = f"{literal(sides)}[int(column_name)]"
+    return summary.selectExpr(f"{side}[0] AS column_name", f"{side}[1] AS load_name", *_SPREAD)
+
+
 def _stack(loads: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     left, right = (project(frame, columns, {"_load": literal(name)}) for name, frame in loads.items())
     return left.union(right)

@@ -114,10 +114,11 @@ class WoeEncoder:
 
     def after_scaling(self, scaler: Scaler) -> "WoeEncoder":
         """The same encoder for numbers that have first gone through the scaler."""
-        bounds = {
-            bound: case(((f"feature = {literal(name)}", scaler[name].expression(bound)) for name in self.numeric), bound)
-            for bound in ("lower_bound", "upper_bound")
-        }
+
+        def scaled(bound: str) -> str:
+            return case((f"feature = {literal(name)}", scaler[name].expression(bound)) for name in self.numeric)
+
+        bounds = {bound: f"double({scaled(bound)})" for bound in ("lower_bound", "upper_bound")}
         return replace(self, bins=assign(self._fitted_bins, bounds))
 
     def save(self, folder: str) -> None:

@@ -12,7 +12,7 @@ from riskloom.modeling.features import FeatureEncoder, fit_features
 from riskloom.operators.cleaning import add_calendar
 from riskloom.operators.clustering import CLUSTER_COUNTS
 from riskloom.operators.customers import attach_customers
-from riskloom.operators.encoding import LabelEncoder, OneHotEncoder
+from riskloom.operators.encoding import MAX_INDICATOR_COLUMNS, LabelEncoder, OneHotEncoder
 from riskloom.operators.metrics import default_rate
 from riskloom.schema import AGGREGATES, CALENDAR, RFMS, ROLES, SEGMENT, Roles
 from riskloom.sources.sinks import publish, write_table
@@ -80,10 +80,14 @@ def build_features(
 
 def _encode_categories(payments: DataFrame, roles: Roles) -> DataFrame:
     encoded = project(payments, [roles.key, *roles.label_coded, *roles.one_hot])
-    for kind, columns in ((LabelEncoder, roles.label_coded), (OneHotEncoder, roles.one_hot)):
-        if columns:
-            encoded = kind.fit(payments, columns).transform(encoded)
-    return encoded
+    if roles.label_coded:
+        encoded = LabelEncoder.fit(payments, roles.label_coded).transform(encoded)
+    if not roles.one_hot:
+        return encoded
+    one_hot = OneHotEncoder.fit(payments, roles.one_hot)
+    if one_hot.levels.count() > MAX_INDICATOR_COLUMNS:
+        return one_hot.add_flags(encoded).drop(*roles.one_hot)
+    return one_hot.transform(encoded)
 
 
 def _scale_numbers(payments: DataFrame, aggregates: DataFrame, encoder: FeatureEncoder) -> DataFrame:

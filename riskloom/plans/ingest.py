@@ -9,6 +9,7 @@ from riskloom import storage
 from riskloom.concurrency import concurrently
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import case, literal
+from riskloom.functions.text import matches
 from riskloom.sources.conll import read_conll
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.files import LOST, Parsed, read_folder
@@ -19,7 +20,8 @@ from riskloom.sources.workbooks import read_sheet
 READERS = {"csv": read_csv, "json": read_json, "xlsx": read_sheet, "conll": read_conll}
 
 _FILE_KEY = ("source_table", "file_id")
-_FORMAT = case((f"file_name RLIKE {literal(f'(?i)[.]{name}' + r'\z')}", literal(name)) for name in READERS)
+_TABLE_SUFFIX = ".parquet"
+_FORMAT = case((matches("file_name", f"(?is).*[.]{name}"), literal(name)) for name in READERS)
 
 
 def quarantine(parsed: Parsed, output_dir: str, name: str = "rejected") -> Parsed:
@@ -36,6 +38,7 @@ def load_landing_area(spark: SparkSession, paths: Sequence[str], output_dir: str
     format, and files that were not loaded to ``refused_files`` with the reason. A file's status is
     ``unsupported``, ``missing``, ``unreadable`` or ``loaded``.
     """
+    paths = [str(path).rstrip("/") for path in paths]
     listing = storage.materialize(reduce(DataFrame.union, (_listing(spark, path) for path in paths)))
     sources = {}
     for path, file_format in sorted(listing.select("path", "file_format").dropna().distinct().collect()):
@@ -66,9 +69,8 @@ def load_landing_area(spark: SparkSession, paths: Sequence[str], output_dir: str
 
 def _open(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """The files at a path, or only those of one format, with the name of their source."""
-    path = str(path).rstrip("/")
-    if path.endswith(".parquet"):
-        files, source = spark.read.parquet(path), path.rpartition("/")[2].removesuffix(".parquet")
+    if path.endswith(_TABLE_SUFFIX):
+        files, source = spark.read.parquet(path), path.rpartition("/")[2].removesuffix(_TABLE_SUFFIX)
     else:
         files, source = read_folder(spark, path, file_format), path
     named = assign(files, {"source_table": literal(source), "file_format": _FORMAT})
@@ -77,8 +79,8 @@ def _open(spark: SparkSession, path: str, file_format: str | None = None) -> Dat
 
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     # A file in a folder is there by definition, so its content is not read just to list it.
-    lost = "body IS NULL" if str(path).rstrip("/").endswith(".parquet") else "false"
-    return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], {"lost": lost, "path": literal(str(path))})
+    lost = "body IS NULL" if path.endswith(_TABLE_SUFFIX) else "false"
+    return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], {"lost": lost, "path": literal(path)})
 
 
 def _load_format(spark: SparkSession, paths: Sequence[str], file_format: str, output_dir: str) -> DataFrame:

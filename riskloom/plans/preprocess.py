@@ -3,13 +3,14 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import storage
 from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import RULES, Cleaner, CleaningRules, drop_incomplete
 from riskloom.plans.ingest import quarantine
 from riskloom.schema import SHEET_TRANSACTION
+from riskloom.sources.files import read_folder
 from riskloom.sources.sinks import write_table
 from riskloom.sources.workbooks import DEFAULT_SHEET, read_sheet
 
@@ -45,9 +46,13 @@ def preprocess(raw: DataFrame, output_dir: str, rules: CleaningRules = RULES) ->
 def preprocess_workbooks(
     files: DataFrame, output_dir: str, sheet: str = DEFAULT_SHEET, rules: CleaningRules = RULES
 ) -> Preprocessed:
-    """Clean the named sheet of all workbooks as one table, listing rejected files with a reason.
-
-    ``files`` is a table of landed workbooks, or a folder of them opened by ``read_folder``.
-    """
+    """Clean the named sheet of all workbooks as one table, listing rejected files with a reason."""
     rows = quarantine(read_sheet(files, sheet), output_dir).rows
     return preprocess(rows.select(*SHEET_TRANSACTION), output_dir, rules)
+
+
+def preprocess_workbook_folder(
+    spark: SparkSession, folder: str, output_dir: str, sheet: str = DEFAULT_SHEET, rules: CleaningRules = RULES
+) -> Preprocessed:
+    """:func:`preprocess_workbooks` on all files below a folder."""
+    return preprocess_workbooks(read_folder(spark, folder), output_dir, sheet, rules)

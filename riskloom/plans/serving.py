@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskloom import storage
+from riskloom.concurrency import job_pool
 from riskloom.functions.frames import aggregate, project
 from riskloom.functions.sql import case, ident, literal
 from riskloom.modeling.classifiers import LOGISTIC, fit_classifier, training_rows
@@ -82,11 +83,13 @@ def train_and_serve(payments: DataFrame, requests: DataFrame, output_dir: str) -
     ``probability_before_save`` comes from the original, to show that the folder lost nothing.
     """
     model_dir = storage.join(output_dir, "model")
-    original = fit_scorecard(payments)
-    original.save(model_dir)
-    loaded = load_model(payments.sparkSession, model_dir)
+    with job_pool(payments.sparkSession) as submit:
+        checked = submit(quarantine, validate_requests(first_deliveries(requests)), output_dir)
+        original = fit_scorecard(payments)
+        original.save(model_dir)
+        records = checked.result().rows
 
-    records = quarantine(validate_requests(first_deliveries(requests)), output_dir).rows
+    loaded = load_model(payments.sparkSession, model_dir)
     before = project(original.score_requests(records), RECORD_KEY, {"probability_before_save": "probability"})
     compared = loaded.score_requests(records).join(before, list(RECORD_KEY))
     return project(compared, [*RECORD_KEY, ROLES.key, "probability", "probability_before_save", "prediction"])

@@ -10,7 +10,14 @@ from riskloom import storage
 from riskloom.concurrency import job_pool
 from riskloom.functions.frames import project, small_frame
 from riskloom.functions.sql import literal
-from riskloom.modeling.classifiers import Classifier, fit_classifier, load_classifier, predict, save_classifier, training_rows
+from riskloom.modeling.classifiers import (
+    Classifier,
+    fit_classifier,
+    load_classifier,
+    predict,
+    save_classifier,
+    training_rows,
+)
 from riskloom.modeling.features import FeatureEncoder, fit_features, fit_gap_fills, model_input
 from riskloom.modeling.scoring import MEDIANS_FILE
 from riskloom.modeling.splitting import IS_TEST, IS_TRAIN, IS_VALIDATION, add_split

@@ -104,6 +104,11 @@ def normalize_rfms(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.drop("payment_count")
 
 
+def rfms_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread and outliers of each customer measure before and after normalization."""
+    return customers.normalization_boxes(_payments(spark, data_dir))
+
+
 def attach_rfms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with its customer's normalized measures."""
     payments = _payments(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the feature queries."""
 
-from riskloom.queries.shared_sql import calendar, clipped, each, instant
+from riskloom.queries.shared_sql import boxes, calendar, clipped, each, instant
 from riskloom.schema import AGGREGATES, RFMS, ROLES
 
 AMOUNT_AGGREGATES = """
@@ -11,7 +11,8 @@ CUSTOMER_AGGREGATES = f"SELECT customer_id, {AMOUNT_AGGREGATES} FROM payments WH
 
 PAYMENTS_WITH_AGGREGATES = f"SELECT * FROM payments LEFT JOIN ({CUSTOMER_AGGREGATES}) USING (customer_id)"
 
-ATTACH_AGGREGATES = f"SELECT transaction_id, customer_id, amount, {', '.join(AGGREGATES)} FROM ({PAYMENTS_WITH_AGGREGATES})"
+ATTACH_AGGREGATES = f"""
+    SELECT transaction_id, customer_id, amount, {", ".join(AGGREGATES)} FROM ({PAYMENTS_WITH_AGGREGATES})"""
 
 TEMPORAL_FEATURES = f"""
     SELECT transaction_id, {calendar("utc_time")}
@@ -31,10 +32,11 @@ _CODE = "(dense_rank() OVER (ORDER BY coalesce({0}, 'nan')) - 1)::INT AS {0}"
 
 LABEL_ENCODE = f"SELECT transaction_id, {each(_CODE, ROLES.label_coded)} FROM payments"
 
-_WINSORIZED = clipped("{0}", "quantile_cont({0}::DOUBLE, 0.01) OVER ()", "quantile_cont({0}::DOUBLE, 0.99) OVER ()") + " AS {0}"
-_CONSTANT = "min({0}) OVER () = max({0}) OVER ()"
-_STANDARD = f"if({_CONSTANT}, 0 * {{0}}, ({{0}} - avg({{0}}) OVER ()) / stddev_pop({{0}}) OVER ()) AS {{0}}"
-_MINMAX = f"if({_CONSTANT}, 0 * {{0}}, ({{0}} - min({{0}}) OVER ()) / (max({{0}}) OVER () - min({{0}}) OVER ())) AS {{0}}"
+_WINSORIZED = clipped("{0}", *(f"quantile_cont({{0}}::DOUBLE, {q}) OVER ()" for q in (0.01, 0.99))) + " AS {0}"
+_STANDARD = """if(min({0}) OVER () = max({0}) OVER (), 0 * {0},
+    ({0} - avg({0}) OVER ()) / stddev_pop({0}) OVER ()) AS {0}"""
+_MINMAX = """if(min({0}) OVER () = max({0}) OVER (), 0 * {0},
+    ({0} - min({0}) OVER ()) / (max({0}) OVER () - min({0}) OVER ())) AS {0}"""
 
 WINSORIZE = f"SELECT transaction_id, {each(_WINSORIZED, ROLES.numbers)} FROM payments"
 
@@ -54,6 +56,13 @@ NORMALIZE_RFMS = f"""
         SELECT customer_id, {each(_STANDARD, RFMS)} FROM (
             SELECT customer_id, {each(_WINSORIZED, RFMS)} FROM ({CUSTOMER_RFMS})))"""
 
+_STAGES = f"""
+    UNPIVOT (SELECT 'measured' AS stage, * FROM ({CUSTOMER_RFMS})
+        UNION ALL SELECT 'normalized', * FROM ({NORMALIZE_RFMS}))
+    ON {", ".join(RFMS)} INTO NAME measure VALUE v"""
+
+RFMS_BOX_STATISTICS = boxes(_STAGES, "stage, measure")
+
 ATTACH_RFMS = f"""
     SELECT transaction_id, customer_id, fraud_result, {", ".join(RFMS)}
     FROM payments LEFT JOIN ({NORMALIZE_RFMS}) USING (customer_id)"""

@@ -26,6 +26,11 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _accepted(spark, csv_files.read_csv(landed(spark, data_dir, "csv_files")))
 
 
+def bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading the CSV exports sets aside, with their file, text and first fault."""
+    return csv_files.read_csv(landed(spark, data_dir, "csv_files")).rejects
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types of each CSV export and of all together, which shows where the schema drifts."""
     return csv_files.infer_types(landed(spark, data_dir, "csv_files").drop("file_name"))

@@ -7,7 +7,7 @@ _FIELD = '(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 _DECIMAL = r"-?[0-9]+(\.[0-9]+)?"
 
 _CSV_FIELDS = f"""
-    SELECT file_id, regexp_full_match(line, '{_FIELD}(?:,{_FIELD}){{15}}') AS fits,
+    SELECT file_id, line, regexp_full_match(line, '{_FIELD}(?:,{_FIELD}){{15}}') AS fits,
         {", ".join(f"fields[{at}] AS {name}" for at, name in enumerate(TRANSACTION, 1))}
     FROM (
         SELECT file_id, line, [
@@ -16,19 +16,25 @@ _CSV_FIELDS = f"""
         FROM (SELECT file_id, unnest(regexp_split_to_array(body, '\\r?\\n')[2:]) AS line FROM csv_files)
         WHERE line != '')"""
 
+_BAD_NUMBER = f"WHEN NOT regexp_full_match({{0}}, '{_DECIMAL}') THEN '{{0}} is not a valid double'"
+
 CSV_LINES = f"""
     SELECT * EXCLUDE (fits) REPLACE (
             {each("try_cast({0} AS DOUBLE) AS {0}", ROLES.numbers)},
             try_cast(fraud_result AS INT) AS fraud_result),
-        fits AND {each(f"coalesce(regexp_full_match({{0}}, '{_DECIMAL}'), true)", ROLES.numbers, " AND ")}
-            AND coalesce(regexp_full_match(fraud_result, '-?[0-9]+'), true) AS is_good
+        CASE WHEN NOT fits THEN 'the line does not have 16 fields' {each(_BAD_NUMBER, ROLES.numbers, " ")}
+            WHEN NOT regexp_full_match(fraud_result, '-?[0-9]+') THEN 'fraud_result is not a valid int' END AS reason
     FROM ({_CSV_FIELDS})"""
 
-READ_CSV_FILES = f"SELECT * EXCLUDE (is_good) FROM ({CSV_LINES}) WHERE is_good"
+READ_CSV_FILES = f"SELECT * EXCLUDE (line, reason) FROM ({CSV_LINES}) WHERE reason IS NULL"
+
+BAD_CSV_LINES = f"""
+    SELECT file_id, file_name, line, reason
+    FROM ({CSV_LINES}) JOIN csv_files USING (file_id) WHERE reason IS NOT NULL"""
 
 INFER_CSV_TYPES = f"""
     WITH fields AS (
-        UNPIVOT (SELECT * EXCLUDE (fits) FROM ({_CSV_FIELDS}) WHERE fits)
+        UNPIVOT (SELECT * EXCLUDE (line, fits) FROM ({_CSV_FIELDS}) WHERE fits)
         ON COLUMNS(* EXCLUDE (file_id)) INTO NAME column_name VALUE field
     ), per_file AS (
         SELECT file_id, column_name, count(field) AS value_count, max(CASE

@@ -87,6 +87,11 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_totals(_both_loads(spark, data_dir), [*ROLES.numbers, ROLES.target])
 
 
+def reconcile_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of each number in the sheet load and in the CSV export, which totals can hide."""
+    return reconciliation.reconcile_summaries(_both_loads(spark, data_dir), ROLES.numbers)
+
+
 def explore_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all exploration reports on the raw load, and return the overview of its columns."""
     loads = _both_loads(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from riskloom.plans.explore import CHARTED_CATEGORIES
 from riskloom.queries.files_sql import READ_CSV_FILES
-from riskloom.queries.shared_sql import each, stacked
+from riskloom.queries.shared_sql import boxes, each, fenced, stacked
 from riskloom.schema import ROLES, SHEET_TRANSACTION
 
 _TEXT = [name for name, kind in SHEET_TRANSACTION.items() if kind == "string"]
@@ -86,32 +86,14 @@ CORRELATION_MATRIX = " UNION ALL ".join(
     for b in _NUMERIC
 )
 
+BOX_STATISTICS = boxes(_RAW_NUMBERS, "column_name")
 
-def _fenced(numbers: str, keys: str) -> str:
-    return f"""
-        SELECT * FROM ({numbers}) JOIN (
-            SELECT {keys}, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3,
-                q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
-            FROM ({numbers}) GROUP BY {keys}) USING ({keys})"""
-
-
-def _boxes(numbers: str, keys: str) -> str:
-    return f"""
-        SELECT {keys}, count(*) AS value_count, q1, q2, q3,
-            least(min(v) FILTER (v >= low), q1) AS whisker_low,
-            greatest(max(v) FILTER (v <= high), q3) AS whisker_high,
-            count(*) FILTER (v < low OR v > high) AS outlier_count
-        FROM ({_fenced(numbers, keys)}) GROUP BY {keys}, q1, q2, q3"""
-
-
-BOX_STATISTICS = _boxes(_RAW_NUMBERS, "column_name")
-
-GROUPED_BOX_STATISTICS = _boxes(_LEDGER_NUMBERS, "product_category, column_name")
+GROUPED_BOX_STATISTICS = boxes(_LEDGER_NUMBERS, "product_category, column_name")
 
 OUTLIER_ROWS = f"""
     SELECT transaction_id, column_name, if(v < low, 'low', 'high') AS side, v AS outlier_value,
         if(v < low, low, high) AS fence
-    FROM ({_fenced(_RAW_NUMBERS, "column_name")}) WHERE v < low OR v > high"""
+    FROM ({fenced(_RAW_NUMBERS, "column_name")}) WHERE v < low OR v > high"""
 
 PAIRWISE_DENSITY = f"""
     WITH cells AS (
@@ -144,3 +126,10 @@ _TOTALS = """
     POSITIONAL JOIN (SELECT count(*) AS n, count({0}) AS filled, coalesce(fsum({0}), 0) AS total FROM lines) c"""
 
 RECONCILE_TOTALS = f"WITH lines AS ({READ_CSV_FILES}) {stacked(_TOTALS, [*ROLES.numbers, ROLES.target])}"
+
+_SPREADS = stacked(_DESCRIBE_NUMBERS, ROLES.numbers)
+
+RECONCILE_SUMMARIES = f"""
+    SELECT column_name, 'sheet' AS load_name, * EXCLUDE (column_name) FROM ({_SPREADS})
+    UNION ALL SELECT column_name, 'csv', * EXCLUDE (column_name)
+    FROM (WITH raw_transactions AS ({READ_CSV_FILES}) {_SPREADS})"""

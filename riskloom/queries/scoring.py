@@ -65,7 +65,8 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the deployed model, and return the replies."""
-    return serving.serve_requests(load_table(spark, data_dir, "scoring_requests"), data_dir, new_folder(spark, "replies"))
+    calls = load_table(spark, data_dir, "scoring_requests")
+    return serving.serve_requests(calls, data_dir, new_folder(spark, "replies"))
 
 
 def train_and_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:

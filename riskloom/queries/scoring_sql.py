@@ -48,7 +48,8 @@ VALIDATE_REQUESTS = f"""
     FROM (SELECT DISTINCT request_id FROM scoring_requests) LEFT JOIN ({_CHECKED}) checked USING (request_id)"""
 
 _SCALED = f"""(
-    SELECT ({clipped("p.{0}", "clip_low", "clip_high")} - centre) / spread FROM model_features WHERE feature = '{{0}}')"""
+    SELECT ({clipped("p.{0}", "clip_low", "clip_high")} - centre) / spread
+    FROM model_features WHERE feature = '{{0}}')"""
 _CATEGORY_WOE = f"""coalesce((
     SELECT arg_min(woe, bin_id) FROM model_bins
     WHERE feature = '{{0}}' AND category = {respelled("p.{0}")}), 0) AS {{0}}"""
@@ -84,7 +85,8 @@ def _scored(features: str, keep: str) -> str:
     terms = each(weight + " * coalesce({0}, 0)::DOUBLE", ROLES.model_features, " + ")
     return f"""
         SELECT *, (probability > 0.5)::INT AS prediction
-        FROM (SELECT {keep}, 1 / (1 + exp(-({each(weight, ["intercept"])} + {terms}))) AS probability FROM ({features}))"""
+        FROM (SELECT {keep}, 1 / (1 + exp(-({each(weight, ["intercept"])} + {terms}))) AS probability
+            FROM ({features}))"""
 
 
 STORED_MODEL_FEATURES = _deployed_features("SELECT *, 0 AS scope FROM payments", "transaction_id")

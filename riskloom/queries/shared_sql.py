@@ -64,3 +64,21 @@ def auc(scores: str) -> str:
         FROM (
             SELECT fraud_result, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS mid_rank
             FROM {scores} WHERE score IS NOT NULL AND fraud_result IS NOT NULL))"""
+
+
+def fenced(numbers: str, keys: str) -> str:
+    """The values ``v`` with the quartiles and fences of their group."""
+    return f"""
+        SELECT * FROM ({numbers}) JOIN (
+            SELECT {keys}, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3,
+                q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high
+            FROM ({numbers}) GROUP BY {keys}) USING ({keys})"""
+
+
+def boxes(numbers: str, keys: str) -> str:
+    return f"""
+        SELECT {keys}, count(*) AS value_count, q1, q2, q3,
+            least(min(v) FILTER (v >= low), q1) AS whisker_low,
+            greatest(max(v) FILTER (v <= high), q3) AS whisker_high,
+            count(*) FILTER (v < low OR v > high) AS outlier_count
+        FROM ({fenced(numbers, keys)}) GROUP BY {keys}, q1, q2, q3"""

@@ -9,8 +9,8 @@ from riskloom.queries.training_sql import LABEL_COUNTS
 from riskloom.queries.woe_sql import WOE_IV_TABLE
 
 INGEST_CSV_STREAM = f"""
-    SELECT file_id, count(*) FILTER (is_good) AS good_rows, count(*) FILTER (NOT is_good) AS bad_rows,
-        coalesce(sum(amount) FILTER (is_good), 0) AS amount_sum
+    SELECT file_id, count(*) FILTER (reason IS NULL) AS good_rows, count(reason) AS bad_rows,
+        coalesce(sum(amount) FILTER (reason IS NULL), 0) AS amount_sum
     FROM ({CSV_LINES}) GROUP BY 1"""
 
 STREAM_CLEAN_TRANSACTIONS = PREPROCESS_JOB

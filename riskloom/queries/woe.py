@@ -55,7 +55,8 @@ def information_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def woe_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment's thirteen features as their weight of evidence; also written as CSV."""
-    payments = _payments(spark, data_dir).select(ROLES.key, ROLES.customer, *ROLES.categories, *ROLES.numbers, ROLES.target)
+    needed = [ROLES.key, ROLES.customer, *ROLES.categories, *ROLES.numbers, ROLES.target]
+    payments = _payments(spark, data_dir).select(*needed)
     customers = materialize(customer_classes(payments))
     encoded = fit_woe(payments, customers).transform(attach_customers(payments, customers.drop("good", "bad")))
     table = materialize(encoded.select(ROLES.key, *ROLES.woe_features, ROLES.target))

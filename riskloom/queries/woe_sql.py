@@ -10,7 +10,8 @@ _CLASSES = "count(*) FILTER (fraud_result = 0) AS good, count(*) FILTER (fraud_r
 
 
 def _class_counts(columns: Sequence[str]) -> str:
-    return stacked(f"SELECT '{{0}}' AS feature, {{0}} AS v, {_CLASSES} FROM labelled WHERE v IS NOT NULL GROUP BY v", columns)
+    counts = f"SELECT '{{0}}' AS feature, {{0}} AS v, {_CLASSES} FROM labelled WHERE v IS NOT NULL GROUP BY v"
+    return stacked(counts, columns)
 
 
 def _impurity(good: str, bad: str) -> str:

@@ -48,7 +48,9 @@ def write_table(frame: DataFrame, path: str, delimiter: str = ",") -> None:
     frame.write.save(str(path), format=name, mode="overwrite", sep=delimiter, **options)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ",") -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ","
+) -> DataFrame:
     """Read CSV, JSON Lines or Parquet by its extension. Without a schema, types are inferred."""
     name, options = _FORMATS[_extension(path, _FORMATS.keys() - {"conll"})]
     if name == "csv":

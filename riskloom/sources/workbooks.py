@@ -48,8 +48,8 @@ def read_sheet(
 
     kept = [*keys, "reason", "row_no"]
     rows = project(_unpack(files, sheet), [*kept, "cells"], {"names": "cells.column_name"})
-    cells = project(rows, kept, {name: f"get(cells, int(array_position(names, {literal(name)})) - 1)" for name in schema})
-    parsed = project(cells, kept, {name: typed(name, kind) for name, kind in schema.items()})
+    located = {name: f"get(cells, int(array_position(names, {literal(name)})) - 1)" for name in schema}
+    parsed = project(project(rows, kept, located), kept, {name: typed(name, kind) for name, kind in schema.items()})
     return Parsed(parsed, [*keys, "row_no", *schema], keys)
 
 

@@ -49,5 +49,9 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Good lines, bad lines and the sum of amounts per file, counted from the two outputs."""
     good = read_transactions(spark, output_dir).selectExpr("file_id", "true AS is_good", "amount")
     bad = read_quarantine(spark, output_dir).selectExpr("file_id", "false", "NULL")
-    totals = {"good_rows": "count_if(is_good)", "bad_rows": "count_if(NOT is_good)", "amount_sum": "coalesce(sum(amount), 0D)"}
+    totals = {
+        "good_rows": "count_if(is_good)",
+        "bad_rows": "count_if(NOT is_good)",
+        "amount_sum": "coalesce(sum(amount), 0D)",
+    }
     return aggregate(good.union(bad), ["file_id"], totals)

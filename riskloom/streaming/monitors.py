@@ -26,7 +26,8 @@ from riskloom.streaming.runner import UNTIL_CAUGHT_UP, start
 def customer_table(spark: SparkSession, output_dir: str, roles: Roles = ROLES) -> KeyedTable:
     """Each customer's amount aggregates and the time of their latest payment."""
     figures = dict.fromkeys(AGGREGATES, "double") | {"transaction_count": "bigint", "last_time": "timestamp"}
-    return KeyedTable(spark, storage.join(output_dir, "customers"), {roles.customer: "string"} | figures, [roles.customer])
+    schema = {roles.customer: "string", **figures}
+    return KeyedTable(spark, storage.join(output_dir, "customers"), schema, [roles.customer])
 
 
 def start_customer_aggregates(
@@ -59,8 +60,9 @@ def start_default_rate(
 
 def woe_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The weight of evidence and information value of each category."""
-    schema = {"feature": "string", "category": "string", "good": "bigint", "bad": "bigint", "woe": "double", "iv": "double"}
-    return KeyedTable(spark, storage.join(output_dir, "woe"), schema, ["feature", "category"])
+    keys = {"feature": "string", "category": "string"}
+    figures = {"good": "bigint", "bad": "bigint", "woe": "double", "iv": "double"}
+    return KeyedTable(spark, storage.join(output_dir, "woe"), keys | figures, list(keys))
 
 
 def start_woe(

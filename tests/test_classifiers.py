@@ -40,23 +40,30 @@ def log_loss(probabilities, labels):
 
 
 def as_frame(spark, features, labels):
-    records = [(*row, label, at % 2) for at, (row, label) in enumerate(zip(features.tolist(), labels.tolist(), strict=True))]
+    records = [(*row, int(labels[at]), at % 2) for at, row in enumerate(features.tolist())]
     return small_frame(spark, records, "a float, b float, c float, y int, fold int")
 
 
+def grow_in_memory(tests, members, residuals, curvatures, depth):
+    """Each row's Newton leaf value in the greedily grown tree below a node."""
+
+    def value(side):
+        return residuals[side].sum() / (curvatures[side].sum() + 1)
+
+    if depth == 0:
+        return members * value(members)
+    options = [(members & test, members & ~test) for test in tests]
+    best = max(options, key=lambda sides: sum(residuals[side].sum() * value(side) for side in sides))
+    return sum(grow_in_memory(tests, side, residuals, curvatures, depth - 1) for side in best)
+
+
 def boost_in_memory(features, labels, rate, stages, depth):
     """Textbook Newton boosting, one whole tree after another."""
     margins = np.full(len(labels), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     tests = [values <= threshold for values in features.T for threshold in np.unique(values)]
     for _ in range(stages):
-        residuals, curvatures = labels - sigmoid(margins), sigmoid(margins) * sigmoid(-margins)
-        leaves = [np.ones(len(labels), dtype=bool)]
-        for _ in range(depth):
-            options = [[(leaf & test, leaf & ~test) for test in tests] for leaf in leaves]
-            gains = [[sum(residuals[s].sum() ** 2 / (curvatures[s].sum() + 1) for s in pair) for pair in own] for own in options]
-            leaves = [side for own, gain in zip(options, gains, strict=True) for side in own[np.argmax(gain)]]
-        for leaf in leaves:
-            margins[leaf] += rate * residuals[leaf].sum() / (curvatures[leaf].sum() + 1)
+        p = sigmoid(margins)
+        margins += rate * grow_in_memory(tests, np.ones(len(labels), dtype=bool), labels - p, p * (1 - p), depth)
     return sigmoid(margins)
 
 
@@ -70,7 +77,7 @@ def test_split_sizes_are_within_four_deviations_for_each_label(spark, tables):
 
 def test_a_split_does_not_depend_on_layout(payments):
     keyed = payments.select(ROLES.key, ROLES.target)
-    assert_same_rows(add_split(keyed.repartition(5), ROLES.key, ROLES.target), add_split(keyed, ROLES.key, ROLES.target))
+    assert_same_rows(*(add_split(layout, ROLES.key, ROLES.target) for layout in (keyed, keyed.repartition(5))))
 
 
 def test_folds_spread_each_class_evenly(rows):
@@ -119,7 +126,8 @@ def test_boosted_stumps_equal_the_textbook_algorithm(spark, planted):
     frame = as_frame(spark, *planted)
     slow, fast = fit_boosters(frame, ["a", "b", "c"], "y", [Booster(0.1), Booster(0.5)], stages=12, depth=1)
     for model, rate, stages in ((slow, 0.1, 12), (fast.first_trees(5), 0.5, 5)):
-        assert column(model.add_probability(frame), "probability") == pytest.approx(boost_in_memory(*planted, rate, stages, 1))
+        expected = boost_in_memory(*planted, rate, stages, depth=1)
+        assert column(model.add_probability(frame), "probability") == pytest.approx(expected)
 
 
 def test_overlapping_deep_trees_fit_as_well_as_consecutive_ones(spark, planted):
@@ -132,13 +140,19 @@ def test_overlapping_deep_trees_fit_as_well_as_consecutive_ones(spark, planted):
 def test_a_booster_learns_nothing_from_its_held_out_fold(spark, planted):
     features, labels = planted
     flipped = np.where(np.arange(len(labels)) % 2, 1 - labels, labels)
-    fits = [fit_boosters(as_frame(spark, features, y), ["a", "b", "c"], "y", [Booster(0.3, 1)], 2, 2) for y in (labels, flipped)]
+    frames = [as_frame(spark, features, y) for y in (labels, flipped)]
+    fits = [fit_boosters(frame, ["a", "b", "c"], "y", [Booster(0.3, held_out=1)], 2, 2) for frame in frames]
     assert fits[0] == fits[1]
 
 
 @pytest.mark.parametrize(
     ("model_name", "settings"),
-    [(LOGISTIC, {"c": 0.01}), (FOREST, {"trees": 3, "max_depth": 3}), (BOOSTING, {"trees": 2}), (TREE, {"max_depth": 3})],
+    [
+        (LOGISTIC, {"c": 0.01}),
+        (FOREST, {"trees": 3, "max_depth": 3}),
+        (BOOSTING, {"trees": 2}),
+        (TREE, {"max_depth": 3}),
+    ],
 )
 def test_a_reloaded_classifier_scores_the_same(spark, rows, tmp_path, model_name, settings):
     fitted = fit_classifier(rows, model_name, settings)

@@ -10,7 +10,9 @@ from riskloom.operators.conversion import convert_types
 from riskloom.operators.imputation import Imputer, fit_imputer
 from tests.support import assert_same_rows, physical_plan
 
-RULES = CleaningRules(junk=["margin", "absent"], fills={"code": "most_frequent"}, time="at", codes=["code"], categories=["kind"])
+RULES = CleaningRules(
+    junk=["margin", "absent"], fills={"code": "most_frequent"}, time="at", codes=["code"], categories=["kind"]
+)
 
 
 @pytest.fixture
@@ -27,10 +29,11 @@ def sheet(spark):
 
 
 def test_fill_values(spark, tmp_path):
-    rows = [(1.0, 1.0, "b", None, "x"), (2.0, 2.0, "a", None, ""), (3.0, 3.0, "b", None, "y"), (10.0, 10.0, "a", None, "z")]
+    known = [(1.0, "b", "x"), (2.0, "a", ""), (3.0, "b", "y"), (10.0, "a", "z")]
+    rows = [(number, number, top, None, word) for number, top, word in known]
     frame = small_frame(spark, [*rows, (None,) * 5], "m double, n double, top string, none double, word string")
-    strategies = {"m": "mean", "n": "median", "top": "most_frequent", "none": "median", "word": "constant", "gone": "mean"}
-    fit_imputer(frame, strategies).save(spark, str(tmp_path / "fills.json"))
+    strategies = {"m": "mean", "n": "median", "top": "most_frequent", "none": "median", "word": "constant"}
+    fit_imputer(frame, strategies | {"absent": "mean"}).save(spark, str(tmp_path / "fills.json"))
     filled = Imputer.load(spark, str(tmp_path / "fills.json")).transform(frame)
     assert_same_rows(filled, [*rows, (4.0, 2.5, "a", None, "missing_value")])
 
@@ -51,7 +54,12 @@ def test_repeats_are_removed_after_filling_but_before_respelling(sheet):
 
 
 def test_the_audit_follows_the_stages(sheet):
-    expected = [(1, "fill", 6, 6, 2), (2, "deduplicate", 6, 4, 2), (3, "parse_time", 4, 3, 1), (4, "standardize", 3, 3, 2)]
+    expected = [
+        (1, "fill", 6, 6, 2),
+        (2, "deduplicate", 6, 4, 2),
+        (3, "parse_time", 4, 3, 1),
+        (4, "standardize", 3, 3, 2),
+    ]
     assert_same_rows(Cleaner.fit(sheet, RULES).audit(sheet), expected)
 
 
@@ -64,9 +72,8 @@ def test_one_bad_value_keeps_a_whole_column_as_it_was(spark):
     frame = small_frame(spark, [("1", " 2", 1.9), ("x", None, -2.9)], "mixed string, digits string, number double")
     table, report = convert_types(frame, dict.fromkeys([*frame.columns, "absent"], "bigint"))
     assert_same_rows(table, [("1", 2, 1), ("x", None, -2)])
-    assert_same_rows(
-        report, [("mixed", 1, False, "string", None), ("digits", 0, True, "bigint", 2.0), ("number", 0, True, "bigint", -1.0)]
-    )
+    converted = [("digits", 0, True, "bigint", 2.0), ("number", 0, True, "bigint", -1.0)]
+    assert_same_rows(report, [("mixed", 1, False, "string", None), *converted])
 
 
 def test_calendar_parts_are_local_and_bad_times_stay(spark):

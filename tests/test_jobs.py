@@ -105,7 +105,11 @@ def test_the_richest_of_the_best_scoring_segments_is_good(feature_run):
 
 def test_the_feature_job_publishes_its_side_tables_and_a_working_encoder(spark, feature_run, payments, small_tables):
     run, folder = feature_run
-    for name, sql in (("customer_aggregates.csv", features_sql.CUSTOMER_AGGREGATES), ("scaled_columns.parquet", features_sql.STANDARD_SCALE)):
+    stated = {
+        "customer_aggregates.csv": features_sql.CUSTOMER_AGGREGATES,
+        "scaled_columns.parquet": features_sql.STANDARD_SCALE,
+    }
+    for name, sql in stated.items():
         assert_same_table(read_table(spark, folder / name).toArrow(), sql_result(sql, small_tables))
     for name in ("calendar_columns.parquet", "encoded_columns.parquet", "woe_columns.csv"):
         assert read_table(spark, folder / name).count() == payments.count()
@@ -117,7 +121,8 @@ def test_the_feature_job_publishes_its_side_tables_and_a_working_encoder(spark,
 
 def test_the_best_tuned_model_is_saved_and_measured_on_the_test_rows(spark, trained, payments):
     board, scores, report = trained.leaderboard().toPandas(), trained.scores().toPandas(), trained.report()
-    assert list(zip(board.model_name, board.tuned, strict=True)) == [(name, t) for name in SMALL_GRIDS for t in (False, True)]
+    assert list(board.model_name) == [LOGISTIC, LOGISTIC, TREE, TREE]
+    assert list(board.tuned) == [False, True] * 2
     (best,) = board[board.is_best].itertuples()
     assert (best.tuned, best.model_name, best.roc_auc) == (True, report["best_model"], board[board.tuned].roc_auc.max())
     assert list(board.test_roc_auc.notna()) == list(board.is_best)
@@ -180,7 +185,8 @@ def test_serving_quarantines_what_it_cannot_score(spark, small_tables, tmp_path,
     cli.main(["serve", table_path(small_tables, "scoring_requests"), str(tmp_path), "--model", small_tables])
     invalid = f"SELECT request_id, record_no, bad_fields FROM ({scoring_sql.VALIDATE_REQUESTS}) WHERE NOT is_valid"
     rejected = read_table(spark, tmp_path / "rejected.parquet").where("reason IS NOT NULL")
-    assert_same_table(rejected.select("request_id", "record_no", "bad_fields").toArrow(), sql_result(invalid, small_tables))
+    listed = rejected.select("request_id", "record_no", "bad_fields")
+    assert_same_table(listed.toArrow(), sql_result(invalid, small_tables))
     assert sum(json.loads(capsys.readouterr().out).values()) == read_table(spark, tmp_path / "replies.parquet").count()
 
 
@@ -194,7 +200,7 @@ def test_merges_can_be_repeated_and_can_fail_halfway(spark, tmp_path):
     def day(number):
         return datetime(2025, 1, number, tzinfo=UTC)
 
-    schema = "customer_id string, amount double, txn_value double, transaction_start_time timestamp, recorded_at timestamp"
+    schema = f"customer_id string, amount double, txn_value double, {ROLES.time} timestamp, recorded_at timestamp"
     old = small_frame(spark, [("a", 1.0, 1.0, day(5), day(5)), ("b", None, None, day(1), day(1))], schema)
     late = [("a", 3.0, 5.0, day(2), day(8)), ("c", 2.0, 2.0, day(8), day(8)), (None, 1.0, 1.0, day(9), day(9))]
     new = small_frame(spark, late, schema)
@@ -205,7 +211,11 @@ def test_merges_can_be_repeated_and_can_fail_halfway(spark, tmp_path):
         store.merge(assign(new.repartition(2), {"amount": "double(raise_error('stopped'))"}))
     assert_same_rows(store.read().drop("change_kind"), customer_rfms(old).drop("payment_count"))
 
-    expected = [("a", 4, 2, 4.0, 3.0, "updated"), ("b", 8, 1, 0.0, None, "untouched"), ("c", 1, 1, 2.0, 2.0, "inserted")]
+    expected = [
+        ("a", 4, 2, 4.0, 3.0, "updated"),
+        ("b", 8, 1, 0.0, None, "untouched"),
+        ("c", 1, 1, 2.0, 2.0, "inserted"),
+    ]
     for delivery in (new, old.union(new)):
         store.merge(delivery)
         assert_same_rows(store.read(), expected)

@@ -98,7 +98,14 @@ def test_every_kind_of_disagreement_between_loads(spark):
 
 
 def test_tied_scores_count_half_and_undefined_rates_are_zero(spark):
-    rows = [("tied", 0.1, 0), ("tied", 0.4, 0), ("tied", 0.4, 1), ("tied", 0.8, 1), ("tied", 0.9, None), ("pure", 0.5, 0)]
+    rows = [
+        ("tied", 0.1, 0),
+        ("tied", 0.4, 0),
+        ("tied", 0.4, 1),
+        ("tied", 0.8, 1),
+        ("tied", 0.9, None),
+        ("pure", 0.5, 0),
+    ]
     found = metrics.evaluate(small_frame(spark, rows, "g string, p double, y int"), "p", "y", ["g"])
     assert_same_rows(
         found, [("tied", 1, 0, 1, 2, 0.75, 1.0, 0.5, 2 / 3, 0.875), ("pure", 0, 0, 0, 1, 1.0, 0.0, 0.0, 0.0, None)]

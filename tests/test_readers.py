@@ -71,7 +71,15 @@ def test_transactions_survive_each_json_layout(spark, raw):
 
 def test_json_that_fits_no_layout_is_rejected_whole(spark):
     empty = ["[]", "", '{"id": []}']
-    broken = ['[{"id": "a"}', '[{"id": "a"}, 1]', '{"id": "a"}\n{"id"', '{"id": "a"} {}', '{\n"id": ["a"], "x": []}', "7", None]
+    broken = [
+        '[{"id": "a"}',
+        '[{"id": "a"}, 1]',
+        '{"id": "a"}\n{"id"',
+        '{"id": "a"} {}',
+        '{\n"id": ["a"], "x": []}',
+        "7",
+        None,
+    ]
     parsed = read_json(landed(spark, empty + broken), FIELDS)
     assert parsed.rows.count() == 0
     assert sorted(column(parsed.rejects, "file_id")) == list(range(len(empty), len(empty + broken)))
@@ -111,9 +119,10 @@ def test_json_feeds_have_the_records_that_a_plain_parser_finds(spark, tables):
     expected = []
     for file in load_table(spark, tables, "json_files").where("body IS NOT NULL").collect():
         try:
-            expected += [(file.file_id, at, record.get("transaction_id")) for at, record in enumerate(records(file.body), 1)]
+            found = records(file.body)
         except ValueError:
             continue
+        expected += [(file.file_id, at, record.get("transaction_id")) for at, record in enumerate(found, 1)]
     assert_same_rows(queries.read_json_files(spark, tables).select("file_id", "record_no", "transaction_id"), expected)
 
 
@@ -150,7 +159,13 @@ def test_raw_rows_survive_a_workbook(spark, raw):
 
 def test_cells_are_typed_by_their_column_and_bad_workbooks_are_rejected(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 600_000)
-    rows = [["label", "at", "id", "extra", "amount"], [1, moment, " a\n", "x", 2.5], [], ["", None], [0.5, 3, 7, None, moment]]
+    rows = [
+        ["label", "at", "id", "extra", "amount"],
+        [1, moment, " a\n", "x", 2.5],
+        [],
+        ["", None],
+        [0.5, 3, 7, None, moment],
+    ]
     good = build_workbook({"Sheet": rows})
     files = landed(spark, [good, good[:200], build_workbook({"sheet": rows}), None], "binary")
     parsed = read_sheet(files, "Sheet", FIELDS | {"at": "string"}, time="at")

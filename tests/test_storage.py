@@ -37,7 +37,8 @@ def test_other_tools_can_read_the_csv(spark, tmp_path, delimiter):
     returned = publish(small_frame(spark, rows, "note string, x double").coalesce(1), tmp_path / "t.CSV", delimiter)
     (part,) = (tmp_path / "t.CSV").glob("part-*")
     with open(part, newline="", encoding="utf-8") as file:
-        assert list(csv.reader(file, delimiter=delimiter)) == [["note", "x"], *([note or "", "0.1"] for note, _ in rows)]
+        lines = list(csv.reader(file, delimiter=delimiter))
+    assert lines == [["note", "x"], *([note or "", "0.1"] for note, _ in rows)]
     assert_same_rows(returned, [(note or None, x) for note, x in rows])
 
 

@@ -63,10 +63,17 @@ def test_bins_equal_an_exhaustive_search(spark, request, large):
     for name, values in features.items():
         bins = exhaustive_cuts([(x, y) for x, y in zip(values, labels, strict=True) if x is not None], 5)
         for number, (low, high, good, bad) in enumerate(bins, 1):
-            expected.append((name, number, low if number > 1 else None, high if number < len(bins) else None, good, bad))
+            bounds = (low if number > 1 else None, high if number < len(bins) else None)
+            expected.append((name, number, *bounds, good, bad))
     assert_same_rows(supervised_bins([with_classes(frame, "y")], list(features)), expected)
 
 
+def test_a_cut_can_fall_between_two_slices(spark, as_if_large):
+    frame = small_frame(spark, enumerate([0, 0, 1, 1, 0, 0], 1), "x int, y int")
+    expected = [("x", 1, None, 2.5, 2, 0), ("x", 2, 2.5, 4.5, 0, 2), ("x", 3, 4.5, None, 2, 0)]
+    assert_same_rows(supervised_bins([with_classes(frame, "y")], ["x"]), expected)
+
+
 def test_approximate_bins_have_exact_counts_and_nearly_the_best_gain(spark, tables):
     def gain(bins):
         good, bad = bins.good.sum(), bins.bad.sum()
@@ -84,14 +91,19 @@ def test_approximate_bins_have_exact_counts_and_nearly_the_best_gain(spark, tabl
 
 def test_a_category_of_one_class_has_a_large_finite_weight(spark):
     table = woe_iv_table(small_frame(spark, HISTORY, SCHEMA), ["kind"], "y").drop("feature")
-    expected = [("AIR", 3, 0, 20.435584, 15.326688), ("DATA", 0, 1, -20.030119, 10.015059), ("TV", 1, 1, -0.693147, 0.173287)]
+    expected = [
+        ("AIR", 3, 0, 20.435584, 15.326688),
+        ("DATA", 0, 1, -20.030119, 10.015059),
+        ("TV", 1, 1, -0.693147, 0.173287),
+    ]
     assert_same_rows(table, expected, tolerance=1e-5)
 
 
 def test_a_loaded_encoder_needs_no_labels_and_leaves_other_columns_alone(spark, encoder, tmp_path):
     encoder.save(str(tmp_path))
     rows = [("TV", -50.0, "a"), ("ONLY_UNLABELLED", 6.0, "b"), (None, 1e9, "c"), ("NEW", None, "d")]
-    encoded = WoeEncoder.load(spark, str(tmp_path)).transform(small_frame(spark, rows, "kind string, size double, id string"))
+    later = small_frame(spark, rows, "kind string, size double, id string")
+    encoded = WoeEncoder.load(spark, str(tmp_path)).transform(later)
     expected = [(-0.693147, 20.723266, "a"), (0.0, 20.723266, "b"), (0.0, -20.723266, "c"), (0.0, 0.0, "d")]
     assert_same_rows(encoded, expected, tolerance=1e-5)
 

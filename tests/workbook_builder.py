@@ -38,7 +38,8 @@ def build_workbook(sheets: dict[str, list]) -> bytes:
     parts, names, links = {}, "", ""
     for number, (name, rows) in enumerate(sheets.items()):
         data = "".join(row(row_no, values) for row_no, values in enumerate(rows, 1))
-        parts[f"xl/worksheets/part{number}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        parts[f"xl/worksheets/part{number}.xml"] = sheet
         names += f'<sheet name="{name}" r:id="link{number}"/>'
         links += f'<Relationship Id="link{number}" Target="{"/xl/" * (number % 2)}worksheets/part{number}.xml"/>'
     parts["xl/workbook.xml"] = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>'
