@@ -39,6 +39,8 @@ class Run:
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
         self.spark, self.arguments, self.output = spark, arguments, arguments.output
         settings = storage.load_document(spark, arguments.settings) if arguments.settings else {}
+        if unknown := settings.keys() - {"roles", "cleaning", "grids"}:
+            raise ValueError(f"Unknown sections in {arguments.settings}: {', '.join(sorted(unknown))}")
         self.roles = Roles(**settings.get("roles", {}))
         self.rules = CleaningRules(**settings.get("cleaning", {}))
         self.grids = settings.get("grids", GRIDS)

@@ -7,7 +7,6 @@ chosen from gradients a stage or two old. Last splits and Newton leaf values use
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,22 +14,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import ident, literal
+from riskloom.modeling.tree_arrays import Splits, Stage, add_to_margins, gradient_sums, leaf_total
 from riskloom.operators.blocks import Blocks
 from riskloom.operators.quantiles import approximate_quantiles
 
-# Tasks get this module's functions with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+_DEPTHS = range(1, 9)
 _SPLITS_PER_FEATURE = 32
 _LEAF_PENALTY = 1.0
 _STAGES_PER_CHECKPOINT = 10
-_ROWS_PER_SLAB = 1024
+_NO_SPLIT = (0, 1e308)
 
 
 class Booster(NamedTuple):
@@ -42,14 +39,10 @@ class Booster(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Complete binary trees whose leaves add up to the log-odds of fraud.
-
-    A split ``(feature number, threshold)`` sends values up to the threshold left. Each tree lists
-    the numbers of its splits level by level in ``nodes``, and its values from the left in ``leaves``.
-    """
+    """Trees, laid out as in :mod:`tree_arrays`, whose leaves add to the ``prior`` log-odds of fraud."""
 
     features: Sequence[str]
-    splits: Sequence[tuple[int, float]]
+    splits: Splits
     prior: float
     nodes: Sequence[Sequence[int]]
     leaves: Sequence[Sequence[float]]
@@ -58,11 +51,10 @@ class BoostedClassifier:
         splits, nodes, leaves = self.splits, np.array(self.nodes), np.array(self.leaves)
 
         @F.arrow_udf("double")
-        def leaf_total(*columns: pa.Array) -> pa.Array:
-            slabs = _slabs(np.array(columns, dtype=float))
-            return pa.array(np.concatenate([_leaf_values(_goes_left(x, splits), nodes, leaves).sum(0) for x in slabs]))
+        def walk_trees(*columns: pa.Array) -> pa.Array:
+            return pa.array(leaf_total(splits, nodes, leaves, np.array(columns, dtype=float)))
 
-        log_odds = self.prior + leaf_total(*(F.expr(f"float({ident(name)})") for name in self.features))
+        log_odds = self.prior + walk_trees(*(F.expr(f"float({ident(name)})") for name in self.features))
         return inputs.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     def first_trees(self, count: int) -> "BoostedClassifier":
@@ -74,36 +66,52 @@ def fit_boosters(
     rows: DataFrame, features: Sequence[str], target: str, boosters: Sequence[Booster], stages: int, depth: int
 ) -> list[BoostedClassifier]:
     """Fit all boosters together. Only gradient sums per node and split leave the executors."""
+    if stages < 1 or depth not in _DEPTHS:
+        raise ValueError(f"Boosting needs at least one tree, of a depth from {_DEPTHS[0]} to {_DEPTHS[-1]}")
     fold = "fold" if any(booster.held_out is not None for booster in boosters) else "0"
     labelled = project(rows, features, {"_label": ident(target), "_fold": fold})
     splits, priors = _candidate_splits(labelled, features), _priors(labelled, boosters)
-    state = Blocks.pack(assign(labelled, {f"_margin_{number}": literal(prior) for number, prior in enumerate(priors)}))
-    held_out = np.array([[-1 if booster.held_out is None else booster.held_out] for booster in boosters])
+    margins = {f"_margin_{number}": literal(prior) for number, prior in enumerate(priors)}
+    grown = _grow_stages(Blocks.pack(assign(labelled, margins)), splits, boosters, stages, depth)
+    return [
+        BoostedClassifier(
+            list(features),
+            splits,
+            prior,
+            [nodes[number].tolist() for nodes, _ in grown],
+            [leaves[number].tolist() for _, leaves in grown],
+        )
+        for number, prior in enumerate(priors)
+    ]
+
+
+def _grow_stages(rows: Blocks, splits: Splits, boosters: Sequence[Booster], stages: int, depth: int) -> list[Stage]:
+    """Each scan starts a stage, gives every growing stage one more level, and so finishes the oldest."""
+    held_out = np.array([-1 if booster.held_out is None else booster.held_out for booster in boosters])
     rates = np.array([[booster.learning_rate] for booster in boosters])
-
-    # A tree is an array of split numbers with one row per booster, paired with its leaves once done.
-    finished, growing, stored = [], [], 0
+    finished, pending, growing = [], [], []
     while len(finished) < stages:
-        if len(finished) - stored == _STAGES_PER_CHECKPOINT:
-            state = state.map(partial(_advance, splits, finished[stored:]))
-            stored = len(finished)
+        if len(pending) == _STAGES_PER_CHECKPOINT:
+            rows, pending = rows.map(partial(add_to_margins, splits, pending)), []
         if len(finished) + len(growing) < stages:
             growing.append(np.empty((len(boosters), 0), dtype=int))
 
-        widths = [nodes.shape[1] + 1 for nodes in growing]
-        tally = partial(_gradient_sums, splits, held_out, finished[stored:], growing)
-        chosen, values = _best_splits(state.total(tally, (2, len(boosters), sum(widths), len(splits))))
-        growing = [np.hstack(pair) for pair in zip(growing, np.hsplit(chosen, np.cumsum(widths)[:-1]), strict=True)]
-        if 2 * widths[0] == 2**depth:
-            finished.append((growing.pop(0), rates * values[:, : 2**depth]))
+        open_nodes = [nodes.shape[1] + 1 for nodes in growing]
+        shape = (2, len(boosters), sum(open_nodes), len(splits))
+        chosen, values = _best_splits(rows.total(partial(gradient_sums, splits, held_out, pending, growing), shape))
+        new_levels = np.hsplit(chosen, np.cumsum(open_nodes)[:-1])
+        growing = [np.hstack([nodes, level]) for nodes, level in zip(growing, new_levels, strict=True)]
 
-    nodes, leaves = (np.stack(part, axis=1).tolist() for part in zip(*finished, strict=True))
-    return [BoostedClassifier(list(features), splits, *model) for model in zip(priors, nodes, leaves, strict=True)]
+        if growing[0].shape[1] == 2**depth - 1:
+            stage = growing.pop(0), rates * values[:, : 2**depth]
+            finished.append(stage)
+            pending.append(stage)
+    return finished
 
 
-def _candidate_splits(rows: DataFrame, features: Sequence[str]) -> list[tuple[int, float]]:
+def _candidate_splits(rows: DataFrame, features: Sequence[str]) -> Splits:
     """Thresholds at quantiles, drawn finely enough to keep rare values. Split 0 sends all rows left."""
-    splits = [(0, sys.float_info.max)]
+    splits = [_NO_SPLIT]
     for name, quantiles in approximate_quantiles(rows, features, np.linspace(0, 1, 501).tolist()).items():
         distinct = sorted(set(quantiles))[:-1]
         step = math.ceil(len(distinct) / _SPLITS_PER_FEATURE) or 1
@@ -129,47 +137,3 @@ def _best_splits(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Single precision makes equivalent splits tie, whatever the order in which they were summed.
     chosen = (residuals * values).sum(axis=-1).astype(np.float32).argmax(axis=-1)
     return chosen, np.take_along_axis(values, chosen[..., None, None], axis=2).reshape(len(chosen), -1)
-
-
-# The rest runs in tasks. A block's array rows are the features, the label, the fold and the margins.
-
-
-def _gradient_sums(splits: list, held_out: np.ndarray, pending: list, growing: list, block: np.ndarray) -> np.ndarray:
-    """Residual and curvature sums left of every split, for each booster and each open node."""
-    count, total = len(held_out), 0
-    for slab in _slabs(block):
-        goes_left, (label, fold) = _goes_left(slab, splits), slab[-count - 2 : -count]
-        probability = 1 / (1 + np.exp(-slab[-count:] - sum(_leaf_values(goes_left, *tree) for tree in pending)))
-        slopes = np.stack([label - probability, probability * (1 - probability)]) * (fold != held_out)
-        in_nodes = slopes[:, :, None] * np.hstack([_members(goes_left, nodes) for nodes in growing])
-        total += in_nodes.reshape(-1, len(label)) @ goes_left.astype(float).T
-    return total.reshape(2, count, -1, len(splits))
-
-
-def _advance(splits: list, trees: list, block: np.ndarray) -> np.ndarray:
-    """The block with the trees' values added to its margins."""
-    goes_left = _goes_left(block, splits)
-    steps = sum(_leaf_values(goes_left, *tree) for tree in trees)
-    return np.vstack([block[: -len(steps)], block[-len(steps) :] + steps])
-
-
-def _slabs(block: np.ndarray) -> list[np.ndarray]:
-    return np.hsplit(block, range(_ROWS_PER_SLAB, block.shape[1], _ROWS_PER_SLAB))
-
-
-def _goes_left(block: np.ndarray, splits: Sequence[tuple[int, float]]) -> np.ndarray:
-    columns, thresholds = map(np.array, zip(*splits, strict=True))
-    return block[columns] <= thresholds[:, None]
-
-
-def _members(goes_left: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """For each tree, which rows reach each position below its last level of splits."""
-    members = np.ones((len(nodes), 1, goes_left.shape[1]), dtype=bool)
-    while (width := members.shape[1]) <= nodes.shape[1]:
-        left = goes_left[nodes[:, width - 1 : 2 * width - 1]]
-        members = np.stack([members & left, members & ~left], axis=2).reshape(len(nodes), 2 * width, -1)
-    return members
-
-
-def _leaf_values(goes_left: np.ndarray, nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    return np.einsum("tl,tlr->tr", leaves, _members(goes_left, nodes))

@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     TREE: {"criterion": "gini", "max_depth": None},
 }
 
+CLASSIFIER_FILE = "classifier.json"
+
 _DEEPEST_TREE = 30
 _LOGISTIC_ITERATIONS = 100
 _ROWS_PER_PARTITION = 500_000
@@ -86,12 +88,12 @@ def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) ->
         document = {"kind": type(classifier.model).__name__, "features": list(classifier.features)}
     else:
         document = {"kind": type(classifier).__name__, **asdict(classifier)}
-    storage.save_document(spark, storage.join(folder, "classifier.json"), document)
+    storage.save_document(spark, storage.join(folder, CLASSIFIER_FILE), document)
 
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Read what :func:`save_classifier` wrote."""
-    document = storage.load_document(spark, storage.join(folder, "classifier.json"))
+    document = storage.load_document(spark, storage.join(folder, CLASSIFIER_FILE))
     kind = document.pop("kind")
     for plain in (LinearClassifier, BoostedClassifier):
         if kind == plain.__name__:

@@ -24,8 +24,10 @@ from riskloom.operators.customers import (
     customer_rfms,
     fit_feature_scaler,
     per_customer,
+    row_identity,
 )
 from riskloom.operators.imputation import Imputer, medians
+from riskloom.operators.partitioning import spread
 from riskloom.operators.scaling import Scaler, fit_clipped_scaler
 from riskloom.operators.segments import GOOD, Segments, customer_points, fit_segments
 from riskloom.operators.woe import WoeEncoder
@@ -55,7 +57,8 @@ class FeatureEncoder:
         if profiles is None:
             profiles = self.profile_customers(payments)
         shared = project(profiles, [self.roles.customer, *AGGREGATES, *RFMS, *SEGMENT, "payment_count"])
-        joined = attach_customers(self._weigh(payments), shared, self.roles)
+        rows = self._weigh(spread(payments, row_identity(payments, self.roles)))
+        joined = attach_customers(rows, shared, self.roles)
         neutral = assign(joined, {name: f"coalesce({name}, 0D)" for name in AGGREGATES})
         return self._with_calendar(neutral)
 

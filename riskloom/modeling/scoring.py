@@ -9,7 +9,14 @@ from riskloom import storage
 from riskloom.concurrency import concurrently
 from riskloom.functions.frames import aggregate, collect_bounded, small_frame
 from riskloom.functions.sql import ident
-from riskloom.modeling.classifiers import Classifier, LinearClassifier, load_classifier, predict, save_classifier
+from riskloom.modeling.classifiers import (
+    CLASSIFIER_FILE,
+    Classifier,
+    LinearClassifier,
+    load_classifier,
+    predict,
+    save_classifier,
+)
 from riskloom.modeling.features import FeatureEncoder, fit_gap_fills, model_input
 from riskloom.operators.cleaning import parse_times, standardize_categories
 from riskloom.operators.imputation import Imputer
@@ -76,6 +83,8 @@ def load_model(spark: SparkSession, folder: str) -> ScoringModel:
     """The model in a folder: one that :meth:`ScoringModel.save` wrote, or the deployed tables."""
     if storage.exists(spark, table_path(folder, "model_features")):
         return load_deployed_model(spark, folder)
+    if not storage.exists(spark, storage.join(folder, CLASSIFIER_FILE)):
+        raise FileNotFoundError(f"{folder} holds neither a saved model nor the deployed model's tables")
     return ScoringModel(
         FeatureEncoder.load(spark, folder),
         Imputer.load(spark, storage.join(folder, MEDIANS_FILE)),

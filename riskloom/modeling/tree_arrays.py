@@ -1,0 +1,78 @@
+"""What a task does with one block of rows while trees are boosted or scored.
+
+A split ``(feature number, threshold)`` sends values up to the threshold left. A tree is complete:
+``nodes`` lists the numbers of its splits level by level, and ``leaves`` its values from the left.
+Both arrays have one row per tree, so that many trees are walked at once.
+
+In training, a block's array rows are the features, the label, the fold, and one margin (the
+log-odds so far) per model. A *stage* is the pair ``(nodes, leaves)`` with one tree per model.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks get this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Splits = Sequence[tuple[int, float]]
+Stage = tuple[np.ndarray, np.ndarray]
+
+_ROWS_PER_SLAB = 1024
+
+
+def gradient_sums(
+    splits: Splits, held_out: np.ndarray, pending: Sequence[Stage], growing: Sequence[np.ndarray], block: np.ndarray
+) -> np.ndarray:
+    """Residual and curvature sums by model, open node of the ``growing`` trees, and left side of a split.
+
+    ``pending`` stages are finished but not yet in the margins. A model skips its ``held_out`` fold.
+    """
+    models, total = len(held_out), 0
+    for slab in _slabs(block):
+        label, fold = slab[-models - 2 : -models]
+        goes_left = _goes_left(slab, splits)
+        margins = slab[-models:] + sum(_leaf_values(goes_left, *stage) for stage in pending)
+        probability = 1 / (1 + np.exp(-margins))
+        slopes = np.stack([label - probability, probability * (1 - probability)]) * (fold != held_out[:, None])
+        in_open_nodes = slopes[:, :, None] * np.hstack([_members(goes_left, nodes) for nodes in growing])
+        total += in_open_nodes.reshape(-1, len(label)) @ goes_left.astype(float).T
+    return total.reshape(2, models, -1, len(splits))
+
+
+def add_to_margins(splits: Splits, stages: Sequence[Stage], block: np.ndarray) -> np.ndarray:
+    """The block with the stages' leaf values added to its margins."""
+    goes_left = _goes_left(block, splits)
+    steps = sum(_leaf_values(goes_left, *stage) for stage in stages)
+    models = len(steps)
+    return np.vstack([block[:-models], block[-models:] + steps])
+
+
+def leaf_total(splits: Splits, nodes: np.ndarray, leaves: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """Each row's sum of leaf values over all trees of one model."""
+    return np.concatenate([sum(_leaf_values(_goes_left(slab, splits), nodes, leaves)) for slab in _slabs(block)])
+
+
+def _slabs(block: np.ndarray) -> list[np.ndarray]:
+    """Parts of a block whose intermediate arrays fit the processor's cache."""
+    return np.hsplit(block, range(_ROWS_PER_SLAB, block.shape[1], _ROWS_PER_SLAB))
+
+
+def _goes_left(block: np.ndarray, splits: Splits) -> np.ndarray:
+    features, thresholds = map(np.array, zip(*splits, strict=True))
+    return block[features] <= thresholds[:, None]
+
+
+def _members(goes_left: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For each tree, which rows reach each position below its last level of splits."""
+    members = np.ones((len(nodes), 1, goes_left.shape[1]), dtype=bool)
+    while (width := members.shape[1]) <= nodes.shape[1]:
+        left = goes_left[nodes[:, width - 1 : 2 * width - 1]]
+        members = np.stack([members & left, members & ~left], axis=2).reshape(len(nodes), 2 * width, -1)
+    return members
+
+
+def _leaf_values(goes_left: np.ndarray, nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    return np.einsum("tl,tlr->tr", leaves, _members(goes_left, nodes))

@@ -92,9 +92,17 @@ def normalization_boxes(payments: DataFrame, roles: Roles = ROLES) -> DataFrame:
     return boxes.selectExpr(*names, *boxes.columns[1:])
 
 
+def row_identity(payments: DataFrame, roles: Roles = ROLES) -> list[str]:
+    """A few columns that tell payments apart, so that hashing them does not read all the others."""
+    if roles.key not in payments.columns:
+        return payments.columns
+    return [name for name in (roles.key, roles.time) if name in payments.columns]
+
+
 def attach_customers(payments: DataFrame, customers: DataFrame, roles: Roles = ROLES) -> DataFrame:
     """Put the columns of a materialized :func:`per_customer` table beside every payment."""
-    return attach(payments, customers, [roles.customer], fact_count="payment_count")
+    identity = row_identity(payments, roles)
+    return attach(payments, customers, [roles.customer], fact_count="payment_count", salt_by=identity)
 
 
 def fit_feature_scaler(

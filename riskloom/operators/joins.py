@@ -20,28 +20,28 @@ def attach(
     table: DataFrame,
     keys: Sequence[str],
     fact_count: str | None = None,
-    broadcast_bytes: int | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Put the columns of ``table``, which has one row per key, beside every row of ``facts``.
 
     Facts without a match, null keys included, get nulls. ``table`` is read more than once and
     should be materialized. It is broadcast only if its measured size is within
-    ``broadcast_bytes``; otherwise both sides are shuffled and frequent keys are salted.
+    :data:`BROADCAST_BYTES`; otherwise both sides are shuffled and frequent keys are salted.
 
     ``fact_count`` names a column of ``table`` that tells how many facts have each key, which
-    saves counting them. It is not attached.
+    saves counting them. It is not attached. ``salt_by`` names columns that tell the facts of one
+    key apart; by default all are used.
     """
-    limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
     added = [name for name in table.columns if name not in (*keys, fact_count)]
     lookup = project(table, [*keys, *added])
-    if _size_in_bytes(lookup) <= limit:
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         joined = facts.join(F.broadcast(lookup), list(keys), "left")
     else:
         if fact_count:
             counts = project(table, keys, {"_facts": ident(fact_count)})
         else:
             counts = materialize(aggregate(facts, keys, {"_facts": "count(*)"}))
-        joined = _salted_join(facts, lookup, list(keys), counts)
+        joined = _salted_join(facts, lookup, list(keys), counts, salt_by or facts.columns)
     return project(joined, [*facts.columns, *added])
 
 
@@ -55,7 +55,9 @@ def _size_in_bytes(table: DataFrame) -> int:
     return measure(table, {"size": f"sum({' + '.join([f'{fixed}L', *texts])})"})["size"] or 0
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], counts: DataFrame) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], counts: DataFrame, salt_by: Sequence[str]
+) -> DataFrame:
     """Cut every key that exceeds a fair piece of the facts into such pieces.
 
     Only those keys' lookup rows are copied. At most ``pieces`` keys can exceed one piece, which
@@ -68,7 +70,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], counts: D
     salts = F.broadcast(project(frequent, keys, {"_salts": f"ceil(_facts / {piece_rows})"}))
 
     no_key = any_of(f"{ident(key)} IS NULL" for key in keys)
-    salt = f"pmod(xxhash64({idents(facts.columns)}), if({no_key}, {pieces}, coalesce(_salts, 1)))"
+    salt = f"pmod(xxhash64({idents(salt_by)}), if({no_key}, {pieces}, coalesce(_salts, 1)))"
     left = assign(facts.join(salts, keys, "left"), {"_salt": salt})
     right = assign(
         lookup.join(salts, keys, "left"), {"_salt": "explode(sequence(0L, coalesce(_salts, 1) - 1))"}

@@ -26,27 +26,27 @@ _OVERVIEW = (
 )
 
 
-def table_overview(frame: DataFrame) -> DataFrame:
-    """Each column's place, type, and exact counts of values, nulls and different values."""
+def table_overview(frame: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Each column's place, type, and exact counts of values, nulls and different values.
+
+    The frame's stored :func:`summary_statistics` spare it counting the text columns again.
+    """
+    counts = {}
+    if summary is not None:
+        counts = _by_name(summary.select("column_name", "non_null_count", "unique_count").dropna())
     numeric = numeric_columns(frame)
-    # Adding zero turns -0.0 into 0.0, so that the two do not differ as text.
-    unsigned = assign(frame, {name: f"{ident(name)} + 0" for name in numeric})
-    totals = aggregate(
-        _count_values(unsigned, frame.columns),
-        ["column_name"],
-        {
-            "present": "sum(if(value IS NULL, 0, row_count))",
-            "missing": "sum(if(value IS NULL, row_count, 0))",
-            "different": "count(value)",
-        },
-    )
-    counts = {name: tuple(found) for name, *found in totals.collect()}
-    with_nulls = sum(missing > 0 for _, missing, _ in counts.values())
-    lines = [
-        (name, number, kind, name in numeric, *counts.get(name, (0, 0, 0)), with_nulls)
-        for number, (name, kind) in enumerate(frame.dtypes, 1)
-    ]
-    return small_frame(frame.sparkSession, lines, _OVERVIEW)
+    if uncounted := [name for name in frame.columns if name not in counts]:
+        # Adding zero turns -0.0 into 0.0, so that the two do not differ as text.
+        unsigned = assign(frame, {name: f"{ident(name)} + 0" for name in numeric})
+        totals = {"present": "sum(row_count)", "different": "count(*)"}
+        counts |= _by_name(aggregate(_count_values(unsigned, uncounted), ["column_name"], totals))
+
+    size, lines = frame.count(), []
+    for number, (name, kind) in enumerate(frame.dtypes, 1):
+        present, different = counts.get(name, (0, 0))
+        lines.append((name, number, kind, name in numeric, present, size - present, different))
+    with_nulls = sum(missing > 0 for *_, missing, _ in lines)
+    return small_frame(frame.sparkSession, [(*line, with_nulls) for line in lines], _OVERVIEW)
 
 
 def summary_statistics(frame: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def _describe_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         [(name, None, 0) for name in columns],
         "column_name string, value string, row_count bigint",
     )
-    counts = _count_values(frame, columns).where("value IS NOT NULL").union(every_column)
+    counts = _count_values(frame, columns).union(every_column)
     return aggregate(
         counts,
         ["column_name"],
@@ -136,7 +136,7 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null value of each column with its count and rank, the smaller value first on ties."""
-    counts = _count_values(frame, columns).where("value IS NOT NULL")
+    counts = _count_values(frame, columns)
     keyed = counts.selectExpr("column_name", "value AS category", "row_count", "-row_count AS _rarity")
     return number_rows(keyed, ["column_name"], ["_rarity", "category"], "rank_no").drop("_rarity")
 
@@ -172,5 +172,9 @@ def correlation_matrix(frame: DataFrame) -> DataFrame:
 
 
 def _count_values(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = long_form(project(frame, columns), columns, "string")
+    values = long_form(frame, columns, "string").where("value IS NOT NULL")
     return aggregate(values, ["column_name", "value"], {"row_count": "count(*)"})
+
+
+def _by_name(per_column: DataFrame) -> dict[str, list]:
+    return {name: figures for name, *figures in per_column.collect()}

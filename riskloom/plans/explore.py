@@ -8,7 +8,7 @@ from riskloom import storage
 from riskloom.concurrency import job_pool
 from riskloom.operators import boxplots, distributions, profiling, reconciliation
 from riskloom.schema import ROLES
-from riskloom.sources.sinks import write_table
+from riskloom.sources.sinks import publish, write_report, write_table
 
 CHARTED_CATEGORIES = ("currency_code", "product_category", "channel_id", "provider_id")
 
@@ -27,7 +27,6 @@ def explore_raw(
     independent and run side by side, each reading only the columns that it needs.
     """
     reports = {
-        "summary_statistics.parquet": lambda: profiling.summary_statistics(raw),
         "missing_values.csv": lambda: profiling.missing_values(raw),
         "histogram.parquet": lambda: distributions.histogram(raw, numbers),
         "kernel_density.parquet": lambda: distributions.kernel_density(raw, numbers),
@@ -39,13 +38,14 @@ def explore_raw(
         ),
     }
 
-    def write_report(name: str, build: Callable[[], DataFrame]) -> None:
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
         write_table(build(), storage.join(output_dir, name))
 
     with job_pool(raw.sparkSession) as submit:
-        writes = [submit(write_report, name, build) for name, build in reports.items()]
-        overview = profiling.table_overview(raw)
-        write_table(overview, storage.join(output_dir, "overview.parquet"))
+        writes = [submit(write, name, build) for name, build in reports.items()]
+        summary = publish(profiling.summary_statistics(raw), storage.join(output_dir, "summary_statistics.parquet"))
+        overview = profiling.table_overview(raw, summary)
+        write_report(overview, storage.join(output_dir, "overview.parquet"))
         for write in writes:
             write.result()
     return overview

@@ -40,28 +40,14 @@ def load_landing_area(spark: SparkSession, paths: Sequence[str], output_dir: str
     """
     paths = [str(path).rstrip("/") for path in paths]
     listing = storage.materialize(reduce(DataFrame.union, (_listing(spark, path) for path in paths)))
-    sources = {}
-    for path, file_format in sorted(listing.select("path", "file_format").dropna().distinct().collect()):
-        sources.setdefault(file_format, []).append(path)
-    loads = [partial(_load_format, spark, own, file_format, output_dir) for file_format, own in sources.items()]
-
-    outcomes = assign(listing.drop("path"), {"record_count": "0L", "reason": f"if(lost, {literal(LOST)}, NULL)"})
-    for loaded in concurrently(spark, loads):
-        outcomes = outcomes.unionByName(loaded, allowMissingColumns=True)
-    facts = {name: f"max({name})" for name in ("file_name", "file_format", "lost", "reason", "record_count")}
-    status = case(
-        [("file_format IS NULL", "'unsupported'"), ("lost", "'missing'"), ("reason IS NOT NULL", "'unreadable'")],
-        "'loaded'",
-    )
-    judged = project(
-        aggregate(outcomes, _FILE_KEY, facts),
-        [*_FILE_KEY, "file_name", "file_format"],
-        {
-            "status": status,
-            "record_count": f"if({status} = 'loaded', record_count, NULL)",
-            "reason": "if(file_format IS NULL, 'no reader for this extension', reason)",
-        },
-    )
+    occurring = {tuple(found) for found in listing.select("path", "file_format").distinct().collect()}
+
+    def load(file_format: str) -> DataFrame:
+        # Only sources that have the format are read. Without any, an empty table replaces the last run's.
+        sources = [_open(spark, path, file_format) for path in paths if (path, file_format) in occurring]
+        return _load_format(sources or [_open(spark, paths[0]).limit(0)], file_format, output_dir)
+
+    judged = _ledger(listing.drop("path"), concurrently(spark, [partial(load, name) for name in READERS]))
     ledger = publish(judged, storage.join(output_dir, "files.parquet"))
     write_table(ledger.where("status != 'loaded'"), storage.join(output_dir, "refused_files.parquet"))
     return ledger
@@ -72,7 +58,7 @@ def _open(spark: SparkSession, path: str, file_format: str | None = None) -> Dat
     if path.endswith(_TABLE_SUFFIX):
         files, source = spark.read.parquet(path), path.rpartition("/")[2].removesuffix(_TABLE_SUFFIX)
     else:
-        files, source = read_folder(spark, path, file_format), path
+        files, source = read_folder(spark, path, file_format, keep_empty=True), path
     named = assign(files, {"source_table": literal(source), "file_format": _FORMAT})
     return named.where(f"file_format = {literal(file_format)}") if file_format else named
 
@@ -83,12 +69,33 @@ def _listing(spark: SparkSession, path: str) -> DataFrame:
     return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], {"lost": lost, "path": literal(path)})
 
 
-def _load_format(spark: SparkSession, paths: Sequence[str], file_format: str, output_dir: str) -> DataFrame:
+def _load_format(sources: Sequence[DataFrame], file_format: str, output_dir: str) -> DataFrame:
     """Write one format's rows; return each file's record count, and the reason if it was rejected."""
-    files = (project(_open(spark, path, file_format), _FILE_KEY, {"body": "binary(body)"}) for path in paths)
+    files = (project(source, _FILE_KEY, {"body": "binary(body)"}) for source in sources)
     parsed = READERS[file_format](reduce(DataFrame.union, files))
     rejects_lines = "line" in parsed.reject_columns
     parsed = quarantine(parsed, output_dir, f"{file_format}_bad_lines") if rejects_lines else parsed.materialized()
     write_table(parsed.rows, storage.join(output_dir, f"{file_format}_rows.parquet"))
     outcome = {"record_count": "count_if(reason IS NULL)"} | ({} if rejects_lines else {"reason": "max(reason)"})
     return aggregate(parsed.frame, _FILE_KEY, outcome)
+
+
+def _ledger(listing: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    """Merge what is known of each file from its listing and from its reader."""
+    known = assign(listing, {"record_count": "0L", "reason": f"if(lost, {literal(LOST)}, NULL)"})
+    for outcomes in loaded:
+        known = known.unionByName(outcomes, allowMissingColumns=True)
+    facts = {name: f"max({name})" for name in ("file_name", "file_format", "lost", "reason", "record_count")}
+    status = case(
+        [("file_format IS NULL", "'unsupported'"), ("lost", "'missing'"), ("reason IS NOT NULL", "'unreadable'")],
+        "'loaded'",
+    )
+    return project(
+        aggregate(known, _FILE_KEY, facts),
+        [*_FILE_KEY, "file_name", "file_format"],
+        {
+            "status": status,
+            "record_count": f"if({status} = 'loaded', record_count, NULL)",
+            "reason": "if(file_format IS NULL, 'no reader for this extension', reason)",
+        },
+    )

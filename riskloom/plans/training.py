@@ -27,7 +27,7 @@ from riskloom.operators.imputation import Imputer
 from riskloom.operators.metrics import CONFUSION, RATES, evaluate
 from riskloom.plans.features import classified_columns
 from riskloom.schema import ROLES, Roles, ddl, require_columns
-from riskloom.sources.sinks import read_table, write_table
+from riskloom.sources.sinks import read_table, write_report, write_table
 
 _METRICS = dict.fromkeys(CONFUSION, "bigint") | dict.fromkeys([*RATES, "roc_auc"], "double")
 _LEADERBOARD = f"model_name string, tuned boolean, {ddl(_METRICS)}, is_best boolean, test_roc_auc double"
@@ -127,8 +127,8 @@ def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> N
         (*entrant, *metrics.values(), entrant == winner, test["roc_auc"] if entrant == winner else None)
         for entrant, metrics in validation.items()
     ]
-    write_table(small_frame(spark, lines, _LEADERBOARD), folder.file("leaderboard.parquet"))
-    write_table(search_report(spark, searches), folder.file("grid_search.parquet"))
+    write_report(small_frame(spark, lines, _LEADERBOARD), folder.file("leaderboard.parquet"))
+    write_report(search_report(spark, searches), folder.file("grid_search.parquet"))
     report = {
         "best_model": best,
         "test_metrics": test,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.partitioning import spread
 from riskloom.plans.ingest import load_landing_area, quarantine
 from riskloom.sources import conll, csv_files, json_files, workbooks
 from riskloom.sources.files import Parsed
@@ -62,16 +63,19 @@ def load_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_landing_area(spark, paths, new_folder(spark, "landing")).drop("file_name", "reason")
 
 
+def _export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    raw = load_table(spark, data_dir, "raw_transactions")
+    return publish(spread(raw), join(new_folder(spark, "export"), name))
+
+
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw load as CSV, and return what the files hold."""
-    path = join(new_folder(spark, "export"), "transactions.csv")
-    return publish(load_table(spark, data_dir, "raw_transactions"), path)
+    return _export(spark, data_dir, "transactions.csv")
 
 
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw load as JSON Lines, and return what the files hold."""
-    path = join(new_folder(spark, "export"), "transactions.json")
-    return publish(load_table(spark, data_dir, "raw_transactions"), path)
+    return _export(spark, data_dir, "transactions.json")
 
 
 def export_conll(spark: SparkSession, data_dir: str) -> DataFrame:

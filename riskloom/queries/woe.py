@@ -10,6 +10,7 @@ from riskloom.modeling.scoring import load_deployed_woe
 from riskloom.operators import binning, woe
 from riskloom.operators.cleaning import standardize_categories
 from riskloom.operators.customers import attach_customers
+from riskloom.operators.partitioning import spread
 from riskloom.operators.woe import WoeEncoder
 from riskloom.schema import ROLES
 from riskloom.sources.sinks import write_table
@@ -58,7 +59,8 @@ def woe_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = [ROLES.key, ROLES.customer, *ROLES.categories, *ROLES.numbers, ROLES.target]
     payments = _payments(spark, data_dir).select(*needed)
     customers = materialize(customer_classes(payments))
-    encoded = fit_woe(payments, customers).transform(attach_customers(payments, customers.drop("good", "bad")))
+    enriched = attach_customers(spread(payments, [ROLES.key]), customers.drop("good", "bad"))
+    encoded = fit_woe(payments, customers).transform(enriched)
     table = materialize(encoded.select(ROLES.key, *ROLES.woe_features, ROLES.target))
     write_table(table, join(new_folder(spark, "woe"), "woe_columns.csv"))
     return table

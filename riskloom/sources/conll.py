@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from riskloom.functions.frames import assign, project
 from riskloom.functions.sql import ident, literal, once
 from riskloom.functions.text import strip
-from riskloom.sources.files import LOST, Parsed, body_text, file_columns, spread
+from riskloom.operators.partitioning import spread
+from riskloom.sources.files import LOST, Parsed, body_text, file_columns
 
 SENTENCE_COLUMNS = ("sentence_no", "tokens", "token_labels")
 
@@ -18,7 +19,7 @@ def read_conll(files: DataFrame) -> Parsed:
     lines = f"transform(split({body_text(files)}, {_NEWLINE}), line -> {strip('line')})"
     first_bad = f"array_position(transform(lines, line -> line != '' AND size(split(line, {_TAB})) != 2), true)"
     judged = project(
-        project(spread(files, files, keys), keys, {"lines": once(lines)}),
+        project(spread(files, keys), keys, {"lines": once(lines)}),
         keys,
         {"bad_line": once(first_bad), "text": f"btrim(array_join(lines, {_NEWLINE}), {_NEWLINE})"},
     )

@@ -1,5 +1,6 @@
 """CSV exports with one record per line. A bad line is set aside and never rejects its file."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,9 @@ from riskloom.functions.frames import aggregate, assign, measure, project
 from riskloom.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from riskloom.functions.sql import case, ident, literal, rows
 from riskloom.functions.text import matches
+from riskloom.operators.partitioning import spread
 from riskloom.schema import TRANSACTION, ddl
-from riskloom.sources.files import FILE_ID, Parsed, body_text, file_columns, spread
+from riskloom.sources.files import SCANNED_FILE, Parsed, add_file_id, body_text, file_columns
 from riskloom.sources.tables import FILES_PER_BATCH
 from riskloom.storage import materialize
 
@@ -17,6 +19,7 @@ from riskloom.storage import materialize
 INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 _SPELLINGS = {"double": DECIMAL_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
+_PARSER_FIELD_LIMIT = 20_000
 _CRLF, _LF = literal("\r\n"), literal("\n")
 # Spark's CSV source splits large files and skips their headers. With no quoting, and a delimiter
 # that text cannot hold, it hands over each line whole.
@@ -102,12 +105,11 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     keys = file_columns(files)
     pieces = f"split(replace({body_text(files)}, {_CRLF}, {_LF}), {_LF})"
     lines = files.selectExpr(*map(ident, keys), f"posexplode({pieces}) AS (line_no, line)")
-    return spread(lines, files, [*keys, "line_no"])
+    return spread(lines, [*keys, "line_no"], files)
 
 
 def _with_file(lines: DataFrame) -> DataFrame:
-    path = "_metadata.file_path"
-    return project(lines, [], {"file_id": FILE_ID.format(path=path), "file_name": path, "line": "line"})
+    return add_file_id(project(lines, [], {"file_name": SCANNED_FILE, "line": "line"}))
 
 
 def _split_fields(lines: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:
@@ -118,4 +120,14 @@ def _split_fields(lines: DataFrame, columns: Sequence[str], delimiter: str) -> D
     fields = ddl(dict.fromkeys([*columns, "_misfit"], "string"))
     options = {"sep": delimiter, "escape": '"', "columnNameOfCorruptRecord": "_misfit"}
     pairs = ", ".join(literal(part) for option in options.items() for part in option)
-    return lines.selectExpr("*", f"inline(array(from_csv(line, {literal(fields)}, map({pairs}))))")
+    line = _within_parser_limit("line", len(columns), delimiter)
+    return lines.selectExpr("*", f"inline(array(from_csv({line}, {literal(fields)}, map({pairs}))))")
+
+
+def _within_parser_limit(line: str, width: int, delimiter: str) -> str:
+    """Swap a line with so many fields that it would fail the job for one with just one too many."""
+    separator = re.escape(delimiter)
+    quoted_field = literal(f'(?<=^|{separator})(?:"[^"]*+")++')
+    field_count = f"regexp_count(regexp_replace({line}, {quoted_field}, ''), {literal(separator)}) + 1"
+    too_wide = f"octet_length({line}) >= {_PARSER_FIELD_LIMIT} AND {field_count} > {width}"
+    return f"if({too_wide}, {literal(delimiter * width)}, {line})"

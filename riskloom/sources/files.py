@@ -9,12 +9,11 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import project
-from riskloom.functions.sql import ident
+from riskloom.functions.frames import assign, project, small_frame
 from riskloom.storage import materialize
 
 LOST = "the file was lost"
-FILE_ID = "xxhash64({path})"
+SCANNED_FILE = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
@@ -38,14 +37,27 @@ class Parsed:
         return replace(self, frame=materialize(self.frame))
 
 
-def read_folder(spark: SparkSession, path: str, extension: str | None = None) -> DataFrame:
-    """``file_id, file_name, body`` of the files at or below a path, or of those with an extension."""
+def read_folder(spark: SparkSession, path: str, extension: str | None = None, keep_empty: bool = False) -> DataFrame:
+    """``file_id, file_name, body`` of the files at or below a path, or of those with an extension.
+
+    Spark lists files of length zero but does not scan them; ``keep_empty`` adds them.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if extension:
         any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
         reader = reader.option("pathGlobFilter", f"*.{any_case}")
-    named = {"file_id": FILE_ID.format(path="path"), "file_name": "path", "body": "content"}
-    return project(reader.load(str(path)), [], named)
+    scan = reader.load(str(path))
+    files = project(scan, [], {"file_name": SCANNED_FILE, "body": "content"})
+    if keep_empty:
+        listed = small_frame(spark, [(name.replace(":///", ":/"),) for name in scan.inputFiles()], "file_name string")
+        files = files.union(listed.join(files, "file_name", "left_anti").selectExpr("file_name", "X''"))
+    return add_file_id(files)
+
+
+def add_file_id(frame: DataFrame) -> DataFrame:
+    """Unescape the URI in ``file_name``, and put its hash in front as the file's id."""
+    named = assign(frame, {"file_name": "url_decode(replace(file_name, '+', '%2B'))"})
+    return named.selectExpr("xxhash64(file_name) AS file_id", "*")
 
 
 def file_columns(files: DataFrame) -> list[str]:
@@ -58,14 +70,3 @@ def body_text(files: DataFrame) -> str:
     if dict(files.dtypes)["body"] == "string":
         return "body"
     return "make_valid_utf8(string(if(startswith(body, X'EFBBBF'), substring(body, 4), body)))"
-
-
-def spread(frame: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Share out costly parsing if the scan ``source`` has too few splits to occupy the cluster.
-
-    A large input has enough of them and is not shuffled.
-    """
-    if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if source.rdd.getNumPartitions() > cores else frame.repartition(cores, *map(ident, keys))

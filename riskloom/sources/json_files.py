@@ -8,8 +8,9 @@ from riskloom.functions import variants
 from riskloom.functions.frames import assign, project
 from riskloom.functions.sql import case, literal, once
 from riskloom.functions.text import strip
+from riskloom.operators.partitioning import spread
 from riskloom.schema import TRANSACTION
-from riskloom.sources.files import LOST, Parsed, body_text, file_columns, spread
+from riskloom.sources.files import LOST, Parsed, body_text, file_columns
 
 NO_LAYOUT = "not an array of records, an object of equally long columns or JSON Lines"
 
@@ -20,7 +21,7 @@ def read_json(files: DataFrame, schema: Mapping[str, str] = TRANSACTION) -> Pars
     """One typed row per record. A file that fits no layout completely is rejected whole."""
     variants.let_last_key_win(files)
     keys = file_columns(files)
-    texts = project(spread(files, files, keys), keys, {"text": body_text(files)})
+    texts = project(spread(files, keys), keys, {"text": body_text(files)})
     documents = assign(texts, {"document": once(variants.parse_document("text"))})
 
     lines = f"filter(split(text, {_NEWLINE}), line -> {strip('line')} != '')"

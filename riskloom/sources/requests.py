@@ -8,8 +8,9 @@ from riskloom.functions import variants
 from riskloom.functions.frames import assign, project
 from riskloom.functions.sql import case, ident, literal, once
 from riskloom.functions.times import parse_instant
+from riskloom.operators.partitioning import spread
 from riskloom.schema import REQUEST_RECORD, ROLES
-from riskloom.sources.files import Parsed, spread
+from riskloom.sources.files import Parsed
 
 RECORD_KEY = ("request_id", "record_no")
 
@@ -17,7 +18,7 @@ RECORD_KEY = ("request_id", "record_no")
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """Each request once. Redeliveries collapse before the shuffle, however many there are."""
     needed = requests.select("request_id", "payload")
-    return spread(needed.dropDuplicates(["request_id"]), needed, ["request_id"])
+    return spread(needed.dropDuplicates(["request_id"]), ["request_id"], needed)
 
 
 def parse_requests(requests: DataFrame, schema: Mapping[str, str] = REQUEST_RECORD) -> DataFrame:

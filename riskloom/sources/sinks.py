@@ -39,7 +39,7 @@ def write_table(frame: DataFrame, path: str, delimiter: str = ",") -> None:
     wipe out other files.
     """
     extension = _extension(path, _FORMATS)
-    if not all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(frame.sparkSession, path)):
+    if not _is_free_or_table(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the parts of an earlier table")
     if extension == "conll":
         # The text writer adds the block's last line feed itself.
@@ -48,6 +48,11 @@ def write_table(frame: DataFrame, path: str, delimiter: str = ",") -> None:
     frame.write.save(str(path), format=name, mode="overwrite", sep=delimiter, **options)
 
 
+def write_report(lines: DataFrame, path: str) -> None:
+    """Write a report with one line per column or model as a single file, which keeps their order."""
+    write_table(lines.coalesce(1), path)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ","
 ) -> DataFrame:
@@ -69,6 +74,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, storage.join(path, "_SUCCESS"))
 
 
+def _is_free_or_table(spark: SparkSession, path: str) -> bool:
+    return is_complete(spark, path) or all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(spark, path))
+
+
 def _extension(path: str, known: Collection[str]) -> str:
     _, dot, extension = str(path).rstrip("/").lower().rpartition(".")
     if not dot or extension not in known:

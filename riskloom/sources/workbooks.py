@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from riskloom.functions.frames import project
 from riskloom.functions.sql import ident, literal
 from riskloom.functions.times import wall_clock
+from riskloom.operators.partitioning import spread
 from riskloom.schema import ROLES, SHEET_TRANSACTION
-from riskloom.sources.files import LOST, Parsed, file_columns, spread
+from riskloom.sources.files import LOST, Parsed, file_columns
 from riskloom.sources.xlsx import sheet_rows
 
 DEFAULT_SHEET = "data"
@@ -90,5 +91,5 @@ def _unpack(files: DataFrame, sheet: str | None) -> DataFrame:
                     yield pa.record_batch(columns, names=[*keys, *row_type.names])
                     rows, owners = [], []
 
-    bodies = project(spread(files, files, keys), keys, {"body": "binary(body)"})
+    bodies = project(spread(files, keys), keys, {"body": "binary(body)"})
     return bodies.mapInArrow(unpack, StructType([*bodies.drop("body").schema, *row_schema]))

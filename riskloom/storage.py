@@ -80,3 +80,11 @@ def load_document(spark: SparkSession, path: str):
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def find_document(spark: SparkSession, path: str):
+    """Like :func:`load_document`, but ``None`` if the file is absent or a stop cut its write short."""
+    try:
+        return load_document(spark, path)
+    except (FileNotFoundError, ValueError):
+        return None

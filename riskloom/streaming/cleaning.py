@@ -17,7 +17,7 @@ from riskloom.streaming.runner import UNTIL_CAUGHT_UP, first_arrivals, start
 def stored_cleaner(history: DataFrame, output_dir: str, rules: CleaningRules = RULES) -> Cleaner:
     """Fit fill values on ``history`` the first time; after a restart, reuse the stored ones."""
     spark, path = history.sparkSession, storage.join(output_dir, "fill_values.json")
-    if not storage.exists(spark, path):
+    if storage.find_document(spark, path) is None:
         Cleaner.fit(history, rules).imputer.save(spark, path)
     return Cleaner(rules, Imputer.load(spark, path))
 

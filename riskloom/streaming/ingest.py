@@ -9,7 +9,7 @@ from riskloom import storage
 from riskloom.functions.frames import aggregate
 from riskloom.schema import TRANSACTION, ddl
 from riskloom.sources.csv_files import parse_lines
-from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, read_batches, start
+from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, cached, on_all_cores, read_batches, start
 
 _FILE = "file_id bigint, file_name string"
 
@@ -24,13 +24,10 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, delimiter=delimiter)
-        parsed.frame.persist()
-        try:
+        parsed = parse_lines(on_all_cores(batch), delimiter=delimiter)
+        with cached(parsed.frame):
             append_batch(parsed.rows, storage.join(output_dir, "transactions"), batch_id)
             append_batch(parsed.rejects, storage.join(output_dir, "quarantine"), batch_id)
-        finally:
-            parsed.frame.unpersist()
 
     return start(lines.sparkSession, lines.writeStream.foreachBatch(load), output_dir, trigger)
 

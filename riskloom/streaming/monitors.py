@@ -20,7 +20,7 @@ from riskloom.operators.metrics import default_rate
 from riskloom.operators.woe import add_woe
 from riskloom.schema import AGGREGATES, ROLES, Roles
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.runner import UNTIL_CAUGHT_UP, start
+from riskloom.streaming.runner import UNTIL_CAUGHT_UP, cached, start
 
 
 def customer_table(spark: SparkSession, output_dir: str, roles: Roles = ROLES) -> KeyedTable:
@@ -75,13 +75,10 @@ def start_woe(
     counts = aggregate(values, ["feature", "category"], {"good": "sum(good)", "bad": "sum(bad)"})
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        current.persist()
-        try:
+        with cached(current):
             # With its null category, any one feature covers every labelled payment.
             population = current.where(f"feature = {literal(roles.categories[0])}")
             table.replace(add_woe(current.where("category IS NOT NULL"), population), batch_id)
-        finally:
-            current.unpersist()
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return start(payments.sparkSession, writer, output_dir, trigger)

@@ -1,6 +1,7 @@
 """What the streaming jobs share: starting from a checkpoint, exact deduplication and batch output."""
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,22 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
+def on_all_cores(batch: DataFrame) -> DataFrame:
+    """Share out a batch that came from too few files to occupy the cluster."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if batch.rdd.getNumPartitions() <= cores / 2 else batch
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once for several outputs. Lost blocks are recomputed from the batch's files."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add a batch's rows to a lasting table. A replayed batch replaces its own earlier rows."""
     write_table(rows, storage.join(folder, f"batch-{batch_id:012d}.parquet"))

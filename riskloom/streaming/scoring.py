@@ -9,7 +9,7 @@ from riskloom import storage
 from riskloom.modeling.scoring import load_model
 from riskloom.schema import REQUEST_RECORD, ddl
 from riskloom.sources.requests import validate_requests
-from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, first_arrivals, read_batches, start
+from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, cached, first_arrivals, read_batches, start
 
 _RECORD = "request_id bigint, record_no int"
 _SCORES = f"{_RECORD}, transaction_id string, probability double, prediction int"
@@ -28,12 +28,9 @@ def start_scoring(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch)
-        checked.frame.persist()
-        try:
+        with cached(checked.frame):
             append_batch(checked.rejects, storage.join(output_dir, "quarantine"), batch_id)
             append_batch(model.score_requests(checked.rows), storage.join(output_dir, "scores"), batch_id)
-        finally:
-            checked.frame.unpersist()
 
     fresh = first_arrivals(requests.select("request_id", "payload"), "request_id")
     return start(requests.sparkSession, fresh.writeStream.foreachBatch(score), output_dir, trigger, large_state=True)

@@ -229,3 +229,9 @@ def test_command_line_jobs_chain_through_csv(spark, small_tables, tmp_path):
     clean, scores = (read_table(spark, tmp_path / name) for name in ("clean.csv", "scores.parquet"))
     assert clean.where("amount IS NULL").isEmpty()
     assert scores.where("probability BETWEEN 0 AND 1").count() == clean.count()
+
+
+def test_a_misspelled_settings_section_is_refused(spark, tmp_path):
+    (tmp_path / "settings.json").write_text(json.dumps({"grid": {}}))
+    with pytest.raises(ValueError, match="Unknown sections .*: grid"):
+        cli.main(["train", "ledger.parquet", str(tmp_path), "--settings", str(tmp_path / "settings.json")])

@@ -53,6 +53,12 @@ def test_columns_without_values_are_still_summarized(degenerate):
     assert_same_rows(summary, [("nothing", 0, *[None] * 10), ("silent", 0, 0, *[None] * 9)])
 
 
+def test_the_overview_counts_both_zeros_as_one_value(spark):
+    frame = small_frame(spark, [(0.0, ""), (-0.0, None)], "x double, note string")
+    expected = [("x", 1, "double", True, 2, 0, 1, 1), ("note", 2, "string", False, 1, 1, 1, 1)]
+    assert_same_rows(profiling.table_overview(frame), expected)
+
+
 def test_constant_and_empty_columns_have_no_correlation(degenerate):
     matrix = {(a, b): (count, value) for a, b, count, value in rows_of(profiling.correlation_matrix(degenerate))}
     assert len(matrix) == 9

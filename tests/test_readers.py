@@ -22,7 +22,7 @@ from tests.workbook_builder import build_workbook
 
 FIELDS = {"id": "string", "amount": "double", "label": "int"}
 GOOD_LINES = {'"a,""b""",-1.50,1': ('a,"b"', -1.5, 1), " é\\ ,,": (" é\\ ", None, None), '"","2",0': (None, 2.0, 0)}
-BAD_LINES = ["short,1", "long,1,1,", "a,1e3,1", "a, 1,1", "a,1,1.0", "a,1,9999999999", '"cut,1,1']
+BAD_LINES = ["short,1", "long,1,1,", "a,1e3,1", "a, 1,1", "a,1,1.0", "a,1,9999999999", '"cut,1,1', "," * 30_000]
 CSV_BODY = "id,amount,label\r\n" + "\r\n".join(GOOD_LINES) + "\n\n" + "\n".join(BAD_LINES)
 
 
@@ -201,6 +201,9 @@ def test_a_mixed_folder_is_loaded_by_extension(spark, tmp_path):
         "d.xlsx": (build_workbook({"data": [["amount"], [1]]}), "loaded", 1),
         "e.xlsx": (b"[{}]", "unreadable", None),
         "f.conll": (b"\xff\xfe", "unreadable", None),
+        "with space%.conll": (b"a\tO", "loaded", 1),
+        "empty.conll": (b"", "loaded", 0),
+        "empty.xlsx": (b"", "unreadable", None),
         "g.csv.bak": (b"h", "unsupported", None),
         "csv": (b"h", "unsupported", None),
     }
@@ -210,7 +213,11 @@ def test_a_mixed_folder_is_loaded_by_extension(spark, tmp_path):
     ledger = load_landing_area(spark, [tmp_path / "in"], tmp_path / "out")
     found = ledger.selectExpr("substring_index(file_name, '/', -1)", "status", "record_count")
     assert_same_rows(found, [(name, status, count) for name, (_, status, count) in files.items()])
-    counts = {"csv_rows": 1, "csv_bad_lines": 1, "json_rows": 2, "xlsx_rows": 1, "conll_rows": 0, "refused_files": 4}
+    counts = {"csv_rows": 1, "csv_bad_lines": 1, "json_rows": 2, "xlsx_rows": 1, "conll_rows": 1, "refused_files": 5}
+    assert {name: read_table(spark, tmp_path / "out" / f"{name}.parquet").count() for name in counts} == counts
+
+    load_landing_area(spark, [tmp_path / "in" / "b.json"], tmp_path / "out")
+    counts = dict.fromkeys(counts, 0) | {"json_rows": 2}
     assert {name: read_table(spark, tmp_path / "out" / f"{name}.parquet").count() for name in counts} == counts
 
 
