@@ -6,12 +6,15 @@ offset.
 """
 
 from collections.abc import Sequence
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.frames import aggregate, assign, project
+from riskloom.functions.frames import aggregate, assign, project, small_frame
 from riskloom.functions.sql import ident, idents
+from riskloom.schema import ddl
 from riskloom.storage import materialize
 
 
@@ -20,9 +23,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<column>``, up to and including each row, and the group's ``total_<column>``.
 
-    Rows run in ascending order of the ``order`` columns, which must tell a group's rows apart.
-    For the columns in ``peek``, ``next_<column>`` is the following row's value, or null where the
-    group or its slice ends.
+    The columns hold counts. Rows run in ascending order of the ``order`` columns, which must tell a
+    group's rows apart. For the columns in ``peek``, ``next_<column>`` is the following row's value,
+    or null where the group or its slice ends.
     """
     ranged = frame.repartitionByRange(*map(ident, [*groups, *order]))
     # Range bounds come from a random sample, so the slices are stored before they are read twice.
@@ -41,26 +44,35 @@ def running_totals(
         return project(sliced, frame.columns, following | sums)
 
     # Hashing would put several slices into some tasks and none into others.
-    within_slices = assign(sliced.repartitionById(slices, "_slice"), following | sums | {"_part": f"struct({part})"})
-    joined = within_slices.join(F.broadcast(_slice_offsets(sliced, groups, columns)), "_part", "left")
+    within_slices = assign(sliced.repartitionById(slices, "_slice"), following | sums)
+    # As a struct, the key also matches where a group column is null.
+    key = {"_part": f"struct({part})"}
+    offsets = project(_slice_offsets(sliced, groups, columns), [f"_{name}" for name in sums], key)
+    joined = assign(within_slices, key).join(F.broadcast(offsets), "_part", "left")
     shifted = {name: f"{ident(name)} + coalesce({ident('_' + name)}, 0)" for name in sums}
     return project(joined, [*frame.columns, *following], shifted)
 
 
 def _slice_offsets(sliced: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """What a group holds before, and outside, each slice that it shares with another.
+    """What a group holds before, and outside, a slice.
 
     Only the first and last group of a slice can reach beyond it: at most two rows per slice.
     """
-    part = ["_slice", *groups]
-    subtotals = aggregate(sliced, part, {name: f"sum({ident(name)})" for name in columns})
-    group = f"PARTITION BY {idents(groups)}" if groups else ""
-    earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    offsets = {"_part": f"struct({idents(part)})", "_slices": f"count(*) OVER ({group})"}
-    for name in columns:
-        offsets[f"_running_{name}"] = f"sum({ident(name)}) OVER ({earlier})"
-        offsets[f"_total_{name}"] = f"sum({ident(name)}) OVER ({group}) - {ident(name)}"
-    return project(subtotals, [], offsets).where("_slices > 1")
+    subtotals = aggregate(sliced, ["_slice", *groups], {name: f"sum({ident(name)})" for name in columns})
+    entry = f"struct({idents([*groups, *columns])})"
+    ends = aggregate(subtotals, ["_slice"], {"ends": f"array_distinct(array(min({entry}), max({entry})))"})
+    shares = {}
+    for share in sorted(ends.selectExpr("_slice", "inline(ends)").collect(), key=itemgetter("_slice")):
+        shares.setdefault(tuple(share[name] for name in groups), []).append(share)
+
+    lines = []
+    for group, own in shares.items():
+        held = np.array([[share[name] for name in columns] for share in own])
+        offsets = np.hstack([held.cumsum(axis=0) - held, held.sum(axis=0) - held]).tolist()
+        lines += [(share["_slice"], *group, *offset) for share, offset in zip(own, offsets, strict=True)]
+    schema = dict(subtotals.dtypes[: 1 + len(groups)])
+    schema |= {f"_{kind}_{name}": "bigint" for kind in ("running", "total") for name in columns}
+    return small_frame(sliced.sparkSession, lines, ddl(schema))
 
 
 def number_rows(

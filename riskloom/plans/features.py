@@ -79,15 +79,15 @@ def build_features(
 
 
 def _encode_categories(payments: DataFrame, roles: Roles) -> DataFrame:
-    encoded = project(payments, [roles.key, *roles.label_coded, *roles.one_hot])
-    if roles.label_coded:
-        encoded = LabelEncoder.fit(payments, roles.label_coded).transform(encoded)
-    if not roles.one_hot:
-        return encoded
-    one_hot = OneHotEncoder.fit(payments, roles.one_hot)
-    if one_hot.levels.count() > MAX_INDICATOR_COLUMNS:
-        return one_hot.add_flags(encoded).drop(*roles.one_hot)
-    return one_hot.transform(encoded)
+    """Columns with too many levels for indicators get codes, which name the one that would be set."""
+    encoded, coded = project(payments, [roles.key, *roles.label_coded, *roles.one_hot]), roles.label_coded
+    if roles.one_hot:
+        one_hot = OneHotEncoder.fit(payments, roles.one_hot)
+        if one_hot.levels.count() <= MAX_INDICATOR_COLUMNS:
+            encoded = one_hot.transform(encoded)
+        else:
+            coded += roles.one_hot
+    return LabelEncoder.fit(payments, coded).transform(encoded) if coded else encoded
 
 
 def _scale_numbers(payments: DataFrame, aggregates: DataFrame, encoder: FeatureEncoder) -> DataFrame:
