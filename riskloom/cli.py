@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -183,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     arguments = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskloom").setLevel(logging.INFO)
     job, _ = JOBS[arguments.job]
     spark = SparkSession.getActiveSession() or start_session(f"riskloom {arguments.job}")
     outcome = job(Run(spark, arguments))

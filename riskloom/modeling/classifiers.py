@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import storage
-from riskloom.functions.frames import assign, measure, project
+from riskloom.functions.frames import assign, long_form, measure, project
 from riskloom.functions.sql import ident, idents, literal
 from riskloom.modeling.boosting import BoostedClassifier, Booster, fit_boosters
 from riskloom.modeling.features import add_vector
@@ -81,6 +81,14 @@ def predict(classifier: Classifier, inputs: DataFrame) -> DataFrame:
     return assign(classifier.add_probability(inputs), {"prediction": decision})
 
 
+def score_side_by_side(classifiers: Mapping[int, Classifier], inputs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The kept columns with a ``probability`` per numbered ``entrant``, from one scan of the inputs."""
+    for number, classifier in classifiers.items():
+        inputs = classifier.add_probability(inputs).withColumnRenamed("probability", str(number))
+    scores = long_form(inputs, list(map(str, classifiers)), "double", keep, ("entrant", "probability"))
+    return assign(scores, {"entrant": "int(entrant)"})
+
+
 def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) -> None:
     """Write a classifier as JSON, and MLlib's trees in their own format beside it."""
     if isinstance(classifier, TreeClassifier):

@@ -1,7 +1,6 @@
 """Train, tune and compare the classifiers, keep the best and measure it on the test rows."""
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import storage
 from riskloom.concurrency import job_pool
 from riskloom.functions.frames import project, small_frame
-from riskloom.functions.sql import literal
 from riskloom.modeling.classifiers import (
     Classifier,
     fit_classifier,
     load_classifier,
     predict,
     save_classifier,
+    score_side_by_side,
     training_rows,
 )
 from riskloom.modeling.features import FeatureEncoder, fit_features, fit_gap_fills, model_input
@@ -139,11 +138,8 @@ def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> N
 
 def _evaluate_all(entrants: Mapping[tuple, Classifier], inputs: DataFrame, roles: Roles) -> dict[tuple, dict]:
     """Every entrant's metrics on the same rows, from one evaluation."""
-    scores = (
-        project(classifier.add_probability(inputs), ["probability", roles.target], {"entrant": literal(number)})
-        for number, classifier in enumerate(entrants.values())
-    )
-    evaluated = evaluate(reduce(DataFrame.union, scores), "probability", roles.target, ["entrant"]).collect()
+    scores = score_side_by_side(dict(enumerate(entrants.values())), inputs, [roles.target])
+    evaluated = evaluate(scores, "probability", roles.target, ["entrant"]).collect()
     found = {row.entrant: {name: row[name] for name in _METRICS} for row in evaluated}
     without_rows = dict.fromkeys(_METRICS, 0) | {"roc_auc": None}
     return {entrant: found.get(number, without_rows) for number, entrant in enumerate(entrants)}

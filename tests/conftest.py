@@ -12,6 +12,7 @@ from tests.support import data_dir
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="set of tables in TEST_DATA_DIR to run the queries on, such as sf0.1")
+    parser.addoption("--full-grids", action="store_true", help="also run the slow searches over the full grids")
 
 
 @pytest.fixture(scope="session")
