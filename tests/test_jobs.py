@@ -1,6 +1,7 @@
 """The batch jobs, from their inputs to the files that they publish."""
 
 import json
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 import numpy as np
@@ -20,7 +21,7 @@ from riskloom.plans.features import build_features
 from riskloom.plans.preprocess import preprocess
 from riskloom.plans.refresh import RfmsStore
 from riskloom.queries import features_sql, profiling_sql, scoring_sql, woe_sql
-from riskloom.schema import RFMS, ROLES, TRANSACTION
+from riskloom.schema import RFMS, ROLES, TRANSACTION, Roles
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.sinks import read_table
 from riskloom.sources.tables import load_table, table_path
@@ -119,6 +120,18 @@ def test_the_feature_job_publishes_its_side_tables_and_a_working_encoder(spark,
     assert_same_rows(again.select(*run.table.columns), run.table)
 
 
+def test_other_column_names_give_the_same_features_and_can_be_trained_on(spark, feature_run, payments, tmp_path):
+    def renamed(names):
+        return f"my {names}.v2" if isinstance(names, str) else list(map(renamed, names))
+
+    roles = Roles(**{role: renamed(names) for role, names in asdict(ROLES).items() if role != "zone"})
+    ledger = payments.toDF(*renamed(payments.columns))
+    assert_same_rows(build_features(ledger, tmp_path / "features", roles).table, feature_run[0].table)
+
+    run = training.train(ledger, tmp_path / "training", roles, {TREE: {"max_depth": [2]}})
+    assert load_model(spark, run.model_dir).score_payments(ledger).select("probability").distinct().count() > 1
+
+
 def test_the_best_tuned_model_is_saved_and_measured_on_the_test_rows(spark, trained, payments):
     board, scores, report = trained.leaderboard().toPandas(), trained.scores().toPandas(), trained.report()
     assert list(board.model_name) == [LOGISTIC, LOGISTIC, TREE, TREE]
