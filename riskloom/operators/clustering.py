@@ -97,7 +97,7 @@ def silhouette_totals(points: Points, cells: Cells, centre_sets: Sequence[np.nda
     """For each set of centres, the weighted sum of Euclidean silhouettes in each of its clusters.
 
     Every point is scored, but against the cells of a summary instead of all other points, so the
-    work is linear. Mean silhouettes stay within a few thousandths of the exact ones.
+    work is linear. Mean silhouettes are typically within 0.01 of the exact ones.
     """
     arrays, centre_sets = tuple(cells), list(centre_sets)
     ends = np.cumsum([len(centres) for centres in centre_sets])
