@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for large tables whose readers want only a part.
+
+    The folder is a new one, and is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, purpose)
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def join(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -59,15 +73,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def save_document(spark: SparkSession, path: str, document: object) -> None:
-    """Write fitted parameters or a run report as one JSON file."""
+def save_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file and return its full URI."""
     file_system, location = _locate(spark, path)
-    content = json.dumps(document, ensure_ascii=False, indent=2).encode()
     stream = file_system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def save_document(spark: SparkSession, path: str, document: object) -> None:
+    """Write fitted parameters or a run report as one JSON file."""
+    save_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode())
 
 
 def load_document(spark: SparkSession, path: str):
