@@ -2,10 +2,11 @@
 
 Unlabelled text holds toxic documents too, at a known rate, the class prior. The risk on the
 harmless ones is therefore estimated as the risk on the unlabelled less the prior times that on the
-toxic. A flexible model can drive this below zero by memorizing examples, so the estimate is cut
-off at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+toxic. A flexible model can drive this below zero by memorizing examples, so a step that finds it
+negative climbs back instead of descending (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,20 +15,26 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign
 from riskloom.functions.sql import literal
-from riskloom.llm.arrays import KeyMap, distinct, owners
+from riskloom.llm.arrays import KeyMap, distinct, mix, owners
 from riskloom.llm.corpus import annotate, count_keys, texts
 from riskloom.llm.words import ALPHANUMERIC, LOW_BYTES, Words, windows
 from riskloom.operators.sampling import bounded_sample
+from riskloom.schema import SEED
 from riskloom.storage import materialize
 
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = range(5, 9)
 _FEATURE_BITS = 44
 _FEATURE = (1 << _FEATURE_BITS) - 1
-# The G statistic that chance exceeds once in ten thousand features.
-_SIGNIFICANT = 15.1
-_STEPS = 600
-_LEARNING_RATE = 0.1
-_SPARSITY = 0.02
+# The G statistics that chance exceeds once in a thousand and once in a hundred features. The lower bar
+# is enough for the best few, so that a handful of examples still teaches something.
+_SIGNIFICANT, _SUGGESTIVE, _BEST_FEW = 10.83, 6.63, 16
+
+_BIAS = -3.0
+_MAX_WEIGHT = 8.0
+_STEPS = 400
+_LEARNING_RATE, _MAX_STEP = 0.3, 0.5
+# One insult makes a text toxic. Hiding most features at each step makes every one stand on its own.
+_DROPOUT = 0.7
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,6 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(
@@ -46,28 +52,26 @@ class ToxicityModel:
 
         At most ``max_examples`` documents of each set are used, drawn by a hash of ``doc_id``, and
         equal texts count once. Spark picks the ``max_features`` features that are most overrepresented
-        in the toxic ones, which bounds the training matrix. Without examples of both sets, every
-        text scores the prior.
+        in the toxic ones, which bounds the training matrix. With an empty set or a prior of 0 the
+        model has no features.
         """
         samples = [_sample(side, max_examples) for side in (toxic, unlabelled)]
         sizes = [sample.count() for sample in samples]
-        prior = min(max(prior, 1e-6), 1 - 1e-6)
-        features = _telling_features(samples, sizes, max_features) if all(sizes) else np.zeros(0, np.int64)
+        features = np.array(_telling_features(samples, sizes, prior, max_features) if prior and all(sizes) else [], int)
         if not features.size:
-            return cls(features, np.zeros(0), _logit(prior))
-        weights = _minimize_risk(*(_Examples.of(sample, features) for sample in samples), prior)
-        return cls(features, weights[:-1], float(weights[-1]))
+            return cls(features, np.zeros(0))
+        return cls(features, _minimize_risk(*(_Examples.of(sample, features) for sample in samples), prior))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every input row, repeated or not, from 0 to 1.
 
-        A text without any feature, such as a null or empty one, gets the score of the bias.
+        A text without any feature, such as a null or empty one, scores about 0.05.
         """
-        numbers, weights, bias = _numbering(self.features), self.weights, self.bias
+        numbers, weights = _numbering(self.features), self.weights
 
         def describe(column):
             rows, found = _present(column, numbers)
-            return {"score": _sigmoid(bias + np.bincount(rows, weights[found], len(column)))}
+            return {"score": _scores(rows, weights[found], len(column))}
 
         return annotate(documents, describe, "score double")
 
@@ -80,13 +84,13 @@ def _sample(documents: DataFrame, size: int) -> DataFrame:
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence of a word or of the stem of a longer word: its row, and its key."""
     words = Words.of(column, ALPHANUMERIC)
-    rows, keys = [owners(words.counts)], [words.hashes() & _FEATURE]
+    rows, keys = [owners(words.counts)], [words.hashes()]
     beginnings = windows(words.data)[words.starts]
     for length in _STEM_BYTES:
         longer = np.flatnonzero(words.lengths > length)
         rows.append(rows[0][longer])
-        keys.append(beginnings[longer] & LOW_BYTES[length])
-    return np.concatenate(rows), np.concatenate(keys)
+        keys.append(mix(beginnings[longer] & LOW_BYTES[length]))
+    return np.concatenate(rows), np.concatenate(keys) & _FEATURE
 
 
 def _once_per_text(column: pa.Array) -> np.ndarray:
@@ -107,19 +111,25 @@ def _present(column: pa.Array, numbers: KeyMap) -> tuple[np.ndarray, np.ndarray]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _telling_features(samples: list[DataFrame], sizes: list[int], limit: int) -> np.ndarray:
+def _scores(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    return 1 / (1 + np.exp(-_BIAS - np.bincount(rows, weights, count)))
+
+
+def _telling_features(samples: list[DataFrame], sizes: list[int], prior: float, limit: int) -> list[int]:
+    """The most significant of the features whose documents are, by Bayes' rule, more often toxic than not."""
     toxic, unlabelled = (count_keys(sample, _once_per_text) for sample in samples)
     both = toxic.selectExpr("key", "n AS a", "0L AS b").union(unlabelled.selectExpr("key", "0L", "n"))
+    counts = aggregate(both, ["key"], {"a": "sum(a)", "b": "sum(b)"})
+    mostly_toxic = counts.where(f"a / {sizes[0]} * {literal(min(2.0 * prior, 1.0))} > b / {sizes[1]}")
     share = literal(sizes[0] / sum(sizes))
-    counts = aggregate(both, ["key"], {"a": "sum(a)", "b": "sum(b)"}).where(f"a > (a + b) * {share}")
     statistic = f"2 * (a * ln(a / (a + b) / {share}) + if(b > 0, b * ln(b / (a + b) / (1 - {share})), 0))"
-    ranked = assign(counts, {"g": statistic}).where(f"g >= {_SIGNIFICANT}").orderBy("g", "key", ascending=False)
-    return np.array([row.key for row in ranked.take(limit)], np.int64)
+    best = assign(mostly_toxic, {"g": statistic}).orderBy("g", "key", ascending=False).take(limit)
+    return [row.key for rank, row in enumerate(best) if row.g >= (_SUGGESTIVE if rank < _BEST_FEW else _SIGNIFICANT)]
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """A sparse 0/1 matrix whose last column, for the bias, is all ones."""
+    """The places of the ones in a 0/1 matrix of texts by features."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -135,38 +145,27 @@ class _Examples:
             bounds = np.searchsorted(rows, np.arange(len(column) + 1)).astype(np.int32)
             return {"found": pa.ListArray.from_arrays(bounds, found)}
 
-        found = annotate(sample, describe, "found array<int>", keep=()).toArrow()["found"].combine_chunks()
-        rows = np.concatenate([owners(found.value_lengths().to_numpy()), np.arange(len(found))])
-        columns = np.concatenate([found.flatten().to_numpy(), np.full(len(found), len(features))])
-        return cls(rows, columns, len(found), len(features) + 1)
+        matrix = annotate(sample, describe, "found array<int>", keep=["text_hash"]).toArrow().sort_by("text_hash")
+        found = matrix["found"].combine_chunks()
+        return cls(owners(found.value_lengths().to_numpy()), found.flatten().to_numpy(), len(found), len(features))
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean sigmoid loss of calling these examples harmless, and its gradient."""
-        scores = _sigmoid(np.bincount(self.rows, weights[self.columns], self.count))
-        return scores.mean(), np.bincount(self.columns, (scores * (1 - scores))[self.rows], self.width) / self.count
+    def mean_score(self, weights: np.ndarray, random: np.random.Generator) -> tuple[float, np.ndarray]:
+        """The mean sigmoid loss of calling these examples harmless, and its gradient, under dropout."""
+        shown = random.random(len(self.rows)) >= _DROPOUT
+        rows, columns = self.rows[shown], self.columns[shown]
+        scores = _scores(rows, weights[columns], self.count)
+        return scores.mean(), np.bincount(columns, (scores * (1 - scores))[rows], self.width) / self.count
 
 
 def _minimize_risk(toxic: _Examples, unlabelled: _Examples, prior: float) -> np.ndarray:
-    """Adam on the non-negative risk, with an L1 penalty and no weight below 0."""
-    weights, mean, square = np.zeros((3, toxic.width))
-    weights[-1] = _logit(prior)
-    for step in range(1, _STEPS + 1):
-        on_toxic, toxic_slope = toxic.mean_score(weights)
-        on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights)
-        gradient = -prior * toxic_slope
-        if on_unlabelled - prior * on_toxic > 0:
-            gradient += unlabelled_slope - prior * toxic_slope
-        gradient[:-1] += _SPARSITY * prior / toxic.count
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        np.maximum(weights[:-1], 0, out=weights[:-1])
+    random, weights = np.random.default_rng(SEED), np.zeros(toxic.width)
+    # The estimate may be this far below zero just because the sample holds fewer toxic texts than the prior says.
+    tolerance = 3 * math.sqrt(prior * (1 - prior) / unlabelled.count)
+    for _ in range(_STEPS):
+        on_toxic, toxic_slope = toxic.mean_score(weights, random)
+        on_unlabelled, unlabelled_slope = unlabelled.mean_score(weights, random)
+        harmless_risk, harmless_slope = on_unlabelled - prior * on_toxic, unlabelled_slope - prior * toxic_slope
+        gradient = harmless_slope - prior * toxic_slope if harmless_risk >= -tolerance else -harmless_slope
+        step = np.clip(_LEARNING_RATE * gradient * toxic.count / prior, -_MAX_STEP, _MAX_STEP)
+        weights = np.clip(weights - step, 0, _MAX_WEIGHT)
     return weights
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
-
-
-def _logit(share: float) -> float:
-    return float(np.log(share / (1 - share)))
