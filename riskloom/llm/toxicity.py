@@ -25,9 +25,9 @@ from riskloom.storage import materialize
 _STEM_BYTES = range(5, 9)
 _FEATURE_BITS = 44
 _FEATURE = (1 << _FEATURE_BITS) - 1
-# The G statistics that chance exceeds once in a thousand and once in a hundred features. The lower bar
-# is enough for the best few, so that a handful of examples still teaches something.
-_SIGNIFICANT, _SUGGESTIVE, _BEST_FEW = 10.83, 6.63, 16
+# The G statistics that chance exceeds once in three thousand and once in two hundred features. The lower
+# bar counts if no feature clears the higher, so that a handful of examples still teaches something.
+_SIGNIFICANT, _SUGGESTIVE = 12.9, 7.9
 
 _BIAS = -3.0
 _MAX_WEIGHT = 8.0
@@ -124,7 +124,7 @@ def _telling_features(samples: list[DataFrame], sizes: list[int], prior: float,
     share = literal(sizes[0] / sum(sizes))
     statistic = f"2 * (a * ln(a / (a + b) / {share}) + if(b > 0, b * ln(b / (a + b) / (1 - {share})), 0))"
     best = assign(mostly_toxic, {"g": statistic}).orderBy("g", "key", ascending=False).take(limit)
-    return [row.key for rank, row in enumerate(best) if row.g >= (_SUGGESTIVE if rank < _BEST_FEW else _SIGNIFICANT)]
+    return [row.key for row in best if row.g >= _SIGNIFICANT] or [row.key for row in best if row.g >= _SUGGESTIVE]
 
 
 @dataclass(frozen=True)
