@@ -4,7 +4,6 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark import SparkContext
 from pyspark.ml import classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from riskloom import storage
 from riskloom.functions.frames import assign, long_form, measure, project
 from riskloom.functions.sql import ident, idents, literal
-from riskloom.modeling.boosting import BoostedClassifier, Booster, fit_boosters
 from riskloom.modeling.features import add_vector
 from riskloom.operators.metrics import DECISION_THRESHOLD
+from riskloom.operators.sampling import bounded_sample
 from riskloom.schema import ROLES, SEED, Roles
 
 LOGISTIC = "logistic_regression"
@@ -23,20 +22,21 @@ FOREST = "random_forest"
 BOOSTING = "gradient_boosting"
 TREE = "decision_tree"
 
-# Each model's untuned settings. ``c`` is the inverse L2 strength; a depth of None is unlimited.
+# Each model's untuned settings. ``c`` is the inverse L2 strength, and a depth of None is unlimited.
+# Trees split a feature only between its ``max_bins`` quantile bins.
 DEFAULT_SETTINGS = {
     LOGISTIC: {"c": 1.0},
-    FOREST: {"max_depth": None, "trees": 100},
-    BOOSTING: {"learning_rate": 0.1, "trees": 100, "max_depth": 3},
-    TREE: {"criterion": "gini", "max_depth": None},
+    FOREST: {"max_depth": None, "trees": 100, "max_bins": 32},
+    BOOSTING: {"learning_rate": 0.1, "trees": 100, "max_depth": 3, "max_bins": 256},
+    TREE: {"criterion": "gini", "max_depth": None, "max_bins": 256},
 }
 
 CLASSIFIER_FILE = "classifier.json"
+MAX_FITTED_ROWS = 250_000
 
 _DEEPEST_TREE = 30
 _LOGISTIC_ITERATIONS = 100
-_ROWS_PER_PARTITION = 500_000
-_ROWS_WORTH_A_TASK = 20_000
+_ROWS_PER_PARTITION = 20_000
 _CERTAIN_LOG_ODDS = 40.0
 
 
@@ -55,24 +55,17 @@ class LinearClassifier:
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """An MLlib decision tree or random forest, with the order of its features."""
+    """An MLlib decision tree, random forest or boosted ensemble, with the order of its features."""
 
-    model: classification.DecisionTreeClassificationModel | classification.RandomForestClassificationModel
+    model: classification.ProbabilisticClassificationModel
     features: Sequence[str]
 
     def add_probability(self, inputs: DataFrame) -> DataFrame:
         scored = self.model.transform(add_vector(inputs, self.features))
         return scored.select(*map(ident, inputs.columns), vector_to_array("probability")[1].alias("probability"))
 
-    def first_trees(self, count: int) -> "TreeClassifier":
-        """A smaller forest. Its trees are independent, so any of them are a fit of that size."""
-        whole = self.model._java_obj
-        forest = getattr(SparkContext._jvm, whole.getClass().getName())
-        part = forest(whole.uid(), whole.trees()[:count], whole.numFeatures(), whole.numClasses())
-        return TreeClassifier(type(self.model)(part), self.features)
 
-
-Classifier = LinearClassifier | TreeClassifier | BoostedClassifier
+Classifier = LinearClassifier | TreeClassifier
 
 
 def predict(classifier: Classifier, inputs: DataFrame) -> DataFrame:
@@ -103,29 +96,29 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Read what :func:`save_classifier` wrote."""
     document = storage.load_document(spark, storage.join(folder, CLASSIFIER_FILE))
     kind = document.pop("kind")
-    for plain in (LinearClassifier, BoostedClassifier):
-        if kind == plain.__name__:
-            return plain(**document)
+    if kind == LinearClassifier.__name__:
+        return LinearClassifier(**document)
     return TreeClassifier(getattr(classification, kind).load(storage.join(folder, "trees")), **document)
 
 
-def training_rows(inputs: DataFrame, roles: Roles = ROLES) -> DataFrame:
-    """Key, features and target, stored for the many passes that fitting makes.
+def training_rows(inputs: DataFrame, roles: Roles = ROLES, max_rows: int = MAX_FITTED_ROWS) -> DataFrame:
+    """At most ``max_rows`` of some stored labelled rows, drawn by a hash of the key, for fitting trees.
 
-    Partitions are sized by the row count and filled by hash, so that a seeded fit does not depend
-    on the layout of the input files.
+    Trees without a depth limit grow with their rows and are held in one JVM, so this bounds their
+    size. The rows are laid out by their number and content alone, so that a seeded fit depends
+    neither on the input files nor on the cluster.
     """
-    rows = project(inputs, [roles.key, *roles.model_features, roles.target])
-    count, cores = rows.count(), inputs.sparkSession.sparkContext.defaultParallelism
-    partitions = max(math.ceil(count / _ROWS_PER_PARTITION), min(cores, count // _ROWS_WORTH_A_TASK), 1)
-    digest = F.expr(f"xxhash64({idents(rows.columns)})")
+    count = inputs.count()
+    rows = bounded_sample(inputs, roles.key, max_rows, count)
+    digest = F.expr(f"xxhash64({idents([roles.key, *roles.model_features, roles.target])})")
+    partitions = math.ceil(min(count, max_rows) / _ROWS_PER_PARTITION) or 1
     return storage.materialize(rows.repartition(partitions, digest).sortWithinPartitions(digest))
 
 
 def fit_classifier(
-    rows: DataFrame, model_name: str, settings: Mapping | None = None, roles: Roles = ROLES
+    rows: DataFrame, model_name: str, settings: Mapping | None = None, roles: Roles = ROLES, seed: int = SEED
 ) -> Classifier:
-    """Fit one of the four models on :func:`training_rows`, with unweighted classes.
+    """Fit one of the four models on stored rows, such as :func:`training_rows`, with unweighted classes.
 
     Rows of a single class leave nothing to learn, and give a model that always predicts it.
     """
@@ -134,12 +127,9 @@ def fit_classifier(
     if counts["frauds"] in (0, counts["rows"]):
         log_odds = _CERTAIN_LOG_ODDS if counts["frauds"] else -_CERTAIN_LOG_ODDS
         return LinearClassifier(log_odds, dict.fromkeys(features, 0.0))
-    if model_name == BOOSTING:
-        boosters = [Booster(chosen["learning_rate"])]
-        return fit_boosters(rows, features, roles.target, boosters, chosen["trees"], chosen["max_depth"])[0]
 
     labelled = project(add_vector(rows, features), ["features"], {"label": ident(roles.target)})
-    model = _estimator(model_name, chosen, counts["rows"]).fit(labelled)
+    model = _estimator(model_name, chosen, counts["rows"], seed).fit(labelled)
     if model_name == LOGISTIC:
         weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
         return LinearClassifier(model.intercept, weights)
@@ -156,13 +146,15 @@ def resolve_settings(model_name: str, settings: Mapping | None = None) -> dict:
     return defaults | dict(settings or {})
 
 
-def _estimator(model_name: str, settings: Mapping, row_count: int):
+def _estimator(model_name: str, settings: Mapping, row_count: int, seed: int):
     if model_name == LOGISTIC:
         # MLlib averages the loss over the rows, so the penalty is divided by their number too.
         return classification.LogisticRegression(
             regParam=1 / (settings["c"] * row_count), standardization=False, maxIter=_LOGISTIC_ITERATIONS
         )
-    shared = {"maxDepth": settings["max_depth"] or _DEEPEST_TREE, "seed": SEED}
+    shared = {"maxDepth": settings["max_depth"] or _DEEPEST_TREE, "maxBins": settings["max_bins"], "seed": seed}
+    if model_name == BOOSTING:
+        return classification.GBTClassifier(maxIter=settings["trees"], stepSize=settings["learning_rate"], **shared)
     if model_name == TREE:
         return classification.DecisionTreeClassifier(impurity=settings["criterion"], **shared)
     # Cached node ids spare every level a walk from the root of each deep tree.

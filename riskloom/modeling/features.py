@@ -1,6 +1,6 @@
 """From payments to the model's features. Training and every kind of scoring share this path."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -10,23 +10,23 @@ from pyspark.sql import functions as F
 
 from riskloom import storage
 from riskloom.concurrency import job_pool
-from riskloom.functions.frames import assign, compile_apart, project
+from riskloom.functions.frames import assign, project
 from riskloom.functions.sql import ident, idents, literal
 from riskloom.functions.times import whole_days_between
 from riskloom.operators.binning import with_classes
 from riskloom.operators.cleaning import add_calendar
-from riskloom.operators.clustering import CLUSTER_COUNTS, Candidate
+from riskloom.operators.clustering import Candidate
 from riskloom.operators.customers import (
     activity,
     add_recency,
     amount_aggregates,
-    attach_customers,
     customer_rfms,
     fit_feature_scaler,
     per_customer,
     row_identity,
 )
 from riskloom.operators.imputation import Imputer, medians
+from riskloom.operators.joins import attach
 from riskloom.operators.partitioning import spread
 from riskloom.operators.scaling import Scaler, fit_clipped_scaler
 from riskloom.operators.segments import GOOD, Segments, customer_points, fit_segments
@@ -52,13 +52,18 @@ class FeatureEncoder:
     woe: WoeEncoder
     segments: Segments
 
-    def transform(self, payments: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-        """Encode payments in place, with their customers' ``profiles`` over this table by default."""
+    def transform(
+        self, payments: DataFrame, profiles: DataFrame | None = None, on: Sequence[str] = (), keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Encode payments in place, with their customers' ``profiles`` over this table by default.
+
+        Profiles are matched by the customer and the columns in ``on``, and bring those in ``keep`` along.
+        """
         if profiles is None:
             profiles = self.profile_customers(payments)
-        shared = project(profiles, [self.roles.customer, *AGGREGATES, *RFMS, *SEGMENT, "payment_count"])
-        rows = self._weigh(spread(payments, row_identity(payments, self.roles)))
-        joined = attach_customers(rows, shared, self.roles)
+        keys, identity = [self.roles.customer, *on], row_identity(payments, self.roles)
+        shared = project(profiles, [*keys, *AGGREGATES, *RFMS, *SEGMENT, *keep, "payment_count"])
+        joined = attach(self._weigh(spread(payments, identity)), shared, keys, "payment_count", identity)
         neutral = assign(joined, {name: f"coalesce({name}, 0D)" for name in AGGREGATES})
         return self._with_calendar(neutral)
 
@@ -105,10 +110,10 @@ class FeatureEncoder:
         return Roles(**storage.load_document(spark, storage.join(folder, "roles.json")))
 
     def _weigh(self, frame: DataFrame) -> DataFrame:
-        return compile_apart(self.woe.transform(self.scaler.transform(frame)))
+        return self.woe.transform(self.scaler.transform(frame))
 
     def _with_calendar(self, frame: DataFrame) -> DataFrame:
-        return compile_apart(add_calendar(frame, self.roles.time, self.roles.zone))
+        return add_calendar(frame, self.roles.time, self.roles.zone)
 
     def _measures(self, over: str = "") -> dict[str, str]:
         amount, value = (self.scaler[name].expression(ident(name)) for name in (self.roles.amount, self.roles.value))
@@ -160,12 +165,12 @@ def fit_woe(payments: DataFrame, customers: DataFrame, roles: Roles = ROLES) ->
 
 
 def fit_features(
-    payments: DataFrame, roles: Roles = ROLES, learn: str = "true", cluster_counts: Iterable[int] = CLUSTER_COUNTS
+    payments: DataFrame, roles: Roles = ROLES, learn: str = "true", segment_count: int | None = None
 ) -> FittedFeatures:
     """Fit both scalers, the bins and the segments on the rows for which ``learn`` holds.
 
     All rows count toward their customers' histories. Payments are shuffled once, as partial
-    aggregates per customer, and never joined.
+    aggregates per customer, and never joined. Without a ``segment_count`` the best one is searched.
     """
     require_columns(payments, roles.customer, roles.time, roles.target, *roles.categories, *roles.numbers)
     counts = class_totals(roles, learn) | {"learning_count": f"count_if({learn})"}
@@ -184,7 +189,7 @@ def fit_features(
         measured = assign(customers, rescaled)
         rfms_scaler = fit_clipped_scaler(measured.where("learning_count > 0"), RFMS)
         points = customer_points(rfms_scaler.transform(measured), "learning_count")
-        segments, candidates = fit_segments(points, cluster_counts)
+        segments, candidates = fit_segments(points, segment_count)
         encoder = FeatureEncoder(roles, scaler, rfms_scaler, woe.result().after_scaling(scaler), segments)
     return FittedFeatures(encoder, measured, candidates)
 

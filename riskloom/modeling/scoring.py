@@ -1,9 +1,10 @@
 """A complete model: encoders, fill values and classifier, saved and loaded as one."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskloom import storage
 from riskloom.concurrency import concurrently
@@ -44,13 +45,18 @@ class ScoringModel:
     def roles(self) -> Roles:
         return self.encoder.roles
 
-    def payment_features(self, payments: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
-        """Encode a ledger, using each customer's whole history in it."""
-        return self.encoder.transform(self._respelled(payments), profiles)
+    def payment_features(
+        self, payments: DataFrame, profiles: DataFrame | None = None, **matching: Sequence[str]
+    ) -> DataFrame:
+        """Encode a ledger as :meth:`FeatureEncoder.transform` does, by default with whole histories."""
+        return self.encoder.transform(self._respelled(payments), profiles, **matching)
 
-    def score_payments(self, payments: DataFrame) -> DataFrame:
+    def score_payments(
+        self, payments: DataFrame, profiles: DataFrame | None = None, **matching: Sequence[str]
+    ) -> DataFrame:
         """Every payment with its features, ``probability`` of fraud and ``prediction``."""
-        return predict(self.classifier, model_input(self.payment_features(payments), self.gaps, self.roles, "double"))
+        features = self.payment_features(payments, profiles, **matching)
+        return predict(self.classifier, model_input(features, self.gaps, self.roles, "double"))
 
     def request_features(self, records: DataFrame) -> DataFrame:
         """Encode valid request records; of equal ones in a request only the first is kept.
@@ -94,27 +100,28 @@ def load_model(spark: SparkSession, folder: str) -> ScoringModel:
 
 def load_deployed_model(spark: SparkSession, folder: str) -> ScoringModel:
     """The logistic model in the tables ``model_features``, ``model_bins`` and ``model_centres``."""
-    features, woe, segments = concurrently(
+    stored, woe, segments = concurrently(
         spark,
         [
-            lambda: collect_bounded(load_table(spark, folder, "model_features"), _MAX_FEATURES, "model features"),
+            partial(_deployed_features, spark, folder),
             partial(load_deployed_woe, spark, folder),
             lambda: Segments.from_table(load_table(spark, folder, "model_centres")),
         ],
     )
-    stored = {found.feature: found for found in features}
-    if absent := [name for name in ("intercept", *ROLES.model_features) if name not in stored]:
-        raise ValueError(f"The model in {folder} lacks {', '.join(absent)}")
-
-    def scaler(names: tuple[str, ...]) -> Scaler:
-        own = (stored[name] for name in names)
-        return Scaler({row.feature: Scale(row.centre, row.spread, row.clip_low, row.clip_high) for row in own})
-
-    encoder = FeatureEncoder(ROLES, scaler(ROLES.numeric_features), scaler(RFMS), woe, segments)
+    encoder = FeatureEncoder(ROLES, _scaler(stored, ROLES.numeric_features), _scaler(stored, RFMS), woe, segments)
     weights = {name: stored[name].weight for name in ROLES.model_features}
     return ScoringModel(encoder, Imputer({}), LinearClassifier(stored["intercept"].weight, weights))
 
 
+def load_bins(spark: SparkSession, folder: str) -> tuple[Roles, Scaler, WoeEncoder]:
+    """Only what places values in the bins of a saved or deployed model."""
+    if storage.exists(spark, table_path(folder, "model_features")):
+        scaler = _scaler(_deployed_features(spark, folder), ROLES.numeric_features)
+        return ROLES, scaler, load_deployed_woe(spark, folder)
+    encoder = FeatureEncoder.load(spark, folder)
+    return encoder.roles, encoder.scaler, encoder.woe
+
+
 def load_deployed_woe(spark: SparkSession, folder: str) -> WoeEncoder:
     """The encoder in the table ``model_bins``. Where bins overlap, the lowest ``bin_id`` counts."""
     first = {}
@@ -134,3 +141,16 @@ def training_table(payments: DataFrame, model: ScoringModel) -> DataFrame:
     features = model.payment_features(payments.where(f"{target} IS NOT NULL"), profiles)
     inputs = model_input(features, fit_gap_fills(profiles, "labelled_count"), roles)
     return inputs.select(*map(ident, [roles.key, *roles.model_features, roles.target]))
+
+
+def _deployed_features(spark: SparkSession, folder: str) -> dict[str, Row]:
+    features = collect_bounded(load_table(spark, folder, "model_features"), _MAX_FEATURES, "model features")
+    stored = {found.feature: found for found in features}
+    if absent := [name for name in ("intercept", *ROLES.model_features) if name not in stored]:
+        raise ValueError(f"The model in {folder} lacks {', '.join(absent)}")
+    return stored
+
+
+def _scaler(stored: Mapping[str, Row], names: Sequence[str]) -> Scaler:
+    own = (stored[name] for name in names)
+    return Scaler({row.feature: Scale(row.centre, row.spread, row.clip_low, row.clip_high) for row in own})

@@ -1,29 +1,29 @@
-"""Weighted k-means, silhouettes and the choice of k.
-
-MLlib's k-means ignores weights while it seeds, cannot start from given centres and fits one k per
-run; its evaluator knows only squared distances. Here every iteration is one scan that serves all
-candidate k at once, and seeding on a bounded summary leaves only a few iterations to do.
-"""
+"""Weighted k-means by MLlib, the choice of k, and Lloyd's rounds from given centres, which MLlib lacks."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-
-from riskloom.functions.frames import aggregate
-from riskloom.functions.sql import ident
-from riskloom.operators.geometry import cluster_sums, nearest, silhouette_sums, squared_distances
-from riskloom.operators.points import Cells, Points
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
+
+from riskloom.concurrency import concurrently
+from riskloom.functions.frames import aggregate, assign
+from riskloom.functions.sql import ident, idents
+from riskloom.operators.points import Points, nearest_centre
+from riskloom.operators.silhouettes import SILHOUETTE_ERROR, silhouette_totals
 from riskloom.schema import SEED
 
 CLUSTER_COUNTS = range(2, 11)
 MAX_ITERATIONS = 300
 
-_SUMMARY_SPLITS = 400
-_SEEDINGS = 4
-# A fresh fit has settled once an iteration moves this little of the weight and no centre further.
-_SETTLED_SHARE = 0.002
-_SETTLED_SHIFT = 0.02
+# MLlib stops by how far centres move. Clusters that are tighter than that go on until little weight moves.
+_SETTLED_SHIFT = 0.002
+_SETTLED_SHARE = 0.005
+# Seeding finds too few centres among nearly equal points unless it is given more steps.
+_SEEDING_STEPS = (2, 8, 32, 128)
 
 
 class Clustering(NamedTuple):
@@ -43,48 +43,29 @@ class Candidate(NamedTuple):
     silhouette: float
 
 
-def refine(
-    points: Points, starts: Sequence[np.ndarray], tolerance: float = 0.0, max_iterations: int = MAX_ITERATIONS
-) -> list[Clustering]:
-    """Lloyd's algorithm from each set of starting centres. A centre without points stays.
-
-    A set stops when moving to the means reassigns at most ``tolerance`` of the weight.
-    """
-    results = [Clustering(start, start, None, None) for start in starts]
-    moving = list(range(len(starts)))
-    for iteration in range(max_iterations):
-        if not moving:
-            break
-        steps = _step(points, [results[number] for number in moving])
-        for number, (moved, following) in zip(list(moving), steps, strict=True):
-            shift = np.linalg.norm(results[number].means - results[number].centres, axis=1).max()
-            if iteration and moved <= tolerance * following.weights.sum() and shift <= _SETTLED_SHIFT:
-                moving.remove(number)
-            else:
-                results[number] = following
-    return results
-
-
 def kmeans(points: Points, k: int, seed: int = SEED) -> Clustering | None:
     """``k`` clusters, or one per different point if there are fewer; ``None`` without points."""
-    cells = _summary(points, k)
-    if not len(cells.weights):
-        return None
-    return refine(points, [_seed_centres(cells, min(k, len(cells.weights)), seed)], _SETTLED_SHARE)[0]
+    if k < 1:
+        raise ValueError("The number of segments must be at least 1")
+    points = points.materialized()
+    possible = points.count_different(up_to=k)
+    return _fit(points, possible, seed) if possible else None
 
 
-def search_k(points: Points, counts: Iterable[int] = CLUSTER_COUNTS, seed: int = SEED) -> list[Candidate]:
+def search_k(
+    points: Points, counts: Iterable[int] = CLUSTER_COUNTS, seed: int = SEED, max_error: float = SILHOUETTE_ERROR
+) -> list[Candidate]:
     """Cluster and score with each k that is below the number of different points, in rising order."""
-    counts = sorted(counts)
-    cells = _summary(points, counts[-1] + 1)
-    counts = [k for k in counts if k < len(cells.weights)]
+    points, counts = points.materialized(), sorted(counts)
+    different = points.count_different(up_to=counts[-1] + 1)
+    counts = [k for k in counts if k < different]
     if not counts:
         return []
-    clusterings = refine(points, [_seed_centres(cells, k, seed) for k in counts], _SETTLED_SHARE)
-    totals = silhouette_totals(points, cells, [clustering.centres for clustering in clusterings])
+    fits = concurrently(points.frame.sparkSession, [partial(_fit, points, k, seed) for k in counts], len(counts))
+    totals = silhouette_totals(points, [fit.centres for fit in fits], max_error, per_cluster=False)
     return [
-        Candidate(k, clustering, float(total.sum() / clustering.weights.sum()))
-        for k, clustering, total in zip(counts, clusterings, totals, strict=True)
+        Candidate(k, fit, float(total.sum() / fit.weights.sum()))
+        for k, fit, total in zip(counts, fits, totals, strict=True)
     ]
 
 
@@ -93,81 +74,44 @@ def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
     return max(candidates, key=lambda candidate: (candidate.silhouette, -candidate.k))
 
 
-def silhouette_totals(points: Points, cells: Cells, centre_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """For each set of centres, the weighted sum of Euclidean silhouettes in each of its clusters.
+def refine(points: Points, start: np.ndarray, tolerance: float = 0.0) -> Clustering:
+    """Lloyd's algorithm, with one aggregation per round. A centre without points stays.
 
-    Every point is scored, but against the cells of a summary instead of all other points, so the
-    work is linear. Mean silhouettes are typically within 0.01 of the exact ones.
+    It stops when moving to the means reassigns at most ``tolerance`` of the weight.
     """
-    arrays, centre_sets = tuple(cells), list(centre_sets)
-    ends = np.cumsum([len(centres) for centres in centre_sets])
-    totals = points.total(lambda block, weights: silhouette_sums(block, weights, arrays, centre_sets), ends[-1])
-    return np.split(totals, ends[:-1])
-
-
-def _step(points: Points, clusterings: Sequence[Clustering]) -> list[tuple[float, Clustering]]:
-    """Assign all points to each clustering's means: the weight that moved, and the new state."""
-    moves = [(clustering.centres, clustering.means) for clustering in clusterings]
-
-    def tally(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        parts = []
-        for old, new in moves:
-            labels = nearest(block, new)
-            parts.append([weights[labels != nearest(block, old)].sum()])
-            parts.append(cluster_sums(block, weights, labels, len(new)).ravel())
-        return np.concatenate(parts)
-
-    ends = np.cumsum([1 + len(new) * (new.shape[1] + 2) for _, new in moves])
-    tallies = np.split(points.total(tally, ends[-1]), ends[:-1])
-    return [
-        (found[0], _clustering(new, found[1:].reshape(len(new), -1)))
-        for (_, new), found in zip(moves, tallies, strict=True)
-    ]
-
-
-def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
-    means = np.divide(sums[:, 2:], sums[:, 1:2], out=centres.copy(), where=sums[:, 1:2] > 0)
-    return Clustering(centres, means, sums[:, 0], sums[:, 1])
-
-
-def _summary(points: Points, wanted: int) -> Cells:
-    """A summary with at least ``wanted`` cells, if there are that many different points."""
-    cells = points.summarize(_SUMMARY_SPLITS)
-    if len(cells.weights) >= wanted:
-        return cells
-    different = aggregate(points.complete, points.columns, {"_weight": f"double(sum({ident(points.weight)}))"})
-    found = sorted(different.take(_SUMMARY_SPLITS + 1))
-    if not found or len(found) > _SUMMARY_SPLITS:
-        return cells
-    values = np.array(found, dtype=float)
-    return Cells(values[:, :-1], values[:, -1], np.zeros(len(values)))
-
-
-def _seed_centres(cells: Cells, k: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the summary."""
-    random = np.random.default_rng([seed, k])
-    trials = [_settle(cells, _spread_out(cells, k, random)) for _ in range(_SEEDINGS)]
-    return min(trials, key=lambda centres: cells.weights @ squared_distances(cells.centroids, centres).min(axis=1))
-
-
-def _spread_out(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few draws by weight times squared distance, keep the most useful."""
-    chosen, gaps = [], np.full(len(cells.weights), np.inf)
-    for _ in range(k):
-        odds = cells.weights * gaps if chosen else cells.weights
-        draws = random.choice(len(odds), 4 if chosen else 1, p=odds / odds.sum())
-        options = np.minimum(gaps[:, None], squared_distances(cells.centroids, cells.centroids[draws]))
-        best = (cells.weights @ options).argmin()
-        chosen.append(draws[best])
-        gaps = options[:, best]
-    return cells.centroids[chosen]
-
-
-def _settle(cells: Cells, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_ITERATIONS):
-        labels = nearest(cells.centroids, centres)
-        means = _clustering(centres, cluster_sums(cells.centroids, cells.weights, labels, len(centres))).means
-        if np.array_equal(means, centres):
+    current, _ = _assign(points, start)
+    for _ in range(MAX_ITERATIONS - 1):
+        following, moved = _assign(points, current.means, current.centres)
+        if moved <= tolerance * following.weights.sum():
             break
-        centres = means
-    return centres
+        current = following
+    return current
+
+
+def _fit(points: Points, k: int, seed: int) -> Clustering:
+    if k == 1:
+        whole, _ = _assign(points, np.zeros((1, len(points.columns))))
+        return whole._replace(centres=whole.means)
+    vector = array_to_vector(F.expr(f"array({idents(points.columns)})"))
+    rows = points.frame.select(vector.alias("features"), F.col(ident(points.weight)).alias("weight"))
+    for steps in _SEEDING_STEPS:
+        solver = KMeans(k=k, weightCol="weight", seed=seed, maxIter=MAX_ITERATIONS, tol=_SETTLED_SHIFT, initSteps=steps)
+        found = refine(points, np.array(solver.fit(rows).clusterCenters()), _SETTLED_SHARE)
+        if np.count_nonzero(found.counts) == k:
+            return found
+    raise ArithmeticError(f"The points are too close together to be parted into {k} clusters")
+
+
+def _assign(points: Points, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[Clustering, float]:
+    """The clusters around the centres, and the weight that was in another under the ``earlier`` ones."""
+    weight = ident(points.weight)
+    before = "_cluster" if earlier is None else nearest_centre(points.columns, dict(enumerate(earlier)))
+    sums = ["count(*)", f"sum({weight})", f"sum(if(_cluster != {before}, {weight}, 0))"]
+    sums += [f"sum({weight} * {ident(name)})" for name in points.columns]
+    placed = assign(points.complete, {"_cluster": nearest_centre(points.columns, dict(enumerate(centres)))})
+    totals = np.zeros((len(centres), len(sums)))
+    for cluster, found in aggregate(placed, ["_cluster"], {"sums": f"array({', '.join(sums)})"}).collect():
+        totals[cluster] = found
+    counts, weights, moved = totals.T[:3]
+    means = np.divide(totals[:, 3:], weights[:, None], out=centres.astype(float), where=weights[:, None] > 0)
+    return Clustering(centres, means, counts, weights), moved.sum()

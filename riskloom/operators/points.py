@@ -1,32 +1,41 @@
 """Weighted points in a few dimensions, and a summary of them whose size does not grow."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import aggregate, assign, measure, project
+from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import all_of, ident, literal
-from riskloom.operators.blocks import Blocks
-
-# Cells can be halved this many times: the finest is 1/256 of the points' extent.
-_DEPTH = 8
+from riskloom.storage import materialize
 
 
 class Cells(NamedTuple):
-    """Groups of nearby points: their weighted means, total weights and variances about the mean."""
+    """Groups of nearby points: their weighted means, total weights, variances about the mean, and labels."""
 
     centroids: np.ndarray
     weights: np.ndarray
     variances: np.ndarray
+    labels: np.ndarray
+
+
+def nearest_centre(columns: Sequence[str], centres: Mapping[int, Sequence[float]]) -> str:
+    """Expression for the number of the nearest centre, the lowest on ties."""
+    numbers = sorted(centres)
+    distances = [
+        " + ".join(f"pow({ident(name)} - {literal(at)}, 2)" for name, at in zip(columns, centres[number], strict=True))
+        for number in numbers
+    ]
+    listed = f"array({', '.join(distances)})"
+    return f"int({literal(numbers)}[int(array_position({listed}, array_min({listed}))) - 1])"
 
 
 @dataclass(frozen=True)
 class Points:
-    """The rows of a materialized frame that have all coordinates and a positive weight."""
+    """The rows of a frame that have all coordinates and a positive weight."""
 
     frame: DataFrame
     columns: Sequence[str]
@@ -38,54 +47,55 @@ class Points:
         present = all_of(f"{ident(name)} IS NOT NULL" for name in self.columns)
         return self.frame.where(f"{present} AND {ident(self.weight)} > 0")
 
-    @cached_property
-    def _blocks(self) -> Blocks:
-        return Blocks.pack(project(self.complete, [*self.columns, self.weight]))
+    def materialized(self) -> "Points":
+        """Just the coordinates and weights, stored for many scans."""
+        return replace(self, frame=materialize(project(self.complete, [*self.columns, self.weight])))
 
-    def total(self, function: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """Add up ``function(coordinates, weights)``, a vector of ``size``, over all points."""
-        return self._blocks.total(lambda block: function(block[:-1].T, block[-1]), (int(size),))
+    def count_different(self, up_to: int) -> int:
+        """How many different points there are, or ``up_to`` if there are more."""
+        return project(self.complete, self.columns).distinct().limit(up_to).count()
 
-    def summarize(self, splits: int, label: str | None = None) -> Cells:
-        """Cover all points with cells that are fine where the weight is and coarse elsewhere.
+    def summarize(self, splits: int, labels: str = "array(0)", depth: int = 8) -> Cells:
+        """Cover the points of each label with cells that are fine where the weight is and coarse elsewhere.
 
-        Spark aggregates the points on nested grids and picks the ``splits`` cells in which halving
-        removes most distortion, so the result has at most ``splits * 2^dimensions`` cells. Points
-        that differ in the expression ``label`` share no cell, and each label has its own budget.
+        ``labels`` is an expression for the few small numbers that a point belongs to. Spark
+        aggregates each label's points on ``depth`` nested grids and picks the ``splits`` cells in
+        which halving removes most distortion, so a label gets at most ``splits * 2^dimensions`` cells.
         """
-        parents = assign(self._parents(label or "0"), {"priority": "-weight * pow(4, level)"})
-        if label:
-            ranked = assign(parents, {"rank": "row_number() OVER (PARTITION BY label ORDER BY priority, place)"})
-            chosen = ranked.where(f"rank <= {splits}").collect()
-        else:
-            chosen = parents.orderBy("priority", "place").take(splits)
+        parents = assign(self._parents(labels, depth), {"priority": "-weight * pow(4, level)"})
+        ranked = assign(parents, {"rank": "row_number() OVER (PARTITION BY label ORDER BY priority, place)"})
 
         leaves = {}
-        for parent in sorted(chosen, key=lambda found: found.priority):
+        for parent in sorted(ranked.where(f"rank <= {splits}").collect(), key=lambda found: found.priority):
+            label, level, place = parent.label, parent.level, parent.place
             # A cell with one child was skipped, so the leaf that this split replaces may be coarser.
-            for up in range(_DEPTH - parent.level):
-                leaves.pop((parent.label, parent.level + up, tuple(at >> up for at in parent.place)), None)
-            leaves |= {(parent.label, parent.level - 1, tuple(place)): sums for place, sums in parent.children}
+            for up in range(depth - level):
+                leaves.pop((label, level + up, tuple(at >> up for at in place)), None)
+            leaves |= {(label, level - 1, tuple(half)): sums for half, sums in parent.children}
 
         sums = np.array([leaves[key] for key in sorted(leaves)]).reshape(-1, len(self.columns) + 2)
         weights, centroids = sums[:, 0], sums[:, 2:] / sums[:, :1]
-        return Cells(centroids, weights, np.maximum(sums[:, 1] / weights - (centroids**2).sum(axis=1), 0))
+        variances = np.maximum(sums[:, 1] / weights - (centroids**2).sum(axis=1), 0)
+        return Cells(centroids, weights, variances, np.array([key[0] for key in sorted(leaves)], int))
 
-    def _parents(self, label: str) -> DataFrame:
+    def _parents(self, labels: str, depth: int) -> DataFrame:
         """Every grid cell that can be split, with the weighted sums of its occupied halves."""
         coordinates, weight = [ident(name) for name in self.columns], f"double({ident(self.weight)})"
-        extremes = measure(self.complete, {x: f"array(double(min({x})), double(max({x})))" for x in coordinates})
-        extent = max((high - low for low, high in extremes.values() if low is not None), default=0) or 1.0
+        labelled = assign(self.complete, {"label": f"explode({labels})"})
+        corner = ", ".join(f"double(min({x}))" for x in coordinates)
+        extent = f"array_max(array({', '.join(f'max({x}) - min({x})' for x in coordinates)}))"
+        boxes = dict(aggregate(labelled, ["label"], {"box": f"array({corner}, nvl(nullif({extent}, 0), 1))"}).collect())
+        box = f"{literal([boxes.get(label) for label in range(max(boxes) + 1)])}[label]"
         places = {
-            f"at_{axis}": f"int(({x} - {literal(extremes[x][0])}) / {literal(extent)} * {2**_DEPTH - 1})"
+            f"at_{axis}": f"int(({x} - {box}[{axis}]) / {box}[{len(coordinates)}] * {2**depth - 1})"
             for axis, x in enumerate(coordinates)
         }
         terms = {"weight": weight, "squares": f"{weight} * ({' + '.join(f'{x} * {x}' for x in coordinates)})"}
         terms |= {f"sum_{axis}": f"{weight} * {x}" for axis, x in enumerate(coordinates)}
         totals = {name: f"sum({name})" for name in terms}
 
-        placed = project(self.complete, [], {"label": label, **places, **terms})
-        finest = assign(aggregate(placed, ["label", *places], totals), {"level": f"explode(sequence(0, {_DEPTH - 1}))"})
+        placed = project(labelled, ["label"], places | terms)
+        finest = assign(aggregate(placed, ["label", *places], totals), {"level": f"explode(sequence(0, {depth - 1}))"})
         coarsened = assign(finest, {name: f"shiftright({name}, level)" for name in places})
         halves = project(
             aggregate(coarsened, ["label", "level", *places], totals),
@@ -99,4 +109,4 @@ class Points:
         parents = aggregate(
             halves, ["label", "level", "place"], {"weight": "sum(weight)", "children": "collect_list(child)"}
         )
-        return parents.where(f"size(children) > 1 OR level = {_DEPTH}")
+        return parents.where(f"size(children) > 1 OR level = {depth}")

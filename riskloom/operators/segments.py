@@ -4,7 +4,7 @@ A customer is one point that weighs as much as their number of payments. That eq
 every payment, at a fraction of the rows.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -14,9 +14,10 @@ from riskloom import storage
 from riskloom.functions.frames import aggregate, assign, collect_bounded, measure, small_frame
 from riskloom.functions.sql import any_of, case, ident, literal
 from riskloom.operators import clustering
-from riskloom.operators.clustering import CLUSTER_COUNTS, Candidate, Clustering
+from riskloom.operators.clustering import Candidate, Clustering
 from riskloom.operators.distributions import add_grid_cells
-from riskloom.operators.points import Points
+from riskloom.operators.points import Points, nearest_centre
+from riskloom.operators.silhouettes import SILHOUETTE_ERROR, silhouette_totals
 from riskloom.schema import RFMS, ddl
 
 GOOD, BAD = "Good", "Bad"
@@ -24,7 +25,6 @@ SCORE_MEASURE = "monetary"
 
 _SCORE_AXIS = RFMS.index(SCORE_MEASURE)
 _MAX_CENTRES = 1000
-_SPLITS_PER_SEGMENT = 150
 _EDGE_SLACK = 1e-9
 
 
@@ -75,12 +75,8 @@ class Segments:
         """Expression for the nearest centre's number: lowest on ties, null if a measure is null."""
         if not self.centres:
             return "int(NULL)"
-        options = []
-        for number, centre in self.centres.items():
-            distance = " + ".join(f"pow({name} - {literal(at)}, 2)" for name, at in zip(RFMS, centre, strict=True))
-            options.append(f"struct({distance} AS distance, int({number}) AS number)")
         incomplete = any_of(f"{name} IS NULL" for name in RFMS)
-        return f"if({incomplete}, NULL, array_min(array({', '.join(options)})).number)"
+        return f"if({incomplete}, NULL, {nearest_centre(RFMS, self.centres)})"
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``cluster_no`` and ``rfms_label``; both are null where a measure is."""
@@ -119,11 +115,12 @@ class Segments:
         )
 
 
-def fit_segments(points: Points, counts: Iterable[int] = CLUSTER_COUNTS) -> tuple[Segments, list[Candidate]]:
-    """The segments of the best k, and all that were tried. Too few points make one segment."""
-    candidates = clustering.search_k(points, counts)
-    chosen = clustering.best_candidate(candidates).clustering if candidates else clustering.kmeans(points, 1)
-    return Segments.of(chosen), candidates
+def fit_segments(points: Points, count: int | None = None) -> tuple[Segments, list[Candidate]]:
+    """So many segments, or those of the best k along with all that were tried. Too few points make fewer."""
+    candidates = clustering.search_k(points) if count is None else []
+    if candidates:
+        return Segments.of(clustering.best_candidate(candidates).clustering), candidates
+    return Segments.of(clustering.kmeans(points, 1 if count is None else count)), []
 
 
 def score_curve(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
@@ -144,24 +141,21 @@ def label_customers(points: Points, segments: Segments) -> DataFrame:
 
 def refit_centres(points: Points, segments: Segments) -> DataFrame:
     """Move the centres until no customer changes segment. They keep their numbers."""
-    lines = [
-        (number, *centre, int(count), int(weight))
-        for moved in clustering.refine(points, [segments.matrix] if segments.centres else [])
-        for number, centre, count, weight in zip(
-            segments.numbers, moved.means.tolist(), moved.counts, moved.weights, strict=True
-        )
-    ]
+    lines = []
+    if segments.centres:
+        moved = clustering.refine(points.materialized(), segments.matrix)
+        figures = zip(segments.numbers, moved.means.tolist(), moved.counts, moved.weights, strict=True)
+        lines = [(number, *centre, int(count), int(weight)) for number, centre, count, weight in figures]
     schema = f"cluster_no int, {ddl(dict.fromkeys(RFMS, 'double'))}, customer_count bigint, payment_count bigint"
     return small_frame(points.frame.sparkSession, lines, schema)
 
 
-def segment_silhouettes(points: Points, segments: Segments) -> DataFrame:
-    """The mean silhouette in each non-empty segment and over all; null if there is only one."""
+def segment_silhouettes(points: Points, segments: Segments, max_error: float = SILHOUETTE_ERROR) -> DataFrame:
+    """The mean silhouette in each non-empty segment and over all, within the error; null if there is only one."""
     census = segments.census(points)
     means, overall = {}, None
     if len(census) > 1:
-        cells = points.summarize(_SPLITS_PER_SEGMENT, segments.nearest())
-        (sums,) = clustering.silhouette_totals(points, cells, [segments.matrix])
+        (sums,) = silhouette_totals(points, [segments.matrix], max_error)
         totals = dict(zip(segments.numbers, sums.tolist(), strict=True))
         means = {found.cluster_no: totals[found.cluster_no] / found.payment_count for found in census}
         overall = sum(totals.values()) / sum(found.payment_count for found in census)

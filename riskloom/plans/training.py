@@ -20,7 +20,7 @@ from riskloom.modeling.classifiers import (
 from riskloom.modeling.features import FeatureEncoder, fit_features, fit_gap_fills, model_input
 from riskloom.modeling.scoring import MEDIANS_FILE
 from riskloom.modeling.splitting import IS_TEST, IS_TRAIN, IS_VALIDATION, add_split
-from riskloom.modeling.tuning import GRIDS, Grid, grid_search, search_report
+from riskloom.modeling.tuning import GRIDS, LIMITS, FitLimits, Grid, grid_search, search_report
 from riskloom.operators.cleaning import standardize_categories
 from riskloom.operators.imputation import Imputer
 from riskloom.operators.metrics import CONFUSION, RATES, evaluate
@@ -72,16 +72,23 @@ class TrainingFolder(NamedTuple):
 
 
 def train(
-    payments: DataFrame, output_dir: str, roles: Roles = ROLES, grids: Mapping[str, Grid] = GRIDS
+    payments: DataFrame,
+    output_dir: str,
+    roles: Roles = ROLES,
+    grids: Mapping[str, Grid] = GRIDS,
+    limits: FitLimits = LIMITS,
+    segment_count: int | None = None,
 ) -> TrainingFolder:
     """Run both training stages on a ledger. ``grids`` names the models and what to try for each."""
     folder = TrainingFolder(payments.sparkSession, str(output_dir))
-    prepare_features(payments, folder, roles)
-    select_model(folder, grids)
+    prepare_features(payments, folder, roles, segment_count)
+    select_model(folder, grids, limits)
     return folder
 
 
-def prepare_features(payments: DataFrame, folder: TrainingFolder, roles: Roles = ROLES) -> None:
+def prepare_features(
+    payments: DataFrame, folder: TrainingFolder, roles: Roles = ROLES, segment_count: int | None = None
+) -> None:
     """Split the ledger, fit encoders and medians on the training rows, and write all features.
 
     Test rows are treated as payments that arrive later: they are not even part of the customer
@@ -90,7 +97,7 @@ def prepare_features(payments: DataFrame, folder: TrainingFolder, roles: Roles =
     require_columns(payments, roles.key, roles.target)
     split = add_split(standardize_categories(payments, roles.categories), roles.key, roles.target)
     known = split.where(f"({IS_TEST}) IS NOT TRUE")
-    fitted = fit_features(known, roles, learn=IS_TRAIN)
+    fitted = fit_features(known, roles, IS_TRAIN, segment_count)
     encoder, profiles = fitted.encoder, fitted.profiles
 
     tested = encoder.transform(split.where(IS_TEST), encoder.profile_customers(split))
@@ -100,16 +107,17 @@ def prepare_features(payments: DataFrame, folder: TrainingFolder, roles: Roles =
     fit_gap_fills(profiles, "learning_count").save(folder.spark, storage.join(folder.model_dir, MEDIANS_FILE))
 
 
-def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS) -> None:
+def select_model(folder: TrainingFolder, grids: Mapping[str, Grid] = GRIDS, limits: FitLimits = LIMITS) -> None:
     """Fit and tune each model on the training rows and save the best tuned one by validation AUC.
 
     The test rows are read once, after the choice is made.
     """
     spark, roles, inputs = folder.spark, folder.roles(), folder.inputs()
-    rows = training_rows(inputs.where(IS_TRAIN), roles)
-    with job_pool(spark) as submit:
-        untuned = {name: submit(fit_classifier, rows, name, None, roles) for name in grids}
-        searches = grid_search(rows, grids, roles)
+    rows = project(inputs.where(IS_TRAIN), [roles.key, *roles.model_features, roles.target])
+    sample = training_rows(rows, roles, limits.max_rows)
+    with job_pool(spark, limit=1) as submit:
+        untuned = {name: submit(fit_classifier, sample, name, None, roles) for name in grids}
+        searches = grid_search(rows, grids, roles, limits)
         entrants = {
             (name, tuned): searches[name].classifier if tuned else untuned[name].result()
             for name in grids

@@ -2,69 +2,35 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from riskloom.functions.frames import small_frame
+from riskloom.functions.frames import assign
 from riskloom.modeling import classifiers
-from riskloom.modeling.boosting import Booster, fit_boosters
 from riskloom.modeling.classifiers import BOOSTING, FOREST, LOGISTIC, TREE, fit_classifier, training_rows
 from riskloom.modeling.features import add_vector
 from riskloom.modeling.scoring import load_model, training_table
 from riskloom.modeling.splitting import add_folds, add_split
-from riskloom.modeling.tuning import GRIDS, grid_search, search_report
+from riskloom.modeling.tuning import GRIDS, FitLimits, grid_search, search_report
 from riskloom.queries import training as queries
 from riskloom.queries.training_sql import TRAINING_TABLE
 from riskloom.schema import ROLES
+from riskloom.storage import stage
 from tests.support import assert_same_rows, brute_force_auc, column, sql_result
 
 
 @pytest.fixture(scope="module")
 def rows(spark, small_tables, payments):
-    return training_rows(training_table(payments, load_model(spark, small_tables)))
-
-
-@pytest.fixture(scope="module")
-def planted():
-    """Three features of which two interact to make fraud likely."""
-    random = np.random.default_rng(5)
-    features = random.integers(0, 8, (3000, 3)).astype(float)
-    log_odds = 3.0 * ((features[:, 0] > 4) & (features[:, 1] < 3)) + 0.2 * features[:, 2] - 3
-    return features, (random.random(3000) < sigmoid(log_odds)).astype(int)
+    return training_rows(stage(training_table(payments, load_model(spark, small_tables)), "inputs"))
 
 
 def sigmoid(margins):
     return 1 / (1 + np.exp(-margins))
 
 
-def log_loss(probabilities, labels):
-    return -np.log(np.where(labels, probabilities, 1 - np.asarray(probabilities))).mean()
-
-
-def as_frame(spark, features, labels):
-    records = [(*row, int(labels[at]), at % 2) for at, row in enumerate(features.tolist())]
-    return small_frame(spark, records, "a float, b float, c float, y int, fold int")
-
-
-def grow_in_memory(tests, members, residuals, curvatures, depth):
-    """Each row's Newton leaf value in the greedily grown tree below a node."""
-
-    def value(side):
-        return residuals[side].sum() / (curvatures[side].sum() + 1)
-
-    if depth == 0:
-        return members * value(members)
-    options = [(members & test, members & ~test) for test in tests]
-    best = max(options, key=lambda sides: sum(residuals[side].sum() * value(side) for side in sides))
-    return sum(grow_in_memory(tests, side, residuals, curvatures, depth - 1) for side in best)
-
-
-def boost_in_memory(features, labels, rate, stages, depth):
-    """Textbook Newton boosting, one whole tree after another."""
-    margins = np.full(len(labels), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
-    tests = [values <= threshold for values in features.T for threshold in np.unique(values)]
-    for _ in range(stages):
-        p = sigmoid(margins)
-        margins += rate * grow_in_memory(tests, np.ones(len(labels), dtype=bool), labels - p, p * (1 - p), depth)
-    return sigmoid(margins)
+def planted(spark, count, is_fraud):
+    """Made-up training rows whose only varying features are ``amount`` and ``txn_value``."""
+    features = dict.fromkeys(ROLES.model_features, "0F") | {"amount": "float(id)", "txn_value": "float(hash(id) % 50)"}
+    return assign(assign(spark.range(count), features | {ROLES.key: "string(id)"}), {ROLES.target: f"int({is_fraud})"})
 
 
 def test_split_sizes_are_within_four_deviations_for_each_label(spark, tables):
@@ -122,27 +88,29 @@ def test_tree_models_separate_fraud_on_rows_they_never_saw(spark, tables, query,
     assert brute_force_auc(unseen.probability, unseen.fraud_result) >= held_out
 
 
-def test_boosted_stumps_equal_the_textbook_algorithm(spark, planted):
-    frame = as_frame(spark, *planted)
-    slow, fast = fit_boosters(frame, ["a", "b", "c"], "y", [Booster(0.1), Booster(0.5)], stages=12, depth=1)
-    for model, rate, stages in ((slow, 0.1, 12), (fast.first_trees(5), 0.5, 5)):
-        expected = boost_in_memory(*planted, rate, stages, depth=1)
-        assert column(model.add_probability(frame), "probability") == pytest.approx(expected)
+def test_each_boosting_stage_is_fitted_to_the_residuals_of_all_earlier_ones(spark):
+    rows = training_rows(planted(spark, 400, "(id < 150) = (txn_value < 10)"))
+    model = fit_classifier(rows, BOOSTING, {"trees": 3, "max_depth": 1, "learning_rate": 0.5}).model
+    signs = 2 * np.array(column(rows, ROLES.target)) - 1
+    vectors = add_vector(rows, ROLES.model_features)
+    first, second, third = (np.array(column(tree.transform(vectors), "prediction")) for tree in model.trees)
+    residuals = 4 * signs * sigmoid(-2 * signs * (first + 0.5 * second))
+    assert list(third) == pytest.approx([residuals[third == leaf].mean() for leaf in third])
 
 
-def test_overlapping_deep_trees_fit_as_well_as_consecutive_ones(spark, planted):
-    frame = as_frame(spark, *planted)
-    (model,) = fit_boosters(frame, ["a", "b", "c"], "y", [Booster(0.2)], stages=25, depth=3)
-    loss = log_loss(column(model.add_probability(frame), "probability"), planted[1])
-    assert loss == pytest.approx(log_loss(boost_in_memory(*planted, 0.2, 25, 3), planted[1]), rel=0.01)
+def test_more_bins_let_a_tree_split_far_out_in_a_tail(spark):
+    rows = training_rows(planted(spark, 1000, "id >= 997"))
+    model = fit_classifier(rows, BOOSTING, {"trees": 2, "max_bins": 1000})
+    assert column(classifiers.predict(model, rows), "prediction") == column(rows, ROLES.target)
 
 
-def test_a_booster_learns_nothing_from_its_held_out_fold(spark, planted):
-    features, labels = planted
-    flipped = np.where(np.arange(len(labels)) % 2, 1 - labels, labels)
-    frames = [as_frame(spark, features, y) for y in (labels, flipped)]
-    fits = [fit_boosters(frame, ["a", "b", "c"], "y", [Booster(0.3, held_out=1)], 2, 2) for frame in frames]
-    assert fits[0] == fits[1]
+def test_a_seeded_forest_depends_neither_on_the_cores_nor_on_the_layout(spark, monkeypatch):
+    inputs, scores = planted(spark, 61_000, "hash(id, 1) % 3 = 0"), []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = fit_classifier(training_rows(inputs.repartition(cores)), FOREST, {"trees": 3, "max_depth": 3})
+        scores.append(forest.add_probability(inputs.where("id % 500 = 0")).select("id", "probability"))
+    assert_same_rows(*scores, tolerance=0)
 
 
 @pytest.mark.parametrize(
@@ -175,10 +143,11 @@ def test_unknown_models_and_settings_are_errors(rows):
 
 def test_the_full_grids_have_27_candidates():
     assert sum(np.prod([len(values) for values in grid.values()]) for grid in GRIDS.values()) == 27
+    assert (GRIDS[FOREST]["trees"], GRIDS[BOOSTING]["trees"]) == ([50, 100, 200], [100, 200])
 
 
 def test_grid_search_reports_each_folds_held_out_auc(spark, rows):
-    grids = {TREE: {"max_depth": [1, 3]}, FOREST: {"max_depth": [3], "trees": [1, 8]}, BOOSTING: {"trees": [1, 6]}}
+    grids = {TREE: {"max_depth": [1, 3]}, FOREST: {"max_depth": [3], "trees": [1, 8]}, BOOSTING: {"trees": [2, 6]}}
     searches = grid_search(rows, grids)
     report = search_report(spark, searches).toPandas()
     assert list(report.candidate_no) == [1, 2] * 3
@@ -189,10 +158,18 @@ def test_grid_search_reports_each_folds_held_out_auc(spark, rows):
         assert own.mean_auc.max() > 0.6
 
     folded = add_folds(rows, ROLES.key, ROLES.target)
-    for fold in (0, 4):
-        model = fit_classifier(folded.where(f"fold != {fold}"), TREE, {"max_depth": 3})
+    for fold, name, number in ((0, TREE, 1), (4, TREE, 1), (1, BOOSTING, 0), (2, FOREST, 0)):
+        trial = searches[name].trials[number]
+        model = fit_classifier(folded.where(f"fold != {fold}"), name, trial.settings)
         scored = model.add_probability(folded.where(f"fold = {fold}")).toPandas()
-        expected = brute_force_auc(scored.probability, scored.fraud_result)
-        assert searches[TREE].trials[1].fold_aucs[fold] == pytest.approx(expected)
+        assert trial.fold_aucs[fold] == pytest.approx(brute_force_auc(scored.probability, scored.fraud_result))
     refit = fit_classifier(rows, BOOSTING, searches[BOOSTING].best.settings)
     assert_same_rows(searches[BOOSTING].classifier.add_probability(rows), refit.add_probability(rows))
+
+
+def test_the_limits_bound_what_is_fitted_but_not_what_is_scored(spark):
+    inputs = planted(spark, 3000, "hash(id, 1) % 2 = 0")
+    limits = FitLimits(max_rows=40, max_search_rows=1, parallel_fits=1)
+    search = grid_search(inputs, {TREE: {"max_depth": [None]}}, limits=limits)[TREE]
+    assert 1 < search.classifier.model.numNodes < 2 * limits.max_rows
+    assert search.best.fold_aucs == [0.5] * 5

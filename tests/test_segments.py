@@ -3,13 +3,17 @@
 import numpy as np
 import pytest
 
-from riskloom.functions.frames import small_frame
+from riskloom.functions.frames import assign, small_frame
 from riskloom.operators import clustering, segments
+from riskloom.operators.customers import customer_rfms, normalized_rfms
+from riskloom.operators.scaling import Scaler
 from riskloom.operators.segments import Segments, customer_points
+from riskloom.plans.segmentation import segment_customers
 from riskloom.queries import segments as queries
 from riskloom.queries.features_sql import CUSTOMER_RFMS, NORMALIZE_RFMS
 from riskloom.schema import RFMS
-from tests.support import assert_same_rows, sql_result
+from riskloom.sources.sinks import read_table
+from tests.support import assert_same_rows, assert_same_table, column, sql_result
 
 
 class Cloud:
@@ -147,6 +151,51 @@ def test_only_k_below_the_number_of_different_points_is_tried(spark):
     assert [candidate.k for candidate in clustering.search_k(few)] == [2]
 
 
+def test_many_nearly_equal_customers_still_fill_every_cluster(spark):
+    amount = "if(id % 2 = 1, 100, 50000) + 0.01D * id"
+    columns = {"customer_id": "string(id)", "amount": amount, "txn_value": amount}
+    payments = assign(spark.range(1000), columns | {"transaction_start_time": "timestamp_seconds(0)"})
+    points = customer_points(normalized_rfms(payments)[0])
+    cloud = Cloud(points.complete.toPandas()[list(RFMS)], np.ones(1000))
+    candidates = clustering.search_k(points)
+    assert [np.count_nonzero(found.clustering.counts) for found in candidates] == list(range(2, 11))
+    for found in candidates:
+        exact = cloud.silhouettes(cloud.nearest(found.clustering.centres)).mean()
+        assert found.silhouette == pytest.approx(exact, abs=0.005)
+    assert np.count_nonzero(clustering.kmeans(points, 4).counts) == 4
+
+
+def test_a_smaller_error_makes_the_summary_finer(spark, crowd):
+    centres = [[0, 0, 0, 0], [2, 0, 0, 0]]
+    found = segments.segment_silhouettes(crowd.distributed(spark), Segments(dict(enumerate(centres)), {}), 0.0005)
+    exact = np.average(crowd.silhouettes(crowd.nearest(centres)), weights=crowd.weights)
+    assert found.first().overall_silhouette == pytest.approx(exact, abs=0.0005)
+
+
+def test_the_richest_of_three_fresh_segments_is_good(spark, tables, cloud):
+    customers = queries.segmentation_job(spark, tables)
+    assert_same_table(customers.select("customer_id", *RFMS).toArrow(), sql_result(NORMALIZE_RFMS, tables))
+    placed = customers.where("cluster_no IS NOT NULL OR rfms_label IS NOT NULL").orderBy("customer_id").toPandas()
+    assert list(placed.customer_id) == cloud.ids and set(placed.cluster_no) == {0, 1, 2}
+    means = np.array([cloud.mean(placed.cluster_no == at) for at in range(3)])
+    assert np.average(cloud.nearest(means) == placed.cluster_no, weights=cloud.weights) >= 0.99
+    assert ((placed.rfms_label == "Good") == (placed.cluster_no == means[:, RFMS.index("monetary")].argmax())).all()
+
+
+def test_published_segments_label_later_data_alike_and_a_rerun_replaces_them(spark, payments, tmp_path):
+    segment_customers(payments, tmp_path)
+    (best,) = column(read_table(spark, tmp_path / "silhouettes.parquet").where("is_best"), "k")
+    assert read_table(spark, tmp_path / "sizes.parquet").count() == best
+
+    customers = segment_customers(payments, tmp_path, best + 1)
+    names = ("silhouettes", "sizes", "grid", "projection")
+    tried, sizes, grid, projection = (read_table(spark, tmp_path / f"{name}.parquet").toPandas() for name in names)
+    assert (len(tried), len(sizes)) == (0, best + 1)
+    assert sizes.customer_count.sum() == grid.customer_count.sum() == len(projection) == customers.dropna().count()
+    scaler, saved = Scaler.load(spark, tmp_path / "scaler.json"), Segments.load(spark, tmp_path / "segments.json")
+    assert_same_rows(saved.transform(scaler.transform(customer_rfms(payments))).select(customers.columns), customers)
+
+
 def test_refitting_keeps_the_numbers_and_leaves_a_centre_without_points_in_place(spark):
     points = Cloud([[0, 0, 0, 0], [4, 0, 0, 0]], [3, 1]).distributed(spark)
     start = Segments({7: [2, 0, 0, 0], 8: [2, 0, 0, 0], 9: [50, 0, 0, 0]}, {})
