@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions.sql import ident
 
-_MORE_PARTITIONS_THAN_EXIST = 2**31 - 1
-
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {ident(name)}" for name, sql in expressions.items()]
@@ -53,16 +51,6 @@ def long_form(
     return wide.unpivot(list(kept), None, *names).toDF(*keep, *names)
 
 
-def compile_apart(frame: DataFrame) -> DataFrame:
-    """The same rows and partitions, with what follows compiled into a separate method.
-
-    Whole-stage code generation fuses consecutive projections into one method, and the JVM only
-    interprets a method above 8,000 bytes, at a third of the speed. A coalesce to more partitions
-    than exist moves nothing but ends the fusing.
-    """
-    return frame.coalesce(_MORE_PARTITIONS_THAN_EXIST)
-
-
 def small_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Fitted parameters or report lines as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -19,8 +19,11 @@ def strip(text: str) -> str:
 
 
 def standard_spelling(text: str) -> str:
-    """The one spelling of a hand-typed category: stripped and in upper case."""
-    return f"upper({strip(text)})"
+    """The one spelling of a hand-typed category: stripped and in upper case.
+
+    Spark's ``upper`` follows the JVM's locale, and a Turkish one would put a dot on the capital of i.
+    """
+    return f"upper(replace({strip(text)}, 'i', 'I'))"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -32,6 +32,11 @@ def wall_clock(instant: str, zone: str) -> str:
     return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
 
+def utc_month(instant: str) -> str:
+    """The first day of the UTC calendar month that an instant lies in."""
+    return f"trunc(date({wall_clock(instant, 'UTC')}), 'MONTH')"
+
+
 def calendar_parts(local_time: str) -> dict[str, str]:
     """Hour, day of month, month and year of a wall-clock time, under their feature names."""
     parts = ("hour", "dayofmonth", "month", "year")

@@ -4,17 +4,21 @@ A *record* here is a struct of parallel arrays, ``names`` and ``cells``. Every J
 reduced to an array of records, so that one set of typing rules serves them all.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import compile_apart, project
+from riskloom.functions.frames import project
 from riskloom.functions.numbers import decimal_from_text, whole_digits
 from riskloom.functions.sql import case, ident, literal
+from riskloom.schema import ANY_TEXT
 
 # Text columns that feeds may also send as a number, of which the whole part counts.
 CODE_COLUMNS = ("country_code",)
 
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def let_last_key_win(frame: DataFrame) -> None:
     """Have the frame's session read a repeated JSON key as its last value instead of failing."""
@@ -32,6 +36,21 @@ def parse_document(text: str) -> str:
     return f"transform(array({as_array(wrapped)}), parts -> if({whole}, parts[0], NULL))[0]"
 
 
+def parse_elements(text: str) -> str:
+    """The elements of a text that is exactly one JSON array; otherwise null.
+
+    Each is a VARIANT of its own, so the limit on the size of one does not bind the whole.
+    """
+    return _parse_apart(text, "[", "array<variant>", "'[', {}, ']'", "get(get(parts, 1), 0)")
+
+
+def parse_fields(text: str) -> str:
+    """Like :func:`parse_elements`, for the ``(key, value)`` entries of an object. Of a repeated key, the last."""
+    fields = _parse_apart(text, "{", "map<string, variant>", """'{{"":', {}, '}}'""", "get(parts, 1)['']")
+    is_last = "array_position(reverse(entries.key), entry.key) = size(entries) - at"
+    return f"transform(array(map_entries({fields})), entries -> filter(entries, (entry, at) -> {is_last}))[0]"
+
+
 def as_array(variant: str) -> str:
     """The elements of a JSON array; null for any other value."""
     return f"try_cast({variant} AS array<variant>)"
@@ -55,7 +74,8 @@ def record(names: str, cells: str) -> str:
 def records_of_objects(objects: str) -> str:
     """The records of an array of :func:`as_object` values; null unless every one is an object."""
     each = record("map_keys(fields)", "map_values(fields)")
-    return f"if(forall({objects}, fields -> fields IS NOT NULL), transform({objects}, fields -> {each}), NULL)"
+    checked = f"if(forall(listed, fields -> fields IS NOT NULL), transform(listed, fields -> {each}), NULL)"
+    return f"transform(array({objects}), listed -> {checked})[0]"
 
 
 def explode_records(frame: DataFrame, keep: Sequence[str], schema: Mapping[str, str]) -> DataFrame:
@@ -66,13 +86,24 @@ def explode_records(frame: DataFrame, keep: Sequence[str], schema: Mapping[str,
     """
     exploded = frame.selectExpr(*map(ident, keep), "posexplode_outer(records) AS (place, record)")
     cells = {name: f"get(record.cells, int(array_position(record.names, {literal(name)})) - 1)" for name in schema}
-    located = compile_apart(project(exploded, keep, {"record_no": "coalesce(place + 1, 0)", **cells}))
+    located = project(exploded, keep, {"record_no": "coalesce(place + 1, 0)", **cells})
     typed = {name: _typed(name, kind) for name, kind in schema.items()}
-    return compile_apart(project(located, [*keep, "record_no"], typed))
+    return project(located, [*keep, "record_no"], typed)
+
+
+def _parse_apart(text: str, opening: str, kind: str, holder: str, held: str) -> str:
+    """As in :func:`parse_document`, a hash of the text has to follow it, in a ``holder`` of the same kind."""
+    wrapped = f"concat('[', {text}, ',', {holder.format(f'xxhash64({text})')}, ']')"
+    parsed = f"from_json({wrapped}, 'array<{kind}>', {_STRICT_JSON})"
+    whole = f"size(parts) = 2 AND try_cast({held} AS bigint) = xxhash64({text})"
+    begins_so = f"{text} RLIKE {literal(r'\A\s*+' + re.escape(opening))}"
+    return f"if({begins_so}, transform(array({parsed}), parts -> if({whole}, parts[0], NULL))[0], NULL)"
 
 
 def _typed(name: str, kind: str) -> str:
     cell = ident(name)
+    if kind == ANY_TEXT:
+        return f"string({cell})"
     if kind == "string" and name not in CODE_COLUMNS:
         return as_text(cell)
     json_type = f"schema_of_variant({cell})"

@@ -1,7 +1,7 @@
 """The steps that turn a hand-kept transaction sheet into a typed table."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,7 @@ from riskloom.functions.numbers import whole_digits
 from riskloom.functions.sql import all_of, any_of, ident, literal, once, rows
 from riskloom.functions.text import standard_spelling
 from riskloom.functions.times import as_instant, calendar_parts, wall_clock
+from riskloom.operators.conversion import apply_types, convert_types
 from riskloom.operators.imputation import Imputer, fit_imputer
 from riskloom.schema import LOCAL_ZONE, MARGINS, numeric_columns, require_columns
 
@@ -24,11 +25,15 @@ DEFAULT_FILLS = {
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What cleaning does to which column. Only ``time`` has to be present in the input."""
+    """What cleaning does to which column. Only ``time`` has to be present in the input.
+
+    A table without a time has ``time=None``. ``conversions`` names Spark types; a column in which
+    any value fails its conversion stays as it was.
+    """
 
     junk: Sequence[str] = MARGINS
     fills: Mapping[str, str] = field(default_factory=DEFAULT_FILLS.copy)
-    time: str = "transaction_start_time"
+    time: str | None = "transaction_start_time"
     codes: Sequence[str] = ("country_code",)
     categories: Sequence[str] = (
         "currency_code",
@@ -37,6 +42,12 @@ class CleaningRules:
         "product_category",
         "channel_id",
     )
+    conversions: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def times(self) -> list[str]:
+        """The time column, if there is one."""
+        return [] if self.time is None else [self.time]
 
 
 RULES = CleaningRules()
@@ -91,7 +102,7 @@ def standardize_categories(frame: DataFrame, columns: Sequence[str]) -> DataFram
 
 @dataclass(frozen=True)
 class Cleaner:
-    """Cleaning rules with their fitted fill values.
+    """Cleaning rules with their fitted fill values, and the conversions that were found to work.
 
     The order is :meth:`fill`, removal of repeated rows, :meth:`finish`. So repeats count toward the
     fill values, and rows that differ only in spelling both stay. The removal is left to the
@@ -100,24 +111,34 @@ class Cleaner:
 
     rules: CleaningRules
     imputer: Imputer
+    types: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, raw: DataFrame, rules: CleaningRules = RULES) -> "Cleaner":
-        require_columns(raw, rules.time)
-        return cls(rules, fit_imputer(_without_junk(raw, rules), rules.fills))
+        require_columns(raw, *rules.times)
+        return cls(rules, fit_imputer(_without_junk(raw, rules), rules.fills)).checked_on(raw)
+
+    def checked_on(self, raw: DataFrame) -> "Cleaner":
+        """This cleaner with those of the rules' conversions that all surviving rows allow."""
+        if not self.rules.conversions:
+            return self
+        unconverted = replace(self, types={}).finish(self.fill(raw))
+        return replace(self, types=convert_types(unconverted, self.rules.conversions).achieved)
 
     def fill(self, raw: DataFrame) -> DataFrame:
         """Drop the junk columns and fill the gaps."""
         return self.imputer.transform(_without_junk(raw, self.rules))
 
     def convert(self, distinct: DataFrame) -> DataFrame:
-        """Parse times, leaving null for bad ones, and give codes and categories one spelling."""
-        typed = codes_to_text(_with_instants(distinct, self.rules.time, self.rules.time), self.rules.codes)
+        """Parse times, leaving null for bad ones, convert types, and give codes and categories one spelling."""
+        for time in self.rules.times:
+            distinct = _with_instants(distinct, time, time)
+        typed = apply_types(codes_to_text(distinct, self.rules.codes), self.types)
         return standardize_categories(typed, self.rules.categories)
 
     def finish(self, distinct: DataFrame) -> DataFrame:
         """:meth:`convert` the rows and drop those without a time."""
-        return drop_incomplete(self.convert(distinct), [self.rules.time])
+        return drop_incomplete(self.convert(distinct), self.rules.times)
 
     def transform(self, raw: DataFrame) -> DataFrame:
         """All steps on a batch."""
@@ -130,7 +151,7 @@ class Cleaner:
         distinct = aggregate(filled, kept.columns, {"_copies": "count(*)", "_fills": "count_if(_filled)"})
         categories = [ident(name) for name in self.rules.categories if name in kept.columns]
         flags = {
-            "_timed": f"isnotnull({instant_of(kept, self.rules.time)})",
+            "_timed": all_of(f"isnotnull({instant_of(kept, time)})" for time in self.rules.times),
             "_respelled": any_of(f"{name} != {standard_spelling(name)}" for name in categories),
         }
         counts = {

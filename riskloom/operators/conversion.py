@@ -22,6 +22,11 @@ class Conversion(NamedTuple):
     table: DataFrame
     report: DataFrame
 
+    @property
+    def achieved(self) -> dict[str, str]:
+        """The new type of each column that was converted."""
+        return {line.column_name: line.result_type for line in self.report.collect() if line.converted}
+
 
 def convert_types(frame: DataFrame, targets: Mapping[str, str]) -> Conversion:
     """Convert columns to the given Spark types, checking them all in one scan.
@@ -51,6 +56,12 @@ def convert_types(frame: DataFrame, targets: Mapping[str, str]) -> Conversion:
     return Conversion(table, small_frame(frame.sparkSession, report, _REPORT))
 
 
+def apply_types(frame: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+    """Convert columns that :func:`convert_types` has already checked, without scanning them."""
+    kinds = {name: kind for name, kind in frame.dtypes if name in targets}
+    return assign(frame, {name: _attempt(ident(name), kind, targets[name]) for name, kind in kinds.items()})
+
+
 def _attempt(value: str, kind: str, target: str) -> str:
     """The converted value, or null where the conversion fails."""
     if target == "timestamp":

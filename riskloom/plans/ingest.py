@@ -1,6 +1,7 @@
 """Load landed files, keeping what can be read and accounting for what cannot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +11,87 @@ from riskloom.concurrency import concurrently
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import case, literal
 from riskloom.functions.text import matches
-from riskloom.sources.conll import read_conll
+from riskloom.schema import ANY_TEXT, SHEET_TRANSACTION, TRANSACTION, ddl
+from riskloom.sources import json_files, workbooks
+from riskloom.sources.conll import TOKEN_COLUMNS, read_conll
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.files import LOST, Parsed, read_folder
-from riskloom.sources.json_files import read_json
-from riskloom.sources.sinks import publish, write_table
-from riskloom.sources.workbooks import read_sheet
+from riskloom.sources.files import HIDDEN, LOST, Parsed, read_folder
+from riskloom.sources.sinks import publish, read_csv_table, table_extension, write_table
 
-READERS = {"csv": read_csv, "json": read_json, "xlsx": read_sheet, "conll": read_conll}
+FORMATS = ("csv", "json", "xlsx", "conll")
 
 _FILE_KEY = ("source_table", "file_id")
 _TABLE_SUFFIX = ".parquet"
-_FORMAT = case((matches("file_name", f"(?is).*[.]{name}"), literal(name)) for name in READERS)
+_FORMAT = case((matches("file_name", f"(?is).*[.]{name}"), literal(name)) for name in FORMATS)
+
+
+@dataclass(frozen=True)
+class ReaderOptions:
+    """How files are read. Each format takes the options that concern it.
+
+    ``schema`` maps column names to ``string``, ``double``, ``int`` or ``bigint``. ``text_columns``
+    stay text where types are inferred, and ``multi_line`` allows line breaks in quoted CSV fields.
+    """
+
+    delimiter: str = ","
+    sheet: str = workbooks.DEFAULT_SHEET
+    schema: Mapping[str, str] | None = None
+    text_columns: Sequence[str] = ()
+    conll_columns: Sequence[str] = TOKEN_COLUMNS
+    multi_line: bool = True
+
+    def parse(self, files: DataFrame, file_format: str) -> Parsed:
+        """Read a frame of files of one format; without a schema, as transactions."""
+        match file_format:
+            case "csv":
+                return read_csv(files, self.schema or TRANSACTION, self.delimiter)
+            case "json":
+                return json_files.read_json(files, self.schema or TRANSACTION)
+            case "xlsx":
+                return workbooks.read_sheet(files, self.sheet, self.schema or SHEET_TRANSACTION)
+        return read_conll(files, self.conll_columns)
+
+
+OPTIONS = ReaderOptions()
 
 
 def quarantine(parsed: Parsed, output_dir: str, name: str = "rejected") -> Parsed:
     """Write the rejects with their reasons, and return the outcome without parsing it again."""
-    stored = parsed.materialized()
+    stored = parsed.staged()
     write_table(stored.rejects, storage.join(output_dir, f"{name}.parquet"))
     return stored
 
 
-def load_landing_area(spark: SparkSession, paths: Sequence[str], output_dir: str) -> DataFrame:
+def load_any_table(
+    spark: SparkSession, paths: Sequence[str], output_dir: str, options: ReaderOptions = OPTIONS
+) -> DataFrame:
+    """One table of any columns from files, or folders of them, whose names end in the same extension.
+
+    Without a schema, the names and types come from all the files. JSON, workbook and CoNLL files
+    that cannot be read are listed in ``rejected.parquet``.
+    """
+    extensions = {table_extension(path, (*FORMATS, "parquet")) for path in paths}
+    if len(extensions) != 1:
+        raise ValueError(f"One table needs files of one format, not {sorted(extensions)}")
+    (extension,) = extensions
+    if extension == "parquet":
+        return spark.read.parquet(*map(str, paths))
+    if extension == "csv":
+        schema = options.schema and ddl(options.schema)
+        return read_csv_table(spark, paths, schema, options.delimiter, options.text_columns, options.multi_line)
+
+    files = reduce(DataFrame.union, (read_folder(spark, path, extension) for path in paths))
+    files = files.withColumnsRenamed({"file_id": "_file_id", "file_name": "_file_name"})
+    if extension != "conll" and not options.schema:
+        found = json_files.infer_schema(files) if extension == "json" else workbooks.infer_schema(files, options.sheet)
+        options = replace(options, schema=found | dict.fromkeys(found.keys() & options.text_columns, ANY_TEXT))
+    rows = quarantine(options.parse(files, extension), output_dir).rows
+    return project(rows, options.conll_columns if extension == "conll" else options.schema)
+
+
+def load_landing_area(
+    spark: SparkSession, paths: Sequence[str], output_dir: str, options: ReaderOptions = OPTIONS
+) -> DataFrame:
     """Load every file with the reader that its extension names, and return a ledger of all files.
 
     A path is a file, a folder, or a ``.parquet`` table of landed files. Rows go to one table per
@@ -45,9 +105,9 @@ def load_landing_area(spark: SparkSession, paths: Sequence[str], output_dir: str
     def load(file_format: str) -> DataFrame:
         # Only sources that have the format are read. Without any, an empty table replaces the last run's.
         sources = [_open(spark, path, file_format) for path in paths if (path, file_format) in occurring]
-        return _load_format(sources or [_open(spark, paths[0]).limit(0)], file_format, output_dir)
+        return _load_format(sources or [_open(spark, paths[0]).limit(0)], file_format, output_dir, options)
 
-    judged = _ledger(listing.drop("path"), concurrently(spark, [partial(load, name) for name in READERS]))
+    judged = _ledger(listing.drop("path"), concurrently(spark, [partial(load, name) for name in FORMATS]))
     ledger = publish(judged, storage.join(output_dir, "files.parquet"))
     write_table(ledger.where("status != 'loaded'"), storage.join(output_dir, "refused_files.parquet"))
     return ledger
@@ -58,23 +118,24 @@ def _open(spark: SparkSession, path: str, file_format: str | None = None) -> Dat
     if path.endswith(_TABLE_SUFFIX):
         files, source = spark.read.parquet(path), path.rpartition("/")[2].removesuffix(_TABLE_SUFFIX)
     else:
-        files, source = read_folder(spark, path, file_format, keep_empty=True), path
+        files, source = read_folder(spark, path, file_format, mark_hidden=True), path
     named = assign(files, {"source_table": literal(source), "file_format": _FORMAT})
     return named.where(f"file_format = {literal(file_format)}") if file_format else named
 
 
 def _listing(spark: SparkSession, path: str) -> DataFrame:
     # A file in a folder is there by definition, so its content is not read just to list it.
-    lost = "body IS NULL" if path.endswith(_TABLE_SUFFIX) else "false"
-    return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], {"lost": lost, "path": literal(path)})
+    lost, hidden = ("body IS NULL", "false") if path.endswith(_TABLE_SUFFIX) else ("false", "hidden")
+    known = {"lost": lost, "hidden": hidden, "path": literal(path)}
+    return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], known)
 
 
-def _load_format(sources: Sequence[DataFrame], file_format: str, output_dir: str) -> DataFrame:
+def _load_format(sources: Sequence[DataFrame], file_format: str, output_dir: str, options: ReaderOptions) -> DataFrame:
     """Write one format's rows; return each file's record count, and the reason if it was rejected."""
     files = (project(source, _FILE_KEY, {"body": "binary(body)"}) for source in sources)
-    parsed = READERS[file_format](reduce(DataFrame.union, files))
+    parsed = options.parse(reduce(DataFrame.union, files), file_format)
     rejects_lines = "line" in parsed.reject_columns
-    parsed = quarantine(parsed, output_dir, f"{file_format}_bad_lines") if rejects_lines else parsed.materialized()
+    parsed = quarantine(parsed, output_dir, f"{file_format}_bad_lines") if rejects_lines else parsed.staged()
     write_table(parsed.rows, storage.join(output_dir, f"{file_format}_rows.parquet"))
     outcome = {"record_count": "count_if(reason IS NULL)"} | ({} if rejects_lines else {"reason": "max(reason)"})
     return aggregate(parsed.frame, _FILE_KEY, outcome)
@@ -82,20 +143,21 @@ def _load_format(sources: Sequence[DataFrame], file_format: str, output_dir: str
 
 def _ledger(listing: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
     """Merge what is known of each file from its listing and from its reader."""
-    known = assign(listing, {"record_count": "0L", "reason": f"if(lost, {literal(LOST)}, NULL)"})
+    known = assign(listing, {"record_count": "0L", "reason": f"if(lost OR hidden, {literal(LOST)}, NULL)"})
     for outcomes in loaded:
         known = known.unionByName(outcomes, allowMissingColumns=True)
-    facts = {name: f"max({name})" for name in ("file_name", "file_format", "lost", "reason", "record_count")}
+    facts = {name: f"max({name})" for name in ("file_name", "file_format", "lost", "hidden", "reason", "record_count")}
     status = case(
         [("file_format IS NULL", "'unsupported'"), ("lost", "'missing'"), ("reason IS NOT NULL", "'unreadable'")],
         "'loaded'",
     )
+    refusals = [("file_format IS NULL", "'no reader for this extension'"), ("hidden", literal(HIDDEN))]
     return project(
         aggregate(known, _FILE_KEY, facts),
         [*_FILE_KEY, "file_name", "file_format"],
         {
             "status": status,
             "record_count": f"if({status} = 'loaded', record_count, NULL)",
-            "reason": "if(file_format IS NULL, 'no reader for this extension', reason)",
+            "reason": case(refusals, "reason"),
         },
     )

@@ -1,5 +1,6 @@
-"""Clean a raw load, or a set of uploaded workbooks, and publish it as CSV and JSON Lines."""
+"""Clean a raw load, uploaded workbooks or files of any columns, and publish them as CSV and JSON Lines."""
 
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import storage
 from riskloom.concurrency import concurrently
 from riskloom.operators.cleaning import RULES, Cleaner, CleaningRules, drop_incomplete
-from riskloom.plans.ingest import quarantine
+from riskloom.plans.ingest import OPTIONS, ReaderOptions, load_any_table, quarantine
 from riskloom.schema import SHEET_TRANSACTION
 from riskloom.sources.files import read_folder
 from riskloom.sources.sinks import write_table
@@ -23,24 +24,34 @@ class Preprocessed(NamedTuple):
     report: dict
 
 
-def preprocess(raw: DataFrame, output_dir: str, rules: CleaningRules = RULES) -> Preprocessed:
-    """Clean ``raw`` by the rules into ``clean.csv`` and ``clean.json``, replacing earlier ones.
-
-    There is one shuffle, which removes repeated rows. Its converted result serves both outputs.
-    """
-    cleaner = Cleaner.fit(raw, rules)
-    distinct = storage.materialize(cleaner.convert(cleaner.fill(raw).distinct()))
-    clean = drop_incomplete(distinct, [rules.time])
-    writes = [partial(write_table, clean, storage.join(output_dir, name)) for name in ("clean.csv", "clean.json")]
-    loaded, different, *_ = concurrently(raw.sparkSession, [raw.count, distinct.count, *writes])
-
+def clean(raw: DataFrame, cleaner: Cleaner, output_dir: str) -> Preprocessed:
+    """Apply a cleaner, stage the result and report on it. The one shuffle removes repeated rows."""
+    distinct, loaded = concurrently(
+        raw.sparkSession, [lambda: storage.stage(cleaner.convert(cleaner.fill(raw).distinct()), "clean"), raw.count]
+    )
     report = {
         "rows_loaded": loaded,
-        "repeated_rows_removed": loaded - different,
+        "repeated_rows_removed": loaded - distinct.count(),
         "fill_values": dict(cleaner.imputer.values),
+        "converted": dict(cleaner.types),
     }
     storage.save_document(raw.sparkSession, storage.join(output_dir, "cleaning.json"), report)
-    return Preprocessed(clean, cleaner, report)
+    return Preprocessed(drop_incomplete(distinct, cleaner.rules.times), cleaner, report)
+
+
+def preprocess(raw: DataFrame, output_dir: str, rules: CleaningRules = RULES) -> Preprocessed:
+    """Clean ``raw`` by the rules into ``clean.csv`` and ``clean.json``, replacing earlier ones."""
+    cleaned = clean(raw, Cleaner.fit(raw, rules), output_dir)
+    paths = [storage.join(output_dir, name) for name in ("clean.csv", "clean.json")]
+    concurrently(raw.sparkSession, [partial(write_table, cleaned.table, path) for path in paths])
+    return cleaned
+
+
+def preprocess_files(
+    spark: SparkSession, paths: Sequence[str], output_dir: str, rules: CleaningRules, options: ReaderOptions = OPTIONS
+) -> Preprocessed:
+    """:func:`preprocess` for files of any columns. They are parsed once, not for each scan that cleaning makes."""
+    return preprocess(storage.stage(load_any_table(spark, paths, output_dir, options), "loaded"), output_dir, rules)
 
 
 def preprocess_workbooks(

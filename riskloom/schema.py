@@ -10,6 +10,11 @@ from riskloom.functions.sql import ident
 
 SEED = 42
 LOCAL_ZONE = "Africa/Addis_Ababa"
+# The column that tells when a payment reached the ledger.
+ARRIVAL = "recorded_at"
+
+# A column type for the JSON and workbook readers: every value, whatever its kind, as text.
+ANY_TEXT = "any"
 
 # A transaction as files and requests carry it: the country code and the time are text.
 TRANSACTION = {

@@ -1,5 +1,7 @@
 """Token-and-label text (CoNLL): one ``token<TAB>label`` per line, blank lines between sentences."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import assign, project
@@ -8,13 +10,13 @@ from riskloom.functions.text import strip
 from riskloom.operators.partitioning import spread
 from riskloom.sources.files import LOST, Parsed, body_text, file_columns
 
-SENTENCE_COLUMNS = ("sentence_no", "tokens", "token_labels")
+TOKEN_COLUMNS = ("tokens", "token_labels")
 
 _TAB, _NEWLINE, _BLANK_LINES = literal("\t"), literal("\n"), literal("\n\n+")
 
 
-def read_conll(files: DataFrame) -> Parsed:
-    """One row per sentence. A line that is not a token and a label rejects its whole file."""
+def read_conll(files: DataFrame, columns: Sequence[str] = TOKEN_COLUMNS) -> Parsed:
+    """One row per sentence, with its tokens and labels in the two columns. Any other line rejects its file."""
     keys = file_columns(files)
     lines = f"transform(split({body_text(files)}, {_NEWLINE}), line -> {strip('line')})"
     first_bad = f"array_position(transform(lines, line -> line != '' AND size(split(line, {_TAB})) != 2), true)"
@@ -37,20 +39,19 @@ def read_conll(files: DataFrame) -> Parsed:
     def field(side: int) -> str:
         return f"transform(split(sentence, {_NEWLINE}), line -> substring_index(line, {_TAB}, {side}))"
 
-    parsed = project(
-        numbered, [*keys, "reason"], {"sentence_no": "place + 1", "tokens": field(1), "token_labels": field(-1)}
-    )
-    return Parsed(parsed, [*keys, *SENTENCE_COLUMNS], keys)
+    lists = {"sentence_no": "place + 1"} | dict(zip(columns, (field(1), field(-1)), strict=True))
+    return Parsed(project(numbered, [*keys, "reason"], lists), [*keys, *lists], keys)
 
 
-def add_blocks(sentences: DataFrame) -> DataFrame:
-    """The rows that have ``tokens``, with the exact text ``block`` of each and its ``line_count``.
+def add_blocks(sentences: DataFrame, columns: Sequence[str] = TOKEN_COLUMNS) -> DataFrame:
+    """The rows that have tokens, with the exact text ``block`` of each and its ``line_count``.
 
     Lines stop at the end of the shorter list. Absent labels and null elements are empty text.
     """
-    labels = "token_labels" if "token_labels" in sentences.columns else "cast(NULL AS array<string>)"
-    length = f"if({labels} IS NULL, size(tokens), least(size(tokens), size({labels})))"
-    counted = assign(sentences.where("tokens IS NOT NULL"), {"line_count": length})
+    tokens, *present = (ident(name) for at, name in enumerate(columns) if not at or name in sentences.columns)
+    labels = present[0] if present else "cast(NULL AS array<string>)"
+    length = f"if({labels} IS NULL, size({tokens}), least(size({tokens}), size({labels})))"
+    counted = assign(sentences.where(f"{tokens} IS NOT NULL"), {"line_count": length})
     line = f"concat(coalesce(token, ''), {_TAB}, coalesce(get({labels}, at), ''), {_NEWLINE})"
-    lines = f"transform(slice(tokens, 1, line_count), (token, at) -> {line})"
+    lines = f"transform(slice({tokens}, 1, line_count), (token, at) -> {line})"
     return assign(counted, {"block": f"concat(array_join({lines}, ''), {_NEWLINE})"})

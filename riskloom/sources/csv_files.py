@@ -1,8 +1,10 @@
 """CSV exports with one record per line. A bad line is set aside and never rejects its file."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign, measure, project
@@ -20,10 +22,8 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 _SPELLINGS = {"double": DECIMAL_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
 _PARSER_FIELD_LIMIT = 20_000
-_CRLF, _LF = literal("\r\n"), literal("\n")
-# Spark's CSV source splits large files and skips their headers. With no quoting, and a delimiter
-# that text cannot hold, it hands over each line whole.
-_WHOLE_LINES = {"header": True, "quote": "", "sep": chr(0xFFFE), "recursiveFileLookup": True}
+_CR, _CRLF, _LF = literal("\r"), literal("\r\n"), literal("\n")
+_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def body_lines(files: DataFrame) -> DataFrame:
@@ -33,13 +33,12 @@ def body_lines(files: DataFrame) -> DataFrame:
 
 def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id, file_name, line`` of every data line below a path. Files may have any size."""
-    return _with_file(spark.read.schema("line string").options(**_WHOLE_LINES).csv(str(path)))
+    return _data_lines(spark.read.text(str(path), **_LINES))
 
 
 def stream_folder_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """:func:`folder_lines` as a stream that takes a bounded number of new files at a time."""
-    reader = spark.readStream.schema("line string").options(**_WHOLE_LINES, maxFilesPerTrigger=files_per_batch)
-    return _with_file(reader.csv(str(path)))
+    return _data_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(path), **_LINES))
 
 
 def parse_lines(lines: DataFrame, schema: Mapping[str, str] = TRANSACTION, delimiter: str = ",") -> Parsed:
@@ -108,8 +107,24 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     return spread(lines, [*keys, "line_no"], files)
 
 
-def _with_file(lines: DataFrame) -> DataFrame:
-    return add_file_id(project(lines, [], {"file_name": SCANNED_FILE, "line": "line"}))
+def _data_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan, less headers and empty ones, as :func:`body_lines` gives them.
+
+    Spark's CSV source would also end a line at a lone CR and drop lines of blanks. Its text source
+    numbers no lines, so a header is known by being the first that a task reads from a file's start.
+    """
+
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = pa.array([""])
+        for batch in batches:
+            names = batch["file_name"]
+            same_file = pc.equal(names, pa.concat_arrays([last.cast(names.type), names[:-1]]))
+            yield batch.filter(pc.or_(same_file, batch["continues"])).drop_columns("continues")
+            last = names[-1:]
+
+    line = f"make_valid_utf8(if(endswith(value, {_CR}), left(value, length(value) - 1), value))"
+    lines = project(text, [], {"file_name": SCANNED_FILE, "line": line, "continues": "_metadata.file_block_start > 0"})
+    return add_file_id(lines.mapInArrow(drop_headers, "file_name string, line string").where("line != ''"))
 
 
 def _split_fields(lines: DataFrame, columns: Sequence[str], delimiter: str) -> DataFrame:

@@ -4,17 +4,23 @@ A reader takes a DataFrame with one row per file: its ``body`` and any columns t
 which every output row keeps. That can be a table of landed files or a folder.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import assign, project, small_frame
-from riskloom.storage import materialize
+from riskloom import storage
+from riskloom.functions.frames import aggregate, assign, collect_bounded, project, small_frame
+from riskloom.schema import ANY_TEXT
 
-LOST = "the file was lost"
+LOST = "the file was lost or cannot be opened"
+HIDDEN = "Spark opens no file or folder whose name begins with _ or . or ends in ._COPYING_"
 SCANNED_FILE = "_metadata.file_path"
 
+_MAX_COLUMNS = 20_000
+_HIDDEN_PATH = re.compile(r"/(\.|_[^=/]*(/|$))|\._COPYING_(/|$)")
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -32,26 +38,30 @@ class Parsed:
     def rejects(self) -> DataFrame:
         return project(self.frame.where("reason IS NOT NULL"), [*self.reject_columns, "reason"])
 
-    def materialized(self) -> "Parsed":
-        """The same outcome, parsed only once however often it is used."""
-        return replace(self, frame=materialize(self.frame))
+    def staged(self) -> "Parsed":
+        """The same outcome as Parquet, so it is parsed only once and each use reads only its own columns."""
+        return replace(self, frame=storage.stage(self.frame, "parsed"))
 
 
-def read_folder(spark: SparkSession, path: str, extension: str | None = None, keep_empty: bool = False) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, extension: str | None = None, mark_hidden: bool = False) -> DataFrame:
     """``file_id, file_name, body`` of the files at or below a path, or of those with an extension.
 
-    Spark lists files of length zero but does not scan them; ``keep_empty`` adds them.
+    Spark's scan passes over some files, which are added from a listing: those of length zero, and
+    with a null body those that are :data:`HIDDEN` from it. ``mark_hidden`` adds a column that says so.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     if extension:
         any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
         reader = reader.option("pathGlobFilter", f"*.{any_case}")
-    scan = reader.load(str(path))
-    files = project(scan, [], {"file_name": SCANNED_FILE, "body": "content"})
-    if keep_empty:
-        listed = small_frame(spark, [(name.replace(":///", ":/"),) for name in scan.inputFiles()], "file_name string")
-        files = files.union(listed.join(files, "file_name", "left_anti").selectExpr("file_name", "X''"))
-    return add_file_id(files)
+    scanned = project(reader.load(str(path)), [], {"file_name": SCANNED_FILE, "body": "content", "hidden": "false"})
+    passed_over = [
+        (uri.replace(":///", ":/"), None if _HIDDEN_PATH.search(below) else b"")
+        for uri, below, size in storage.walk(spark, path)
+        if (not size or _HIDDEN_PATH.search(below)) and (not extension or uri.lower().endswith(f".{extension}"))
+    ]
+    added = assign(small_frame(spark, passed_over, "file_name string, body binary"), {"hidden": "body IS NULL"})
+    files = add_file_id(scanned.union(added))
+    return files if mark_hidden else files.drop("hidden")
 
 
 def add_file_id(frame: DataFrame) -> DataFrame:
@@ -65,6 +75,16 @@ def file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
 
 
+def widest_types(cells: DataFrame) -> dict[str, str]:
+    """The columns of ``(name, place, kind)`` cells in order, each with a type that holds all its values.
+
+    A kind is ``bigint``, ``double``, any other word for text, or null for an empty cell.
+    """
+    figures = {"place": "min(place)", "kinds": "collect_set(if(kind NOT IN ('bigint', 'double'), 'text', kind))"}
+    found = collect_bounded(aggregate(cells, ["name"], figures).orderBy("place", "name"), _MAX_COLUMNS, "columns")
+    return {name: max(kinds) if kinds and "text" not in kinds else ANY_TEXT for name, _, kinds in found}
+
+
 def body_text(files: DataFrame) -> str:
     """Expression for the body as text. Bytes are read as UTF-8, without a byte order mark."""
     if dict(files.dtypes)["body"] == "string":

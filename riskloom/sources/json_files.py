@@ -10,7 +10,7 @@ from riskloom.functions.sql import case, literal, once
 from riskloom.functions.text import strip
 from riskloom.operators.partitioning import spread
 from riskloom.schema import TRANSACTION
-from riskloom.sources.files import LOST, Parsed, body_text, file_columns
+from riskloom.sources.files import LOST, Parsed, body_text, file_columns, widest_types
 
 NO_LAYOUT = "not an array of records, an object of equally long columns or JSON Lines"
 
@@ -19,30 +19,35 @@ _NEWLINE = literal("\n")
 
 def read_json(files: DataFrame, schema: Mapping[str, str] = TRANSACTION) -> Parsed:
     """One typed row per record. A file that fits no layout completely is rejected whole."""
+    keys = file_columns(files)
+    typed = variants.explode_records(_records(files), [*keys, "reason"], schema)
+    return Parsed(typed.where("record_no > 0 OR reason IS NOT NULL"), [*keys, "record_no", *schema], keys)
+
+
+def infer_schema(files: DataFrame) -> dict[str, str]:
+    """The fields of all records, as whole numbers, doubles or else text."""
+    records = _records(files).selectExpr("inline(records)")
+    fields = records.selectExpr("posexplode(arrays_zip(names, cells)) AS (place, field)")
+    json_type = "schema_of_variant(field.cells)"
+    kind = f"nullif(if(startswith({json_type}, 'DECIMAL'), 'double', lower(replace({json_type}, 'I', 'i'))), 'void')"
+    return widest_types(project(fields, ["place"], {"name": "field.names", "kind": kind}))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """Each file's ``records``, or the ``reason`` why it has none."""
     variants.let_last_key_win(files)
     keys = file_columns(files)
     texts = project(spread(files, keys), keys, {"text": body_text(files)})
-    documents = assign(texts, {"document": once(variants.parse_document("text"))})
+    objects = assign(texts, {"fields": once(variants.parse_fields("text"))})
+    layouts = assign(objects, {"columns": once(f"transform(fields.value, cells -> {variants.as_array('cells')})")})
 
+    first = "get(columns, 0)"
+    is_columnar = f"size(columns) > 0 AND forall(columns, cells -> array_size(cells) = array_size({first}))"
+    across = variants.record("fields.key", "transform(columns, cells -> cells[at])")
     lines = f"filter(split(text, {_NEWLINE}), line -> {strip('line')} != '')"
-    line_objects = f"transform({lines}, line -> {variants.as_object(variants.parse_document('line'))})"
-    layouts = project(
-        documents,
-        keys,
-        {
-            "lost": "text IS NULL",
-            "columns": "try_cast(document AS map<string, array<variant>>)",
-            "objects": f"coalesce(try_cast(document AS array<map<string, variant>>), {line_objects})",
-        },
-    )
-
-    first = "get(map_values(columns), 0)"
-    is_columnar = f"size(columns) > 0 AND forall(map_values(columns), cells -> array_size(cells) = array_size({first}))"
-    across = variants.record("map_keys(columns)", "transform(map_values(columns), cells -> cells[at])")
-    records = f"if({is_columnar}, transform({first}, (cell, at) -> {across}), {variants.records_of_objects('objects')})"
-    judged = assign(
-        assign(layouts, {"records": once(records)}),
-        {"reason": case([("lost", literal(LOST)), ("records IS NULL", literal(NO_LAYOUT))])},
-    )
-    typed = variants.explode_records(judged, [*keys, "reason"], schema)
-    return Parsed(typed.where("record_no > 0 OR reason IS NOT NULL"), [*keys, "record_no", *schema], keys)
+    parsed_lines = f"transform({lines}, line -> {variants.parse_document('line')})"
+    values = f"coalesce({variants.parse_elements('text')}, {parsed_lines})"
+    one_by_one = variants.records_of_objects(f"transform({values}, value -> {variants.as_object('value')})")
+    records = f"if({is_columnar}, transform({first}, (cell, at) -> {across}), {one_by_one})"
+    reason = case([("text IS NULL", literal(LOST)), ("records IS NULL", literal(NO_LAYOUT))])
+    return project(assign(layouts, {"records": once(records)}), [*keys, "records"], {"reason": reason})

@@ -3,20 +3,20 @@
 A table is a folder of part files that all executors write side by side.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom import storage
-from riskloom.sources.conll import add_blocks
+from riskloom.schema import ddl
+from riskloom.sources.conll import TOKEN_COLUMNS, add_blocks
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # RFC 4180 instead of Spark's dialect: quotes are doubled, a backslash is ordinary, padding stays.
 _CSV = _TIMES | {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -29,23 +29,26 @@ _FORMATS = {
     "parquet": ("parquet", {}),
     "conll": ("text", {}),
 }
+_INFERRED_NUMBERS = {"int": "bigint", "bigint": "bigint", "double": "double"}
 _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
-def write_table(frame: DataFrame, path: str, delimiter: str = ",") -> None:
+def write_table(
+    frame: DataFrame, path: str, delimiter: str = ",", conll_columns: Sequence[str] = TOKEN_COLUMNS
+) -> None:
     """Write CSV, JSON Lines, Parquet or token-and-label text, replacing an earlier table.
 
     A path that holds anything but an earlier table is refused, so that a mistyped argument cannot
     wipe out other files.
     """
-    extension = _extension(path, _FORMATS)
+    extension = table_extension(path, _FORMATS)
     if not _is_free_or_table(frame.sparkSession, path):
         raise FileExistsError(f"{path} holds files that are not the parts of an earlier table")
     if extension == "conll":
         # The text writer adds the block's last line feed itself.
-        frame = add_blocks(frame).selectExpr("left(block, length(block) - 1)")
+        frame = add_blocks(frame, conll_columns).selectExpr("left(block, length(block) - 1)")
     name, options = _FORMATS[extension]
-    frame.write.save(str(path), format=name, mode="overwrite", sep=delimiter, **options)
+    frame.write.save(str(path), format=name, mode="overwrite", sep=delimiter, lineSep="\n", **options)
 
 
 def write_report(lines: DataFrame, path: str) -> None:
@@ -54,15 +57,42 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ","
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    delimiter: str = ",",
+    text_columns: Collection[str] = (),
 ) -> DataFrame:
     """Read CSV, JSON Lines or Parquet by its extension. Without a schema, types are inferred."""
-    name, options = _FORMATS[_extension(path, _FORMATS.keys() - {"conll"})]
+    name, options = _FORMATS[table_extension(path, _FORMATS.keys() - {"conll"})]
     if name == "csv":
-        options = options | {"sep": delimiter, "multiLine": True, "inferSchema": schema is None}
+        return read_csv_table(spark, [path], schema, delimiter, text_columns)
     return spark.read.load(str(path), format=name, schema=schema, **options)
 
 
+def read_csv_table(
+    spark: SparkSession,
+    paths: Collection[str],
+    schema: StructType | str | None = None,
+    delimiter: str = ",",
+    text_columns: Collection[str] = (),
+    multi_line: bool = True,
+) -> DataFrame:
+    """Read CSV files that have a header and end their lines in LF or CRLF. Empty fields are null.
+
+    Without a schema, all values decide whether a column holds 64-bit integers, doubles or text. The
+    ``text_columns``, such as ids with leading zeros, are always text. Turn ``multi_line`` off where
+    no field holds a line break, so that Spark can split a large file among tasks.
+    """
+    options = _CSV | {"sep": delimiter, "multiLine": multi_line}
+    paths = list(map(str, paths))
+    if schema is None:
+        inferred = spark.read.load(paths, format="csv", inferSchema=True, **options).dtypes
+        numbers = {name: _INFERRED_NUMBERS.get(kind) for name, kind in inferred if name not in text_columns}
+        schema = ddl({name: numbers.get(name) or "string" for name, _ in inferred})
+    return spark.read.load(paths, format="csv", schema=schema, **options)
+
+
 def publish(frame: DataFrame, path: str, delimiter: str = ",") -> DataFrame:
     """Write a table and return what the files hold, under the frame's types."""
     write_table(frame, path, delimiter)
@@ -74,12 +104,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, storage.join(path, "_SUCCESS"))
 
 
-def _is_free_or_table(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, path) or all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(spark, path))
-
-
-def _extension(path: str, known: Collection[str]) -> str:
+def table_extension(path: str, known: Collection[str]) -> str:
+    """A path's extension in lower case, which must be one of those known."""
     _, dot, extension = str(path).rstrip("/").lower().rpartition(".")
     if not dot or extension not in known:
         raise ValueError(f"Unsupported extension in {path}; use one of {', '.join(sorted(known))}")
     return extension
+
+
+def _is_free_or_table(spark: SparkSession, path: str) -> bool:
+    return is_complete(spark, path) or all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(spark, path))

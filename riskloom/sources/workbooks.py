@@ -1,6 +1,7 @@
 """Spreadsheet workbooks, unpacked in parallel over files and typed by Spark."""
 
 from collections.abc import Iterator, Mapping
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,11 +9,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.frames import project
-from riskloom.functions.sql import ident, literal
+from riskloom.functions.numbers import whole_part
+from riskloom.functions.sql import case, ident, literal
 from riskloom.functions.times import wall_clock
 from riskloom.operators.partitioning import spread
-from riskloom.schema import ROLES, SHEET_TRANSACTION
-from riskloom.sources.files import LOST, Parsed, file_columns
+from riskloom.schema import ANY_TEXT, ROLES, SHEET_TRANSACTION
+from riskloom.shipping import ship_package
+from riskloom.sources.files import LOST, Parsed, file_columns, widest_types
 from riskloom.sources.xlsx import sheet_rows
 
 DEFAULT_SHEET = "data"
@@ -20,7 +23,7 @@ CELL_COLUMNS = ("sheet_name", "row_no", "column_no", "column_name", "text_value"
 
 _ROW = (
     "reason string, sheet_name string, row_no int, cells array<struct<"
-    "column_no: int, column_name: string, text_value: string, number_value: double, seconds: bigint>>"
+    "column_no: int, column_name: string, text_value: string, number_value: double, seconds: bigint, truth: boolean>>"
 )
 _ROWS_PER_BATCH = 10_000
 
@@ -40,8 +43,12 @@ def read_sheet(
 
     def typed(name: str, kind: str) -> str:
         cell = ident(name)
+        text = f"coalesce({cell}.text_value, string({wall_clock(f'timestamp_seconds({cell}.seconds)', 'UTC')}))"
+        if kind == ANY_TEXT:
+            number, whole = f"{cell}.number_value", whole_part(f"{cell}.number_value")
+            return f"coalesce({text}, string({cell}.truth), if({number} = {whole}, string({whole}), string({number})))"
         if name == time:
-            return f"coalesce({cell}.text_value, string({wall_clock(f'timestamp_seconds({cell}.seconds)', 'UTC')}))"
+            return text
         if kind == "string":
             return f"{cell}.text_value"
         number = f"try_cast({cell}.number_value AS {kind})"
@@ -55,11 +62,18 @@ def read_sheet(
 
 
 def read_cells(files: DataFrame) -> Parsed:
-    """One row per non-empty cell below the header of every sheet, whatever its columns."""
+    """One row per non-empty cell below the header of every sheet. A truth value is the number 0 or 1."""
     keys = file_columns(files)
     cells = _unpack(files, None).selectExpr("*", "inline_outer(cells)")
-    parsed = project(cells, [*keys, "reason", *CELL_COLUMNS[:-1]], {"time_value": "timestamp_seconds(seconds)"})
-    return Parsed(parsed, [*keys, *CELL_COLUMNS], keys)
+    values = {"number_value": "coalesce(number_value, double(truth))", "time_value": "timestamp_seconds(seconds)"}
+    return Parsed(project(cells, [*keys, "reason", *CELL_COLUMNS[:-2]], values), [*keys, *CELL_COLUMNS], keys)
+
+
+def infer_schema(files: DataFrame, sheet: str = DEFAULT_SHEET) -> dict[str, str]:
+    """The columns that have a value in the named sheet of any workbook, as whole numbers, doubles or else text."""
+    kinds = [("number_value IS NULL", "'text'"), (f"number_value = {whole_part('number_value')}", "'bigint'")]
+    columns = {"name": "column_name", "place": "column_no", "kind": case(kinds, "'double'")}
+    return widest_types(project(_unpack(files, sheet).selectExpr("inline(cells)"), [], columns))
 
 
 def _unpack(files: DataFrame, sheet: str | None) -> DataFrame:
@@ -68,28 +82,25 @@ def _unpack(files: DataFrame, sheet: str | None) -> DataFrame:
     row_schema = StructType.fromDDL(_ROW)
     row_type = pa.struct(to_arrow_schema(row_schema))
 
-    def rows_of(body: bytes | None) -> list[tuple]:
-        if body is None:
-            return [(LOST, None, None, None)]
+    def rows_of(body: bytes | None) -> pa.StructArray:
+        # Damage may show only in the last row, so all are held until then, but not as Python objects.
         try:
-            return [(None, *row) for row in sheet_rows(body, sheet)]
+            rows = [(LOST, None, None, None)] if body is None else ((None, *row) for row in sheet_rows(body, sheet))
+            parts = [pa.array(some, row_type) for some in batched(rows, _ROWS_PER_BATCH)]
         except MemoryError:
             raise
         except Exception as error:
             # Damage surfaces as a dozen kinds of zip, XML and value errors; none may stop the job.
-            return [(f"{type(error).__name__}: {error}", None, None, None)]
+            parts = [pa.array([(f"{type(error).__name__}: {error}", None, None, None)], row_type)]
+        return pa.chunked_array(parts, row_type).combine_chunks()
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, owners = [], []
             for at, body in enumerate(batch.column("body")):
-                found = rows_of(body.as_py())
-                rows += found
-                owners += [at] * len(found)
-                if rows and (len(rows) >= _ROWS_PER_BATCH or at == batch.num_rows - 1):
-                    columns = [batch.column(key).take(owners) for key in keys] + pa.array(rows, row_type).flatten()
+                if len(rows := rows_of(body.as_py())):
+                    columns = [pa.repeat(batch[key][at], len(rows)) for key in keys] + rows.flatten()
                     yield pa.record_batch(columns, names=[*keys, *row_type.names])
-                    rows, owners = [], []
 
+    ship_package(files.sparkSession)
     bodies = project(spread(files, keys), keys, {"body": "binary(body)"})
     return bodies.mapInArrow(unpack, StructType([*bodies.drop("body").schema, *row_schema]))

@@ -4,21 +4,17 @@ import io
 import math
 import posixpath
 import re
-import sys
 import zipfile
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from xml.etree import ElementTree
 
-from pyspark import cloudpickle
-
-# Tasks get this module with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 # Quoted text, escaped characters, colours and conditions say nothing about a custom format's kind.
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|\\.|_.|\[[^\]]*\]')
+# A character that XML cannot hold, such as a carriage return, is written as _x000D_.
+_ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _DAYS_FROM_1900_EPOCH, _DAYS_FROM_1904_EPOCH = 25569, 24107
 _SECONDS_OF_YEARS_1_TO_9999 = range(-62135596800, 253402300800)
 
@@ -26,8 +22,8 @@ _SECONDS_OF_YEARS_1_TO_9999 = range(-62135596800, 253402300800)
 def sheet_rows(body: bytes, wanted: str | None = None) -> Iterator[tuple[str, int, list[tuple]]]:
     """Sheet name, row number and cells of each non-empty row below a sheet's header.
 
-    A cell is ``(column number, column name, text, number, Unix seconds)`` with exactly one of the
-    last three set. Raises if the workbook is damaged or lacks the ``wanted`` sheet.
+    A cell is ``(column number, column name, text, number, Unix seconds, truth value)`` with exactly
+    one of the last four set. Raises if the workbook is damaged or lacks the ``wanted`` sheet.
     """
     with zipfile.ZipFile(io.BytesIO(body)) as archive:
         if broken := archive.testzip():
@@ -39,7 +35,7 @@ def sheet_rows(body: bytes, wanted: str | None = None) -> Iterator[tuple[str, in
             names = {}
             for row_no, cells in workbook.rows(sheet):
                 if row_no == 1:
-                    names = {at: text for at, (text, _, _) in cells.items() if text}
+                    names = {at: text for at, (text, *_) in cells.items() if text}
                 elif cells:
                     yield sheet, row_no, [(at, names.get(at) or f"unnamed_{at}", *cell) for at, cell in cells.items()]
 
@@ -89,15 +85,17 @@ class _Workbook:
             return None
         if kind == "d":
             moment = datetime.fromisoformat(stored)
-            return None, None, round(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp())
-        if kind not in ("n", "b"):
-            return stored, None, None
+            return None, None, round(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp()), None
+        if kind == "b":
+            return None, None, None, stored in ("1", "true")
+        if kind != "n":
+            return _unescaped(stored), None, None, None
         number = float(stored)
         if cell.get("s") in self.date_styles:
             seconds = math.floor(number * 86400 + 0.5) - self.epoch_seconds
             if seconds in _SECONDS_OF_YEARS_1_TO_9999:
-                return None, None, seconds
-        return None, number, None
+                return None, None, seconds, None
+        return None, number, None, None
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text or the runs of rich text, without phonetic hints."""
@@ -118,6 +116,13 @@ class _Workbook:
         return self._part(name) if name in self.archive.namelist() else ElementTree.Element("absent")
 
 
+def _unescaped(text: str) -> str:
+    if "_x" not in text:
+        return text
+    units = _ESCAPE.sub(lambda found: chr(int(found[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):

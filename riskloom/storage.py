@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,14 +36,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, for large tables whose readers want only a part.
 
     The folder is a new one, and is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, purpose)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -73,6 +73,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int]]:
+    """The URI, the part of it below the path, and the size of every file at or below a path."""
+    file_system, location = _locate(spark, path)
+    root = file_system.makeQualified(location).toUri().getRawPath()
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        status = files.next()
+        uri = status.getPath().toUri().toString()
+        yield uri, uri.partition(root)[2] or uri[uri.rindex("/") :], status.getLen()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def save_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write one small file and return its full URI."""
     file_system, location = _locate(spark, path)

@@ -69,3 +69,14 @@ def test_plain_decimals(spark):
 
 def test_the_last_grid_cell_is_closed(spark):
     check(spark, "double", numbers.grid_cell("x", 0.0, 10.0, 5), {0.0: 0, 1.99: 0, 2.0: 1, 10.0: 4, None: None})
+
+
+def test_upper_case_does_not_follow_a_turkish_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    earlier = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        (found,) = spark.sql(f"SELECT {text.standard_spelling(literal(' crédit'))}").first()
+    finally:
+        locales.setDefault(earlier)
+    assert found == "CRÉDIT"

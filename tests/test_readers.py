@@ -6,15 +6,16 @@ from datetime import datetime
 import pytest
 
 from riskloom.functions.frames import small_frame
-from riskloom.plans.ingest import load_landing_area
+from riskloom.functions.sql import once
+from riskloom.plans.ingest import ReaderOptions, load_any_table, load_landing_area
 from riskloom.queries import files as queries
 from riskloom.schema import SHEET_TRANSACTION, TRANSACTION
 from riskloom.sources import csv_files
 from riskloom.sources.conll import read_conll
-from riskloom.sources.files import LOST
+from riskloom.sources.files import HIDDEN, LOST
 from riskloom.sources.json_files import read_json
 from riskloom.sources.requests import first_deliveries, parse_requests, validate_requests
-from riskloom.sources.sinks import read_table
+from riskloom.sources.sinks import read_table, write_table
 from riskloom.sources.tables import load_table
 from riskloom.sources.workbooks import read_cells, read_sheet
 from tests.support import assert_same_rows, column, physical_plan, rows_of
@@ -22,7 +23,8 @@ from tests.workbook_builder import build_workbook
 
 FIELDS = {"id": "string", "amount": "double", "label": "int"}
 GOOD_LINES = {'"a,""b""",-1.50,1': ('a,"b"', -1.5, 1), " é\\ ,,": (" é\\ ", None, None), '"","2",0': (None, 2.0, 0)}
-BAD_LINES = ["short,1", "long,1,1,", "a,1e3,1", "a, 1,1", "a,1,1.0", "a,1,9999999999", '"cut,1,1', "," * 30_000]
+GOOD_LINES["lone\rreturn,3,1"] = ("lone\rreturn", 3.0, 1)
+BAD_LINES = ["short,1", "long,1,1,", "a,1e3,1", "a, 1,1", "a,1,1.0", "a,1,9999999999", '"cut,1,1', "," * 30_000, " "]
 CSV_BODY = "id,amount,label\r\n" + "\r\n".join(GOOD_LINES) + "\n\n" + "\n".join(BAD_LINES)
 
 
@@ -45,7 +47,9 @@ def test_a_line_is_tokenized_only_once(spark, small_tables):
     assert physical_plan(rows).count("from_csv") == 1
 
 
-def test_a_folder_of_csv_files_reads_like_their_bodies(spark, tmp_path):
+def test_a_folder_of_csv_files_reads_like_their_bodies(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     (tmp_path / "day=1").mkdir()
     (tmp_path / "day=1" / "a.csv").write_bytes(CSV_BODY.replace(",", "|").encode())
     parsed = csv_files.parse_lines(csv_files.folder_lines(spark, tmp_path), FIELDS, delimiter="|")
@@ -69,6 +73,24 @@ def test_transactions_survive_each_json_layout(spark, raw):
     assert_same_rows(read_json(landed(spark, bodies)).rows, expected)
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        "'[' || array_join(array_repeat(to_json(named_struct('id', 'a', 'x', long, 'y', long)), 70), ',') || ']'",
+        "to_json(named_struct('id', array_repeat('a', 70), 'x', array_repeat(long, 70), 'y', array_repeat(long, 70)))",
+    ],
+    ids=["records", "columns"],
+)
+def test_a_json_file_of_140_megabytes_loads(spark, body):
+    files = spark.range(1, 2, 1, 1).selectExpr("id AS file_id", "explode(array(repeat('x', int(id) * 1000000))) AS long")
+    assert column(read_json(files.selectExpr("file_id", f"{once(body)} AS body"), FIELDS).rows, "id") == ["a"] * 70
+
+
+def test_the_last_of_a_repeated_json_field_counts(spark):
+    bodies = ['[{"id": "x", "id": "a"}]', '{"id": ["x", "y"], "id": ["a"]}', '{"id": "x", "id": "a"}']
+    assert column(read_json(landed(spark, bodies), FIELDS).rows, "id") == ["a"] * 3
+
+
 def test_json_that_fits_no_layout_is_rejected_whole(spark):
     empty = ["[]", "", '{"id": []}']
     broken = [
@@ -78,6 +100,10 @@ def test_json_that_fits_no_layout_is_rejected_whole(spark):
         '{"id": "a"} {}',
         '{\n"id": ["a"], "x": []}',
         "7",
+        "[{'id': 'a'}]",
+        '[{"id": "a"}] []',
+        '[{"id": "a"}], [1]',
+        '["{}"]',
         None,
     ]
     parsed = read_json(landed(spark, empty + broken), FIELDS)
@@ -174,6 +200,18 @@ def test_cells_are_typed_by_their_column_and_bad_workbooks_are_rejected(spark):
     assert ("zip" in reasons[1], "no sheet named" in reasons[2], reasons[3]) == (True, True, LOST)
 
 
+def test_a_truth_value_is_no_number_and_escapes_are_decoded(spark):
+    body = build_workbook({"data": [list(FIELDS), [None, True, False], ["a_x000D_\n_x005F_x0041_", 1, 1]]})
+    rows = read_sheet(landed(spark, [body], "binary"), schema=FIELDS).rows
+    assert_same_rows(rows, [(0, 2, None, None, None), (0, 3, "a\r\n_x0041_", 1.0, 1)])
+
+
+def test_the_cells_of_the_landed_workbooks_hold_their_rows(spark, small_tables):
+    cells = queries.read_all_sheets(spark, small_tables).where("sheet_name = 'data' AND column_name = 'amount'")
+    rows = queries.read_workbooks(spark, small_tables).select("file_id", "row_no", "amount")
+    assert_same_rows(cells.select("file_id", "row_no", "number_value").dropna(), rows.dropna())
+
+
 def test_all_sheets_become_cells(spark):
     moment = datetime(2025, 1, 2, 3, 4, 5)
     body = build_workbook({"a": [["name", 5], ["x", 1.5]], "late entries": [[], [], [None] * 27 + [moment]]})
@@ -206,14 +244,18 @@ def test_a_mixed_folder_is_loaded_by_extension(spark, tmp_path):
         "empty.xlsx": (b"", "unreadable", None),
         "g.csv.bak": (b"h", "unsupported", None),
         "csv": (b"h", "unsupported", None),
+        "_b.csv": (b"h", "unreadable", None),
+        "_late/c.csv": (b"h", "unreadable", None),
+        ".note": (b"", "unsupported", None),
     }
-    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "_late").mkdir(parents=True)
     for name, (body, _, _) in files.items():
         (tmp_path / "in" / name).write_bytes(body)
     ledger = load_landing_area(spark, [tmp_path / "in"], tmp_path / "out")
-    found = ledger.selectExpr("substring_index(file_name, '/', -1)", "status", "record_count")
+    found = ledger.selectExpr("substring_index(file_name, '/in/', -1)", "status", "record_count")
     assert_same_rows(found, [(name, status, count) for name, (_, status, count) in files.items()])
-    counts = {"csv_rows": 1, "csv_bad_lines": 1, "json_rows": 2, "xlsx_rows": 1, "conll_rows": 1, "refused_files": 5}
+    assert column(ledger, "reason").count(HIDDEN) == 2
+    counts = {"csv_rows": 1, "csv_bad_lines": 1, "json_rows": 2, "xlsx_rows": 1, "conll_rows": 1, "refused_files": 8}
     assert {name: read_table(spark, tmp_path / "out" / f"{name}.parquet").count() for name in counts} == counts
 
     load_landing_area(spark, [tmp_path / "in" / "b.json"], tmp_path / "out")
@@ -221,6 +263,36 @@ def test_a_mixed_folder_is_loaded_by_extension(spark, tmp_path):
     assert {name: read_table(spark, tmp_path / "out" / f"{name}.parquet").count() for name in counts} == counts
 
 
+def test_files_of_any_columns_load_alike_in_each_format(spark, tmp_path):
+    names = ["code", "count", "price", "note"]
+    rows = [["007", 1, 1.5, "a;b"], [7, 5_000_000_000, 2, 3]]
+    bodies = {
+        "t.CSV": b'code;count;price;note\r\n007;1;1.5;"a;b"\r\n7;5000000000;2;3\r\n',
+        "t.json": json.dumps(dict(zip(names, zip(*rows, strict=True), strict=True))).encode(),
+        "t.xlsx": build_workbook({"other": [["x"], [1]], "stock": [names, *rows]}),
+    }
+    options = ReaderOptions(delimiter=";", sheet="stock", text_columns=["code"])
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+        table = load_any_table(spark, [tmp_path / name], tmp_path / "out", options)
+        assert table.dtypes == list(zip(names, ["string", "bigint", "double", "string"], strict=True))
+        assert_same_rows(table, [("007", 1, 1.5, "a;b"), ("7", 5_000_000_000, 2.0, "3")])
+    declared = load_any_table(spark, [tmp_path / "t.json"], tmp_path / "out", ReaderOptions(schema={"count": "double"}))
+    assert_same_rows(declared, [(1.0,), (5e9,)])
+    with pytest.raises(ValueError, match="one format"):
+        load_any_table(spark, [tmp_path / name for name in bodies], tmp_path / "out")
+
+
+def test_token_columns_can_have_any_names(spark, tmp_path):
+    names = ("my words", "tags")
+    notes = small_frame(spark, [(["a", "b"], ["X", "O"])], "`my words` array<string>, tags array<string>")
+    write_table(notes, tmp_path / "written.conll", conll_columns=names)
+    (tmp_path / "t.conll").write_bytes(b"".join(part.read_bytes() for part in tmp_path.glob("written.conll/part-*")))
+    loaded = load_any_table(spark, [tmp_path / "t.conll"], tmp_path / "out", ReaderOptions(conll_columns=names))
+    assert loaded.dtypes == notes.dtypes
+    assert_same_rows(loaded, notes)
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_landing_area(spark, [tmp_path / "nowhere"], tmp_path / "out")

@@ -23,6 +23,8 @@ def build_workbook(sheets: dict[str, list]) -> bytes:
         opening, odd = f'<c r="{letters}{row_no}"', row_no % 2
         if isinstance(value, datetime):
             return f'{opening} s="{2 - odd}"><v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v></c>'
+        if isinstance(value, bool):
+            return f'{opening} t="b"><v>{int(value)}</v></c>'
         if not isinstance(value, str):
             return f'{opening} s="{0 if odd else 3}"><v>{value}</v></c>'
         if odd:
