@@ -1,7 +1,7 @@
 """A lasting Parquet table with upserts, for clusters that have no table format installed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +21,8 @@ class KeyedTable:
     An upsert writes only its own rows. Readers merge the latest snapshot with the changes after
     it and ignore versions whose write did not finish, so a stop leaves the earlier table usable,
     and writing a version again is harmless. By default a key's latest row wins; ``combine`` gives
-    other aggregates for merging a column. Versions before the latest snapshot are no longer read
-    and are left to the storage's retention policy.
+    other aggregates for merging a column. Versions before the latest snapshot are no longer read.
+    A writer removes those that it wrote itself one snapshot later, when their readers have finished.
     """
 
     spark: SparkSession
@@ -30,6 +30,8 @@ class KeyedTable:
     schema: Mapping[str, str]
     keys: Sequence[str]
     combine: Mapping[str, str] | None = None
+    _live: list[str] = field(default_factory=list, init=False, repr=False)
+    _superseded: list[str] = field(default_factory=list, init=False, repr=False)
 
     def version(self) -> int:
         """The latest complete version; -1 if there is none."""
@@ -51,18 +53,23 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store one row per changed key, and fold the changes into a snapshot once they pile up."""
-        self._write(rows, version, "change")
+        self._live.append(self._write(rows, version, "change"))
         if len(self._live_names()) > CHANGES_PER_SNAPSHOT:
             self.replace(self.read(), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store the whole table anew."""
-        self._write(rows, version, "snapshot")
+        snapshot = self._write(rows, version, "snapshot")
+        for path in self._superseded:
+            storage.remove_own(self.spark, path)
+        self._superseded[:], self._live[:] = set(self._live) - {snapshot}, [snapshot]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         typed = {name: f"cast({ident(name)} AS {column_type})" for name, column_type in self.schema.items()}
         stamped = project(rows, [], typed | {"_version": literal(version)})
-        write_table(stamped, storage.join(self.folder, f"{version:012d}-{kind}.parquet"))
+        path = storage.join(self.folder, f"{version:012d}-{kind}.parquet")
+        write_table(stamped, path)
+        return path
 
     def _live_names(self) -> list[str]:
         """The latest snapshot and the changes after it. A version's snapshot sorts after its change."""

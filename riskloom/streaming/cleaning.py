@@ -19,7 +19,7 @@ def stored_cleaner(history: DataFrame, output_dir: str, rules: CleaningRules = R
     spark, path = history.sparkSession, storage.join(output_dir, "fill_values.json")
     if storage.find_document(spark, path) is None:
         Cleaner.fit(history, rules).imputer.save(spark, path)
-    return Cleaner(rules, Imputer.load(spark, path))
+    return Cleaner(rules, Imputer.load(spark, path)).checked_on(history)
 
 
 def start_cleaning(

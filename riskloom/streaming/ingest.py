@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom import storage
 from riskloom.functions.frames import aggregate
 from riskloom.schema import TRANSACTION, ddl
+from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.csv_files import parse_lines
-from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, cached, on_all_cores, read_batches, start
+from riskloom.streaming.runner import UNTIL_CAUGHT_UP, cached, on_all_cores, start
 
 _FILE = "file_id bigint, file_name string"
 
@@ -22,24 +22,25 @@ def start_ingest(
     ``lines`` comes from ``stream_folder_lines`` for a folder of CSV files, or from ``body_lines``
     for a streamed table of landed files.
     """
+    good, bad = (BatchTable(lines.sparkSession, output_dir, name) for name in ("transactions", "quarantine"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(on_all_cores(batch), delimiter=delimiter)
         with cached(parsed.frame):
-            append_batch(parsed.rows, storage.join(output_dir, "transactions"), batch_id)
-            append_batch(parsed.rejects, storage.join(output_dir, "quarantine"), batch_id)
+            good.append(parsed.rows, batch_id)
+            bad.append(parsed.rejects, batch_id)
 
     return start(lines.sparkSession, lines.writeStream.foreachBatch(load), output_dir, trigger)
 
 
 def read_transactions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The good lines loaded so far."""
-    return read_batches(spark, storage.join(output_dir, "transactions"), f"{_FILE}, {ddl(TRANSACTION)}")
+    return BatchTable(spark, output_dir, "transactions").read(f"{_FILE}, {ddl(TRANSACTION)}")
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The bad lines met so far, with their text and the reason."""
-    return read_batches(spark, storage.join(output_dir, "quarantine"), f"{_FILE}, line string, reason string")
+    return BatchTable(spark, output_dir, "quarantine").read(f"{_FILE}, line string, reason string")
 
 
 def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:

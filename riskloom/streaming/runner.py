@@ -1,7 +1,8 @@
-"""What the streaming jobs share: starting from a checkpoint, exact deduplication and batch output."""
+"""What the streaming jobs share: starting from a checkpoint, and exact deduplication."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom import storage
-from riskloom.functions.frames import small_frame
-from riskloom.sources.sinks import is_complete, write_table
 
 # Process what has arrived, in bounded batches, then stop. Pass {"processingTime": "1 minute"} to a
 # job to keep it running instead.
@@ -18,6 +17,8 @@ UNTIL_CAUGHT_UP = {"availableNow": True}
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_STARTING = Lock()
 
 
 def start(
@@ -28,13 +29,14 @@ def start(
     State that grows with the data is kept in RocksDB instead of the executors' heaps, unless the
     session names another store.
     """
-    choose_store = large_state and spark.conf.get(_STATE_PROVIDER, None) is None
-    if choose_store:
+    writer = writer.option("checkpointLocation", storage.join(output_dir, "checkpoint")).trigger(**trigger)
+    with _STARTING:
+        if not large_state or spark.conf.get(_STATE_PROVIDER, None) is not None:
+            return writer.start()
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        return writer.option("checkpointLocation", storage.join(output_dir, "checkpoint")).trigger(**trigger).start()
-    finally:
-        if choose_store:
+        try:
+            return writer.start()
+        finally:
             spark.conf.unset(_STATE_PROVIDER)
 
 
@@ -67,16 +69,3 @@ def cached(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add a batch's rows to a lasting table. A replayed batch replaces its own earlier rows."""
-    write_table(rows, storage.join(folder, f"batch-{batch_id:012d}.parquet"))
-
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows that :func:`append_batch` has finished writing."""
-    paths = [storage.join(folder, name) for name in storage.children(spark, folder)]
-    if paths and not is_complete(spark, paths[-1]):
-        paths.pop()
-    return spark.read.schema(schema).parquet(*paths) if paths else small_frame(spark, [], schema)

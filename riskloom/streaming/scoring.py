@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom import storage
 from riskloom.modeling.scoring import load_model
 from riskloom.schema import REQUEST_RECORD, ddl
+from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.requests import validate_requests
-from riskloom.streaming.runner import UNTIL_CAUGHT_UP, append_batch, cached, first_arrivals, read_batches, start
+from riskloom.streaming.runner import UNTIL_CAUGHT_UP, cached, first_arrivals, start
 
 _RECORD = "request_id bigint, record_no int"
 _SCORES = f"{_RECORD}, transaction_id string, probability double, prediction int"
@@ -25,12 +25,13 @@ def start_scoring(
     so batch boundaries cannot change a score.
     """
     model = load_model(requests.sparkSession, model_dir)
+    scores, rejects = (BatchTable(requests.sparkSession, output_dir, name) for name in ("scores", "quarantine"))
 
     def score(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch)
         with cached(checked.frame):
-            append_batch(checked.rejects, storage.join(output_dir, "quarantine"), batch_id)
-            append_batch(model.score_requests(checked.rows), storage.join(output_dir, "scores"), batch_id)
+            rejects.append(checked.rejects, batch_id)
+            scores.append(model.score_requests(checked.rows), batch_id)
 
     fresh = first_arrivals(requests.select("request_id", "payload"), "request_id")
     return start(requests.sparkSession, fresh.writeStream.foreachBatch(score), output_dir, trigger, large_state=True)
@@ -38,9 +39,9 @@ def start_scoring(
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """The scores made so far."""
-    return read_batches(spark, storage.join(output_dir, "scores"), _SCORES)
+    return BatchTable(spark, output_dir, "scores").read(_SCORES)
 
 
 def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The payloads and records that could not be scored, with the reason."""
-    return read_batches(spark, storage.join(output_dir, "quarantine"), _QUARANTINE)
+    return BatchTable(spark, output_dir, "quarantine").read(_QUARANTINE)

@@ -8,6 +8,7 @@ import pytest
 
 from riskloom import storage
 from riskloom.functions.frames import small_frame
+from riskloom.sources.batch_table import BatchTable
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.sinks import publish, read_table, write_table
 from tests.support import assert_same_rows
@@ -86,3 +87,21 @@ def test_upserts_keep_the_latest_row_through_snapshots_and_unfinished_writes(spa
     assert (tmp_path / "000000000002-snapshot.parquet").exists()
     assert table.version() == 3
     assert_same_rows(table.read(), [("a", 4), ("b", None), ("c", 3)])
+
+
+def test_a_writer_removes_only_its_own_superseded_versions(spark, tmp_path):
+    earlier, writer = (KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"]) for _ in range(2))
+    for version, table in enumerate([earlier, writer, writer, writer, writer]):
+        table.replace(spark.range(0, version, 1, 1), version)
+    assert sorted(int(path.name.partition("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert writer.read().count() == 4
+
+
+def test_appended_batches_are_merged_without_losing_or_doubling_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.batch_table.BATCHES_PER_MERGE", 3)
+    first_run, restarted = (BatchTable(spark, tmp_path, "rows") for _ in range(2))
+    for table, batch_id in [*((first_run, number) for number in range(7)), (restarted, 6), (restarted, 7)]:
+        table.append(spark.range(batch_id, batch_id + 1, 1, 1), batch_id)
+    (tmp_path / "rows" / "batch-000000000006-000000000007.parquet" / "_temporary").mkdir(parents=True)
+    assert not (tmp_path / "rows" / "batch-000000000000.parquet").exists()
+    assert_same_rows(restarted.read("id bigint"), [(number,) for number in range(8)])
