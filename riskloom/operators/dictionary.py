@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import assign, project
+from riskloom.functions.frames import aggregate, assign, long_form, project
 from riskloom.functions.sql import ident, literal
 from riskloom.operators.joins import attach
+from riskloom.storage import materialize
 
 INLINE_ENTRIES = 500
 
@@ -24,10 +25,13 @@ class Dictionary:
     table: DataFrame
     value: str
 
+    @property
+    def _entries(self) -> DataFrame:
+        return project(self.table, ["feature", "category", self.value]).where("category IS NOT NULL")
+
     @cached_property
     def _inline(self) -> dict[str, dict] | None:
-        entries = project(self.table, ["feature", "category", self.value]).where("category IS NOT NULL")
-        found = entries.take(INLINE_ENTRIES + 1)
+        found = self._entries.take(INLINE_ENTRIES + 1)
         if len(found) > INLINE_ENTRIES:
             return None
         by_feature = {}
@@ -37,13 +41,17 @@ class Dictionary:
 
     def look_up(self, frame: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add each ``{output: feature column}``; null where the category is null or unknown."""
-        if self._inline is not None:
+        if not outputs or self._inline is not None:
             return assign(frame, {output: self._constant(feature) for output, feature in outputs.items()})
+        # One scan counts the categories of all features. That finds the hot ones, and the entries that are needed.
+        values = long_form(frame, sorted(set(outputs.values())), "string", names=("feature", "category"))
+        counted = aggregate(values, ["feature", "category"], {"_rows": "count(*)"})
+        needed = materialize(counted.join(self._entries, ["feature", "category"], "left"))
         for output, feature in outputs.items():
-            entries = self.table.where(f"feature = {literal(feature)}")
+            own = needed.where(f"feature = {literal(feature)}")
             keyed = assign(frame, {"_category": f"string({ident(feature)})"})
-            lookup = project(entries, [], {"_category": "category", output: ident(self.value)})
-            frame = attach(keyed, lookup, ["_category"]).drop("_category")
+            lookup = project(own, ["_rows"], {"_category": "category", output: ident(self.value)})
+            frame = attach(keyed, lookup, ["_category"], fact_count="_rows").drop("_category")
         return frame
 
     def _constant(self, feature: str) -> str:

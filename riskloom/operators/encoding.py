@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import storage
-from riskloom.functions.frames import aggregate, assign, collect_bounded, long_form
+from riskloom.functions.frames import aggregate, assign, collect_bounded, long_form, small_frame
 from riskloom.functions.sql import ident, literal
 from riskloom.operators.dictionary import Dictionary
 from riskloom.operators.ordering import number_rows
@@ -88,6 +88,15 @@ class OneHotEncoder(_LevelEncoder):
         return assign(frame, dict(indicators.values())).drop(*self.columns)
 
 
+def fit_category_encoders(
+    frame: DataFrame, label_coded: Sequence[str], one_hot: Sequence[str]
+) -> tuple[LabelEncoder, OneHotEncoder]:
+    """Both encoders, for different columns, from one scan."""
+    levels = _find_levels(_name_nulls(frame, label_coded), [*label_coded, *one_hot])
+    coded = levels["feature"].isin(list(label_coded))
+    return LabelEncoder(label_coded, levels.where(coded)), OneHotEncoder(one_hot, levels.where(~coded))
+
+
 def _null_named(column: str) -> str:
     return f"coalesce(string({ident(column)}), {literal(NULL_NAME)})"
 
@@ -97,6 +106,8 @@ def _name_nulls(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _find_levels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if not columns:
+        return small_frame(frame.sparkSession, [], _LEVELS)
     distinct = long_form(frame, columns, "string", names=("feature", "category")).distinct()
     keyed = assign(distinct, {"_last": "category IS NULL"})
     return storage.materialize(number_rows(keyed, ["feature"], ["_last", "category"], "code", 0).drop("_last"))

@@ -1,18 +1,16 @@
 """Build the modelling table from a ledger of payments, with its side tables and fitted encoders."""
 
-from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from riskloom import storage
-from riskloom.concurrency import job_pool
-from riskloom.functions.frames import project
-from riskloom.modeling.features import FeatureEncoder, fit_features
-from riskloom.operators.cleaning import add_calendar
-from riskloom.operators.clustering import CLUSTER_COUNTS
-from riskloom.operators.customers import attach_customers
-from riskloom.operators.encoding import MAX_INDICATOR_COLUMNS, LabelEncoder, OneHotEncoder
+from riskloom.concurrency import concurrently
+from riskloom.functions.frames import assign, project
+from riskloom.functions.sql import ident
+from riskloom.modeling.features import FeatureEncoder, FittedFeatures, fit_features
+from riskloom.operators.encoding import fit_category_encoders
 from riskloom.operators.metrics import default_rate
 from riskloom.schema import AGGREGATES, CALENDAR, RFMS, ROLES, SEGMENT, Roles
 from riskloom.sources.sinks import publish, write_table
@@ -32,65 +30,60 @@ def classified_columns(payments: DataFrame) -> list[str]:
 
 
 def build_features(
-    payments: DataFrame, output_dir: str, roles: Roles = ROLES, cluster_counts: Iterable[int] = CLUSTER_COUNTS
+    payments: DataFrame, output_dir: str, roles: Roles = ROLES, segment_count: int | None = None
 ) -> FeatureRun:
     """Fit all encoders on the payments and publish the result, replacing earlier output.
 
-    The classified table is written as Parquet, CSV and JSON Lines, and the encoder to
-    ``encoder/``. Beside them go the customer aggregates and the calendar, one-hot and label,
-    scaled and WoE columns.
+    Customers are joined to the payments once, into ``features.parquet``: the classified table,
+    followed by the ``raw_`` categories and ``scaled_`` numbers. Its CSV and JSON Lines copies and
+    the calendar, one-hot and label, scaled and WoE side tables are projections of that. The
+    encoders and their level lists go to ``encoder/``.
     """
-    spark = payments.sparkSession
-
-    def write(name: str, build: Callable[[], DataFrame]) -> None:
-        write_table(build(), storage.join(output_dir, name))
-
-    with job_pool(spark) as submit:
-        calendar = project(add_calendar(payments, roles.time, roles.zone), [roles.key, *CALENDAR])
-        rate = submit(default_rate(payments, roles.target).first)
-        writes = [
-            submit(write, "calendar_columns.parquet", lambda: calendar),
-            submit(write, "encoded_columns.parquet", lambda: _encode_categories(payments, roles)),
-        ]
-
-        fitted = fit_features(payments, roles, cluster_counts=cluster_counts)
-        encoder = fitted.encoder
-        aggregates = project(fitted.customers, [roles.customer, *AGGREGATES, "payment_count"])
-        writes += [
-            submit(encoder.save, storage.join(output_dir, "encoder")),
-            submit(write, "customer_aggregates.csv", lambda: aggregates.drop("payment_count")),
-            submit(write, "scaled_columns.parquet", lambda: _scale_numbers(payments, aggregates, encoder)),
-        ]
-
-        classified = project(encoder.transform(payments, fitted.profiles), classified_columns(payments))
-        table = publish(classified, storage.join(output_dir, "classified.parquet"))
-        writes += [submit(write, name, lambda: table) for name in ("classified.csv", "classified.json")]
-        writes.append(submit(write, "woe_columns.csv", lambda: project(table, [roles.key, *roles.woe_features])))
-        for pending in writes:
-            pending.result()
-
-        report = {
-            "default_rate": rate.result().default_rate,
-            "segments": len(encoder.segments.centres),
-            "silhouettes": {str(tried.k): tried.silhouette for tried in fitted.candidates},
-        }
-    storage.save_document(spark, storage.join(output_dir, "features.json"), report)
-    return FeatureRun(table, encoder, report)
-
-
-def _encode_categories(payments: DataFrame, roles: Roles) -> DataFrame:
-    """Columns with too many levels for indicators get codes, which name the one that would be set."""
-    encoded, coded = project(payments, [roles.key, *roles.label_coded, *roles.one_hot]), roles.label_coded
-    if roles.one_hot:
-        one_hot = OneHotEncoder.fit(payments, roles.one_hot)
-        if one_hot.levels.count() <= MAX_INDICATOR_COLUMNS:
-            encoded = one_hot.transform(encoded)
-        else:
-            coded += roles.one_hot
-    return LabelEncoder.fit(payments, coded).transform(encoded) if coded else encoded
-
-
-def _scale_numbers(payments: DataFrame, aggregates: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    roles = encoder.roles
-    numbers = attach_customers(project(payments, [roles.key, roles.customer, *roles.numbers]), aggregates, roles)
-    return encoder.scaler.transform(numbers.drop(roles.customer))
+    spark, path = payments.sparkSession, partial(storage.join, output_dir)
+    fitted, (labels, one_hot) = concurrently(
+        spark,
+        [
+            partial(fit_features, payments, roles, segment_count=segment_count),
+            partial(fit_category_encoders, payments, roles.label_coded, roles.one_hot),
+        ],
+    )
+    wide = publish(_all_columns(payments, fitted), path("features.parquet"))
+    table = project(wide, classified_columns(payments))
+
+    def side_table(prefix: str, names: tuple[str, ...]) -> DataFrame:
+        return project(wide, [roles.key], {name: ident(prefix + name) for name in names})
+
+    categories = side_table("raw_", roles.label_coded + roles.one_hot)
+    outputs = {
+        "classified.csv": table,
+        "classified.json": table,
+        "customer_aggregates.csv": project(fitted.customers, [roles.customer, *AGGREGATES]),
+        "calendar_columns.parquet": side_table("", CALENDAR),
+        "encoded_columns.parquet": labels.transform(one_hot.add_flags(categories)).drop(*roles.one_hot),
+        "scaled_columns.parquet": side_table("scaled_", roles.numeric_features),
+        "woe_columns.csv": side_table("", roles.woe_features),
+    }
+    writes = [partial(write_table, output, path(name)) for name, output in outputs.items()]
+    encoders = {"encoder": fitted.encoder, "encoder/labels": labels, "encoder/one_hot": one_hot}
+    writes += [partial(encoder.save, path(name)) for name, encoder in encoders.items()]
+    rate, *_ = concurrently(spark, [default_rate(wide, roles.target).first, *writes])
+
+    report = {
+        "default_rate": rate.default_rate,
+        "segments": len(fitted.encoder.segments.centres),
+        "silhouettes": {str(tried.k): tried.silhouette for tried in fitted.candidates},
+    }
+    storage.save_document(spark, path("features.json"), report)
+    return FeatureRun(table, fitted.encoder, report)
+
+
+def _all_columns(payments: DataFrame, fitted: FittedFeatures) -> DataFrame:
+    encoder, roles = fitted.encoder, fitted.encoder.roles
+    numbers, aggregates = (
+        {f"scaled_{name}": encoder.scaler[name].expression(ident(name)) for name in names}
+        for names in (roles.numbers, AGGREGATES)
+    )
+    categories = {f"raw_{name}": ident(name) for name in roles.label_coded + roles.one_hot}
+    profiles = encoder.encode_measures(assign(fitted.customers, aggregates))
+    encoded = encoder.transform(assign(payments, categories | numbers), profiles, keep=list(aggregates))
+    return project(encoded, [*classified_columns(payments), *categories, *numbers, *aggregates])

@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import storage
 from riskloom.functions.frames import aggregate, measure, project
 from riskloom.functions.sql import case, ident, literal
 from riskloom.operators.customers import add_recency
-from riskloom.schema import RFMS, ROLES, Roles
+from riskloom.schema import ARRIVAL, RFMS, ROLES, Roles
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.sinks import write_table
 
 # What is stored per customer: each column's type, and how two partial results of it combine.
 _STATE = {
     "last_time": ("timestamp", "max"),
-    "last_arrival": ("timestamp", "max"),
     "frequency": ("bigint", "sum"),
     "amount_sum": ("double", "sum"),
     "value_sum": ("double", "sum"),
@@ -28,28 +29,27 @@ class RfmsStore:
     a customer are kept under a null key, because they too can be the latest in the ledger.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, roles: Roles = ROLES, arrival: str = "recorded_at") -> None:
-        self.roles, self.arrival = roles, arrival
+    def __init__(self, spark: SparkSession, folder: str, roles: Roles = ROLES, arrival: str = ARRIVAL) -> None:
+        self.spark, self.folder, self.roles, self.arrival = spark, folder, roles, arrival
         schema = {roles.customer: "string"} | {name: kind for name, (kind, _) in _STATE.items()}
         combine = {name: f"{merge}({name})" for name, (_, merge) in _STATE.items()}
-        self.table = KeyedTable(spark, str(folder), schema, [roles.customer], combine)
+        self.table = KeyedTable(spark, storage.join(folder, "customers"), schema, [roles.customer], combine)
 
     def merge(self, payments: DataFrame) -> None:
-        """Add the payments that arrived after all that were merged before.
+        """Add the payments that have not been merged yet, whenever they arrived.
 
-        Deliveries must be cut by arrival time. They may overlap: a payment that is delivered
-        again is skipped. A merge that stops halfway leaves the table as it was.
+        A payment that is delivered again has the same key and arrival time, and is skipped. A merge
+        that stops halfway leaves the table as it was.
         """
-        arrival, roles = ident(self.arrival), self.roles
-        merged_until = measure(self.table.unmerged(), {"at": "unix_micros(max(last_arrival))"})["at"]
-        if merged_until is not None:
-            payments = payments.where(f"{arrival} > timestamp_micros({merged_until})")
-        if payments.isEmpty():
+        roles, version = self.roles, self.table.version() + 1
+        needed = project(payments, [roles.key, self.arrival, roles.customer, roles.time, roles.amount, roles.value])
+        new = storage.stage(self._not_merged(needed.dropDuplicates([roles.key]), version), "new-payments")
+        if new.isEmpty():
             return
-        version = self.table.version() + 1
+        # These keys count only once the table has reached their version.
+        write_table(project(new, [roles.key, self.arrival]), self._keys_path(version))
         state = {
             "last_time": f"max({ident(roles.time)})",
-            "last_arrival": f"max({arrival})",
             "frequency": "count(*)",
             "amount_sum": f"sum({ident(roles.amount)})",
             "value_sum": f"sum({ident(roles.value)})",
@@ -57,7 +57,7 @@ class RfmsStore:
             "first_version": literal(version),
             "last_version": literal(version),
         }
-        self.table.upsert(aggregate(payments, [roles.customer], state), version)
+        self.table.upsert(aggregate(new, [roles.customer], state), version)
 
     def read(self) -> DataFrame:
         """Each customer's measures, and the ``change_kind`` that the latest merge was for them."""
@@ -73,3 +73,17 @@ class RfmsStore:
             },
         )
         return project(add_recency(measures, self.table.unmerged(), "last_time"), [customer, *RFMS, "change_kind"])
+
+    def _keys_path(self, version: int) -> str:
+        return storage.join(self.folder, "merged", f"{version:012d}.parquet")
+
+    def _not_merged(self, payments: DataFrame, versions: int) -> DataFrame:
+        """Parquet's statistics skip the stored keys that arrived outside the delivery's span."""
+        if not versions:
+            return payments
+        arrival, key = ident(self.arrival), self.roles.key
+        span = measure(payments, {end: f"unix_micros({end}({arrival}))" for end in ("min", "max")})
+        first, last = (f"timestamp_micros({literal(micros)})" for micros in span.values())
+        reader = self.spark.read.schema(project(payments, [key, self.arrival]).schema)
+        merged = reader.parquet(*map(self._keys_path, range(versions)))
+        return payments.join(merged.where(f"{arrival} BETWEEN {first} AND {last} OR {arrival} IS NULL"), key, "anti")

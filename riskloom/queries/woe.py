@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import measure, project
 from riskloom.functions.sql import literal
-from riskloom.functions.times import MICROS_PER_DAY, wall_clock
+from riskloom.functions.times import MICROS_PER_DAY, utc_month
 from riskloom.modeling.features import binning_tables, customer_classes, fit_woe
 from riskloom.modeling.scoring import load_deployed_woe
 from riskloom.operators import binning, woe
@@ -15,7 +15,7 @@ from riskloom.operators.woe import WoeEncoder
 from riskloom.schema import ROLES
 from riskloom.sources.sinks import write_table
 from riskloom.sources.tables import load_table
-from riskloom.storage import join, materialize, new_folder
+from riskloom.storage import join, materialize, new_folder, stage
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def woe_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = materialize(customer_classes(payments))
     enriched = attach_customers(spread(payments, [ROLES.key]), customers.drop("good", "bad"))
     encoded = fit_woe(payments, customers).transform(enriched)
-    table = materialize(encoded.select(ROLES.key, *ROLES.woe_features, ROLES.target))
+    table = stage(encoded.select(ROLES.key, *ROLES.woe_features, ROLES.target), "woe-columns")
     write_table(table, join(new_folder(spark, "woe"), "woe_columns.csv"))
     return table
 
@@ -76,7 +76,7 @@ def woe_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """All payments encoded with weights that were fitted before the ledger's latest UTC month."""
     payments = _payments(spark, data_dir)
-    month = f"unix_date(trunc(date({wall_clock(f'max({ROLES.time})', 'UTC')}), 'MONTH')) * {MICROS_PER_DAY}"
+    month = f"unix_date({utc_month(f'max({ROLES.time})')}) * {MICROS_PER_DAY}"
     in_fit = f"{ROLES.time} < timestamp_micros({literal(measure(payments, {'month': month})['month'])})"
     encoder = WoeEncoder(ROLES.categories, ROLES.numbers).fit(payments.where(in_fit), ROLES.target)
     features = {name: name for name in (*ROLES.categories, *ROLES.numbers)}
