@@ -11,10 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import storage
 from riskloom.functions.frames import assign
-from riskloom.modeling.tuning import GRIDS
+from riskloom.modeling.tuning import GRIDS, FitLimits
 from riskloom.operators.cleaning import CleaningRules, codes_to_text, instant_of, nan_to_null
-from riskloom.plans import end_to_end, explore, features, ingest, preprocess, refresh, serving, training
-from riskloom.schema import Roles
+from riskloom.plans import (
+    end_to_end,
+    explore,
+    features,
+    ingest,
+    monitoring,
+    preprocess,
+    refresh,
+    segmentation,
+    serving,
+    training,
+)
+from riskloom.schema import ARRIVAL, SHEET_TRANSACTION, Roles
 from riskloom.session import start_session
 from riskloom.sources import csv_files
 from riskloom.sources.sinks import read_table
@@ -24,7 +35,9 @@ from riskloom.streaming import ingest as stream_ingest
 from riskloom.streaming import monitors
 from riskloom.streaming import scoring as stream_scoring
 
+_SECTIONS = ("roles", "reader", "cleaning", "grids", "limits")
 _OPTIONS = {
+    "segments": {"type": int, "help": "number of customer segments; by default the best from 2 to 10"},
     "export": {"required": True, "help": "folder of CSV exports of the same transactions"},
     "history": {"required": True, "help": "raw table to fit the fill values on at the first start"},
     "model": {"required": True, "help": "folder of a saved model, or of the deployed model's tables"},
@@ -40,15 +53,26 @@ class Run:
     def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
         self.spark, self.arguments, self.output = spark, arguments, arguments.output
         settings = storage.load_document(spark, arguments.settings) if arguments.settings else {}
-        if unknown := settings.keys() - {"roles", "cleaning", "grids"}:
+        if unknown := settings.keys() - _SECTIONS:
             raise ValueError(f"Unknown sections in {arguments.settings}: {', '.join(sorted(unknown))}")
         self.roles = Roles(**settings.get("roles", {}))
         self.rules = CleaningRules(**settings.get("cleaning", {}))
         self.grids = settings.get("grids", GRIDS)
+        self.reader = ingest.ReaderOptions(**settings.get("reader", {}))
+        self.limits = FitLimits(**settings.get("limits", {}))
+
+    def read(self, path: str) -> DataFrame:
+        """A table of transactions. In CSV, ids stay text even if they look like numbers."""
+        ids = [self.roles.key, self.roles.customer, *(name for name in SHEET_TRANSACTION if name.endswith("_id"))]
+        return read_table(self.spark, path, None, self.reader.delimiter, [*ids, *self.reader.text_columns])
 
     @cached_property
     def table(self) -> DataFrame:
-        return read_table(self.spark, self.arguments.input)
+        return self.read(self.arguments.input)
+
+    @property
+    def training(self) -> tuple:
+        return self.roles, self.grids, self.limits, self.arguments.segments
 
     def ledger(self, *other_times: str) -> DataFrame:
         """The input with the types that CSV, JSON and zoneless Parquet times do not keep."""
@@ -65,7 +89,7 @@ class Run:
 
 def _load(run: Run) -> dict:
     """Load a folder of CSV, JSON, xlsx and CoNLL files, each by its extension."""
-    ledger = ingest.load_landing_area(run.spark, [run.arguments.input], run.output)
+    ledger = ingest.load_landing_area(run.spark, [run.arguments.input], run.output, run.reader)
     return dict(ledger.groupBy("status").count().collect())
 
 
@@ -87,19 +111,30 @@ def _preprocess_workbooks(run: Run) -> dict:
     return preprocess.preprocess_workbook_folder(run.spark, folder, run.output, sheet, run.rules).report
 
 
+def _clean_files(run: Run) -> dict:
+    """Load files of any columns by their extension, clean them by the settings and publish them."""
+    return preprocess.preprocess_files(run.spark, [run.arguments.input], run.output, run.rules, run.reader).report
+
+
+def _segment(run: Run) -> dict:
+    """Fit customer segments on a ledger and publish them with their reports."""
+    customers = segmentation.segment_customers(run.ledger(), run.output, run.arguments.segments, run.roles)
+    return dict(customers.groupBy("rfms_label").count().collect())
+
+
 def _features(run: Run) -> dict:
     """Build the modelling table of a ledger."""
-    return features.build_features(run.ledger(), run.output, run.roles).report
+    return features.build_features(run.ledger(), run.output, run.roles, run.arguments.segments).report
 
 
 def _train(run: Run) -> dict:
     """Train and tune the classifiers on a ledger and save the best."""
-    return training.train(run.ledger(), run.output, run.roles, run.grids).report()
+    return training.train(run.ledger(), run.output, *run.training).report()
 
 
 def _raw_to_model(run: Run) -> dict:
     """Go from a raw table to a saved best model, resuming a run that stopped."""
-    return end_to_end.raw_to_model(run.table, run.output, run.rules, run.roles, run.grids).report()
+    return end_to_end.raw_to_model(run.table, run.output, run.rules, *run.training).report()
 
 
 def _score(run: Run) -> None:
@@ -107,6 +142,22 @@ def _score(run: Run) -> None:
     serving.score_ledger(run.ledger(), run.arguments.model, run.output)
 
 
+def _score_raw(run: Run) -> dict:
+    """Clean a raw table with the fill values that were saved with a model, and score it."""
+    serving.score_raw(run.table, run.arguments.model, run.output, rules=run.rules)
+    return storage.load_document(run.spark, storage.join(run.output, "cleaning.json"))
+
+
+def _backtest(run: Run) -> None:
+    """Score each payment by what was known when it arrived, and report the model's quality by month."""
+    monitoring.backtest(run.ledger(ARRIVAL), run.arguments.model, run.output)
+
+
+def _drift(run: Run) -> None:
+    """Report by month how far the features of a ledger have shifted across a model's bins."""
+    monitoring.drift_report(run.ledger(), run.arguments.model, run.output)
+
+
 def _serve(run: Run) -> dict:
     """Answer a table of scoring requests."""
     replies = serving.serve_requests(run.table, run.arguments.model, run.output)
@@ -127,7 +178,7 @@ def _stream_csv(run: Run) -> StreamingQuery:
 
 def _stream_clean(run: Run) -> StreamingQuery:
     """Clean raw transactions as their Parquet files arrive."""
-    cleaner = stream_cleaning.stored_cleaner(read_table(run.spark, run.arguments.history), run.output, run.rules)
+    cleaner = stream_cleaning.stored_cleaner(run.read(run.arguments.history), run.output, run.rules)
     return stream_cleaning.start_cleaning(run.stream("raw_transactions"), cleaner, run.output, run.trigger)
 
 
@@ -156,10 +207,15 @@ JOBS: dict[str, tuple[Callable[[Run], object], Sequence[str]]] = {
     "explore": (_explore, ["export", "delimiter"]),
     "preprocess": (_preprocess, []),
     "preprocess-workbooks": (_preprocess_workbooks, ["sheet"]),
-    "features": (_features, []),
-    "train": (_train, []),
-    "raw-to-model": (_raw_to_model, []),
+    "clean-files": (_clean_files, []),
+    "segment": (_segment, ["segments"]),
+    "features": (_features, ["segments"]),
+    "train": (_train, ["segments"]),
+    "raw-to-model": (_raw_to_model, ["segments"]),
     "score": (_score, ["model"]),
+    "score-raw": (_score_raw, ["model"]),
+    "backtest": (_backtest, ["model"]),
+    "drift": (_drift, ["model"]),
     "serve": (_serve, ["model"]),
     "refresh": (_refresh, []),
     "stream-csv": (_stream_csv, ["delimiter", "every"]),
@@ -179,7 +235,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("input", help="a folder, or a table ending in .parquet, .csv or .json")
         command.add_argument("output", help="folder for the job's results")
-        command.add_argument("--settings", help="JSON file that overrides 'roles', 'cleaning' or 'grids'")
+        command.add_argument("--settings", help=f"JSON file with any of the sections {', '.join(_SECTIONS)}")
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
     arguments = parser.parse_args(argv)

@@ -5,7 +5,8 @@ slices first. Windows run inside a slice, and what a group holds in its other sl
 offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +18,13 @@ from riskloom.functions.sql import ident, idents
 from riskloom.schema import ddl
 from riskloom.storage import materialize
 
+# How two partial results combine, in Python and in SQL, where either may be null.
+_MERGES = {
+    "sum": (sum, "coalesce({0} + {1}, {0}, {1})"),
+    "min": (min, "least({}, {})"),
+    "max": (max, "greatest({}, {})"),
+}
+
 
 def running_totals(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str], peek: Sequence[str] = ()
@@ -75,6 +83,39 @@ def _slice_offsets(sliced: DataFrame, groups: Sequence[str], columns: Sequence[s
     return small_frame(sliced.sparkSession, lines, ddl(schema))
 
 
+def running_aggregates(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[str], functions: Mapping[str, str]
+) -> DataFrame:
+    """Replace numeric columns by their ``sum``, ``min`` or ``max`` up to and including each row.
+
+    The ``order`` columns must tell a group's rows apart, and the group columns hold no nulls. Null
+    values are skipped. Each slice takes over one row of state from those before it.
+    """
+    ranged = frame.repartitionByRange(*map(ident, [*groups, *order]))
+    sliced = materialize(assign(ranged, {"_slice": "spark_partition_id()"}))
+    part = ["_slice", *groups]
+    applied = {name: f"{function}({ident(name)})" for name, function in functions.items()}
+    subtotals = aggregate(sliced, part, applied)
+    tails = aggregate(subtotals, ["_slice"], {"tail": f"max(struct({idents([*part, *functions])}))"}).select("tail.*")
+
+    carried, state = [], {}
+    for tail, following in pairwise(sorted(tails.collect(), key=itemgetter("_slice"))):
+        earlier = state if all(state.get(name) == tail[name] for name in groups) else {}
+        state = tail.asDict() | {"_slice": following["_slice"]}
+        for name, function in functions.items():
+            known = [value for value in (earlier.get(name), tail[name]) if value is not None]
+            state[name] = _MERGES[function][0](known) if known else None
+        carried.append(tuple(state.values()))
+    carries = small_frame(frame.sparkSession, carried, ddl(dict(subtotals.dtypes)))
+    carries = F.broadcast(project(carries, part, {"_carry": f"struct({idents(functions)})"}))
+
+    so_far = f"OVER (PARTITION BY {idents(part)} ORDER BY {idents(order)} ROWS UNBOUNDED PRECEDING)"
+    by_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    within = assign(by_slice, {name: f"{own} {so_far}" for name, own in applied.items()})
+    merged = {name: _MERGES[kind][1].format(ident(name), f"_carry.{ident(name)}") for name, kind in functions.items()}
+    return project(assign(within.join(carries, part, "left"), merged), frame.columns)
+
+
 def number_rows(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], name: str, start: int = 1
 ) -> DataFrame:

@@ -112,6 +112,11 @@ class WoeEncoder:
         numbered = number_rows(categories, ["feature"], ["category"], "bin_no")
         return project(numbered.unionByName(self._fitted_bins.where("category IS NULL")), BIN_COLUMNS)
 
+    def numbering(self) -> "WoeEncoder":
+        """An encoder that gives the number of a value's bin, from 1, in the place of its weight."""
+        numbered = number_rows(self._fitted_bins, ["feature"], ["bin_no", "category"], "_number")
+        return replace(self, bins=assign(numbered, {"woe": "double(_number)"}).drop("_number"))
+
     def after_scaling(self, scaler: Scaler) -> "WoeEncoder":
         """The same encoder for numbers that have first gone through the scaler."""
 

@@ -1,22 +1,29 @@
-"""Score ledgers and answer scoring requests with a stored model."""
+"""Score ledgers and raw loads, and answer scoring requests with a stored model."""
+
+import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from riskloom import storage
 from riskloom.concurrency import job_pool
 from riskloom.functions.frames import aggregate, project
+from riskloom.functions.numbers import DECIMAL_PATTERN
 from riskloom.functions.sql import case, ident, literal
-from riskloom.modeling.classifiers import LOGISTIC, fit_classifier, training_rows
+from riskloom.modeling.classifiers import LOGISTIC, fit_classifier
 from riskloom.modeling.features import fit_features, fit_gap_fills, model_input
 from riskloom.modeling.scoring import ScoringModel, load_model
-from riskloom.operators.cleaning import standardize_categories
+from riskloom.operators.cleaning import RULES, Cleaner, CleaningRules, standardize_categories
+from riskloom.operators.imputation import Imputer, fit_imputer
 from riskloom.plans.ingest import quarantine
-from riskloom.schema import ROLES, Roles
+from riskloom.plans.preprocess import clean
+from riskloom.schema import REQUEST_RECORD, ROLES, Roles, require_columns
 from riskloom.sources.requests import RECORD_KEY, first_deliveries, validate_requests
 from riskloom.sources.sinks import publish
 
 # The one field of the JSON reply that callers of the scoring service expect.
 REPLY_FIELD = "PredictedCreditScores"
+FILL_VALUES_FILE = "fill_values.json"
 
 
 def score_ledger(payments: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
@@ -28,6 +35,41 @@ def score_ledger(payments: DataFrame, model_dir: str, output_dir: str) -> DataFr
     return publish(scores, storage.join(output_dir, "scores.parquet"))
 
 
+def learn_fill_values(ledger: DataFrame, path: str, rules: CleaningRules = RULES) -> None:
+    """Store a ledger's fill values for raw loads, which hold codes as numbers. Other codes fill nothing."""
+    values = dict(fit_imputer(ledger, rules.fills).values)
+    codes = {name: str(values.pop(name)).strip() for name in rules.codes if name in values}
+    values |= {name: float(code) for name, code in codes.items() if re.fullmatch(DECIMAL_PATTERN, code)}
+    Imputer(values).save(ledger.sparkSession, path)
+
+
+def score_raw(
+    raw: DataFrame,
+    model_dir: str,
+    output_dir: str,
+    fill_values: str | None = None,
+    rules: CleaningRules = RULES,
+    required: Collection[str] = tuple(REQUEST_RECORD),
+) -> DataFrame:
+    """Clean a raw load with stored fill values and score it into ``scores.parquet``, fitting nothing.
+
+    ``fill_values`` is their file, by default the one in the model's folder. Only the ``required``
+    columns are read, so labels change nothing. Each score stands beside the cleaned values of the
+    key, customer, time and filled columns. ``cleaning.json`` tells how many repeats were removed.
+    """
+    spark = raw.sparkSession
+    require_columns(raw, *required)
+    model, unlabelled = load_model(spark, model_dir), project(raw, required)
+    imputer = Imputer.load(spark, fill_values or storage.join(model_dir, FILL_VALUES_FILE))
+    cleaned = clean(unlabelled, Cleaner(rules, imputer).checked_on(unlabelled), output_dir).table
+
+    roles = model.roles
+    shown = [name for name in required if name in (roles.key, roles.customer, roles.time, *rules.fills)]
+    scored = model.score_payments(project(cleaned, required, {f"_clean_{name}": ident(name) for name in shown}))
+    columns = {name: ident(f"_clean_{name}") for name in shown} | {name: name for name in ("probability", "prediction")}
+    return publish(project(scored, [], columns), storage.join(output_dir, "scores.parquet"))
+
+
 def serve_requests(requests: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Answer each distinct request into ``replies.parquet``, and quarantine what cannot be scored.
 
@@ -74,7 +116,8 @@ def fit_scorecard(payments: DataFrame, roles: Roles = ROLES) -> ScoringModel:
     profiles = fitted.profiles
     gaps = fit_gap_fills(profiles, "learning_count")
     inputs = model_input(fitted.encoder.transform(respelled.where(labelled), profiles), gaps, roles)
-    return ScoringModel(fitted.encoder, gaps, fit_classifier(training_rows(inputs, roles), LOGISTIC, roles=roles))
+    rows = storage.stage(project(inputs, [*roles.model_features, roles.target]), "training-rows")
+    return ScoringModel(fitted.encoder, gaps, fit_classifier(rows, LOGISTIC, roles=roles))
 
 
 def train_and_serve(payments: DataFrame, requests: DataFrame, output_dir: str) -> DataFrame:

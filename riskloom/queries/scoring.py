@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.modeling.features import add_vector, label_as_number
 from riskloom.modeling.scoring import load_deployed_model
 from riskloom.operators.metrics import evaluate
-from riskloom.plans import serving
+from riskloom.plans import monitoring, serving
 from riskloom.plans.ingest import quarantine
 from riskloom.schema import ROLES
 from riskloom.sources import requests
@@ -63,6 +63,24 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(scored, "probability", ROLES.target)
 
 
+def score_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw load with fill values learned from the ledger, and score it with the deployed model."""
+    folder = new_folder(spark, "scores")
+    fill_values = join(folder, serving.FILL_VALUES_FILE)
+    serving.learn_fill_values(load_table(spark, data_dir, "payments"), fill_values)
+    return serving.score_raw(load_table(spark, data_dir, "raw_transactions"), data_dir, folder, fill_values)
+
+
+def backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's score for each payment from what was known when it arrived."""
+    return monitoring.backtest(load_table(spark, data_dir, "payments"), data_dir, new_folder(spark, "backtest"))
+
+
+def drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each encoded feature has shifted across the deployed bins, month by month."""
+    return monitoring.drift_report(load_table(spark, data_dir, "payments"), data_dir, new_folder(spark, "drift"))
+
+
 def serve_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with the deployed model, and return the replies."""
     calls = load_table(spark, data_dir, "scoring_requests")

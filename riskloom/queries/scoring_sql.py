@@ -1,8 +1,9 @@
 """DuckDB SQL for the results of the request and scoring queries."""
 
-from riskloom.queries.features_sql import AMOUNT_AGGREGATES
+from riskloom.operators.cleaning import RULES
+from riskloom.queries.features_sql import AMOUNT_AGGREGATES, PAYMENTS_WITH_AGGREGATES
 from riskloom.queries.segments_sql import NEAREST_CENTRE
-from riskloom.queries.shared_sql import RATES, auc, calendar, clipped, each, instant, respelled
+from riskloom.queries.shared_sql import RATES, auc, calendar, clipped, each, instant, respelled, stacked
 from riskloom.schema import REQUEST_RECORD, RFMS, ROLES
 
 _IS_NUMBER = "json_type({0}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
@@ -58,18 +59,31 @@ _INTERVAL_WOE = """coalesce((
         AND p.{0} > coalesce(lower_bound, '-inf') AND p.{0} <= coalesce(upper_bound, 'inf')), 0) AS {0}"""
 
 
-def _deployed_features(source: str, keep: str) -> str:
-    """The 23 features of the source's rows. Rows with another ``scope`` do not affect them."""
+_WHOLE_HISTORIES = f"""
+    SELECT scope, customer_id, {AMOUNT_AGGREGATES},
+        (epoch_us(max(latest)) - epoch_us(max(transaction_start_time))) // 86400000000 AS recency,
+        count(*) AS frequency, coalesce(sum(scaled_amount), 0) AS monetary, avg(scaled_txn_value) AS severity
+    FROM (SELECT *, max(transaction_start_time) OVER (PARTITION BY scope) AS latest FROM source) GROUP BY 1, 2"""
+
+# The default frame of an ordered window takes in all rows up to and including those that tie.
+_KNOWN_HISTORIES = """
+    SELECT DISTINCT ON (scope, customer_id) scope, customer_id,
+        coalesce(sum(amount) OVER known, 0) AS total_transaction_amount,
+        avg(amount) OVER known AS avg_transaction_amount, count(amount) OVER known AS transaction_count,
+        coalesce(stddev_samp(amount) OVER known, 0) AS std_transaction_amount,
+        (epoch_us(max(transaction_start_time) OVER (ORDER BY scope))
+            - epoch_us(max(transaction_start_time) OVER known)) // 86400000000 AS recency,
+        count(*) OVER known AS frequency, coalesce(sum(scaled_amount) OVER known, 0) AS monetary,
+        avg(scaled_txn_value) OVER known AS severity, frequency AS known_payments, recency AS known_recency
+    FROM source WINDOW known AS (PARTITION BY customer_id ORDER BY scope)"""
+
+
+def _deployed_features(source: str, keep: str, customers: str = _WHOLE_HISTORIES) -> str:
+    """The 23 features of the source's rows, with the figures that ``customers`` has for their ``scope``."""
     return f"""
         WITH source AS MATERIALIZED (
-            SELECT *, {each(_SCALED + " AS scaled_{0}", ("amount", "txn_value"))},
-                max(transaction_start_time) OVER (PARTITION BY scope) AS latest
-            FROM ({source}) p
-        ), customers AS (
-            SELECT scope, customer_id, {AMOUNT_AGGREGATES},
-                (epoch_us(max(latest)) - epoch_us(max(transaction_start_time))) // 86400000000 AS recency,
-                count(*) AS frequency, coalesce(sum(scaled_amount), 0) AS monetary, avg(scaled_txn_value) AS severity
-            FROM source GROUP BY 1, 2
+            SELECT *, {each(_SCALED + " AS scaled_{0}", ("amount", "txn_value"))} FROM ({source}) p
+        ), customers AS ({customers}
         ), scaled AS MATERIALIZED (
             SELECT * REPLACE ({each(_SCALED + " AS {0}", ROLES.numeric_features + RFMS)})
             FROM (SELECT * FROM source LEFT JOIN customers USING (scope, customer_id)) p)
@@ -104,6 +118,56 @@ EVALUATE_STORED_MODEL = f"""
         {RATES}, {auc("scores")} AS roc_auc
     FROM scores"""
 
+_STORED_MODE = "(SELECT {0} FROM payments WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
+_CLEANED_LOAD = f"""
+    SELECT * REPLACE ({each(respelled("{0}") + " AS {0}", RULES.categories)},
+            {instant(ROLES.time)} AS transaction_start_time, trunc(country_code)::BIGINT::VARCHAR AS country_code),
+        0 AS scope
+    FROM (
+        SELECT DISTINCT * EXCLUDE (unnamed_16, unnamed_17, fraud_result) REPLACE (
+            {each(f"coalesce({{0}}, {_STORED_MODE}) AS {{0}}", ("account_id", "provider_id"))},
+            coalesce(country_code, try_cast({each(_STORED_MODE, ["country_code"])} AS DOUBLE)) AS country_code,
+            coalesce(txn_value, (SELECT avg(txn_value) FROM payments)) AS txn_value,
+            coalesce(pricing_strategy, (SELECT median(pricing_strategy) FROM payments)) AS pricing_strategy)
+        FROM raw_transactions)
+    WHERE {instant(ROLES.time)} IS NOT NULL"""
+_SHOWN = """struct_pack(transaction_id, account_id, customer_id, country_code, provider_id, txn_value,
+    transaction_start_time, pricing_strategy) AS shown"""
+
+SCORE_RAW_JOB = f"""
+    SELECT shown.*, probability, prediction
+    FROM ({_scored(_deployed_features(f"SELECT *, {_SHOWN} FROM ({_CLEANED_LOAD})", "shown"), "shown")})"""
+
+_REPLAYED = "transaction_id, customer_id, fraud_result, known_payments, known_recency"
+
+BACKTEST_JOB = _scored(
+    _deployed_features("SELECT *, recorded_at AS scope FROM payments", _REPLAYED, _KNOWN_HISTORIES), _REPLAYED
+)
+
+_BINNED = "SELECT '{0}' AS feature, month, (SELECT min(bin_id) FROM model_bins WHERE feature = '{0}' AND "
+_BY_CATEGORY = f"{_BINNED} category = {respelled('p.{0}')}) AS bin FROM scaled p"
+_BY_INTERVAL = f"""{_BINNED} p.{{0}} > coalesce(lower_bound, '-inf') AND p.{{0}} <= coalesce(upper_bound, 'inf'))
+    FROM scaled p"""
+
+DRIFT_REPORT_JOB = f"""
+    WITH scaled AS MATERIALIZED (
+        SELECT * REPLACE ({each(_SCALED + " AS {0}", ROLES.numeric_features)}),
+            date_trunc('month', transaction_start_time)::DATE AS month
+        FROM ({PAYMENTS_WITH_AGGREGATES}) p
+    ), counts AS (
+        SELECT feature, month_start, bin IS NULL AS unmatched, count(*) FILTER (month = month_start) AS own,
+            count(*) FILTER (month < month_start) AS earlier
+        FROM ({stacked(_BY_CATEGORY, ROLES.categories)} UNION ALL {stacked(_BY_INTERVAL, ROLES.numeric_features)}),
+            (SELECT DISTINCT month AS month_start FROM scaled WHERE month > (SELECT min(month) FROM scaled))
+        GROUP BY feature, month_start, bin)
+    SELECT feature, month_start, sum(own)::BIGINT AS payment_count, sum(earlier)::BIGINT AS baseline_count,
+        sum(if(unmatched, own, 0))::BIGINT AS unmatched_count,
+        sum((p - q) * ln((p + 1e-9) / (q + 1e-9))) AS stability_index
+    FROM (
+        SELECT *, own / sum(own) OVER whole AS p, earlier / sum(earlier) OVER whole AS q
+        FROM counts WINDOW whole AS (PARTITION BY feature, month_start))
+    GROUP BY 1, 2"""
+
 _RECORD = "request_id, record_no, transaction_id"
 _KEPT_RECORDS = f"SELECT *, request_id AS scope FROM ({_CHECKED}) WHERE is_first AND len(bad_fields) = 0"
 

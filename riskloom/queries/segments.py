@@ -9,9 +9,10 @@ from riskloom.operators.metrics import label_counts
 from riskloom.operators.points import Points
 from riskloom.operators.scaling import fit_clipped_scaler
 from riskloom.operators.segments import Segments, customer_points
+from riskloom.plans.segmentation import segment_customers
 from riskloom.schema import RFMS, ROLES
 from riskloom.sources.tables import load_table
-from riskloom.storage import materialize
+from riskloom.storage import materialize, new_folder
 
 SEGMENT_COUNT = 4
 
@@ -32,6 +33,11 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(ROLES.customer, "payment_count", "cluster_no")
 
 
+def segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit three segments, publish them with their reports, and return the labelled customers."""
+    return segment_customers(load_table(spark, data_dir, "payments"), new_folder(spark, "segments"), segment_count=3)
+
+
 def optimal_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres and silhouette for two to ten segments, with the best number marked."""
     return segments.score_curve(spark, clustering.search_k(_points(spark, data_dir)))

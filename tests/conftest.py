@@ -9,10 +9,12 @@ from riskloom.session import start_session
 from riskloom.sources.tables import load_table
 from tests.support import data_dir
 
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="set of tables in TEST_DATA_DIR to run the queries on, such as sf0.1")
-    parser.addoption("--full-grids", action="store_true", help="also run the slow searches over the full grids")
+    parser.addoption("--full-grids", action="store_true", help="tune with ensembles of full size, which is slow")
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,28 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def unchecked_plans(spark):
+    """A function that gives the physical plans that Spark has run since it was last called."""
+    history, checked = spark._jsparkSession.sharedState().statusStore(), set()
+
+    def take():
+        executions = history.executionsList().reverseIterator()
+        while executions.hasNext() and (execution := executions.next()).executionId() not in checked:
+            checked.add(execution.executionId())
+            yield execution.physicalPlanDescription()
+
+    return take
+
+
+@pytest.fixture(autouse=True)
+def plans_scale(request):
+    """No test may run a cross join or row-by-row Python, not even before a checkpoint or write."""
+    take = request.getfixturevalue("unchecked_plans") if "spark" in request.fixturenames else list
+    yield
+    assert not {operator for plan in take() for operator in UNSCALABLE if operator in (plan or "")}
+
+
 @pytest.fixture(scope="session")
 def tables(request):
     """The folder that whole queries run on: the tables with extra nulls and repeats, if present."""
@@ -69,9 +93,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Send small inputs down the paths for large ones: sliced windows, salted joins, merged sums."""
+    """Send small inputs down the paths for large ones: sliced windows, salted joins, joined lookups."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("riskloom.operators.joins.BROADCAST_BYTES", 0)
     monkeypatch.setattr("riskloom.operators.dictionary.INLINE_ENTRIES", 0)
-    monkeypatch.setattr("riskloom.operators.blocks.COLLECTED_BYTES", 0)

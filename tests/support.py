@@ -18,10 +18,10 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def sql_result(sql: str, folder: str) -> pa.Table:
+def sql_result(sql: str, folder: str, *more_tables: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in (*TABLES, *more_tables):
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
@@ -70,6 +70,8 @@ def physical_plan(frame: DataFrame) -> str:
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
+    if isinstance(value, dict):
+        value = list(value.values())
     return tuple(map(_plain, value)) if isinstance(value, list | tuple) else value
 
 

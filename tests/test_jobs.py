@@ -1,7 +1,7 @@
 """The batch jobs, from their inputs to the files that they publish."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 import numpy as np
@@ -15,15 +15,20 @@ from riskloom.modeling.scoring import load_model
 from riskloom.modeling.splitting import IS_TEST, add_split
 from riskloom.operators.cleaning import Cleaner
 from riskloom.operators.customers import customer_rfms
+from riskloom.operators.encoding import OneHotEncoder
 from riskloom.plans import end_to_end, serving, training
 from riskloom.plans.explore import explore_raw
 from riskloom.plans.features import build_features
 from riskloom.plans.preprocess import preprocess
 from riskloom.plans.refresh import RfmsStore
 from riskloom.queries import features_sql, profiling_sql, scoring_sql, woe_sql
+from riskloom.queries.cleaning import preprocess_workbooks_job
+from riskloom.queries.features import feature_job
+from riskloom.queries.files import read_workbooks
+from riskloom.queries.scoring import train_and_serve_job
 from riskloom.schema import RFMS, ROLES, TRANSACTION, Roles
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.sinks import read_table
+from riskloom.sources.sinks import publish, read_table
 from riskloom.sources.tables import load_table, table_path
 from tests.support import assert_same_rows, assert_same_table, brute_force_auc, column, sql_result
 from tests.workbook_builder import build_workbook
@@ -68,18 +73,24 @@ def test_workbooks_are_cleaned_as_one_table(spark, raw, tmp_path, capsys):
         (tmp_path / "in" / name).write_bytes(build_workbook({"ledger": [list(TRANSACTION), *own]}))
     # A made-up damaged upload.
     (tmp_path / "in" / "c.xlsx").write_bytes(b"PK broken")
+    (tmp_path / "in" / "d.xlsx").touch()
 
     cli.main(["preprocess-workbooks", str(tmp_path / "in"), str(tmp_path / "out"), "--sheet", "ledger"])
     together = spark.createDataFrame(rows + rows[:5], raw.schema)
     expected = Cleaner.fit(together).transform(together)
     assert_same_rows(read_table(spark, tmp_path / "out" / "clean.json", expected.schema), expected)
     assert json.loads(capsys.readouterr().out)["rows_loaded"] == 205
-    (rejected,) = column(read_table(spark, tmp_path / "out" / "rejected.parquet"), "file_name")
-    assert rejected.endswith("c.xlsx")
+    rejected = column(read_table(spark, tmp_path / "out" / "rejected.parquet"), "file_name")
+    assert sorted(name.rpartition("/")[2] for name in rejected) == ["c.xlsx", "d.xlsx"]
 
 
-def test_the_modelling_table_has_the_weights_and_measures_of_the_single_steps(feature_run, small_tables):
-    table = feature_run[0].table
+def test_the_landed_workbooks_are_cleaned_like_the_rows_that_they_hold(spark, small_tables):
+    rows = read_workbooks(spark, small_tables).drop("file_id", "row_no")
+    assert_same_rows(preprocess_workbooks_job(spark, small_tables), Cleaner.fit(rows).transform(rows))
+
+
+def test_the_modelling_table_has_the_weights_and_measures_of_the_single_steps(spark, small_tables):
+    table = feature_job(spark, small_tables)
     assert len(table.columns) == 30
     weights = table.select(ROLES.key, *ROLES.woe_features, ROLES.target)
     assert_same_table(weights.toArrow(), sql_result(woe_sql.WOE_BINNING, small_tables))
@@ -120,6 +131,17 @@ def test_the_feature_job_publishes_its_side_tables_and_a_working_encoder(spark,
     assert_same_rows(again.select(*run.table.columns), run.table)
 
 
+def test_the_encoded_side_table_has_one_form_however_many_levels_there_are(spark, feature_run, payments, tmp_path):
+    copies = assign(payments, {"copy": "explode(sequence(1, 3))"})
+    varied = assign(copies, {name: f"concat({ROLES.key}, '/', copy)" for name in (ROLES.key, "product_category")})
+    build_features(varied.drop("copy"), tmp_path, replace(ROLES, categories=["channel_id"]), segment_count=2)
+    few, many = (read_table(spark, folder / "encoded_columns.parquet") for folder in (feature_run[1], tmp_path))
+    assert many.dtypes == few.dtypes
+    flags = many.first().product_category_flags
+    levels = OneHotEncoder.load(spark, tmp_path / "encoder" / "one_hot").levels
+    assert (len(flags), sum(flags)) == (levels.where("feature = 'product_category'").count(), 1) == (3000, 1)
+
+
 def test_other_column_names_give_the_same_features_and_can_be_trained_on(spark, feature_run, payments, tmp_path):
     def renamed(names):
         return f"my {names}.v2" if isinstance(names, str) else list(map(renamed, names))
@@ -128,7 +150,7 @@ def test_other_column_names_give_the_same_features_and_can_be_trained_on(spark,
     ledger = payments.toDF(*renamed(payments.columns))
     assert_same_rows(build_features(ledger, tmp_path / "features", roles).table, feature_run[0].table)
 
-    run = training.train(ledger, tmp_path / "training", roles, {TREE: {"max_depth": [2]}})
+    run = training.train(ledger, tmp_path / "training", roles, {TREE: {"max_depth": [2]}}, segment_count=3)
     assert load_model(spark, run.model_dir).score_payments(ledger).select("probability").distinct().count() > 1
 
 
@@ -177,14 +199,36 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(raw, tmp_path, monk
     assert dict(scores.dtypes)[ROLES.time] == "timestamp"
     assert_same_rows(scores.select(ROLES.key, ROLES.target), clean.select(ROLES.key, ROLES.target).dropna())
     assert scores.toPandas().groupby(ROLES.key).split_name.nunique().max() == 1
-    assert end_to_end.score_raw(raw, run.model_dir).where("probability BETWEEN 0 AND 1").count() == clean.count()
+    rescored = serving.score_raw(raw, run.model_dir, tmp_path / "later").where("probability BETWEEN 0 AND 1")
+    assert rescored.count() == Cleaner.fit(raw).transform(raw.drop(ROLES.target)).count()
     with pytest.raises(InterruptedError):
         end_to_end.raw_to_model(raw, tmp_path, grids=grids)
 
 
-def test_a_saved_scorecard_scores_requests_like_the_original(spark, tables, tmp_path):
-    ledger, requests = (load_table(spark, tables, name) for name in ("payments", "scoring_requests"))
-    scores = serving.train_and_serve(ledger, requests, tmp_path).toPandas()
+def test_an_input_that_was_replaced_at_the_same_path_starts_the_run_afresh(spark, raw, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(end_to_end, "prepare_features", stop)
+    for size in (100, 800):
+        load = publish(raw.limit(size), tmp_path / f"{size}.parquet")
+        (part,) = (tmp_path / f"{size}.parquet").glob("part-*")
+        (tmp_path / "raw.parquet").write_bytes(part.read_bytes())
+        with pytest.raises(InterruptedError):
+            end_to_end.raw_to_model(read_table(spark, tmp_path / "raw.parquet"), tmp_path / "out")
+    assert_same_rows(read_table(spark, tmp_path / "out" / "clean.parquet"), Cleaner.fit(load).transform(load))
+
+
+def test_scoring_a_raw_load_names_absent_columns_and_skips_unusable_fill_values(spark, raw, small_tables, tmp_path):
+    with pytest.raises(ValueError, match="batch_id, amount"):
+        serving.score_raw(raw.drop("amount", "batch_id"), small_tables, tmp_path)
+    ledger = small_frame(spark, [("n/a", 2.0, None)], "country_code string, txn_value double, account_id string")
+    serving.learn_fill_values(ledger, tmp_path / "fills.json")
+    assert json.loads((tmp_path / "fills.json").read_text()) == {"txn_value": 2.0}
+
+
+def test_a_saved_scorecard_scores_requests_like_the_original(spark, tables):
+    scores = train_and_serve_job(spark, tables).toPandas()
     assert list(scores.probability) == pytest.approx(list(scores.probability_before_save), abs=1e-12)
     keys = ["request_id", "record_no", ROLES.key]
     kept = sql_result(scoring_sql.SCORE_REQUESTS, tables).to_pandas()
@@ -209,14 +253,25 @@ def test_serving_fails_before_it_writes_if_there_is_no_model(spark, small_tables
     assert not list(tmp_path.iterdir())
 
 
-def test_merges_can_be_repeated_and_can_fail_halfway(spark, tmp_path):
-    def day(number):
-        return datetime(2025, 1, number, tzinfo=UTC)
+def delivery(spark, *payments):
+    """Made-up ``(customer, amount, value, day made, day recorded)``, keyed by all of these."""
+    rows = [(repr(own), *own[:3], *(datetime(2025, 1, day, tzinfo=UTC) for day in own[3:])) for own in payments]
+    columns = f"customer_id string, amount double, txn_value double, {ROLES.time} timestamp, recorded_at timestamp"
+    return small_frame(spark, rows, f"{ROLES.key} string, {columns}")
+
 
-    schema = f"customer_id string, amount double, txn_value double, {ROLES.time} timestamp, recorded_at timestamp"
-    old = small_frame(spark, [("a", 1.0, 1.0, day(5), day(5)), ("b", None, None, day(1), day(1))], schema)
-    late = [("a", 3.0, 5.0, day(2), day(8)), ("c", 2.0, 2.0, day(8), day(8)), (None, 1.0, 1.0, day(9), day(9))]
-    new = small_frame(spark, late, schema)
+def test_payments_that_arrived_no_later_than_merged_ones_count_exactly_once(spark, tmp_path):
+    old = delivery(spark, ("a", 1.0, 1.0, 5, 5))
+    new = delivery(spark, ("b", 1.0, 1.0, 5, 5), ("c", 1.0, 1.0, 4, 4), ("d", 1.0, 1.0, 6, 6))
+    store = RfmsStore(spark, tmp_path)
+    for payments in (old, new.union(new), old.union(new)):
+        store.merge(payments)
+    assert_same_rows(store.read().drop("change_kind"), customer_rfms(old.union(new)).drop("payment_count"))
+
+
+def test_merges_can_be_repeated_and_can_fail_halfway(spark, tmp_path):
+    old = delivery(spark, ("a", 1.0, 1.0, 5, 5), ("b", None, None, 1, 1))
+    new = delivery(spark, ("a", 3.0, 5.0, 2, 8), ("c", 2.0, 2.0, 8, 8), (None, 1.0, 1.0, 9, 9))
     store = RfmsStore(spark, tmp_path)
     store.merge(old)
 
@@ -229,8 +284,8 @@ def test_merges_can_be_repeated_and_can_fail_halfway(spark, tmp_path):
         ("b", 8, 1, 0.0, None, "untouched"),
         ("c", 1, 1, 2.0, 2.0, "inserted"),
     ]
-    for delivery in (new, old.union(new)):
-        store.merge(delivery)
+    for payments in (new, old.union(new)):
+        store.merge(payments)
         assert_same_rows(store.read(), expected)
 
 
@@ -244,6 +299,25 @@ def test_command_line_jobs_chain_through_csv(spark, small_tables, tmp_path):
     assert scores.where("probability BETWEEN 0 AND 1").count() == clean.count()
 
 
+def test_any_table_is_cleaned_by_its_own_rules_and_a_failed_conversion_changes_nothing(spark, tmp_path, capsys):
+    rules = {"time": None, "fills": {"n": "median"}, "categories": ["kind"], "conversions": dict.fromkeys("nm", "bigint")}
+    (tmp_path / "settings.json").write_text(json.dumps({"reader": {"delimiter": "|"}, "cleaning": rules}))
+    (tmp_path / "in.csv").write_bytes(b"kind|n|m\r\n a|1.0|1\r\n a|1.0|1\r\nb||x\r\nc|4.5|\r\nd|9|2\r\n")
+    cli.main(["clean-files", str(tmp_path / "in.csv"), str(tmp_path), "--settings", str(tmp_path / "settings.json")])
+    report = json.loads(capsys.readouterr().out)
+    assert (report["repeated_rows_removed"], report["converted"]) == (1, {"n": "bigint"})
+    expected = [("A", 1, "1"), ("B", 2, "x"), ("C", 4, None), ("D", 9, "2")]
+    assert_same_rows(read_table(spark, tmp_path / "clean.csv"), expected)
+
+
+def test_a_csv_ledger_keeps_leading_zeros_and_takes_a_number_of_segments(spark, tmp_path):
+    lines = [f"customer_id,{ROLES.time},amount,txn_value", "007,2025-01-01,1,1", "7,2025-01-02,9,9", "8,2025-01-03,8,8"]
+    (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
+    cli.main(["segment", str(tmp_path / "in.csv"), str(tmp_path), "--segments", "2"])
+    labels = read_table(spark, tmp_path / "customers.parquet").select("customer_id", "rfms_label")
+    assert_same_rows(labels, [("007", "Bad"), ("7", "Good"), ("8", "Good")])
+
+
 def test_a_misspelled_settings_section_is_refused(spark, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps({"grid": {}}))
     with pytest.raises(ValueError, match="Unknown sections .*: grid"):
