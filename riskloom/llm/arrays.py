@@ -138,3 +138,7 @@ class KeyMap:
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._values.take(self._table.find(keys))
+
+    def get(self, key: int) -> float:
+        """The value of a single key, as a Python number."""
+        return self[np.array([key])].item()

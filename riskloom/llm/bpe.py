@@ -7,6 +7,7 @@ no piece takes quadratic time. Pieces of like length merge side by side. Nothing
 
 import base64
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,8 @@ _CHUNK_BYTES = 4 << 20
 _NO_TOKEN = 2**30
 _POSITION = 2**32 - 1
 _MERGED_AT_ONCE = 1 << 16
+# For fewer pieces than this, a NumPy call per step costs more than it saves.
+_WORTH_ARRAYS = 16
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,10 @@ class BytePairEncoding:
                 filled = np.arange(width) < lengths[group, None]
                 rows = np.full(filled.shape, _NO_TOKEN)
                 rows[filled] = self.byte_ids[data[positions]]
-                ids[positions] = _merge_rows(rows, self.merges)[filled]
+                if len(rows) >= _WORTH_ARRAYS:
+                    ids[positions] = _merge_rows(rows, self.merges)[filled]
+                else:
+                    ids[positions] = np.array([_merge_row(row, self.merges) for row in rows])[filled]
         noted = np.flatnonzero(ids != _NO_TOKEN)
         return pa.ListArray.from_arrays(np.searchsorted(noted, bounds).astype(np.int32), ids[noted])
 
@@ -132,12 +138,12 @@ class _SegmentTrees:
         while size := size // 2:
             children = nodes[:, 2 * size : 4 * size]
             nodes[:, size : 2 * size] = np.minimum(children[:, ::2], children[:, 1::2])
-        self._nodes = nodes.ravel()
+        self.nodes = nodes.ravel()
         self._levels = np.arange(self._width.bit_length())[:, None]
 
     def lowest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest rank of each row, and its leftmost position."""
-        roots = self._nodes[rows * (2 * self._width) + 1]
+        roots = self.nodes[rows * (2 * self._width) + 1]
         return roots >> 32, roots & _POSITION
 
     def update(self, rows: np.ndarray, positions: np.ndarray, ranks: np.ndarray | int) -> None:
@@ -145,8 +151,8 @@ class _SegmentTrees:
         paths = rows * (2 * self._width) + ((positions + self._width) >> self._levels)
         passed = np.empty_like(paths)
         passed[0] = ranks << 32 | positions
-        passed[1:] = self._nodes.take(paths[:-1] ^ 1)
-        self._nodes[paths] = np.minimum.accumulate(passed)
+        passed[1:] = self.nodes.take(paths[:-1] ^ 1)
+        self.nodes[paths] = np.minimum.accumulate(passed)
 
 
 def _merge_rows(ids: np.ndarray, merges: KeyMap) -> np.ndarray:
@@ -168,3 +174,23 @@ def _merge_rows(ids: np.ndarray, merges: KeyMap) -> np.ndarray:
         trees.update(rows, here, merges[merged << 32 | ids[base + right]])
         trees.update(rows, left, merges[ids[base + left] << 32 | merged])
     return ids.reshape(count, width)
+
+
+def _merge_row(row: np.ndarray, merges: KeyMap) -> list[int]:
+    """:func:`_merge_rows` for a single row, such as one very long piece, on plain lists."""
+    width, ids, rank_of = len(row), row.tolist(), cache(merges.get)
+    after, before = [*range(1, width), 0], [width - 1, *range(width - 1)]
+    tree = _SegmentTrees(merges[row << 32 | np.roll(row, -1)][None]).nodes.tolist()
+    while (merged := tree[1] >> 32) != _NO_TOKEN:
+        here = tree[1] & _POSITION
+        absorbed = after[here]
+        ids[here], ids[absorbed] = merged, _NO_TOKEN
+        after[here], before[after[absorbed]] = after[absorbed], here
+        for position in (absorbed, before[here], here):
+            node, least = width + position, rank_of(ids[position] << 32 | ids[after[position]]) << 32 | position
+            while node and tree[node] != least:
+                tree[node] = least
+                if tree[node ^ 1] < least:
+                    least = tree[node ^ 1]
+                node >>= 1
+    return ids

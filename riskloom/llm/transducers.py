@@ -10,6 +10,8 @@ from typing import Protocol
 
 import numpy as np
 
+from riskloom.llm.arrays import ranges
+
 START = 0
 
 _CHUNK_SYMBOLS = 96
@@ -40,12 +42,18 @@ def _state_maps(machine: Transducer, steps: np.ndarray) -> tuple[np.ndarray, np.
 
     A machine may have millions of states, so a map covers only the start state and whatever the
     map of the chunk before it can lead to. Tokenizers soon forget where they began, which leaves
-    about two entries.
+    about two entries. In a repetitive stretch they do not, so a state that keeps turning up new
+    is tried on twice as many chunks ahead each time.
     """
     chunks = np.arange(steps.shape[1])
     entries, exits = np.full((2, len(chunks), 2), _UNKNOWN)
     used = np.zeros(len(chunks), np.int64)
-    states = np.full(len(chunks), START)
+    states, rounds = np.full(len(chunks), START), 0
+
+    def unseen(chunks: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        new = (entries.take(chunks, axis=0, mode="clip") != states[:, None]).all(axis=1) & (chunks < len(used))
+        return chunks[new], states[new]
+
     while chunks.size:
         if used[chunks].max() == entries.shape[1]:
             entries, exits = (np.hstack([side, np.full_like(side, _UNKNOWN)]) for side in (entries, exits))
@@ -55,10 +63,10 @@ def _state_maps(machine: Transducer, steps: np.ndarray) -> tuple[np.ndarray, np.
         exits[chunks, used[chunks]] = states
         used[chunks] += 1
 
-        followed = chunks + 1 < len(used)
-        chunks, states = chunks[followed] + 1, states[followed]
-        unseen = (entries[chunks] != states[:, None]).all(axis=1)
-        chunks, states = chunks[unseen], states[unseen]
+        chunks, states = unseen(chunks + 1, states)
+        ahead = np.minimum(np.diff(chunks, append=len(used)), min(2**rounds // 4 + 1, len(used)))
+        chunks, states = unseen(ranges(chunks, ahead), np.repeat(states, ahead))
+        rounds += 1
     return entries, exits
 
 

@@ -96,6 +96,20 @@ def test_long_pieces_merge_leftmost_first(encoding, true_ids, counter, true_coun
     assert list(counter.count(pa.array(LONG_PIECES))) == list(map(true_count, LONG_PIECES))
 
 
+def test_pieces_of_a_hundred_thousand_bytes_take_no_quadratic_time(encoding, counter, true_count):
+    texts = ["x" + "a" * 100_001, "abcde" * 20_000, "+" + "-" * 100_000]
+    ids = encoding.encode(pa.array(texts))
+    assert ids.value_lengths().to_pylist() == list(counter.count(pa.array(texts))) == list(map(true_count, texts))
+    assert encoding.decode(ids).to_pylist() == [text.encode() for text in texts]
+
+
+def test_many_pieces_of_another_vocabulary_merge_side_by_side():
+    chance, name = np.random.default_rng(1), "byte_bpe_multi_50k.tiktoken"
+    text = " ".join("".join(chance.choice([*"aaabeinstéя字"], size)) for size in chance.integers(1, 40, 3000))
+    (ids,) = bpe.BytePairEncoding.load(tokenizer_file(name)).encode(pa.array([text])).to_pylist()
+    assert ids == tiktoken_encoding(name).encode_ordinary(text)
+
+
 def test_counts_hold_after_the_transitions_are_forgotten(true_count, monkeypatch):
     monkeypatch.setattr("riskloom.llm.token_counts._KEPT_TRANSITIONS", 0)
     counter = default_counter()

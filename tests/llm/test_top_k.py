@@ -45,11 +45,13 @@ def test_ties_copies_and_negative_scores_over_many_shards(spark, monkeypatch, sl
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = frame(spark, [(0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (2, [-1, 0]), (None, [9, 9]), (3, None), (4, [1, None])])
+    with_nulls = [(None, [9, 9]), (3, None), (4, [1, None])]
+    rows = frame(spark, [(0, [1, 2]), (1, [3, 4]), (1, [3, 4]), (2, [-1, 0]), *with_nulls])
     assert_same_rows(top_k(rows.where("vec_id = 0"), rows), [(0, 1, 1, 11), (0, 2, 2, -1)])
     assert top_k(rows, rows.limit(0)).count() == top_k(rows.limit(0), rows).count() == 0
 
 
 def test_only_finite_embeddings_are_quantized(spark):
     rows = enumerate([[0.5, -0.001], [], None, [None], [math.nan], [1.0, -math.inf]])
-    assert_same_rows(quantize(small_frame(spark, rows, "vec_id int, embedding array<float>")), [(0, [128, -1]), (1, [])])
+    embeddings = small_frame(spark, rows, "vec_id int, embedding array<float>")
+    assert_same_rows(quantize(embeddings), [(0, [128, -1]), (1, [])])
