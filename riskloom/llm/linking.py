@@ -1,19 +1,19 @@
 """Connect the alike members of groups of any size, without listing their pairs.
 
-A group is dealt into blocks that fit a task, and its smallest member joins every block. Members
-that reach it form the core, and need no comparing with each other; a group of copies is all core
-and costs linear time. Then each block of the rest meets every other block, so no link is missed.
-Tasks hand back one link per member, never pairs.
+A group is dealt into blocks that fit a task, and one leader joins every block. Members that reach
+it form the core, and need no comparing with each other; a group of copies is all core and costs
+linear time. Then each block of the rest meets every other block, so no link is missed. Tasks hand
+back one link per member, never pairs.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import aggregate, assign
+from riskloom.functions.frames import aggregate, assign, project
 from riskloom.llm.arrays import run_starts
 from riskloom.llm.corpus import map_batches
 from riskloom.storage import materialize
@@ -22,6 +22,11 @@ from riskloom.storage import materialize
 type Likeness = Callable[[int, np.ndarray], np.ndarray]
 
 _CARRIED = ("grp", "doc_id", "weight", "leader", "blocks")
+_CONNECTED = ", ".join([*(f"{name} bigint" for name in (*_CARRIED, "root", "reached")), "in_core boolean"])
+_AROUND_LEADER = (
+    "transform(if(doc_id = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks))), "
+    "b -> xxhash64(grp, b))"
+)
 
 
 def spanning_links(
@@ -34,48 +39,58 @@ def spanning_links(
     which is one or two blocks.
     """
 
-    def connect(tiles: DataFrame) -> DataFrame:
-        rows = tiles.select(*_CARRIED, "root", "tile").join(payloads, "doc_id")
+    def connect(members: DataFrame, tiles: str) -> DataFrame:
+        rows = project(members, [*_CARRIED, "root"], {"tile": f"explode({tiles})"}).join(payloads, "doc_id")
         ordered = rows.repartition("tile").sortWithinPartitions("tile", "root")
-        schema = ", ".join(f"{name} bigint" for name in (*_CARRIED, "root"))
-        return materialize(map_batches(ordered, lambda batches: _connect_tiles(batches, likeness), schema))
+        return materialize(map_batches(ordered, lambda batches: _connect_tiles(batches, likeness), _CONNECTED))
 
-    placed = members.join(materialize(_groups(members, block_weight)), "grp")
-    own = "if(doc_id = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
-    first = connect(assign(placed, {"root": "doc_id", "tile": f"explode(transform({own}, b -> xxhash64(grp, b)))"}))
+    placed = assign(members.join(materialize(_groups(members, block_weight)), "grp"), {"root": "doc_id"})
+    links = latest = connect(placed, _AROUND_LEADER)
+    unfinished = _unfinished(latest, block_weight)
 
-    links = first.select("doc_id", "root")
-    divided = first.where("blocks > 1 AND doc_id != leader")
-    rest = materialize(aggregate(divided.where("root != leader"), ["grp"], {"open": _blocks(block_weight)}))
-    if rest.isEmpty():
-        return links
-    # The rest is dealt into the first `open` blocks. Those meet all blocks; the core's meet only those.
-    block = "if(root = leader, open + pmod(xxhash64(doc_id), blocks), pmod(xxhash64(doc_id), open))"
-    partners = "sequence(0L, if(root = leader, open, open + blocks) - 1)"
-    tiles = f"explode(transform({partners}, b -> xxhash64(grp, least(b, block), greatest(b, block))))"
-    second = connect(assign(assign(divided.join(rest, "grp"), {"block": block}), {"tile": tiles}))
-    return links.union(second.select("doc_id", "root"))
+    # The smallest member leads at first. Where that leaves much over, the best connected one takes its place.
+    misled = unfinished.where("open > 1 AND NOT hub.leads").selectExpr("grp", "hub.doc_id AS leader")
+    if not misled.isEmpty():
+        again = connect(latest.drop("leader").join(misled, "grp").dropDuplicates(["grp", "doc_id"]), _AROUND_LEADER)
+        links, latest = links.union(again), latest.join(misled, "grp", "left_anti").union(again)
+        unfinished = _unfinished(latest, block_weight)
 
-
-def _blocks(block_weight: int) -> str:
-    return f"least(ceil(sum(weight) / {block_weight}), count(*))"
+    if not unfinished.isEmpty():
+        # The rest is dealt into the first `open` blocks. Those meet all blocks; the core's meet only those.
+        block = "if(in_core, open + pmod(xxhash64(doc_id), blocks), pmod(xxhash64(doc_id), open))"
+        partners = "sequence(0L, if(in_core, open, open + blocks) - 1)"
+        meetings = f"transform({partners}, b -> xxhash64(grp, least(b, block), greatest(b, block)))"
+        followers = latest.where("doc_id != leader").join(unfinished, "grp")
+        links = links.union(connect(assign(followers, {"block": block}), meetings))
+    return links.select("doc_id", "root")
 
 
 def _groups(members: DataFrame, block_weight: int) -> DataFrame:
     """The groups of several members. Of those with the same members, one is enough."""
-    figures = {"size": "count(*)", "leader": "min(doc_id)", "blocks": _blocks(block_weight)}
+    blocks = f"least(ceil(sum(weight) / {block_weight}), count(*))"
+    figures = {"size": "count(*)", "leader": "min(doc_id)", "blocks": blocks}
     figures |= {"members_xor": "bit_xor(xxhash64(doc_id))", "members_sum": "sum(hash(doc_id))"}
     groups = aggregate(members, ["grp"], figures).where("size > 1")
     return aggregate(groups, figures, {"grp": "min(grp)"}).select("grp", "leader", "blocks")
 
 
+def _unfinished(connected: DataFrame, block_weight: int) -> DataFrame:
+    """The divided groups with members outside the core: the ``open`` blocks that those fill, and a ``hub``."""
+    figures = {
+        "open": f"least(ceil(sum(if(in_core, 0, weight)) / {block_weight}), count_if(NOT in_core))",
+        "hub": "max(struct(reached, doc_id = leader AS leads, doc_id))",
+    }
+    return materialize(aggregate(connected.where("blocks > 1"), ["grp"], figures).where("open > 0"))
+
+
 def _connect_tiles(batches: Iterable[pa.RecordBatch], likeness: Callable[[pa.RecordBatch], Likeness]) -> Iterator[dict]:
     for rows in _whole_tiles(batches):
-        roots = rows["root"].to_numpy().copy()
-        for first, end in pairwise([*run_starts(rows["tile"].to_numpy()), len(rows)]):
-            if roots[first] != roots[end - 1]:
-                _spread_roots(roots[first:end], likeness(rows.slice(first, end - first)))
-        yield {name: rows[name] for name in _CARRIED} | {"root": roots}
+        roots, reached, in_core = rows["root"].to_numpy().copy(), np.zeros(len(rows), int), np.zeros(len(rows), bool)
+        leads = rows["doc_id"].to_numpy() == rows["leader"].to_numpy()
+        for tile in starmap(slice, pairwise([*run_starts(rows["tile"].to_numpy()), len(rows)])):
+            reached[tile] = _spread_roots(roots[tile], likeness(rows[tile]))
+            in_core[tile] = leads[tile].any() and roots[tile] == roots[tile][leads[tile].argmax()]
+        yield {name: rows[name] for name in _CARRIED} | {"root": roots, "reached": reached, "in_core": in_core}
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,18 +106,19 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _spread_roots(roots: np.ndarray, alike: Likeness) -> None:
-    """Give each row the smallest of the ascending roots that it can reach.
+def _spread_roots(roots: np.ndarray, alike: Likeness) -> np.ndarray:
+    """Give each row the smallest of the ascending roots that it can reach, and count the rows that each brought in.
 
     Rows with equal roots are already connected. A row is compared only with those not yet reached.
     """
-    waiting = np.arange(len(roots))
+    waiting, brought_in = np.arange(len(roots)), np.zeros(len(roots), int)
     while len(waiting) > 1:
         root = roots[waiting[0]]
         reached = roots[waiting] == root
         frontier, waiting = waiting[reached].tolist(), waiting[~reached]
         while frontier and waiting.size:
-            reached = alike(frontier.pop(), waiting)
-            roots[waiting[reached]] = root
+            reached = alike(row := frontier.pop(), waiting)
+            roots[waiting[reached]], brought_in[row] = root, np.count_nonzero(reached)
             frontier += waiting[reached].tolist()
             waiting = waiting[~reached]
+    return brought_in

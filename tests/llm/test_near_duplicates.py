@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.functions.frames import small_frame
+from riskloom.functions.frames import assign, small_frame
 from riskloom.llm import queries
 from riskloom.llm.components import connected_components
+from riskloom.llm.linking import spanning_links
 from riskloom.llm.near_duplicates import Similarity, find_near_duplicates
 from tests.llm.support import documents, words_of
 from tests.support import assert_same_rows
@@ -41,7 +42,6 @@ def test_the_report_equals_comparing_all_pairs(spark, tables, corpus):
 def test_no_link_is_lost_in_groups_that_take_many_blocks(spark, as_if_large, configure, monkeypatch):
     monkeypatch.setattr("riskloom.llm.near_duplicates.BLOCK_DOCUMENTS", 12)
     monkeypatch.setattr("riskloom.llm.near_duplicates.BLOCK_SHINGLES", 2400)
-    monkeypatch.setattr("riskloom.llm.corpus.BROADCAST_KEYS", 0)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     configure("spark.sql.shuffle.partitions", "3")
     chance = random.Random(1)
@@ -63,6 +63,18 @@ def test_no_link_is_lost_in_groups_that_take_many_blocks(spark, as_if_large, con
     assert_same_rows(found, all_pairs_groups(dict(enumerate(texts)), 2))
 
 
+@pytest.mark.parametrize("place", ["if(id = 0, 10, 0)", "if(id = 777, 0, 1)"], ids=["outsider", "centre"])
+def test_a_huge_group_costs_linear_work_whichever_member_is_smallest(spark, place):
+    def near_the_origin(tile):
+        places = tile["place"].to_numpy()
+        return lambda one, others: places[one] + places[others] < 2
+
+    rows = assign(spark.range(0, 2000, 1, 2), {"doc_id": "id", "grp": "id div 2000", "weight": "1L", "place": place})
+    links = spanning_links(rows.drop("place"), rows.select("doc_id", "place"), near_the_origin, block_weight=20)
+    assert links.count() < 4 * 2000
+    assert connected_components(links).count() == rows.where("place < 2").count() - 1
+
+
 def test_odd_rows_are_all_reported(odd, nothing):
     found = find_near_duplicates(odd).selectExpr("doc_id", "n_shingles > 0", "component_id", "kept")
     alone = [(doc_id, doc_id > 5, doc_id, True) for doc_id in (3, 4, 5, 6, 7, 8, 8)]
