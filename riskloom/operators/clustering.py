@@ -1,5 +1,6 @@
 """Weighted k-means by MLlib, the choice of k, and Lloyd's rounds from given centres, which MLlib lacks."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from riskloom.operators.points import Points, nearest_centre
 from riskloom.operators.silhouettes import SILHOUETTE_ERROR, silhouette_totals
 from riskloom.schema import SEED
 
+log = logging.getLogger(__name__)
+
 CLUSTER_COUNTS = range(2, 11)
 MAX_ITERATIONS = 300
 
@@ -98,8 +101,10 @@ def _fit(points: Points, k: int, seed: int) -> Clustering:
         solver = KMeans(k=k, weightCol="weight", seed=seed, maxIter=MAX_ITERATIONS, tol=_SETTLED_SHIFT, initSteps=steps)
         found = refine(points, np.array(solver.fit(rows).clusterCenters()), _SETTLED_SHARE)
         if np.count_nonzero(found.counts) == k:
-            return found
-    raise ArithmeticError(f"The points are too close together to be parted into {k} clusters")
+            break
+    else:
+        log.warning("Some of %d clusters stay empty, as the points differ only by rounding", k)
+    return found
 
 
 def _assign(points: Points, centres: np.ndarray, earlier: np.ndarray | None = None) -> tuple[Clustering, float]:

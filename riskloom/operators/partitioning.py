@@ -20,7 +20,8 @@ def spread(frame: DataFrame, keys: Sequence[str] = (), source: DataFrame | None
 
 
 def _leaves_cores_idle(source: DataFrame, cores: int) -> bool:
-    if not 0 < len(source.inputFiles()) <= cores / 2:
+    # The names stay in the JVM, where Spark holds them anyway.
+    if not 0 < len(source._jdf.inputFiles()) <= cores / 2:
         return False
     splits = source.selectExpr("spark_partition_id() AS split")
     # A split of a Parquet file is empty unless a row group lies in it. Counting them reads no column.

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import storage
 from riskloom.concurrency import concurrently
-from riskloom.functions.frames import aggregate, assign, project
+from riskloom.functions.frames import aggregate, assign, project, small_frame
 from riskloom.functions.sql import case, literal
 from riskloom.functions.text import matches
 from riskloom.schema import ANY_TEXT, SHEET_TRANSACTION, TRANSACTION, ddl
 from riskloom.sources import json_files, workbooks
 from riskloom.sources.conll import TOKEN_COLUMNS, read_conll
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import body_lines, folder_lines, parse_lines
 from riskloom.sources.files import HIDDEN, LOST, Parsed, read_folder
 from riskloom.sources.sinks import publish, read_csv_table, table_extension, write_table
 
@@ -41,10 +41,8 @@ class ReaderOptions:
     multi_line: bool = True
 
     def parse(self, files: DataFrame, file_format: str) -> Parsed:
-        """Read a frame of files of one format; without a schema, as transactions."""
+        """Read a frame of JSON, workbook or CoNLL files; without a schema, as transactions."""
         match file_format:
-            case "csv":
-                return read_csv(files, self.schema or TRANSACTION, self.delimiter)
             case "json":
                 return json_files.read_json(files, self.schema or TRANSACTION)
             case "xlsx":
@@ -80,7 +78,8 @@ def load_any_table(
         schema = options.schema and ddl(options.schema)
         return read_csv_table(spark, paths, schema, options.delimiter, options.text_columns, options.multi_line)
 
-    files = reduce(DataFrame.union, (read_folder(spark, path, extension) for path in paths))
+    files = reduce(DataFrame.union, (read_folder(spark, path) for path in paths))
+    files = files.where("NOT endswith(file_name, '/_SUCCESS')")
     files = files.withColumnsRenamed({"file_id": "_file_id", "file_name": "_file_name"})
     if extension != "conll" and not options.schema:
         found = json_files.infer_schema(files) if extension == "json" else workbooks.infer_schema(files, options.sheet)
@@ -103,9 +102,8 @@ def load_landing_area(
     occurring = {tuple(found) for found in listing.select("path", "file_format").distinct().collect()}
 
     def load(file_format: str) -> DataFrame:
-        # Only sources that have the format are read. Without any, an empty table replaces the last run's.
-        sources = [_open(spark, path, file_format) for path in paths if (path, file_format) in occurring]
-        return _load_format(sources or [_open(spark, paths[0]).limit(0)], file_format, output_dir, options)
+        parsed = _parse(spark, [path for path in paths if (path, file_format) in occurring], file_format, options)
+        return _store(parsed, file_format, output_dir)
 
     judged = _ledger(listing.drop("path"), concurrently(spark, [partial(load, name) for name in FORMATS]))
     ledger = publish(judged, storage.join(output_dir, "files.parquet"))
@@ -130,10 +128,25 @@ def _listing(spark: SparkSession, path: str) -> DataFrame:
     return project(_open(spark, path), [*_FILE_KEY, "file_name", "file_format"], known)
 
 
-def _load_format(sources: Sequence[DataFrame], file_format: str, output_dir: str, options: ReaderOptions) -> DataFrame:
+def _parse(spark: SparkSession, paths: Sequence[str], file_format: str, options: ReaderOptions) -> Parsed:
+    """The files of one format at all paths. A large CSV file in a folder is split among tasks."""
+
+    def read(path: str) -> DataFrame:
+        if file_format == "csv" and not path.endswith(_TABLE_SUFFIX):
+            lines = assign(folder_lines(spark, path, file_format), {"source_table": literal(path)})
+            return project(lines, [*_FILE_KEY, "line"])
+        files = project(_open(spark, path, file_format), _FILE_KEY, {"body": "binary(body)"})
+        return body_lines(files) if file_format == "csv" else files
+
+    content = "line string" if file_format == "csv" else "body binary"
+    sources = list(map(read, paths)) or [small_frame(spark, [], f"source_table string, file_id bigint, {content}")]
+    if file_format == "csv":
+        return parse_lines(reduce(DataFrame.union, sources), options.schema or TRANSACTION, options.delimiter)
+    return options.parse(reduce(DataFrame.union, sources), file_format)
+
+
+def _store(parsed: Parsed, file_format: str, output_dir: str) -> DataFrame:
     """Write one format's rows; return each file's record count, and the reason if it was rejected."""
-    files = (project(source, _FILE_KEY, {"body": "binary(body)"}) for source in sources)
-    parsed = options.parse(reduce(DataFrame.union, files), file_format)
     rejects_lines = "line" in parsed.reject_columns
     parsed = quarantine(parsed, output_dir, f"{file_format}_bad_lines") if rejects_lines else parsed.staged()
     write_table(parsed.rows, storage.join(output_dir, f"{file_format}_rows.parquet"))

@@ -13,7 +13,7 @@ from riskloom.functions.sql import case, ident, literal, rows
 from riskloom.functions.text import matches
 from riskloom.operators.partitioning import spread
 from riskloom.schema import TRANSACTION, ddl
-from riskloom.sources.files import SCANNED_FILE, Parsed, add_file_id, body_text, file_columns
+from riskloom.sources.files import SCANNED_FILE, Parsed, add_file_id, body_text, file_columns, folder_options
 from riskloom.sources.tables import FILES_PER_BATCH
 from riskloom.storage import materialize
 
@@ -23,7 +23,6 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 _SPELLINGS = {"double": DECIMAL_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN}
 _PARSER_FIELD_LIMIT = 20_000
 _CR, _CRLF, _LF = literal("\r"), literal("\r\n"), literal("\n")
-_LINES = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def body_lines(files: DataFrame) -> DataFrame:
@@ -31,14 +30,15 @@ def body_lines(files: DataFrame) -> DataFrame:
     return _numbered_lines(files).where("line_no > 0 AND line != ''").drop("line_no")
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str, extension: str | None = None) -> DataFrame:
     """``file_id, file_name, line`` of every data line below a path. Files may have any size."""
-    return _data_lines(spark.read.text(str(path), **_LINES))
+    return _data_lines(spark.read.text(str(path), lineSep="\n", **folder_options(extension)))
 
 
 def stream_folder_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """:func:`folder_lines` as a stream that takes a bounded number of new files at a time."""
-    return _data_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(str(path), **_LINES))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _data_lines(reader.text(str(path), lineSep="\n", **folder_options()))
 
 
 def parse_lines(lines: DataFrame, schema: Mapping[str, str] = TRANSACTION, delimiter: str = ",") -> Parsed:

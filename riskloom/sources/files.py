@@ -49,10 +49,7 @@ def read_folder(spark: SparkSession, path: str, extension: str | None = None, ma
     Spark's scan passes over some files, which are added from a listing: those of length zero, and
     with a null body those that are :data:`HIDDEN` from it. ``mark_hidden`` adds a column that says so.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if extension:
-        any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension)
-        reader = reader.option("pathGlobFilter", f"*.{any_case}")
+    reader = spark.read.format("binaryFile").options(**folder_options(extension))
     scanned = project(reader.load(str(path)), [], {"file_name": SCANNED_FILE, "body": "content", "hidden": "false"})
     passed_over = [
         (uri.replace(":///", ":/"), None if _HIDDEN_PATH.search(below) else b"")
@@ -64,6 +61,12 @@ def read_folder(spark: SparkSession, path: str, extension: str | None = None, ma
     return files if mark_hidden else files.drop("hidden")
 
 
+def folder_options(extension: str | None = None) -> dict:
+    """Reader options for all files below a folder, or for those with an extension in either case."""
+    any_case = "".join(f"[{letter.lower()}{letter.upper()}]" for letter in extension or "")
+    return {"recursiveFileLookup": True, "pathGlobFilter": f"*.{any_case}" if extension else "*"}
+
+
 def add_file_id(frame: DataFrame) -> DataFrame:
     """Unescape the URI in ``file_name``, and put its hash in front as the file's id."""
     named = assign(frame, {"file_name": "url_decode(replace(file_name, '+', '%2B'))"})

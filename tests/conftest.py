@@ -26,6 +26,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        # These two only make thousands of tiny jobs cheaper.
+        "spark.broadcast.blockSize": "128k",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = start_session("riskloom tests", settings)
     session.sparkContext.setLogLevel("OFF")

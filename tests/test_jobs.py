@@ -300,7 +300,8 @@ def test_command_line_jobs_chain_through_csv(spark, small_tables, tmp_path):
 
 
 def test_any_table_is_cleaned_by_its_own_rules_and_a_failed_conversion_changes_nothing(spark, tmp_path, capsys):
-    rules = {"time": None, "fills": {"n": "median"}, "categories": ["kind"], "conversions": dict.fromkeys("nm", "bigint")}
+    conversions = {"n": "bigint", "m": "bigint"}
+    rules = {"time": None, "fills": {"n": "median"}, "categories": ["kind"], "conversions": conversions}
     (tmp_path / "settings.json").write_text(json.dumps({"reader": {"delimiter": "|"}, "cleaning": rules}))
     (tmp_path / "in.csv").write_bytes(b"kind|n|m\r\n a|1.0|1\r\n a|1.0|1\r\nb||x\r\nc|4.5|\r\nd|9|2\r\n")
     cli.main(["clean-files", str(tmp_path / "in.csv"), str(tmp_path), "--settings", str(tmp_path / "settings.json")])

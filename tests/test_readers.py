@@ -82,7 +82,8 @@ def test_transactions_survive_each_json_layout(spark, raw):
     ids=["records", "columns"],
 )
 def test_a_json_file_of_140_megabytes_loads(spark, body):
-    files = spark.range(1, 2, 1, 1).selectExpr("id AS file_id", "explode(array(repeat('x', int(id) * 1000000))) AS long")
+    megabyte = once("repeat('x', int(id) * 1000000)")
+    files = spark.range(1, 2, 1, 1).selectExpr("id AS file_id", f"{megabyte} AS long")
     assert column(read_json(files.selectExpr("file_id", f"{once(body)} AS body"), FIELDS).rows, "id") == ["a"] * 70
 
 
@@ -286,8 +287,7 @@ def test_files_of_any_columns_load_alike_in_each_format(spark, tmp_path):
 def test_token_columns_can_have_any_names(spark, tmp_path):
     names = ("my words", "tags")
     notes = small_frame(spark, [(["a", "b"], ["X", "O"])], "`my words` array<string>, tags array<string>")
-    write_table(notes, tmp_path / "written.conll", conll_columns=names)
-    (tmp_path / "t.conll").write_bytes(b"".join(part.read_bytes() for part in tmp_path.glob("written.conll/part-*")))
+    write_table(notes, tmp_path / "t.conll", conll_columns=names)
     loaded = load_any_table(spark, [tmp_path / "t.conll"], tmp_path / "out", ReaderOptions(conll_columns=names))
     assert loaded.dtypes == notes.dtypes
     assert_same_rows(loaded, notes)
