@@ -125,7 +125,7 @@ class KneserNeyModel:
 
         longest = stage(count_keys(trusted, lambda column: grams.longest(grams.tokenize(column)[0])), "n-grams")
         counts = stage(_adjusted_counts(longest, order), "adjusted-counts")
-        return cls(grams, _entries(counts, _discounts(counts, order)))
+        return cls(grams, stage(_entries(counts, _discounts(counts, order)), "n-gram-model"))
 
     def perplexity(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``n_words`` and ``perplexity`` for every input row, repeated or not.
@@ -183,6 +183,7 @@ def _entries(counts: DataFrame, discounts: list[Sequence[float]]) -> DataFrame:
     discount = f"{literal(discounts)}[size - 1][int(least(n, 3)) - 1]"
     discounted = assign(counts, {"context": f"shiftright(key, {TOKEN_BITS})", "discount": discount})
     total = "sum(n) OVER (PARTITION BY context)"
-    shares = project(discounted, ["key"], {"share": f"(n - discount) / {total}", "backoff": "1D"})
-    contexts = aggregate(discounted, ["context"], {"share": "0D", "backoff": "sum(discount) / sum(n)"})
-    return aggregate(shares.union(contexts), ["key"], {"share": "float(max(share))", "backoff": "float(min(backoff))"})
+    shares = project(discounted, ["key", "n"], {"share": f"(n - discount) / {total}", "backoff": "1D"})
+    contexts = aggregate(discounted, ["context"], {"n": "sum(n)", "share": "0D", "backoff": "sum(discount) / sum(n)"})
+    merged = {"uses": "max(n)", "share": "float(max(share))", "backoff": "float(min(backoff))"}
+    return aggregate(shares.union(contexts), ["key"], merged)

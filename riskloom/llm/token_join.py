@@ -2,7 +2,8 @@
 
 One row per token would shuffle many times the size of the corpus, and pile the commonest words
 onto single tasks. Instead, tasks pack documents into blocks of compressed tokens. A block asks for
-each key once, which also bounds any key's share of the join, and then meets its answers again.
+each key once, which also bounds any key's share of the join, and then meets its answers again. A
+fixed number of the commonest entries, which every block would ask for, are broadcast instead.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -10,16 +11,18 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from riskloom.functions.frames import assign
+from riskloom.functions.frames import aggregate, assign
 from riskloom.llm.arrays import factorize
 from riskloom.llm.corpus import Columns, map_batches, map_texts, texts
 from riskloom.storage import materialize
 
 BLOCK_TOKENS = 3_000_000
+COMMON_ENTRIES = 250_000
 
 _BLOCK = "lengths array<int>, vocabulary array<bigint>, tokens binary"
 
@@ -34,7 +37,7 @@ class TokenScorer(Protocol):
         """The different keys of the table that these tokens need."""
 
     def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: pa.Table) -> Columns:
-        """Columns with one value per text. ``entries`` are the rows that the table has for the keys."""
+        """Columns with one value per text. ``entries`` include all that the table has for the keys."""
 
 
 def join_tokens(
@@ -42,28 +45,44 @@ def join_tokens(
 ) -> DataFrame:
     """One row per input row: the kept columns, then the ``added`` ones that the scorer measures.
 
-    ``table`` has one row per ``key``. Blocks are stored before they are used, so their numbers hold
-    when a task is retried.
+    ``table`` is stored, and has one row per ``key`` with the ``uses`` of that key and the columns for
+    the scorer. Blocks are stored before they are used, so their numbers hold when a task is retried.
     """
     kept = texts(documents, keep).drop("text").schema.toNullable()
     schema = StructType([*kept, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
+    is_common = _commonest(table)
+    common = documents.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow())
 
     def ask(batches):
         for block in _one_by_one(batches):
-            keys = scorer.keys(_unpack(block)[0])
+            keys = pa.array(scorer.keys(_unpack(block)[0]))
+            keys = keys.filter(pc.invert(pc.is_in(keys, common.value["key"])))
             yield {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
 
-    def finish(block, entries):
+    def finish(block, answers):
         rows = block["rows"][0].values
+        entries = pa.concat_tables([common.value, answers.drop_columns("block")], promote_options="default")
         columns = {name: rows.field(name) for name in keep} | dict(scorer.measure(*_unpack(block), entries))
         return pa.Table.from_pydict(columns, arrow_schema)
 
     block_schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(kept))
     packed = map_texts(documents, lambda slices: _pack(slices, scorer), block_schema, keep)
     blocks = materialize(assign(packed, {"block": "monotonically_increasing_id()"}))
-    answers = map_batches(blocks.drop("rows"), ask, "block bigint, key bigint").join(table, "key")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    asked = map_batches(blocks.drop("rows"), ask, "block bigint, key bigint")
+    answered = asked.join(table.where(f"NOT ({is_common})").drop("uses"), "key")
+    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+
+
+def _commonest(table: DataFrame) -> str:
+    """A condition on ``uses`` that at most :data:`COMMON_ENTRIES` rows meet, from a logarithmic histogram."""
+    level = "floor(8 * log2(uses))"
+    histogram = aggregate(assign(table, {"level": level}), ["level"], {"entries": "count(*)"}).collect()
+    entries = 0
+    for found in sorted(histogram, reverse=True):
+        if (entries := entries + found.entries) > COMMON_ENTRIES:
+            return f"{level} > {found.level}"
+    return "true"
 
 
 def _pack(slices: Iterable[pa.RecordBatch], scorer: TokenScorer) -> Iterator[Columns]:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import measure, project
+from riskloom.functions.frames import assign, measure, project
 from riskloom.functions.sql import literal
 from riskloom.llm.arrays import KeyMap, bounds_of, distinct, group_sums
 from riskloom.llm.corpus import Columns, count_keys
@@ -37,7 +37,8 @@ class UnigramModel:
 
         The score sums ``log10((count + 1) / (tokens + types + 1))``. A null or empty text is just its end.
         """
-        sums = join_tokens(documents, self.counts, _Scorer(), "n_tokens bigint, n_known bigint, logs double", keep)
+        table = assign(self.counts, {"uses": "n"})
+        sums = join_tokens(documents, table, _Scorer(), "n_tokens bigint, n_known bigint, logs double", keep)
         score = f"logs - n_tokens * log10({literal(self.tokens + self.types + 1)})"
         return project(sums, [*keep, "n_tokens", "n_known"], {"score": score})
 

@@ -7,6 +7,13 @@ from tests.llm.support import odd_documents
 from tests.support import rows_of
 
 
+@pytest.fixture
+def as_if_large(as_if_large, monkeypatch):
+    """Also join what would be broadcast: lists of documents, and all but a few entries of a model."""
+    monkeypatch.setattr("riskloom.llm.corpus.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("riskloom.llm.token_join.COMMON_ENTRIES", 50)
+
+
 @pytest.fixture(scope="session")
 def odd(spark):
     return odd_documents(spark).coalesce(2)
