@@ -64,7 +64,8 @@ class Run:
     def read(self, path: str) -> DataFrame:
         """A table of transactions. In CSV, ids stay text even if they look like numbers."""
         ids = [self.roles.key, self.roles.customer, *(name for name in SHEET_TRANSACTION if name.endswith("_id"))]
-        return read_table(self.spark, path, None, self.reader.delimiter, [*ids, *self.reader.text_columns])
+        options = {"text_columns": [*ids, *self.reader.text_columns], "multi_line": self.reader.multi_line}
+        return read_table(self.spark, path, delimiter=self.reader.delimiter, **options)
 
     @cached_property
     def table(self) -> DataFrame:

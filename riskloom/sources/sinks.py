@@ -57,16 +57,12 @@ def write_report(lines: DataFrame, path: str) -> None:
 
 
 def read_table(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    delimiter: str = ",",
-    text_columns: Collection[str] = (),
+    spark: SparkSession, path: str, schema: StructType | str | None = None, delimiter: str = ",", **csv_options
 ) -> DataFrame:
-    """Read CSV, JSON Lines or Parquet by its extension. Without a schema, types are inferred."""
+    """Read JSON Lines, Parquet or, as :func:`read_csv_table` does, CSV. Without a schema, types are inferred."""
     name, options = _FORMATS[table_extension(path, _FORMATS.keys() - {"conll"})]
     if name == "csv":
-        return read_csv_table(spark, [path], schema, delimiter, text_columns)
+        return read_csv_table(spark, [path], schema, delimiter, **csv_options)
     return spark.read.load(str(path), format=name, schema=schema, **options)
 
 
