@@ -2,7 +2,8 @@
 
 Frequent words stand for themselves and the others for their shape, such as "capitalized, ends in a
 comma", so perplexity tells how a text is written and not what it is about. A word that repeats the
-one before it stands for the length of the run so far, or a stuck text would look fluent.
+one before it stands for the length of the run so far, or a stuck text would look fluent. A
+word of hundreds of bytes goes on for several tokens, so that a blob weighs by its size.
 """
 
 import string
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import literal
-from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, ranges
+from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, owners
 from riskloom.llm.corpus import Columns, count_keys
 from riskloom.llm.token_join import join_tokens
 from riskloom.llm.words import Words
@@ -23,13 +24,14 @@ from riskloom.storage import stage
 
 # An n-gram's key is its tokens side by side. No token is 0, so keys of different orders differ.
 TOKEN_BITS = 15
-BEGIN, END = 1, 2
+BEGIN, END, GOES_ON = 1, 2, 3
 
 _MAX_ORDER = 63 // TOKEN_BITS
-_FIRST_REPEAT, _REPEATS = 3, 32
+_FIRST_REPEAT, _REPEATS = 4, 32
 _FIRST_SHAPE, _SHAPES = _FIRST_REPEAT + _REPEATS, 1 << 11
 _FIRST_WORD = _FIRST_SHAPE + _SHAPES
 _LONG_WORD = 24
+_BYTES_PER_TOKEN = 256
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate discounts.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -62,11 +64,12 @@ class Grams:
         repeats = _repeats(hashes, words.bounds)
         spelled = np.maximum(known, _FIRST_SHAPE + _shapes(words))
 
-        lengths = words.counts + self.order
+        places = bounds_of(1 + words.lengths // _BYTES_PER_TOKEN)
+        lengths = np.diff(places[words.bounds]) + self.order
         bounds = bounds_of(lengths)
-        tokens = np.full(bounds[-1], BEGIN, np.int16)
-        tokens[bounds[1:] - 1] = END
-        tokens[ranges(bounds[:-1] + self.order - 1, words.counts)] = np.where(
+        tokens = np.full(bounds[-1], GOES_ON, np.int16)
+        tokens[bounds[:-1, None] + np.arange(self.order - 1)], tokens[bounds[1:] - 1] = BEGIN, END
+        tokens[places[:-1] + (owners(words.counts) + 1) * self.order - 1] = np.where(
             repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _REPEATS) - 1, spelled
         )
         return tokens, lengths
@@ -104,7 +107,8 @@ class Grams:
         surprises = -np.log(self.probabilities(grams, entries))
         predicted = lengths - self.order + 1
         totals = group_sums(surprises[places], bounds_of(predicted))
-        return {"n_words": predicted - 1, "perplexity": np.exp(totals / predicted)}
+        words = group_sums(tokens > GOES_ON, bounds_of(lengths), np.int64)
+        return {"n_words": words, "perplexity": np.exp(totals / predicted)}
 
 
 @dataclass(frozen=True)

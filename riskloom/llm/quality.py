@@ -17,6 +17,9 @@ from riskloom.storage import materialize, stage
 # One trusted text in four sets the thresholds. Going by the text keeps copies on one side.
 _CALIBRATES = "pmod(xxhash64(string(text)), 4) = 0"
 _CELLS_PER_OCTAVE = 64
+# Every text is forgiven the 8 nats of one rare word. Otherwise chance would put very short texts over the
+# threshold, and very short trusted ones would raise it.
+_FORGIVEN = "perplexity * exp(-8 / (n_words + 1))"
 
 
 def classify_quality(
@@ -24,10 +27,11 @@ def classify_quality(
 ) -> DataFrame:
     """``(doc_id, text_hash, lang, n_words, perplexity, threshold, kept)`` for every input row, repeated or not.
 
-    A document is kept if it has words and its perplexity is at most ``margin`` times the ``quantile``
-    for its ``lang``. Quantiles come from a histogram of all held-out trusted documents, to about 1%.
-    A null language, or one with fewer than ``min_examples`` of them, gets the quantile over all
-    languages. Without any the threshold is null, and only texts that are null or blank are rejected.
+    A document is kept if it has words and its perplexity, but for one rare word, is at most
+    ``margin`` times the ``quantile`` for its ``lang``. Quantiles come from a histogram of all
+    held-out trusted documents, to about 1%. A null language, or one with fewer than ``min_examples``
+    of them, gets the quantile over all languages. Without any the threshold is null, and only texts
+    that are null or blank are rejected.
     """
     model = KneserNeyModel.fit(trusted.where(f"NOT {_CALIBRATES}"))
     both = _marked(documents, "false").union(_marked(trusted.where(_CALIBRATES), "true"))
@@ -38,7 +42,7 @@ def classify_quality(
     own = limits.where(f"NOT pooled AND lang IS NOT NULL AND examples >= {int(min_examples)}")
     judged = attach(scored.where("NOT calibrates").drop("calibrates"), own.select("lang", "threshold"), ["lang"])
     judged = assign(judged, {"threshold": f"coalesce(threshold, {literal(overall)})"})
-    return assign(judged, {"kept": "n_words > 0 AND coalesce(perplexity <= threshold, true)"})
+    return assign(judged, {"kept": f"n_words > 0 AND coalesce({_FORGIVEN} <= threshold, true)"})
 
 
 def remove_low_quality(documents: DataFrame, trusted: DataFrame, **settings: float) -> DataFrame:
@@ -53,7 +57,7 @@ def _marked(documents: DataFrame, calibrates: str) -> DataFrame:
 
 def _limits(examples: DataFrame, quantile: float, margin: float) -> DataFrame:
     """A threshold and its number of examples for each language, and once ``pooled`` over all."""
-    cell = f"ceil({_CELLS_PER_OCTAVE} * log2(perplexity))"
+    cell = f"ceil({_CELLS_PER_OCTAVE} * log2({_FORGIVEN}))"
     twice = assign(examples, {"cell": cell, "pooled": "explode(array(false, true))"})
     running = assign(
         aggregate(assign(twice, {"lang": "if(pooled, NULL, lang)"}), ["pooled", "lang", "cell"], {"n": "count(*)"}),

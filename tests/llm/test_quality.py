@@ -88,3 +88,4 @@ def test_the_report_agrees_with_the_labels(spark, tables, corpus):
     labelled = report[report.n_words > 0].merge(load_corpus_table(spark, tables, "labels").toPandas())
     kept = labelled.groupby("quality").kept.mean()
     assert kept[1] > 0.995 and kept[0] < 0.05
+    assert labelled[(labelled.quality == 1) & (labelled.n_words < 10)].kept.all()
