@@ -9,7 +9,8 @@ import pyarrow as pa
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
-_TALLY_KEYS = 1_500_000
+_TALLY_KEYS = 750_000
+_FOUND_AT_ONCE = 1 << 18
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
@@ -132,12 +133,16 @@ class KeyMap:
     """A fixed map from 64-bit keys to values, with a default, that is indexed by whole arrays."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self._table = KeyTable(2 * len(keys) + 8192)
+        self._table = KeyTable(len(keys) + 32_768)
         self._values = np.full(self._table.size, default, values.dtype)
         self._values[self._table.add(keys)[0]] = values
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values.take(self._table.find(keys))
+        values = np.empty(len(keys), self._values.dtype)
+        for first in range(0, len(keys), _FOUND_AT_ONCE):
+            some = slice(first, first + _FOUND_AT_ONCE)
+            values[some] = self._values.take(self._table.find(keys[some]))
+        return values
 
     def get(self, key: int) -> float:
         """The value of a single key, as a Python number."""

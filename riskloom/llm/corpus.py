@@ -58,6 +58,8 @@ def map_batches(
     def run(batches):
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        # Workers outlive tasks, and NumPy cannot use what Arrow's pool keeps.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, struct)
 
