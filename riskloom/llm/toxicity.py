@@ -25,6 +25,10 @@ from riskloom.storage import materialize
 _STEM_BYTES = range(5, 9)
 _FEATURE_BITS = 44
 _FEATURE = (1 << _FEATURE_BITS) - 1
+# A feature is a term, which is a word or a stem, and a last bit that says whether it has to recur. A long text
+# holds almost any term by chance. One that is used twice, and once in so many words, is what the text is about.
+_RECURRING, _TERM = 1, _FEATURE - 1
+_RECURS_WITHIN = 300
 # The G statistics that chance exceeds once in three thousand and once in two hundred features. The lower
 # bar counts if no feature clears the higher, so that a handful of examples still teaches something.
 _SIGNIFICANT, _SUGGESTIVE = 12.9, 7.9
@@ -39,7 +43,7 @@ _DROPOUT = 0.7
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the presence of some words and word stems."""
+    """A linear classifier over whether some words and word stems occur, and whether they recur."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -67,10 +71,10 @@ class ToxicityModel:
 
         A text without any feature, such as a null or empty one, scores about 0.05.
         """
-        numbers, weights = _numbering(self.features), self.weights
+        vocabulary, weights = _Vocabulary(self.features), self.weights
 
         def describe(column):
-            rows, found = _present(column, numbers)
+            rows, found = vocabulary.present(column)
             return {"score": _scores(rows, weights[found], len(column))}
 
         return annotate(documents, describe, "score double")
@@ -81,34 +85,43 @@ def _sample(documents: DataFrame, size: int) -> DataFrame:
     return materialize(drawn.repartition(drawn.sparkSession.sparkContext.defaultParallelism, "text").distinct())
 
 
-def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Each occurrence of a word or of the stem of a longer word: its row, and its key."""
-    words = Words.of(column, ALPHANUMERIC)
     rows, keys = [owners(words.counts)], [words.hashes()]
     beginnings = windows(words.data)[words.starts]
     for length in _STEM_BYTES:
         longer = np.flatnonzero(words.lengths > length)
         rows.append(rows[0][longer])
         keys.append(mix(beginnings[longer] & LOW_BYTES[length]))
-    return np.concatenate(rows), np.concatenate(keys) & _FEATURE
+    return np.concatenate(rows), np.concatenate(keys) & _TERM
 
 
-def _once_per_text(column: pa.Array) -> np.ndarray:
-    rows, keys = _features(column)
-    return distinct(rows << _FEATURE_BITS | keys) & _FEATURE
+def _features(column: pa.Array, wanted_terms: KeyMap | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a row and a feature, in order: one for each term, and one more if it recurs."""
+    words = Words.of(column, ALPHANUMERIC)
+    rows, keys = _terms(words)
+    if wanted_terms is not None:
+        wanted = np.flatnonzero(wanted_terms[keys] >= 0)
+        rows, keys = rows[wanted], keys[wanted]
+    pairs, uses = np.unique(rows << _FEATURE_BITS | keys, return_counts=True)
+    recurs = (uses > 1) & (uses * _RECURS_WITHIN >= words.counts[pairs >> _FEATURE_BITS])
+    pairs = np.insert(pairs, np.flatnonzero(recurs) + 1, pairs[recurs] | _RECURRING)
+    return pairs >> _FEATURE_BITS, pairs & _FEATURE
 
 
-def _numbering(features: np.ndarray) -> KeyMap:
-    return KeyMap(features, np.arange(len(features)), -1)
+class _Vocabulary:
+    """The chosen features, numbered in the order given."""
 
+    def __init__(self, features: np.ndarray) -> None:
+        terms = distinct(features & _TERM)
+        self._terms = KeyMap(terms, np.arange(len(terms)), -1)
+        self._numbers = KeyMap(features, np.arange(len(features)), -1)
 
-def _present(column: pa.Array, numbers: KeyMap) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a row and the number of a chosen feature, in order."""
-    rows, keys = _features(column)
-    found = numbers[keys]
-    chosen = np.flatnonzero(found >= 0)
-    pairs = distinct(rows[chosen] << 32 | found[chosen])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    def present(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The different pairs of a row and the number of a feature that it has, by row."""
+        rows, keys = _features(column, self._terms)
+        found = self._numbers[keys]
+        return rows[found >= 0], found[found >= 0]
 
 
 def _scores(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -117,7 +130,7 @@ def _scores(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
 
 def _telling_features(samples: list[DataFrame], sizes: list[int], prior: float, limit: int) -> list[int]:
     """The most significant of the features whose documents are, by Bayes' rule, more often toxic than not."""
-    toxic, unlabelled = (count_keys(sample, _once_per_text) for sample in samples)
+    toxic, unlabelled = (count_keys(sample, lambda column: _features(column)[1]) for sample in samples)
     both = toxic.selectExpr("key", "n AS a", "0L AS b").union(unlabelled.selectExpr("key", "0L", "n"))
     counts = aggregate(both, ["key"], {"a": "sum(a)", "b": "sum(b)"})
     mostly_toxic = counts.where(f"a / {sizes[0]} * {literal(min(2.0 * prior, 1.0))} > b / {sizes[1]}")
@@ -138,10 +151,10 @@ class _Examples:
 
     @classmethod
     def of(cls, sample: DataFrame, features: np.ndarray) -> "_Examples":
-        numbers = _numbering(features)
+        vocabulary = _Vocabulary(features)
 
         def describe(column):
-            rows, found = _present(column, numbers)
+            rows, found = vocabulary.present(column)
             bounds = np.searchsorted(rows, np.arange(len(column) + 1)).astype(np.int32)
             return {"found": pa.ListArray.from_arrays(bounds, found)}
 

@@ -35,6 +35,15 @@ def test_unseen_texts_and_unseen_forms_of_an_insult_are_judged_rightly(spark, mo
     assert list(np.flatnonzero(scores >= 0.7)) == [*range(0, 101, 5)]
 
 
+def test_a_word_that_harmless_texts_mention_counts_only_where_it_recurs(spark):
+    mentions = [3, 1, 1, 1, 1]
+    mixed = documents(spark, [prose(seed, 60) + " zorb" * mentions[seed % 5] for seed in range(1000)]).coalesce(2)
+    fitted = ToxicityModel.fit(mixed.where("doc_id % 5 = 0 AND doc_id < 400"), mixed, 0.2)
+    texts = [prose(2000, 60) + " zorb zorb", prose(2000, 60) + " zorb", prose(2000, 5000) + " zorb zorb"]
+    scores = column(fitted.score(documents(spark, texts)).orderBy("doc_id"), "score")
+    assert [score >= 0.7 for score in scores] == [True, False, False]
+
+
 def test_the_fit_does_not_depend_on_the_layout(model, unlabelled):
     shuffled = unlabelled.repartition(3)
     again = ToxicityModel.fit(shuffled.where("doc_id % 5 = 0 AND doc_id < 400"), shuffled, 0.2, max_examples=1000)
