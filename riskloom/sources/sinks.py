@@ -109,4 +109,4 @@ def table_extension(path: str, known: Collection[str]) -> str:
 
 
 def _is_free_or_table(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, path) or all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(spark, path))
+    return all(name.startswith(_OUTPUT_PREFIXES) for name in storage.children(spark, path))

@@ -70,6 +70,15 @@ def test_a_write_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "mine.csv").read_text() == "kept"
 
 
+def test_a_write_spares_a_finished_table_that_other_files_were_put_into(spark, tmp_path):
+    table = tmp_path / "table.parquet"
+    write_table(spark.range(1), table)
+    (table / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), table)
+    assert (table / "notes.txt").read_text() == "kept"
+
+
 @pytest.mark.parametrize("name", ["table.xml", "csv", "table.csv.bak"])
 def test_an_unknown_extension_is_refused(spark, tmp_path, name):
     with pytest.raises(ValueError, match="Unsupported extension"):
