@@ -81,8 +81,9 @@ class ToxicityModel:
 
 
 def _sample(documents: DataFrame, size: int) -> DataFrame:
-    drawn = bounded_sample(texts(documents), "doc_id", size).select("text")
-    return materialize(drawn.repartition(drawn.sparkSession.sparkContext.defaultParallelism, "text").distinct())
+    """The different texts of a bounded sample. Copies collapse before they are shuffled."""
+    drawn = bounded_sample(texts(documents), "doc_id", size).select("text").distinct()
+    return materialize(drawn.repartition(drawn.sparkSession.sparkContext.defaultParallelism, "text"))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
