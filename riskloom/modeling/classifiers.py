@@ -85,7 +85,7 @@ def score_side_by_side(classifiers: Mapping[int, Classifier], inputs: DataFrame,
 def save_classifier(spark: SparkSession, folder: str, classifier: Classifier) -> None:
     """Write a classifier as JSON, and MLlib's trees in their own format beside it."""
     if isinstance(classifier, TreeClassifier):
-        classifier.model.write().overwrite().save(storage.join(folder, "trees"))
+        storage.write_folder(spark, storage.join(folder, "trees"), classifier.model.save)
         document = {"kind": type(classifier.model).__name__, "features": list(classifier.features)}
     else:
         document = {"kind": type(classifier).__name__, **asdict(classifier)}

@@ -38,8 +38,8 @@ def write_table(
 ) -> None:
     """Write CSV, JSON Lines, Parquet or token-and-label text, replacing an earlier table.
 
-    A path that holds anything but an earlier table is refused, so that a mistyped argument cannot
-    wipe out other files.
+    That one is kept as :func:`storage.write_folder` describes. A path that holds anything but an
+    earlier table is refused, so that a mistyped argument cannot displace other files.
     """
     extension = table_extension(path, _FORMATS)
     if not _is_free_or_table(frame.sparkSession, path):
@@ -48,7 +48,8 @@ def write_table(
         # The text writer adds the block's last line feed itself.
         frame = add_blocks(frame, conll_columns).selectExpr("left(block, length(block) - 1)")
     name, options = _FORMATS[extension]
-    frame.write.save(str(path), format=name, mode="overwrite", sep=delimiter, lineSep="\n", **options)
+    writer = frame.write.format(name).options(sep=delimiter, lineSep="\n", **options)
+    storage.write_folder(frame.sparkSession, path, writer.save)
 
 
 def write_report(lines: DataFrame, path: str) -> None:

@@ -3,10 +3,14 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark and most other readers skip a folder whose name begins with an underscore.
+REPLACED_FOLDER = "_replaced"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -84,6 +88,30 @@ def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int]]:
         yield uri, uri.partition(root)[2] or uri[uri.rindex("/") :], status.getLen()
 
 
+def write_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` create the folder at a path. One that is already there is replaced, but not deleted.
+
+    The earlier folder stays in place until the new one is complete, so ``write`` may read it and a
+    failed write leaves it usable. It is then kept under :data:`REPLACED_FOLDER` beside the path.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        write(str(path))
+        return
+    parent = file_system.makeQualified(location).getParent().toString()
+    attempt = join(parent, REPLACED_FOLDER, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    earlier = join(attempt, location.getName())
+    write(incoming := f"{earlier}.incoming")
+    _rename(spark, path, earlier)
+    _rename(spark, incoming, path)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has itself written in this run."""
     file_system, location = _locate(spark, folder)

@@ -129,6 +129,15 @@ def test_a_reloaded_classifier_scores_the_same(spark, rows, tmp_path, model_name
     assert_same_rows(classifiers.predict(loaded, rows), classifiers.predict(fitted, rows), tolerance=0)
 
 
+def test_saving_trees_again_replaces_them_and_deletes_nothing(spark, rows, tmp_path):
+    classifiers.save_classifier(spark, str(tmp_path), fit_classifier(rows, TREE, {"max_depth": 1}))
+    (tmp_path / "trees" / "remarks.txt").write_text("approved")
+    later = fit_classifier(rows, TREE, {"max_depth": 2})
+    classifiers.save_classifier(spark, str(tmp_path), later)
+    assert classifiers.load_classifier(spark, str(tmp_path)).model.numNodes == later.model.numNodes > 3
+    assert [kept.read_text() for kept in tmp_path.rglob("remarks.txt")] == ["approved"]
+
+
 def test_rows_of_one_class_give_a_model_that_predicts_it(rows):
     model = fit_classifier(rows.where("fraud_result = 1"), FOREST)
     assert set(column(classifiers.predict(model, rows), "prediction")) == {1}

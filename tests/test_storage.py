@@ -63,6 +63,23 @@ def test_a_write_replaces_the_earlier_table(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path / "t.csv"), [(0,), (1,)])
 
 
+def test_a_replaced_table_is_kept_and_may_feed_its_successor(spark, tmp_path):
+    path = tmp_path / "two words" / "numbers.parquet"
+    write_table(spark.range(3), path)
+    write_table(read_table(spark, path).selectExpr("id + 10 AS id"), path)
+    (earlier,) = (path.parent / storage.REPLACED_FOLDER).glob("*/*")
+    assert_same_rows(read_table(spark, path), [(10,), (11,), (12,)])
+    assert_same_rows(read_table(spark, earlier), [(0,), (1,), (2,)])
+
+
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    path = tmp_path / "numbers.parquet"
+    write_table(spark.range(2), path)
+    with pytest.raises(Exception, match="out of order"):
+        write_table(spark.range(2).selectExpr("if(id < 1, id, raise_error('out of order')) AS id"), path)
+    assert_same_rows(read_table(spark, path), [(0,), (1,)])
+
+
 def test_a_write_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "mine.csv").write_text("kept")
     with pytest.raises(FileExistsError):
