@@ -9,14 +9,15 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate
+from riskloom.operators.joins import attach
 from riskloom.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(doc_id, root)`` for each node that is linked to a smaller one; ``root`` is the smallest reachable.
 
-    ``links`` has the same columns, with ``root <= doc_id``. Minima are partial aggregates, and both
-    sides of each join are read from checkpoints, so adaptive execution can split a hub's rows.
+    ``links`` has the same columns, with ``root <= doc_id``. Minima are partial aggregates, and joins
+    are broadcast or salted, so a hub's links never meet in one task.
     """
     links, steps = links.select("doc_id", "root").where("root < doc_id"), cycle([_small_star, _large_star])
     while True:
@@ -32,11 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    joined = links.join(nodes.withColumnRenamed("node", "root"), "root", "left")
+    joined = attach(links, nodes.withColumnRenamed("node", "root"), ["root"])
     return joined.selectExpr("doc_id", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours to its smallest one."""
-    joined = links.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    joined = attach(links, nodes.withColumnRenamed("node", "doc_id"), ["doc_id"])
     return joined.selectExpr("if(least < root, root, doc_id) AS doc_id", "coalesce(least, root) AS root")

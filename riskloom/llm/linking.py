@@ -3,7 +3,7 @@
 A group is dealt into blocks that fit a task, and one leader joins every block. Members that reach
 it form the core, and need no comparing with each other; a group of copies is all core and costs
 linear time. Then each block of the rest meets every other block, so no link is missed. Tasks hand
-back one link per member, never pairs.
+back one link per member, never pairs. Joins on the group are salted unless they can be broadcast.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.llm.arrays import run_starts
 from riskloom.llm.corpus import map_batches
+from riskloom.operators.joins import attach
 from riskloom.storage import materialize
 
 # Given one row of a tile and some others, which of the others are alike to it.
@@ -44,15 +45,17 @@ def spanning_links(
         ordered = rows.repartition("tile").sortWithinPartitions("tile", "root")
         return materialize(map_batches(ordered, lambda batches: _connect_tiles(batches, likeness), _CONNECTED))
 
-    placed = assign(members.join(materialize(_groups(members, block_weight)), "grp"), {"root": "doc_id"})
-    links = latest = connect(placed, _AROUND_LEADER)
+    placed = attach(members, materialize(_groups(members, block_weight)), ["grp"], fact_count="size")
+    links = latest = connect(assign(placed.where("leader IS NOT NULL"), {"root": "doc_id"}), _AROUND_LEADER)
     unfinished = _unfinished(latest, block_weight)
 
     # The smallest member leads at first. Where that leaves much over, the best connected one takes its place.
-    misled = unfinished.where("open > 1 AND NOT hub.leads").selectExpr("grp", "hub.doc_id AS leader")
+    misled = unfinished.where("open > 1 AND NOT hub.leads").selectExpr("grp", "hub.doc_id AS successor")
     if not misled.isEmpty():
-        again = connect(latest.drop("leader").join(misled, "grp").dropDuplicates(["grp", "doc_id"]), _AROUND_LEADER)
-        links, latest = links.union(again), latest.join(misled, "grp", "left_anti").union(again)
+        marked = attach(latest, misled, ["grp"])
+        regrouped = assign(marked.where("successor IS NOT NULL"), {"leader": "successor"})
+        again = connect(regrouped.dropDuplicates(["grp", "doc_id"]), _AROUND_LEADER)
+        links, latest = links.union(again), marked.where("successor IS NULL").drop("successor").union(again)
         unfinished = _unfinished(latest, block_weight)
 
     if not unfinished.isEmpty():
@@ -60,7 +63,7 @@ def spanning_links(
         block = "if(in_core, open + pmod(xxhash64(doc_id), blocks), pmod(xxhash64(doc_id), open))"
         partners = "sequence(0L, if(in_core, open, open + blocks) - 1)"
         meetings = f"transform({partners}, b -> xxhash64(grp, least(b, block), greatest(b, block)))"
-        followers = latest.where("doc_id != leader").join(unfinished, "grp")
+        followers = attach(latest.where("doc_id != leader"), unfinished.drop("hub"), ["grp"]).where("open > 0")
         links = links.union(connect(assign(followers, {"block": block}), meetings))
     return links.select("doc_id", "root")
 
@@ -71,7 +74,7 @@ def _groups(members: DataFrame, block_weight: int) -> DataFrame:
     figures = {"size": "count(*)", "leader": "min(doc_id)", "blocks": blocks}
     figures |= {"members_xor": "bit_xor(xxhash64(doc_id))", "members_sum": "sum(hash(doc_id))"}
     groups = aggregate(members, ["grp"], figures).where("size > 1")
-    return aggregate(groups, figures, {"grp": "min(grp)"}).select("grp", "leader", "blocks")
+    return aggregate(groups, figures, {"grp": "min(grp)"}).select("grp", "size", "leader", "blocks")
 
 
 def _unfinished(connected: DataFrame, block_weight: int) -> DataFrame:

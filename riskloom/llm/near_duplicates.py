@@ -27,6 +27,7 @@ from riskloom.llm.components import connected_components
 from riskloom.llm.corpus import IDENTITY, Columns, among, annotate, texts, with_ids, without
 from riskloom.llm.linking import Likeness, spanning_links
 from riskloom.llm.words import Words, binary_array, text_bytes
+from riskloom.operators.joins import attach
 from riskloom.storage import materialize, stage
 
 BLOCK_DOCUMENTS = 1000
@@ -160,12 +161,13 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     sets = aggregate(linkable, _SET, {"root": "min(doc_id)", "copies": "count(*)"})
     repeated = materialize(sets.where("copies > 1"))
-    copies = materialize(linkable.select(*_SET, "doc_id").join(repeated, list(_SET)).where("doc_id != root"))
+    in_sets = attach(linkable.select(*_SET, "doc_id"), repeated, _SET, fact_count="copies", salt_by=["doc_id"])
+    copies = materialize(in_sets.where("doc_id != root").select("doc_id", "set_hash", "root"))
     representatives = linkable.join(copies, ["doc_id", "set_hash"], "left_anti").distinct()
 
     confirmed = _confirmed_links(documents, stage(representatives, "representatives"), similarity)
     roots = connected_components(copies.select("doc_id", "root").union(confirmed))
-    joined = signed.select(*IDENTITY, "n_shingles").join(roots, "doc_id", "left")
+    joined = attach(signed.select(*IDENTITY, "n_shingles"), roots, ["doc_id"])
     grouped = project(joined, [*IDENTITY, "n_shingles"], {"component_id": "coalesce(root, doc_id)"})
     return assign(grouped, {"kept": "doc_id <=> component_id"})
 
