@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign
 from riskloom.llm.arrays import KeyTable, bounds_of, distinct, group_sums, mix
 from riskloom.llm.corpus import Columns, annotate, count_keys, map_batches
+from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.words import LOW_BYTES, Words, text_bytes, windows
 from riskloom.storage import stage
 
@@ -73,6 +74,16 @@ class ContextMixer:
         parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
         return cls(counters, parameters)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder, for :meth:`load`."""
+        save_arrays(spark, folder, counters=self.counters.value, parameters=self.parameters)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ContextMixer":
+        """A saved model, which gives the same results as the fitted one."""
+        arrays = load_arrays(spark, folder)
+        return cls(spark.sparkContext.broadcast(arrays["counters"]), arrays["parameters"])
+
     def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``score`` (a log10 probability) and ``bits_per_byte`` for every input row.
 

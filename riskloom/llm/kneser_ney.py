@@ -12,20 +12,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import literal
 from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, owners
 from riskloom.llm.corpus import Columns, count_keys
+from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.token_join import join_tokens
 from riskloom.llm.words import Words
-from riskloom.storage import stage
+from riskloom.sources.sinks import read_table, write_table
+from riskloom.storage import join, stage
 
 # An n-gram's key is its tokens side by side. No token is 0, so keys of different orders differ.
 TOKEN_BITS = 15
 BEGIN, END, GOES_ON = 1, 2, 3
 
+_ENTRIES_TABLE = "entries.parquet"
 _MAX_ORDER = 63 // TOKEN_BITS
 _FIRST_REPEAT, _REPEATS = 4, 32
 _FIRST_SHAPE, _SHAPES = _FIRST_REPEAT + _REPEATS, 1 << 11
@@ -131,6 +134,17 @@ class KneserNeyModel:
         counts = stage(_adjusted_counts(longest, order), "adjusted-counts")
         return cls(grams, stage(_entries(counts, _discounts(counts, order)), "n-gram-model"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder, for :meth:`load`."""
+        write_table(self.table, join(folder, _ENTRIES_TABLE))
+        save_arrays(spark, folder, order=np.array(self.grams.order), words=self.grams.words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
+        """A saved model, which gives the same results as the fitted one."""
+        arrays = load_arrays(spark, folder)
+        return cls(Grams(int(arrays["order"]), arrays["words"]), read_table(spark, join(folder, _ENTRIES_TABLE)))
+
     def perplexity(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``n_words`` and ``perplexity`` for every input row, repeated or not.
 

@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign, collect_bounded
 from riskloom.llm.arrays import bounds_of, group_sums, mix, owners, ranges, run_starts
 from riskloom.llm.corpus import Columns, annotate, map_texts
+from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.words import CODE_POINTS, all_characters, binary_array, code_points, find_runs, text_bytes
 
 UNDETERMINED = "und"
@@ -80,6 +81,16 @@ class LanguageIdentifier:
             np.log((words + 1) / (words + 1).sum()).astype(np.float32),
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder, for :meth:`load`."""
+        save_arrays(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """A saved model, which gives the same results as the fitted one."""
+        arrays = load_arrays(spark, folder)
+        return cls(**arrays | {"languages": arrays["languages"].tolist()})
+
     def identify(self, documents: DataFrame, switch_penalty: float = 10.0) -> DataFrame:
         """``(doc_id, lang_pred, score, spans)`` for every input row, repeated or not.
 

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign
 from riskloom.functions.sql import literal
 from riskloom.llm.arrays import KeyMap, distinct, mix, owners
 from riskloom.llm.corpus import annotate, count_keys, texts
+from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.words import ALPHANUMERIC, LOW_BYTES, Words, windows
 from riskloom.operators.sampling import bounded_sample
 from riskloom.schema import SEED
@@ -66,6 +67,15 @@ class ToxicityModel:
             return cls(features, np.zeros(0))
         return cls(features, _minimize_risk(*(_Examples.of(sample, features) for sample in samples), prior))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder, for :meth:`load`."""
+        save_arrays(spark, folder, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """A saved model, which gives the same results as the fitted one."""
+        return cls(**load_arrays(spark, folder))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, score)`` for every input row, repeated or not, from 0 to 1.
 
