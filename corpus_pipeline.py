@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever those are cal
 any row: empty input gives empty output.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import assign
@@ -14,7 +16,9 @@ from riskloom.llm.near_duplicates import Similarity, remove_near_duplicates
 from riskloom.llm.quality import remove_low_quality
 from riskloom.llm.secrets import redact_secrets
 from riskloom.llm.tables import default_encoding, load_corpus_table, trusted_documents
-from riskloom.storage import stage
+from riskloom.session import start_session
+from riskloom.sources.sinks import publish
+from riskloom.storage import join, save_document, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def publish_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each result as ``<stage>.parquet`` in the output folder.
+
+    Returns the rows of the input and after each stage, which are also written to ``rows.json``.
+    """
+    docs = load_corpus_table(spark, sf_dir, "documents")
+    rows = {"documents": docs.count()}
+    for name, apply in STAGES:
+        docs = publish(apply(spark, docs, sf_dir), join(output_dir, f"{name}.parquet"))
+        rows[name] = docs.count()
+    save_document(spark, join(output_dir, "rows.json"), rows)
+    return rows
+
+
+def main() -> None:
+    """Run :func:`publish_stages` on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    with start_session("corpus pipeline") as spark:
+        for name, count in publish_stages(spark, arguments.data_dir, arguments.output_dir).items():
+            print(f"{name}: {count} rows")
+
+
+if __name__ == "__main__":
+    main()
