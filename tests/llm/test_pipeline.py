@@ -1,5 +1,7 @@
 """Each stage acts on planted cases and survives odd rows. The credentials are made up."""
 
+import json
+
 import pyarrow as pa
 import pytest
 
@@ -56,3 +58,11 @@ def test_planted_cases_are_caught_and_clean_documents_pass(spark, small_tables,
     survivors = {doc_id: text for doc_id, text in zip(ids, decoded, strict=True) if doc_id in planted}
     assert survivors == {1000: first, 1005: f"{fourth} [SECRET]"}
     assert len(ids) > 0.6 * given["documents"].count()
+
+
+def test_published_stages_feed_each_other_and_are_counted(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2::2])
+    rows = corpus_pipeline.publish_stages(spark, small_tables, str(tmp_path))
+    assert rows["documents"] > rows["decontamination"] == rows["bpe"]
+    assert spark.read.parquet(str(tmp_path / "bpe.parquet")).where("size(token_ids) = n_tokens").count() == rows["bpe"]
+    assert json.loads((tmp_path / "rows.json").read_text()) == rows
