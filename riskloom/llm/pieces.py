@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from riskloom.llm.arrays import bounds_of
 from riskloom.llm.transducers import transduce
 from riskloom.llm.words import all_characters, binary_array, code_points, text_bytes
 
@@ -29,24 +30,31 @@ _SYMBOLS = 2 * _NEW_TEXT
 def split_pieces(texts: pa.Array) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The pieces of all texts in order, and the bounds of each text among them."""
     data, bounds = text_bytes(texts)
-    characters = _character_bounds(data)
+    cuts, begins = _cuts(texts), _begins_character(data)
+    # Flags per byte take an eighth of the memory that offsets per character would.
+    begins[begins.copy()] = cuts
+    starts = np.flatnonzero(begins)
+    return binary_array(data, starts), np.searchsorted(starts, bounds)
+
+
+def _cuts(texts: pa.Array) -> np.ndarray:
+    """Whether there is a cut before each character of all texts, and after the last."""
     symbols = np.append(_classes()[code_points(texts)], np.uint8(_Class.SYMBOL))
-    symbols[np.searchsorted(characters, bounds)] |= _NEW_TEXT
+    symbols[bounds_of(pc.utf8_length(texts).to_numpy())] |= _NEW_TEXT
     emitted = transduce(_splitter(), symbols)
     cuts = (emitted & _CUT_HERE).astype(bool)
     cuts[:-1] |= emitted[1:] >= _CUT_BEFORE_PREVIOUS
-    starts = characters.compress(cuts)
-    return binary_array(data, starts), np.searchsorted(starts, bounds)
+    return cuts
 
 
-def _character_bounds(data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append((data & 0xC0) != 0x80, True))
+def _begins_character(data: np.ndarray) -> np.ndarray:
+    return np.append((data & 0xC0) != 0x80, True)
 
 
 @cache
 def _classes() -> np.ndarray:
     data = np.frombuffer(all_characters().encode(), np.uint8)
-    characters = binary_array(data, _character_bounds(data)).cast(pa.large_string())
+    characters = binary_array(data, np.flatnonzero(_begins_character(data))).cast(pa.large_string())
     classes = np.full(len(characters), _Class.SYMBOL, np.uint8)
     tests = {_Class.LETTER: pc.utf8_is_alpha, _Class.NUMBER: pc.utf8_is_numeric, _Class.BLANK: pc.utf8_is_space}
     for kind, test in tests.items():
