@@ -1,13 +1,14 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), kept as a table.
 
-Frequent words stand for themselves and the others for their shape, such as "capitalized, ends in a
-comma", so perplexity tells how a text is written and not what it is about. A word that repeats the
-one before it stands for the length of the run so far, or a stuck text would look fluent. A
-word of hundreds of bytes goes on for several tokens, so that a blob weighs by its size.
+Every trusted word stands for itself, and an unseen one gets only what backing off leaves for a single
+word. The same table holds a second model over the shapes of the words, such as "capitalized, ends in
+a comma", which sees broken sentences even among rare words. Where a word or a phrase comes again and
+again, the number of rounds so far is the shape, or a stuck text would look fluent. A word of hundreds
+of bytes goes on for several tokens, so that a blob weighs by its size.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,23 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, assign, project
 from riskloom.functions.sql import literal
-from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, owners
-from riskloom.llm.corpus import Columns, count_keys
+from riskloom.llm.arrays import KeyMap, bounds_of, distinct, group_sums, mix, owners
+from riskloom.llm.corpus import Columns, map_texts
 from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.token_join import join_tokens
 from riskloom.llm.words import Words
 from riskloom.sources.sinks import read_table, write_table
 from riskloom.storage import join, stage
 
-# An n-gram's key is its tokens side by side. No token is 0, so keys of different orders differ.
-TOKEN_BITS = 15
+# A token is the hash of a word above its shape. The key of an n-gram is that of its context, rotated by
+# the width of a shape, XOR its last token.
+SHAPE_BITS = 13
 BEGIN, END, GOES_ON = 1, 2, 3
+# The keys of the empty context, which keep the two models apart.
+WORDS, SHAPES = 0, 0x243F6A8885A308D3
 
 _ENTRIES_TABLE = "entries.parquet"
-_MAX_ORDER = 63 // TOKEN_BITS
+_MAX_ORDER = 63 // SHAPE_BITS
 _FIRST_REPEAT, _REPEATS = 4, 32
-_FIRST_SHAPE, _SHAPES = _FIRST_REPEAT + _REPEATS, 1 << 11
-_FIRST_WORD = _FIRST_SHAPE + _SHAPES
+_FIRST_SHAPE = _FIRST_REPEAT + _REPEATS
+_SHAPE_TYPES = _FIRST_SHAPE + (1 << 11) - END
+_MASKS = {WORDS: -1, SHAPES: (1 << SHAPE_BITS) - 1}
+_SCORED_AT_ONCE = 1 << 18
+_PHRASE_WORDS = 4
 _LONG_WORD = 24
 _BYTES_PER_TOKEN = 256
 # For counts of 1, 2 and more, where too few n-grams were seen to estimate discounts.
@@ -52,110 +59,143 @@ class Grams:
     """Turns texts into tokens and n-gram keys, and interpolates the entries of those keys."""
 
     order: int
-    words: np.ndarray
+    word_types: int = 0
 
-    @property
-    def token_types(self) -> int:
-        """How many different tokens can be predicted."""
-        return _FIRST_WORD + len(self.words) - END
+    def token_types(self, root: int) -> int:
+        """How many different tokens can be predicted. One of the words is the unseen word."""
+        return self.word_types + 1 if root == WORDS else _SHAPE_TYPES
 
     def tokenize(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text as ``order - 1`` begin marks, its words and an end mark."""
         words = Words.of(column, lower_case=False)
         hashes = words.hashes()
-        known = KeyMap(self.words, _FIRST_WORD + np.arange(len(self.words)), 0)[hashes]
-        repeats = _repeats(hashes, words.bounds)
-        spelled = np.maximum(known, _FIRST_SHAPE + _shapes(words))
+        repeats = np.maximum(_repeats(hashes, words.bounds), _loops(hashes, words.bounds))
+        shapes = np.where(repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _REPEATS) - 1, _FIRST_SHAPE + _shapes(words))
 
         places = bounds_of(1 + words.lengths // _BYTES_PER_TOKEN)
         lengths = np.diff(places[words.bounds]) + self.order
         bounds = bounds_of(lengths)
-        tokens = np.full(bounds[-1], GOES_ON, np.int16)
+        tokens = np.full(bounds[-1], GOES_ON, np.int64)
         tokens[bounds[:-1, None] + np.arange(self.order - 1)], tokens[bounds[1:] - 1] = BEGIN, END
-        tokens[places[:-1] + (owners(words.counts) + 1) * self.order - 1] = np.where(
-            repeats > 0, _FIRST_REPEAT + np.minimum(repeats, _REPEATS) - 1, spelled
-        )
+        tokens[places[:-1] + (owners(words.counts) + 1) * self.order - 1] = hashes << SHAPE_BITS | shapes
         return tokens, lengths
 
-    def longest(self, tokens: np.ndarray) -> np.ndarray:
-        """The key of the longest n-gram that ends in each token but the begin marks."""
-        count = len(tokens) - self.order + 1
-        keys = tokens[:count].astype(np.int64)
-        for place in range(1, self.order):
-            keys <<= TOKEN_BITS
-            keys |= tokens[place : place + count]
-        return keys[tokens[self.order - 1 :] != BEGIN]
+    def longest(self, tokens: np.ndarray, root: int) -> np.ndarray:
+        """The longest n-gram of words or shapes that ends in each token but the begin marks, one per column."""
+        grams = np.lib.stride_tricks.sliding_window_view(tokens & _MASKS[root], self.order)
+        return grams[grams[:, -1] != BEGIN].T
+
+    def count(self, slices: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """How often each longest n-gram of words and of shapes occurs in each slice of texts."""
+        for rows in slices:
+            tokens = self.tokenize(rows["text"])[0]
+            for root in _MASKS:
+                grams = self.longest(tokens, root)
+                _, firsts, counts = np.unique(_keys(grams, root), return_index=True, return_counts=True)
+                columns = dict(zip(_token_columns(self.order), grams[:, firsts], strict=True))
+                yield {"root": np.full(len(counts), root), **columns, "n": counts}
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
         """The n-grams of all orders in these tokens, and their contexts."""
-        grams, wanted = self.longest(tokens), []
-        for order in range(self.order, 0, -1):
-            grams = distinct(grams & _last(order))
-            wanted += [grams, grams >> TOKEN_BITS]
+        wanted = []
+        for root in _MASKS:
+            for grams in self._pieces(tokens, root):
+                parts = [grams[first:end] for first in range(self.order) for end in (-1, None)]
+                wanted.append(distinct(np.concatenate([_keys(part, root) for part in parts])))
         return distinct(np.concatenate(wanted))
 
-    def probabilities(self, grams: np.ndarray, entries: pa.Table) -> np.ndarray:
+    def probabilities(self, grams: np.ndarray, root: int, entries: "Entries") -> np.ndarray:
         """The probability of the last token of each longest n-gram, given the others."""
-        rows = KeyMap(entries["key"].to_numpy(), np.arange(len(entries)), -1)
-        shares, backoffs = np.append(entries["share"].to_numpy(), 0), np.append(entries["backoff"].to_numpy(), 1)
-        chances = np.full(len(grams), 1 / self.token_types)
+        chances = np.full(grams.shape[1], 1 / self.token_types(root))
         for order in range(1, self.order + 1):
-            ending = grams & _last(order)
-            chances = shares[rows[ending]] + backoffs[rows[ending >> TOKEN_BITS]] * chances
+            ending, context = (entries.rows[_keys(grams[-order:end], root)] for end in (None, -1))
+            chances = entries.counts[ending] / entries.totals[context] + entries.backoffs[context] * chances
         return chances
 
     def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: pa.Table) -> Columns:
-        """The words of each text, and its perplexity over them and its end."""
-        grams, places = factorize(self.longest(tokens))
-        surprises = -np.log(self.probabilities(grams, entries))
-        predicted = lengths - self.order + 1
-        totals = group_sums(surprises[places], bounds_of(predicted))
-        words = group_sums(tokens > GOES_ON, bounds_of(lengths), np.int64)
-        return {"n_words": words, "perplexity": np.exp(totals / predicted)}
+        """The words of each text, and its perplexities over them and its end."""
+        indexed, predicted = Entries(entries), lengths - self.order + 1
+        columns = {"n_words": group_sums(tokens & _MASKS[SHAPES] > GOES_ON, bounds_of(lengths), np.int64)}
+        for name, root in (("perplexity", WORDS), ("shape_perplexity", SHAPES)):
+            surprises = [-np.log(self.probabilities(grams, root, indexed)) for grams in self._pieces(tokens, root)]
+            columns[name] = np.exp(group_sums(np.concatenate(surprises), bounds_of(predicted)) / predicted)
+        return columns
+
+    def _pieces(self, tokens: np.ndarray, root: int) -> Iterator[np.ndarray]:
+        for first in range(0, len(tokens) - self.order + 1, _SCORED_AT_ONCE):
+            yield self.longest(tokens[first : first + _SCORED_AT_ONCE + self.order - 1], root)
+
+
+class Entries:
+    """Rows of a model's table by key. A missing key has no count, and as a context it backs off in full."""
+
+    def __init__(self, table: pa.Table):
+        self.rows = KeyMap(table["key"].to_numpy(), np.arange(len(table), dtype=np.int32), -1)
+        self.counts = np.append(table["discounted"].to_numpy(), 0)
+        self.totals = np.append(table["total"].to_numpy(), 1)
+        self.backoffs = np.append(table["backoff"].to_numpy(), 1)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``table`` has, per n-gram ``key``, its discounted ``share`` and the ``backoff`` weight of it as a context."""
+    """``table`` has, per n-gram ``key``, its ``discounted`` count, and its ``total`` and ``backoff`` as a context."""
 
     grams: Grams
     table: DataFrame
 
     @classmethod
-    def fit(cls, trusted: DataFrame, order: int = 3, vocabulary_size: int = 512) -> "KneserNeyModel":
-        """Count over all trusted documents. Without any, all tokens are equally likely."""
-        if not 2 <= order <= _MAX_ORDER or _FIRST_WORD + vocabulary_size > 1 << TOKEN_BITS:
-            raise ValueError(f"Orders go from 2 to {_MAX_ORDER}, and words up to {(1 << TOKEN_BITS) - _FIRST_WORD}")
-        uses = count_keys(trusted, lambda column: Words.of(column, lower_case=False).hashes())
-        frequent = uses.where("n > 1").orderBy("n", "key", ascending=False).take(vocabulary_size)
-        grams = Grams(order, np.array([row.key for row in frequent], np.int64))
-
-        longest = stage(count_keys(trusted, lambda column: grams.longest(grams.tokenize(column)[0])), "n-grams")
+    def fit(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
+        """Count all n-grams of all trusted documents. Without any, all tokens are equally likely."""
+        if not 2 <= order <= _MAX_ORDER:
+            raise ValueError(f"Orders go from 2 to {_MAX_ORDER}")
+        columns = ["root", *_token_columns(order)]
+        partial = map_texts(trusted, Grams(order).count, ", ".join(f"{name} bigint" for name in (*columns, "n")))
+        longest = aggregate(partial.repartition(*columns), columns, {"n": "sum(n)"})
         counts = stage(_adjusted_counts(longest, order), "adjusted-counts")
-        return cls(grams, stage(_entries(counts, _discounts(counts, order)), "n-gram-model"))
+
+        seen = {f"n{times}": f"count_if(n = {times})" for times in range(1, 5)}
+        tallies = aggregate(counts, ["root", "size"], {"types": "count(*)"} | seen).collect()
+        word_types = sum(row.types for row in tallies if (row.root, row.size) == (WORDS, 1))
+        return cls(Grams(order, word_types), stage(_entries(counts, _discounts(tallies, order)), "n-gram-model"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, for :meth:`load`."""
         write_table(self.table, join(folder, _ENTRIES_TABLE))
-        save_arrays(spark, folder, order=np.array(self.grams.order), words=self.grams.words)
+        save_arrays(spark, folder, order=np.array(self.grams.order), word_types=np.array(self.grams.word_types))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         """A saved model, which gives the same results as the fitted one."""
         arrays = load_arrays(spark, folder)
-        return cls(Grams(int(arrays["order"]), arrays["words"]), read_table(spark, join(folder, _ENTRIES_TABLE)))
+        grams = Grams(int(arrays["order"]), int(arrays["word_types"]))
+        return cls(grams, read_table(spark, join(folder, _ENTRIES_TABLE)))
 
     def perplexity(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-        """The kept columns, ``n_words`` and ``perplexity`` for every input row, repeated or not.
+        """The kept columns, ``n_words``, ``perplexity`` and ``shape_perplexity`` for every input row, repeated or not.
 
-        A null or empty text has the perplexity of ending at once.
+        A null or empty text has the perplexities of ending at once.
         """
-        return join_tokens(documents, self.table, self.grams, "n_words bigint, perplexity double", keep)
+        added = "n_words bigint, perplexity double, shape_perplexity double"
+        return join_tokens(documents, self.table, self.grams, added, keep)
+
+
+def _token_columns(order: int) -> list[str]:
+    return [f"token{place}" for place in range(order)]
 
 
-def _last(order: int) -> int:
-    """The mask that keeps the last tokens of a key."""
-    return (1 << TOKEN_BITS * order) - 1
+def _keys(grams: np.ndarray, root: int) -> np.ndarray:
+    keys = np.full(grams.shape[1], root, np.uint64)
+    for tokens in grams:
+        keys = (keys << SHAPE_BITS | keys >> 64 - SHAPE_BITS) ^ tokens.view(np.uint64)
+    return keys.view(np.int64)
+
+
+def _key_sql(columns: Sequence[str]) -> str:
+    """The same keys as :func:`_keys`, from columns of tokens."""
+    key = "root"
+    for name in columns:
+        key = f"(shiftleft({key}, {SHAPE_BITS}) | shiftrightunsigned({key}, {64 - SHAPE_BITS})) ^ {name}"
+    return key
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -173,35 +213,49 @@ def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return places - np.maximum.accumulate(places * fresh[:-1])
 
 
+def _loops(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How often a phrase of any length has been repeated in a row before each word in its text."""
+    phrases, holders = hashes.copy(), owners(np.diff(bounds))
+    for _ in range(_PHRASE_WORDS - 1):
+        phrases[1:] = mix(phrases[:-1]) + hashes[1:]
+    order = np.argsort(phrases, kind="stable")
+    again = (np.diff(phrases[order]) == 0) & (np.diff(holders[order]) == 0)
+    periods = np.zeros(len(hashes), np.int64)
+    periods[order[1:][again]] = np.diff(order)[again]
+    return np.where(periods > 0, _repeats(periods, bounds) // np.maximum(periods, 1), 0)
+
+
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
     """Below the highest order, an n-gram counts its different predecessors, unless it begins a text."""
-    counts = level = assign(longest, {"size": str(order)})
-    for size in range(order - 1, 0, -1):
-        endings = project(level, ["n"], {"key": f"key & {_last(size)}"})
-        count = f"if(shiftright(key, {TOKEN_BITS * (size - 1)}) = {BEGIN}, sum(n), count(*))"
-        level = aggregate(endings, ["key"], {"n": count, "size": str(size)})
-        counts = counts.union(level)
+
+    def keyed(level, columns):
+        keys = {"size": str(len(columns)), "key": _key_sql(columns), "context": _key_sql(columns[:-1])}
+        return project(level, ["root", "n"], keys)
+
+    level, columns = longest, _token_columns(order)
+    counts = keyed(level, columns)
+    while columns := columns[1:]:
+        level = aggregate(level, ["root", *columns], {"n": f"if({columns[0]} = {BEGIN}, sum(n), count(*))"})
+        counts = counts.union(keyed(level, columns))
     return counts
 
 
-def _discounts(counts: DataFrame, order: int) -> list[Sequence[float]]:
-    """For each order, what is taken off counts of 1, 2 and more."""
-    tallies = aggregate(counts, ["size"], {f"n{times}": f"count_if(n = {times})" for times in range(1, 5)})
-    discounts = [_PLAIN_DISCOUNTS] * order
-    for size, *seen in tallies.collect():
+def _discounts(tallies: Iterable[Sequence[int]], order: int) -> dict[int, list[Sequence[float]]]:
+    """For each model and order, what is taken off counts of 1, 2 and more."""
+    discounts = {root: [_PLAIN_DISCOUNTS] * order for root in _MASKS}
+    for root, size, _, *seen in tallies:
         if all(seen):
             ratio = seen[0] / (seen[0] + 2 * seen[1])
             estimates = [times - (times + 1) * ratio * seen[times] / seen[times - 1] for times in (1, 2, 3)]
-            discounts[size - 1] = estimates if min(estimates) > 0 else _PLAIN_DISCOUNTS
+            discounts[root][size - 1] = estimates if min(estimates) > 0 else _PLAIN_DISCOUNTS
     return discounts
 
 
-def _entries(counts: DataFrame, discounts: list[Sequence[float]]) -> DataFrame:
-    """A context has at most one row per token type, which bounds the partitions of the window."""
-    discount = f"{literal(discounts)}[size - 1][int(least(n, 3)) - 1]"
-    discounted = assign(counts, {"context": f"shiftright(key, {TOKEN_BITS})", "discount": discount})
-    total = "sum(n) OVER (PARTITION BY context)"
-    shares = project(discounted, ["key", "n"], {"share": f"(n - discount) / {total}", "backoff": "1D"})
-    contexts = aggregate(discounted, ["context"], {"n": "sum(n)", "share": "0D", "backoff": "sum(discount) / sum(n)"})
-    merged = {"uses": "max(n)", "share": "float(max(share))", "backoff": "float(min(backoff))"}
-    return aggregate(shares.union(contexts), ["key"], merged)
+def _entries(counts: DataFrame, discounts: dict[int, list[Sequence[float]]]) -> DataFrame:
+    """Totals stay with the contexts, so no task has to hold all that follows a common word."""
+    own = f"if(root = {WORDS}, {literal(discounts[WORDS])}, {literal(discounts[SHAPES])})"
+    discounted = assign(counts, {"discount": f"{own}[size - 1][int(least(n, 3)) - 1]"})
+    grams = project(discounted, ["key", "n"], {"discounted": "float(n - discount)", "total": "1L", "backoff": "1F"})
+    sums = {"n": "sum(n)", "discounted": "0F", "total": "sum(n)", "backoff": "float(sum(discount) / sum(n))"}
+    merged = {"uses": "max(n)", "discounted": "max(discounted)", "total": "max(total)", "backoff": "min(backoff)"}
+    return aggregate(grams.union(aggregate(discounted, ["context"], sums)).repartition("key"), ["key"], merged)

@@ -17,17 +17,23 @@ from riskloom.storage import materialize, stage
 # One trusted text in four sets the thresholds. Going by the text keeps copies on one side.
 _CALIBRATES = "pmod(xxhash64(string(text)), 4) = 0"
 _CELLS_PER_OCTAVE = 64
-# Every text is forgiven the 8 nats of one rare word. Otherwise chance would put very short texts over the
-# threshold, and very short trusted ones would raise it.
-_FORGIVEN = "perplexity * exp(-8 / (n_words + 1))"
+# What each threshold bounds. Every text is forgiven the 8 nats of one rare word. Otherwise chance would put
+# very short texts over the threshold, and very short trusted ones would raise it.
+_FORGIVEN = {
+    "threshold": "perplexity * exp(-8 / (n_words + 1))",
+    "shape_threshold": "shape_perplexity * exp(-8 / (n_words + 1))",
+}
 
 
 def classify_quality(
     documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 3.0, min_examples: int = 50
 ) -> DataFrame:
-    """``(doc_id, text_hash, lang, n_words, perplexity, threshold, kept)`` for every input row, repeated or not.
+    """A verdict for every input row, repeated or not.
 
-    A document is kept if it has words and its perplexity, but for one rare word, is at most
+    The columns are ``doc_id``, ``text_hash``, ``lang``, ``n_words``, ``perplexity``, ``shape_perplexity``,
+    ``threshold``, ``shape_threshold`` and ``kept``.
+
+    A document is kept if it has words and each perplexity, but for one rare word, is at most
     ``margin`` times the ``quantile`` for its ``lang``. Quantiles come from a histogram of all
     held-out trusted documents, to about 1%. A null language, or one with fewer than ``min_examples``
     of them, gets the quantile over all languages. Without any the threshold is null, and only texts
@@ -37,12 +43,15 @@ def classify_quality(
     both = _marked(documents, "false").union(_marked(trusted.where(_CALIBRATES), "true"))
     scored = stage(model.perplexity(both, [*IDENTITY, "lang", "calibrates"]), "perplexities")
 
-    limits = materialize(_limits(scored.where("calibrates AND n_words > 0"), quantile, margin))
-    overall = measure(limits.where("pooled"), {"threshold": "max(threshold)"})["threshold"]
-    own = limits.where(f"NOT pooled AND lang IS NOT NULL AND examples >= {int(min_examples)}")
-    judged = attach(scored.where("NOT calibrates").drop("calibrates"), own.select("lang", "threshold"), ["lang"])
-    judged = assign(judged, {"threshold": f"coalesce(threshold, {literal(overall)})"})
-    return assign(judged, {"kept": f"n_words > 0 AND coalesce({_FORGIVEN} <= threshold, true)"})
+    examples, judged = scored.where("calibrates AND n_words > 0"), scored.where("NOT calibrates").drop("calibrates")
+    for name, value in _FORGIVEN.items():
+        limits = materialize(_limits(examples, value, quantile, margin))
+        overall = measure(limits.where("pooled"), {"threshold": "max(threshold)"})["threshold"]
+        own = limits.where(f"NOT pooled AND lang IS NOT NULL AND examples >= {int(min_examples)}")
+        judged = attach(judged, project(own, ["lang"], {name: "threshold"}), ["lang"])
+        judged = assign(judged, {name: f"coalesce({name}, {literal(overall)})"})
+    within = [f"coalesce({value} <= {name}, true)" for name, value in _FORGIVEN.items()]
+    return assign(judged, {"kept": " AND ".join(["n_words > 0", *within])})
 
 
 def remove_low_quality(documents: DataFrame, trusted: DataFrame, **settings: float) -> DataFrame:
@@ -55,9 +64,9 @@ def _marked(documents: DataFrame, calibrates: str) -> DataFrame:
     return project(documents, [], columns)
 
 
-def _limits(examples: DataFrame, quantile: float, margin: float) -> DataFrame:
+def _limits(examples: DataFrame, value: str, quantile: float, margin: float) -> DataFrame:
     """A threshold and its number of examples for each language, and once ``pooled`` over all."""
-    cell = f"ceil({_CELLS_PER_OCTAVE} * log2({_FORGIVEN}))"
+    cell = f"ceil({_CELLS_PER_OCTAVE} * log2({value}))"
     twice = assign(examples, {"cell": cell, "pooled": "explode(array(false, true))"})
     running = assign(
         aggregate(assign(twice, {"lang": "if(pooled, NULL, lang)"}), ["pooled", "lang", "cell"], {"n": "count(*)"}),

@@ -1,6 +1,7 @@
 """Each stage acts on planted cases and survives odd rows. The credentials are made up."""
 
 import json
+import re
 
 import pyarrow as pa
 import pytest
@@ -8,10 +9,10 @@ import pytest
 import corpus_pipeline
 from riskloom.functions.frames import small_frame
 from riskloom.llm.tables import default_encoding, load_corpus_table
-from tests.llm.support import odd_rows
+from tests.llm.support import odd_rows, prose
 from tests.support import assert_same_rows, column, rows_of
 
-# What each filter leaves of the odd rows, by their places. None of their words are in the trusted text.
+# What each filter leaves of the odd rows, by their places.
 SURVIVORS = {
     "quality": [0, 1, 2, 6, 8, 10, 11],
     "near_duplicates": [0, *range(3, 12)],
@@ -20,13 +21,25 @@ SURVIVORS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_tables(spark, small_tables, tmp_path_factory):
+    """Tables whose trusted text is in the made-up languages of the odd rows."""
+    folder = tmp_path_factory.mktemp("tables")
+    rows = [(seed, prose(seed, 20 + seed % 80, lang), lang) for seed, lang in enumerate(["xx", "yy"] * 300, 100)]
+    trusted = small_frame(spark, rows, "doc_id bigint, text string, lang string")
+    given = {"documents": trusted, "labels": trusted.selectExpr("doc_id", "1 AS quality")}
+    for name, table in (given | {"benchmark": load_corpus_table(spark, small_tables, "benchmark")}).items():
+        table.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", SURVIVORS)
-def test_a_stage_keeps_the_columns_of_odd_rows(spark, small_tables, odd, nothing, name):
+def test_a_stage_keeps_the_columns_of_odd_rows(spark, odd_tables, odd, nothing, name):
     apply, rows = dict(corpus_pipeline.STAGES)[name], odd_rows()
-    kept = apply(spark, odd, small_tables)
+    kept = apply(spark, odd, odd_tables)
     assert kept.dtypes == odd.dtypes
     assert_same_rows(kept.drop("n_chars"), [rows[at][:4] + rows[at][5:] for at in SURVIVORS[name]])
-    assert apply(spark, nothing, small_tables).count() == 0
+    assert apply(spark, nothing, odd_tables).count() == 0
 
 
 def test_the_last_stage_encodes_every_odd_row(spark, small_tables, odd, nothing):
@@ -38,8 +51,8 @@ def test_the_last_stage_encodes_every_odd_row(spark, small_tables, odd, nothing)
 def test_planted_cases_are_caught_and_clean_documents_pass(spark, small_tables, tmp_path):
     given = {name: load_corpus_table(spark, small_tables, name) for name in ("documents", "labels", "benchmark")}
     good = given["documents"].join(given["labels"].where("quality = 1"), "doc_id").where("lang = 'en'")
-    words = [word for text in column(good.orderBy("doc_id"), "text") for word in text.split()[::2] if word.isalpha()]
-    first, second, third, fourth = (" ".join(words[start : start + 300]) for start in range(0, 1200, 300))
+    sentences = re.findall(r"\b[A-Z][a-z, ]+\.", " ".join(column(good.orderBy("doc_id"), "text")))
+    first, second, third, fourth = (" ".join(sentences[start::20][:35]) for start in range(4))
     planted = {
         1000: first,
         1001: first,

@@ -1,6 +1,8 @@
 """Kneser-Ney perplexities against the textbook recursion, and the verdicts drawn from them."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +11,9 @@ import pytest
 
 from riskloom.functions.frames import small_frame
 from riskloom.llm import queries
-from riskloom.llm.kneser_ney import BEGIN, END, TOKEN_BITS, KneserNeyModel
+from riskloom.llm.kneser_ney import BEGIN, END, SHAPE_BITS, SHAPES, WORDS, Entries, KneserNeyModel
 from riskloom.llm.quality import classify_quality
-from riskloom.llm.tables import load_corpus_table
+from riskloom.llm.tables import load_corpus_table, trusted_documents
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, column
 
@@ -20,16 +22,18 @@ TRUSTED = [prose(seed, 5 + 3 * seed) for seed in range(80)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return KneserNeyModel.fit(documents(spark, TRUSTED).coalesce(2), order=3, vocabulary_size=300)
+    return KneserNeyModel.fit(documents(spark, TRUSTED).coalesce(2), order=3)
 
 
-def trigrams(model, text):
-    tokens = model.grams.tokenize(pa.array([text]))[0].tolist()
+def trigrams(model, text, root):
+    tokens = model.grams.tokenize(pa.array([text]))[0]
+    tokens = (tokens if root == WORDS else tokens % 2**SHAPE_BITS).tolist()
     return list(zip(tokens, tokens[1:], tokens[2:], strict=False))
 
 
-def textbook_probability(model):
-    levels = {3: Counter(gram for text in TRUSTED for gram in trigrams(model, text)), 2: Counter(), 1: Counter()}
+def textbook_probability(model, root):
+    longest = Counter(gram for text in TRUSTED for gram in trigrams(model, text, root))
+    levels = {3: longest, 2: Counter(), 1: Counter()}
     followers, discounts = defaultdict(list), {}
     for size, counts in levels.items():
         for gram, count in counts.items():
@@ -42,7 +46,7 @@ def textbook_probability(model):
 
     def probability(gram):
         if not gram:
-            return 1 / model.grams.token_types
+            return 1 / model.grams.token_types(root)
         seen, taken, count = followers[gram[:-1]], discounts[len(gram)], levels[len(gram)][gram]
         lower = probability(gram[1:])
         freed = sum(taken[min(other, 3)] for other in seen)
@@ -53,16 +57,37 @@ def textbook_probability(model):
 
 def test_perplexities_from_joined_blocks_equal_the_textbook_recursion(spark, model, as_if_large):
     texts = [*(prose(seed, 30) for seed in range(100, 120)), TRUSTED[3], "", "$$$ ka ka ka ka", prose(1, 20, "yy")]
-    probability = textbook_probability(model)
-    expected = [math.exp(-np.mean([math.log(probability(gram)) for gram in trigrams(model, text)])) for text in texts]
-    assert_same_rows(model.perplexity(documents(spark, texts)).drop("n_words"), list(enumerate(expected)), 1e-6)
+    expected = [range(len(texts))]
+    for root in (WORDS, SHAPES):
+        probability = textbook_probability(model, root)
+        logs = [[math.log(probability(gram)) for gram in trigrams(model, text, root)] for text in texts]
+        expected.append([math.exp(-np.mean(own)) for own in logs])
+    assert_same_rows(model.perplexity(documents(spark, texts)).drop("n_words"), list(zip(*expected, strict=True)), 1e-6)
 
 
 def test_the_next_token_has_a_proper_distribution(model):
-    entries, tokens = model.table.toArrow(), END + np.arange(model.grams.token_types)
-    for first, second, _ in trigrams(model, "Ka ki $$$ kika, tu"):
-        grams = (first << TOKEN_BITS | second) << TOKEN_BITS | tokens
-        assert model.grams.probabilities(grams, entries).sum() == pytest.approx(1, abs=1e-6)
+    entries = Entries(model.table.toArrow())
+    words = {gram[-1] for text in [*TRUSTED, "unseen"] for gram in trigrams(model, text, WORDS)}
+    for root, tokens in ((WORDS, words), (SHAPES, range(END, END + model.grams.token_types(SHAPES)))):
+        for first, second, _ in trigrams(model, "Ka ki $$$ kika, tu", root):
+            grams = np.array([(first, second, token) for token in tokens]).T
+            assert model.grams.probabilities(grams, root, entries).sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_every_word_of_a_large_vocabulary_is_likelier_than_an_unseen_one(spark):
+    words = [f"a{number}zz" for number in range(40_000)]
+    fitted = KneserNeyModel.fit(documents(spark, [" ".join(words)]))
+    unseen, *known = column(fitted.perplexity(documents(spark, ["abczz", *words])).orderBy("doc_id"), "perplexity")
+    assert max(known) < unseen
+
+
+def test_lower_case_gibberish_and_repeated_phrases_are_rejected(spark, tables):
+    # This junk is made up for the test.
+    chance = random.Random(0)
+    gibberish = " ".join("".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(300))
+    junk = documents(spark, [gibberish, "buy cheap pills now " * 100, "of the and to " * 100])
+    found = classify_quality(junk.selectExpr("*", "'en' AS lang"), trusted_documents(spark, tables))
+    assert column(found, "kept") == [False] * 3
 
 
 def test_each_language_is_held_to_its_own_quantile(spark):
