@@ -17,23 +17,22 @@ from riskloom.storage import materialize, stage
 # One trusted text in four sets the thresholds. Going by the text keeps copies on one side.
 _CALIBRATES = "pmod(xxhash64(string(text)), 4) = 0"
 _CELLS_PER_OCTAVE = 64
-# What each threshold bounds. Every text is forgiven the 8 nats of one rare word. Otherwise chance would put
-# very short texts over the threshold, and very short trusted ones would raise it.
-_FORGIVEN = {
-    "threshold": "perplexity * exp(-8 / (n_words + 1))",
-    "shape_threshold": "shape_perplexity * exp(-8 / (n_words + 1))",
-}
+# What each threshold bounds, and about how many nats a very rare word costs there.
+_BOUNDS = {"threshold": ("perplexity", 14), "shape_threshold": ("shape_perplexity", 8)}
+# A trusted text is forgiven one such word, or very short ones would raise the threshold. A judged text is
+# forgiven three, or chance would put very short ones over it. A long text gains next to nothing.
+_FORGIVEN_TRUSTED, _FORGIVEN_JUDGED = 1, 3
 
 
 def classify_quality(
-    documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 3.0, min_examples: int = 50
+    documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, margin: float = 1.0, min_examples: int = 50
 ) -> DataFrame:
     """A verdict for every input row, repeated or not.
 
     The columns are ``doc_id``, ``text_hash``, ``lang``, ``n_words``, ``perplexity``, ``shape_perplexity``,
     ``threshold``, ``shape_threshold`` and ``kept``.
 
-    A document is kept if it has words and each perplexity, but for one rare word, is at most
+    A document is kept if it has words and each perplexity, but for three rare words, is at most
     ``margin`` times the ``quantile`` for its ``lang``. Quantiles come from a histogram of all
     held-out trusted documents, to about 1%. A null language, or one with fewer than ``min_examples``
     of them, gets the quantile over all languages. Without any the threshold is null, and only texts
@@ -44,13 +43,13 @@ def classify_quality(
     scored = stage(model.perplexity(both, [*IDENTITY, "lang", "calibrates"]), "perplexities")
 
     examples, judged = scored.where("calibrates AND n_words > 0"), scored.where("NOT calibrates").drop("calibrates")
-    for name, value in _FORGIVEN.items():
-        limits = materialize(_limits(examples, value, quantile, margin))
+    for name in _BOUNDS:
+        limits = materialize(_limits(examples, _forgiven(name, _FORGIVEN_TRUSTED), quantile, margin))
         overall = measure(limits.where("pooled"), {"threshold": "max(threshold)"})["threshold"]
         own = limits.where(f"NOT pooled AND lang IS NOT NULL AND examples >= {int(min_examples)}")
         judged = attach(judged, project(own, ["lang"], {name: "threshold"}), ["lang"])
         judged = assign(judged, {name: f"coalesce({name}, {literal(overall)})"})
-    within = [f"coalesce({value} <= {name}, true)" for name, value in _FORGIVEN.items()]
+    within = [f"coalesce({_forgiven(name, _FORGIVEN_JUDGED)} <= {name}, true)" for name in _BOUNDS]
     return assign(judged, {"kept": " AND ".join(["n_words > 0", *within])})
 
 
@@ -59,6 +58,12 @@ def remove_low_quality(documents: DataFrame, trusted: DataFrame, **settings: flo
     return without(documents, classify_quality(documents, trusted, **settings).where("NOT kept"))
 
 
+def _forgiven(threshold: str, words: int) -> str:
+    """The perplexity that a threshold bounds, without the cost of so many rare words."""
+    perplexity, nats = _BOUNDS[threshold]
+    return f"{perplexity} * exp(-{words * nats} / (n_words + 1))"
+
+
 def _marked(documents: DataFrame, calibrates: str) -> DataFrame:
     columns = {"doc_id": "bigint(doc_id)", "text": "string(text)", "lang": "string(lang)", "calibrates": calibrates}
     return project(documents, [], columns)

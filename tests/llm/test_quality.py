@@ -90,6 +90,17 @@ def test_lower_case_gibberish_and_repeated_phrases_are_rejected(spark, tables):
     assert column(found, "kept") == [False] * 3
 
 
+def test_shuffled_text_goes_while_unseen_clean_text_stays(spark, tables):
+    trusted = trusted_documents(spark, tables).select("doc_id", "text", "lang")
+    clean = [(0, row.text, row.lang) for row in trusted.where("doc_id % 4 = 0 AND trim(text) != ''").collect()]
+    # The word salad is made up for the test, from the clean texts.
+    chance, long = random.Random(0), [(text.split(), lang) for _, text, lang in clean if len(text.split()) >= 50]
+    shuffled = [(1, " ".join(chance.sample(words, len(words))), lang) for words, lang in long]
+    judged = small_frame(spark, clean + shuffled, trusted.schema.toDDL())
+    kept = classify_quality(judged, trusted.where("doc_id % 4 > 0")).toPandas().groupby("doc_id").kept.mean()
+    assert kept[0] > 0.97 and kept[1] < 0.05
+
+
 def test_each_language_is_held_to_its_own_quantile(spark):
     rows = [(seed, prose(seed, 60), "xx") for seed in range(200)]
     rows += [(seed, "Plain text as ever. " * (seed - 190), "yy") for seed in range(200, 400)]
