@@ -5,12 +5,15 @@ with weights that are gated by the place in the word and by how often each conte
 adaptive probability map refines the sum. Weights and map are learned online, batch by batch.
 
 All that a prediction depends on is the byte and the five before it, a *gram*. So training needs
-only the count of each different gram in the corpus, and scoring mixes each gram once per task.
+only the count of each different gram in the corpus, and scoring mixes each different gram once.
+
+Grams are sharded by the last three bytes of their context, into as many shards as their number calls
+for. A shard thus holds all that was seen after its longer contexts, and counts it in hash tables
+that compare whole keys. No two contexts share a counter, however large the corpus is.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,20 +22,28 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import aggregate, assign
-from riskloom.llm.arrays import KeyTable, bounds_of, distinct, group_sums, mix
-from riskloom.llm.corpus import Columns, annotate, count_keys, map_batches
+from riskloom.functions.frames import aggregate, assign, project
+from riskloom.functions.sql import literal
+from riskloom.llm.arrays import KeyMap, bounds_of, factorize, group_sums, mix
+from riskloom.llm.corpus import annotate, count_keys
 from riskloom.llm.saving import load_arrays, save_arrays
+from riskloom.llm.token_join import commonest
 from riskloom.llm.words import LOW_BYTES, Words, text_bytes, windows
-from riskloom.storage import stage
+from riskloom.shipping import ship_package
+from riskloom.sources.sinks import read_table, write_table
+from riskloom.storage import join, stage
 
 CONTEXT_BYTES = 5
 SHARD_GRAMS = 200_000
+# The costs of at most so many grams are broadcast, and those of the others are joined.
+COMMON_GRAMS = 2_000_000
 
 _ORDERS = CONTEXT_BYTES + 1
-# Each order's counters lie in pages that different tasks fill. Together they take 48 MB.
-_PAGES = 61
-_PAGE_SLOTS = 1 << 15
+# All shards need the contexts of up to two bytes, whose number the alphabet bounds.
+_SHORT_ORDERS = 3
+_GRAMS_TABLE = "grams.parquet"
+# Costs are whole multiples of a small part of a bit, so that their sum is the same in any order.
+_UNITS_PER_BIT = 1 << 22
 _MAX_COUNT = 2**16 - 1
 _CONFIDENCES = 18
 _PRIOR_COUNT = 0.2
@@ -40,19 +51,19 @@ _MAP_CELLS, _MAP_REACH = 25, 12
 _BATCH_GRAMS = 512
 _LEARNING_RATE = 0.04
 _MIXED_AT_ONCE = 1024
-_REMEMBERED_GRAMS = 1 << 21
 _BITS = np.arange(8)[:, None]
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """Bit counters, of a fixed size and shared by broadcast, and the parameters that mix them.
+    """A table of gram counts, the bit counters of the short contexts, and the parameters for mixing.
 
     A text is modelled as its words, with A to Z in lower case, joined by single spaces and closed
     by a line end.
     """
 
-    counters: Broadcast
+    grams: DataFrame
+    short_counters: Broadcast
     parameters: np.ndarray
 
     @classmethod
@@ -63,26 +74,28 @@ class ContextMixer:
         learned about each parameter. A gram's own occurrence is left out of the counts that predict
         it, so the weights are right for unseen text.
         """
-        grams = stage(count_keys(documents, lambda column: _grams(column)[0]), "byte-grams")
-        counters = documents.sparkSession.sparkContext.broadcast(_count_bits(grams))
-        sharded = assign(grams, {"shard": f"pmod(xxhash64(key), {math.ceil(grams.count() / SHARD_GRAMS) or 1})"})
+        grams = _count_grams(documents)
+        short = _short_counters(grams)
+        sharded = _sharded(grams, grams.count())
         learned = sharded.groupBy("shard").applyInArrow(
-            lambda shard: _learn_online(shard, counters.value), "parameter bigint, value double, evidence double"
+            lambda shard: _learn_online(shard, _counters(shard, short.value)),
+            "parameter bigint, value double, evidence double",
         )
         averaged = aggregate(learned, ["parameter"], {"value": "sum(value * evidence) / sum(evidence)"}).toArrow()
         parameters = _Mixture.initial_parameters()
         parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
-        return cls(counters, parameters)
+        return cls(grams, short, parameters)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, for :meth:`load`."""
-        save_arrays(spark, folder, counters=self.counters.value, parameters=self.parameters)
+        write_table(self.grams, join(folder, _GRAMS_TABLE))
+        save_arrays(spark, folder, parameters=self.parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ContextMixer":
         """A saved model, which gives the same results as the fitted one."""
-        arrays = load_arrays(spark, folder)
-        return cls(spark.sparkContext.broadcast(arrays["counters"]), arrays["parameters"])
+        grams = read_table(spark, join(folder, _GRAMS_TABLE))
+        return cls(grams, _short_counters(grams), load_arrays(spark, folder)["parameters"])
 
     def score(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``score`` (a log10 probability) and ``bits_per_byte`` for every input row.
@@ -90,41 +103,50 @@ class ContextMixer:
         Scoring learns nothing, so repeated rows and any order of rows give the same results. A null
         or empty text is just its line end.
         """
-        costs = _GramCosts(self)
+        costs = stage(self._costs(_count_grams(documents)), "gram-costs")
+        is_common = commonest(costs, COMMON_GRAMS)
+        common = documents.sparkSession.sparkContext.broadcast(_cost_map(costs.where(is_common)))
 
         def describe(column):
             grams, lengths = _grams(column)
-            bits = group_sums(costs.of(grams), bounds_of(lengths))
-            return {"score": -bits * math.log10(2), "bits_per_byte": bits / lengths}
-
-        return annotate(documents, describe, "score double, bits_per_byte double", keep)
+            known, bounds = common.value[grams], bounds_of(lengths)
+            missing = np.flatnonzero(known < 0)
+            known[missing] = 0
+            rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds).astype(np.int32), grams[missing])
+            return {"_bytes": lengths, "_cost": group_sums(known, bounds, np.int64), "_rare": rare}
+
+        described = annotate(documents, describe, "_bytes bigint, _cost bigint, _rare array<bigint>", keep)
+        # Rows are stored before their numbers are used, so those hold when a task is retried.
+        rows = stage(assign(described, {"_row": "monotonically_increasing_id()"}), "common-costs")
+        asked = project(rows, ["_row"], {"key": "explode(_rare)"})
+        rest = aggregate(asked.join(costs.where(f"NOT ({is_common})"), "key"), ["_row"], {"_rest": "sum(cost)"})
+        bits = f"(_cost + coalesce(_rest, 0)) / {_UNITS_PER_BIT}"
+        scores = {"score": f"-{bits} * {literal(math.log10(2))}", "bits_per_byte": f"{bits} / _bytes"}
+        return project(rows.join(rest, "_row", "left").orderBy("_row"), keep, scores)
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """What the last byte of each gram costs after the others."""
-        mixture = _Mixture(grams, self.counters.value, self.parameters, leave_out=False)
-        return np.log1p(np.exp(mixture.logits * (1 - 2 * mixture.bits))).sum(axis=0) / math.log(2)
-
-
-class _GramCosts:
-    """The costs of the grams that a task has met lately."""
+        wanted = self.grams.sparkSession.createDataFrame(pa.table({"key": grams, "n": np.ones_like(grams)}))
+        return _cost_map(self._costs(wanted))[grams] / _UNITS_PER_BIT
 
-    def __init__(self, model: ContextMixer):
-        self._model, self._table, self._costs, self._count = model, None, None, 0
+    def _costs(self, wanted: DataFrame) -> DataFrame:
+        """``(key, uses, cost)`` for a table of gram counts, each gram mixed in the shard that has its contexts."""
+        ship_package(wanted.sparkSession)
+        short, parameters = self.short_counters, self.parameters
 
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        step = _REMEMBERED_GRAMS // 16
-        return np.concatenate([self._look_up(grams[first : first + step]) for first in range(0, len(grams), step)])
+        def price(asked, seen):
+            asked, counters = asked.sort_by("key"), _counters(seen, short.value)
+            grams, costs = asked["key"].to_numpy(), np.empty(len(asked), np.int32)
+            for first in range(0, len(grams), _MIXED_AT_ONCE):
+                some = slice(first, first + _MIXED_AT_ONCE)
+                mixture = _Mixture(grams[some], counters, parameters, leave_out=False)
+                nats = np.log1p(np.exp(mixture.logits * (1 - 2 * mixture.bits))).sum(axis=0)
+                costs[some] = np.rint(nats / math.log(2) * _UNITS_PER_BIT)
+            return pa.table({"key": grams, "uses": asked["n"], "cost": costs})
 
-    def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        if self._table is None or self._count + len(grams) > _REMEMBERED_GRAMS:
-            self._table, self._count = KeyTable(_REMEMBERED_GRAMS), 0
-            self._costs = np.empty(self._table.size, np.float32)
-        slots, new = self._table.add(grams)
-        self._count += len(new)
-        for first in range(0, len(new), _MIXED_AT_ONCE):
-            some = new[first : first + _MIXED_AT_ONCE]
-            self._costs[some] = self._model.bits(self._table.keys[some])
-        return self._costs.take(slots)
+        size = max(wanted.count(), self.grams.count())
+        left, right = (_sharded(table, size).groupBy("shard") for table in (wanted, self.grams))
+        return left.cogroup(right).applyInArrow(price, "key bigint, uses bigint, cost int")
 
 
 class _Mixture:
@@ -137,14 +159,12 @@ class _Mixture:
         """Equal weights, followed by a probability map that changes nothing."""
         return np.concatenate([np.full(cls._WEIGHTS, 1.2 / _ORDERS), np.zeros(256 * _MAP_CELLS)], dtype=np.float32)
 
-    def __init__(self, grams: np.ndarray, counters: np.ndarray, parameters: np.ndarray, leave_out: bool):
+    def __init__(self, grams: np.ndarray, counters: Sequence[KeyMap], parameters: np.ndarray, leave_out: bool):
         nodes, bits = _bit_paths(grams)
         self.bits = bits.astype(np.float32)
         orders = np.arange(_ORDERS)[:, None]
-        contexts = _contexts(grams, orders)
-        slots = _slots(contexts[:, None], nodes)
-        slots += ((orders * _PAGES + contexts % _PAGES) * _PAGE_SLOTS)[:, None]
-        counts = counters.take(slots)
+        keys = _counter_keys(_contexts(grams, orders)[:, None], nodes)
+        counts = np.reshape([own[wanted.ravel()] for own, wanted in zip(counters, keys, strict=True)], keys.shape)
         zeros, ones = (counts & _MAX_COUNT).astype(np.float32), (counts >> 16).astype(np.float32)
         if leave_out:
             zeros, ones = np.maximum(zeros - (1 - self.bits), 0), np.maximum(ones - self.bits, 0)
@@ -178,7 +198,7 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (windows(data) & LOW_BYTES[_ORDERS])[within_text], np.diff(bounds) - CONTEXT_BYTES
 
 
-def _contexts(grams: np.ndarray, orders: np.ndarray) -> np.ndarray:
+def _contexts(grams: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
     return (grams & LOW_BYTES[CONTEXT_BYTES]) >> 8 * (CONTEXT_BYTES - orders)
 
 
@@ -188,10 +208,8 @@ def _bit_paths(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marked >> (8 - _BITS), (marked >> (7 - _BITS)) & 1
 
 
-def _slots(contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    slots = mix(contexts) + nodes
-    slots &= _PAGE_SLOTS - 1
-    return slots
+def _counter_keys(contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return contexts << 8 | nodes
 
 
 def _place_in_word(grams: np.ndarray) -> np.ndarray:
@@ -202,37 +220,47 @@ def _place_in_word(grams: np.ndarray) -> np.ndarray:
     return places
 
 
-def _count_bits(grams: DataFrame) -> np.ndarray:
-    """The zeros, in the low half, and the ones seen in each slot of each page."""
-    shift = f"8 * ({CONTEXT_BYTES} - size)"
-    by_order = assign(grams, {"size": f"explode(sequence(0, {CONTEXT_BYTES}))"})
-    shortened = assign(by_order, {"key": f"shiftleft(shiftright(key, {shift}), {shift})"})
-    page = f"size * {_PAGES} + shiftright(key & {LOW_BYTES[CONTEXT_BYTES]}, {shift}) % {_PAGES}"
-    paged = assign(aggregate(shortened, ["size", "key"], {"n": "sum(n)"}), {"page": page})
-    filled = map_batches(paged.repartition("page"), _fill_pages, "page bigint, counters binary").toArrow()
-    counters = np.zeros((_ORDERS * _PAGES, _PAGE_SLOTS), np.uint32)
-    for number, content in zip(filled["page"].to_pylist(), filled["counters"], strict=True):
-        counters[number] = np.frombuffer(content.as_buffer(), np.uint32)
-    return counters.ravel()
-
-
-def _fill_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    pages = defaultdict(lambda: np.zeros(2 * _PAGE_SLOTS))
-    for rows in batches:
-        grams, sizes, uses, numbers = (rows[name].to_numpy() for name in ("key", "size", "n", "page"))
-        nodes, bits = _bit_paths(grams)
-        cells = 2 * _slots(_contexts(grams, sizes), nodes) + bits
-        for number in distinct(numbers).tolist():
-            own = np.flatnonzero(numbers == number)
-            np.add.at(pages[number], cells[:, own].ravel(), np.tile(uses[own].astype(float), 8))
-    for number, cells in pages.items():
-        counts = cells.reshape(-1, 2)
+def _count_grams(documents: DataFrame) -> DataFrame:
+    return stage(count_keys(documents, lambda column: _grams(column)[0]), "byte-grams")
+
+
+def _sharded(grams: DataFrame, size: int) -> DataFrame:
+    """Add the ``shard``, of as many as ``size`` grams need."""
+    ending = f"shiftright(key & {LOW_BYTES[CONTEXT_BYTES]}, {8 * (CONTEXT_BYTES - _SHORT_ORDERS)})"
+    return assign(grams, {"shard": f"pmod(xxhash64({ending}), {math.ceil(size / SHARD_GRAMS) or 1})"})
+
+
+def _count_bits(grams: pa.Table, orders: Iterable[int]) -> list[KeyMap]:
+    """For each order: the zeros, in the low half, and the ones seen at each bit after each context."""
+    keys, uses = grams["key"].to_numpy(), np.tile(grams["n"].to_numpy().astype(float), 8)
+    nodes, bits = _bit_paths(keys)
+    counters = []
+    for order in orders:
+        seen, places = factorize(_counter_keys(_contexts(keys, order), nodes).ravel())
+        counts = np.bincount(2 * places + bits.ravel(), uses, 2 * len(seen)).reshape(-1, 2)
         # Large counts are scaled down together, which keeps their ratio.
         scaled = np.ceil(counts / np.maximum(np.maximum(*counts.T) / (_MAX_COUNT - 1), 1)[:, None])
-        yield {"page": [number], "counters": [scaled.astype("<u2").tobytes()]}
+        counters.append(KeyMap(seen, scaled.astype("<u2").ravel().view("<u4"), 0))
+    return counters
+
+
+def _short_counters(grams: DataFrame) -> Broadcast:
+    shortened = assign(grams, {"key": f"key & ~{LOW_BYTES[_ORDERS - _SHORT_ORDERS]}L"})
+    counts = aggregate(shortened, ["key"], {"n": "sum(n)"}).toArrow()
+    return grams.sparkSession.sparkContext.broadcast(_count_bits(counts, range(_SHORT_ORDERS)))
+
+
+def _counters(shard: pa.Table, short: Sequence[KeyMap]) -> list[KeyMap]:
+    return [*short, *_count_bits(shard, range(_SHORT_ORDERS, _ORDERS))]
+
+
+def _cost_map(costs: DataFrame) -> KeyMap:
+    """The cost of each of a bounded number of grams, and -1 for all others."""
+    found = costs.select("key", "cost").toArrow()
+    return KeyMap(found["key"].to_numpy(), found["cost"].to_numpy(), -1)
 
 
-def _learn_online(shard: pa.Table, counters: np.ndarray) -> pa.Table:
+def _learn_online(shard: pa.Table, counters: Sequence[KeyMap]) -> pa.Table:
     """AdaGrad over the grams in a fixed random order: predict a batch, then learn from its errors."""
     order = np.argsort(mix(shard["key"].to_numpy()))
     grams, uses = shard["key"].to_numpy()[order], shard["n"].to_numpy()[order]

@@ -51,7 +51,7 @@ def join_tokens(
     kept = texts(documents, keep).drop("text").schema.toNullable()
     schema = StructType([*kept, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
-    is_common = _commonest(table)
+    is_common = commonest(table, COMMON_ENTRIES)
     common = documents.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow())
 
     def ask(batches):
@@ -74,13 +74,13 @@ def join_tokens(
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
 
 
-def _commonest(table: DataFrame) -> str:
-    """A condition on ``uses`` that at most :data:`COMMON_ENTRIES` rows meet, from a logarithmic histogram."""
+def commonest(table: DataFrame, limit: int) -> str:
+    """A condition on ``uses`` that at most ``limit`` rows meet, from a logarithmic histogram."""
     level = "floor(8 * log2(uses))"
     histogram = aggregate(assign(table, {"level": level}), ["level"], {"entries": "count(*)"}).collect()
     entries = 0
     for found in sorted(histogram, reverse=True):
-        if (entries := entries + found.entries) > COMMON_ENTRIES:
+        if (entries := entries + found.entries) > limit:
             return f"{level} > {found.level}"
     return "true"
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from riskloom.llm import queries
 from riskloom.llm.context_mixing import CONTEXT_BYTES, ContextMixer
 from riskloom.llm.unigrams import UnigramModel
 from tests.llm.support import documents, odd_rows, prose, words_of
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, rows_of
 
 SAYING = "one good turn deserves another and so on "
 
@@ -45,6 +46,22 @@ def test_likely_words_in_a_likely_order_cost_the_fewest_bits(spark, mixer):
     assert 1.5 < unseen < 2 and foreign > 5
 
 
+def test_unseen_contexts_take_no_counts_from_the_many_seen_ones(spark):
+    # Random letters, made up for the test, give some two million counters of the highest order.
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=250_000))
+    fitted = ContextMixer.fit(documents(spark, [letters]))
+    grams = np.array([int.from_bytes(b"%03dabc" % number, "little") for number in range(1000)])
+    assert np.ptp(fitted.bits(grams)) < 1e-5
+
+
+def test_many_shards_and_joined_costs_give_the_same_scores(spark, mixer, monkeypatch, as_if_large):
+    texts = documents(spark, [SAYING, "", prose(500, 200), prose(500, 200), prose(500, 200, "yy")])
+    expected = rows_of(mixer.score(texts))
+    monkeypatch.setattr("riskloom.llm.context_mixing.SHARD_GRAMS", 1000)
+    monkeypatch.setattr("riskloom.llm.context_mixing.COMMON_GRAMS", 50)
+    assert_same_rows(mixer.score(texts), expected, 1e-6)
+
+
 def test_odd_rows_can_be_learned_from_and_scored(odd, nothing, as_if_large):
     rows = [row[:2] for row in odd_rows()]
     for training, texts in ((odd, [text for _, text in rows]), (nothing, [])):
