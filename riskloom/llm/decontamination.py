@@ -10,24 +10,28 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import aggregate, assign, measure
 from riskloom.llm.arrays import bounds_of, distinct, ranges, run_starts
-from riskloom.llm.corpus import IDENTITY, Columns, annotate, texts, without
+from riskloom.llm.corpus import IDENTITY, Columns, map_texts, texts, without
 from riskloom.llm.words import ALPHANUMERIC, Words
+from riskloom.shipping import ship_package
+from riskloom.storage import stage
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
 _SHARD_BYTES = 4 << 20
 _NO_WORD = 0
+_BLOCK = "ids array<string>, vocabulary array<binary>, words array<int>, bounds array<bigint>"
 _FINDINGS = (
-    "n_words bigint, hit_words array<int>, item_ids array<string>, "
+    "doc_id bigint, text_hash bigint, n_words bigint, hit_words array<int>, item_ids array<string>, "
     "longest_match struct<n_words: int, first_word: int, item_id: string, item_word: int>"
 )
 
@@ -47,14 +51,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Rows that are equal in id and text are reported once. Null and empty texts have no words and
     match nothing. An item without an id still causes hits, but is not listed. The benchmark is
-    sent out in blocks of about :data:`BENCHMARK_BLOCK_BYTES`, with one scan of the documents each.
+    staged in blocks of about :data:`BENCHMARK_BLOCK_BYTES`, which each shard of the documents reads in
+    turn, so the documents are scanned and their suffixes sorted once.
     """
+    files = _stage_blocks(benchmark)
 
-    def search(items: _Items) -> DataFrame:
-        block = documents.sparkSession.sparkContext.broadcast(items)
-        return annotate(documents, lambda shard: _search(shard, block.value, window), _FINDINGS, IDENTITY, _SHARD_BYTES)
+    def search(slices):
+        for rows in slices:
+            vocabulary, shard = _Sequence.of(rows["text"])
+            order = suffix_array(shard.words)
+            for items in _read_blocks(files, vocabulary):
+                yield {name: rows[name] for name in IDENTITY} | dict(_search(shard, order, items, window))
 
-    findings = reduce(lambda some, more: some.union(more), map(search, _blocks(benchmark)))
+    findings = map_texts(documents, search, _FINDINGS, IDENTITY, _SHARD_BYTES)
     best = "(-longest_match.n_words, longest_match.first_word, longest_match.item_id, longest_match.item_word)"
     merged = aggregate(
         findings,
@@ -107,9 +116,12 @@ class _Sequence:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, found: Words, vocabulary: pa.Array) -> "_Sequence":
-        numbers = pc.index_in(found.values(), vocabulary).fill_null(-1).to_numpy() + 1
-        return cls(np.insert(numbers, found.bounds[1:], _NO_WORD), bounds_of(found.counts + 1))
+    def of(cls, column: pa.Array) -> tuple[pa.Array, "_Sequence"]:
+        """The different words of the texts, and the texts numbered by them."""
+        found = Words.of(column, ALPHANUMERIC)
+        encoded = found.values().dictionary_encode()
+        numbers = np.insert(encoded.indices.to_numpy() + 1, found.bounds[1:], _NO_WORD)
+        return encoded.dictionary, cls(numbers, bounds_of(found.counts + 1))
 
     @property
     def counts(self) -> np.ndarray:
@@ -124,25 +136,49 @@ class _Sequence:
 @dataclass(frozen=True)
 class _Items:
     ids: pa.Array
-    vocabulary: pa.Array
     sequence: _Sequence
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[_Items]:
-    items = assign(texts(benchmark, ["item_id"]), {"item_id": "string(item_id)"}).distinct()
+def _stage_blocks(benchmark: DataFrame) -> list[str]:
+    """Have tasks number the words of each block, and name the files that Spark hands to every executor."""
+    spark = benchmark.sparkSession
+    ship_package(spark)
+    items = assign(texts(benchmark, ["item_id"]), {"item_id": "string(item_id)"})
+    # An item without words matches nothing, and gives even an empty benchmark a block.
+    items = items.union(spark.sql("SELECT string(NULL), ''")).distinct()
     size = measure(items, {"size": "sum(octet_length(concat_ws('', item_id, text)))"})["size"] or 1
     count = math.ceil(size / BENCHMARK_BLOCK_BYTES)
-    for number in range(count):
-        block = items.where(f"pmod(xxhash64(item_id, text), {count}) = {number}").toArrow()
-        block = block.sort_by("item_id", null_placement="at_start")
-        found = Words.of(block["text"].combine_chunks(), ALPHANUMERIC)
-        vocabulary = found.values().unique()
-        yield _Items(block["item_id"].combine_chunks(), vocabulary, _Sequence.of(found, vocabulary))
+    dealt = assign(items, {"block": f"pmod(xxhash64(item_id, text), {count})"}).repartition(count, "block")
+    paths = stage(dealt.groupBy("block").applyInArrow(_number_block, _BLOCK), "benchmark-blocks").inputFiles()
+    for path in paths:
+        spark.sparkContext.addFile(path)
+    return [path.rpartition("/")[2] for path in paths]
+
+
+def _number_block(block: pa.Table) -> pa.Table:
+    block = block.sort_by("item_id", null_placement="at_start")
+    vocabulary, sequence = _Sequence.of(block["text"].combine_chunks())
+    lists = {
+        "ids": block["item_id"].combine_chunks(),
+        "vocabulary": vocabulary.cast(pa.binary()),
+        "words": sequence.words,
+        "bounds": sequence.bounds,
+    }
+    return pa.table({name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()})
+
+
+def _read_blocks(files: list[str], vocabulary: pa.Array) -> Iterator[_Items]:
+    """One block after the other, with its words numbered as in a shard's vocabulary."""
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name)) as file:
+            for block in file.iter_batches(batch_size=1, use_threads=False):
+                ids, own, words, bounds = (column[0].values for column in block.columns)
+                numbers = np.insert(pc.index_in(own, vocabulary).fill_null(-1).to_numpy() + 1, 0, _NO_WORD)
+                yield _Items(ids, _Sequence(numbers[words.to_numpy()], bounds.to_numpy()))
 
 
-def _search(shard_texts: pa.Array, items: _Items, window: int) -> Columns:
-    shard, tests = _Sequence.of(Words.of(shard_texts, ALPHANUMERIC), items.vocabulary), items.sequence
-    order = suffix_array(shard.words)
+def _search(shard: _Sequence, order: np.ndarray, items: _Items, window: int) -> Columns:
+    tests = items.sequence
     window_lengths = np.full(len(tests.words), window)
     window_lengths[tests.bounds[:-1]] = np.minimum(tests.counts, window)
 
@@ -165,7 +201,7 @@ def _search(shard_texts: pa.Array, items: _Items, window: int) -> Columns:
     return {
         "n_words": shard.counts,
         "hit_words": _hit_words(shard, covered),
-        "item_ids": [sorted(listed[row] - {None}) for row in range(len(shard_texts))],
+        "item_ids": [sorted(listed[row] - {None}) for row in range(len(shard.counts))],
         "longest_match": _longest_matches(shard, items, longest, sources),
     }
 

@@ -82,6 +82,23 @@ def test_blocks_of_a_repetitive_benchmark_give_all_hits_and_the_longest_match(sp
     assert_same_rows(found.select(*FINDINGS, "longest_match"), [(*row, (-n, *place)) for row, (n, *place) in expected])
 
 
+def test_many_blocks_need_one_scan_and_are_never_collected(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.decontamination.BENCHMARK_BLOCK_BYTES", 150)
+    items = [(number, prose(number, 20)) for number in range(4)]
+    given, scanned = documents(spark, [text for _, text in items]).coalesce(1), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(given), "toArrow", lambda _: pytest.fail("The benchmark was collected"))
+        found = find_contamination(given.mapInArrow(count, given.schema), benchmark(spark, items))
+    assert_same_rows(rows_of(found.select(*FINDINGS)), slide_windows(items, items))
+    assert scanned.value == len(items)
+
+
 def test_odd_rows_and_odd_items(spark, odd, nothing):
     items = [(1, prose(1, 20)), (1, prose(1, 20)), (None, prose(2, 5)), (2, None), (3, "?!"), (10, prose(3, 13))]
     different = {row[:2] for row in odd_rows()}
