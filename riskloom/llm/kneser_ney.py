@@ -7,6 +7,7 @@ again, the number of rounds so far is the shape, or a stuck text would look flue
 of bytes goes on for several tokens, so that a blob weighs by its size.
 """
 
+import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,30 +16,45 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.frames import aggregate, assign, project
-from riskloom.functions.sql import literal
-from riskloom.llm.arrays import KeyMap, bounds_of, distinct, group_sums, mix, owners
-from riskloom.llm.corpus import Columns, map_texts
+from riskloom.functions.frames import aggregate, measure
+from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, mix, owners, run_starts
+from riskloom.llm.corpus import Columns, map_batches
 from riskloom.llm.saving import load_arrays, save_arrays
-from riskloom.llm.token_join import join_tokens
+from riskloom.llm.sharded_counts import (
+    BLOCK_TOKENS,
+    PIECE,
+    SHARD_BITS,
+    Counts,
+    ShardedCounts,
+    add_up,
+    count_pieces,
+    pack,
+    shard_of,
+    shard_ranges,
+    unpack,
+)
+from riskloom.llm.token_join import one_by_one, token_blocks, unpack_block
 from riskloom.llm.words import Words
 from riskloom.sources.sinks import read_table, write_table
-from riskloom.storage import join, stage
+from riskloom.storage import join, releasing_shuffles, staged_briefly
 
-# A token is the hash of a word above its shape. The key of an n-gram is that of its context, rotated by
-# the width of a shape, XOR its last token.
+# A token is the hash of a word above its shape.
 SHAPE_BITS = 13
 BEGIN, END, GOES_ON = 1, 2, 3
 # The keys of the empty context, which keep the two models apart.
 WORDS, SHAPES = 0, 0x243F6A8885A308D3
 
-_ENTRIES_TABLE = "entries.parquet"
-_MAX_ORDER = 63 // SHAPE_BITS
+_COUNTS_TABLE = "counts.parquet"
+_MAX_ORDER = 4
+_SHARD_TOKENS = 400_000
+_COUNTING_PASSES, _PASS_SHARDS = 6, 8
+# An n-gram's key, level and count, and as a context its total and how many tokens follow once, twice and more.
+_NO_COUNTS = (np.zeros(0, np.int64),) * 7
 _FIRST_REPEAT, _REPEATS = 4, 32
 _FIRST_SHAPE = _FIRST_REPEAT + _REPEATS
 _SHAPE_TYPES = _FIRST_SHAPE + (1 << 11) - END
 _MASKS = {WORDS: -1, SHAPES: (1 << SHAPE_BITS) - 1}
-_SCORED_AT_ONCE = 1 << 18
+_SCORED_AT_ONCE = 1 << 15
 _PHRASE_WORDS = 4
 _LONG_WORD = 24
 _BYTES_PER_TOKEN = 256
@@ -56,10 +72,16 @@ _ROUGH_KINDS = np.minimum(_KINDS, 3)
 
 @dataclass(frozen=True)
 class Grams:
-    """Turns texts into tokens and n-gram keys, and interpolates the entries of those keys."""
+    """Turns texts into tokens and n-gram keys, and interpolates the entries of those keys.
+
+    ``discounts`` has, for each :func:`_level`, what is taken off counts of 1, 2 and more. ``roots`` has
+    the counts of the empty contexts, which are sums over all shards.
+    """
 
     order: int
     word_types: int = 0
+    discounts: Sequence[Sequence[float]] = ()
+    roots: Sequence[Sequence[int]] = ()
 
     def token_types(self, root: int) -> int:
         """How many different tokens can be predicted. One of the words is the unseen word."""
@@ -82,28 +104,69 @@ class Grams:
 
     def longest(self, tokens: np.ndarray, root: int) -> np.ndarray:
         """The longest n-gram of words or shapes that ends in each token but the begin marks, one per column."""
-        grams = np.lib.stride_tricks.sliding_window_view(tokens & _MASKS[root], self.order)
-        return grams[grams[:, -1] != BEGIN].T
-
-    def count(self, slices: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        """How often each longest n-gram of words and of shapes occurs in each slice of texts."""
-        for rows in slices:
-            tokens = self.tokenize(rows["text"])[0]
-            for root in _MASKS:
-                grams = self.longest(tokens, root)
-                _, firsts, counts = np.unique(_keys(grams, root), return_index=True, return_counts=True)
-                columns = dict(zip(_token_columns(self.order), grams[:, firsts], strict=True))
-                yield {"root": np.full(len(counts), root), **columns, "n": counts}
+        grams = np.lib.stride_tricks.sliding_window_view(tokens & _MASKS[root], self.order).T
+        return grams.compress(grams[-1] != BEGIN, axis=1)
+
+    def windows(self, tokens: np.ndarray, shards: int, wanted: range) -> Columns:
+        """Each wanted shard's different longest n-grams with the token after them, and how often they occur."""
+        pieces = []
+        for root, mask in _MASKS.items():
+            padded = np.pad(tokens & mask, 1, constant_values=BEGIN)
+            spans = np.lib.stride_tricks.sliding_window_view(padded, self.order + 1).T
+            spans = spans[:, np.isin(np.arange(shards), wanted)[shard_of(_keys(spans[-3:-1], root), shards)]]
+            keys, spans, counts = _tally(_same_shard(_keys(spans, root), _keys(spans[-3:-1], root)), spans)
+            for shard, own in shard_ranges(keys, shards):
+                vocabulary, numbers = factorize(spans[:, own].ravel())
+                columns = [np.array([root]), vocabulary, counts[own], *numbers.reshape(len(spans), -1)]
+                pieces.append((shard, pack(columns)))
+        return {"shard": [shard for shard, _ in pieces], "columns": [columns for _, columns in pieces]}
+
+    def count(self, pieces: pa.Table) -> Counts:
+        """The counts that follow from all :meth:`windows` of a shard.
+
+        Those of single tokens are partial sums, so no task has to hold all that follows a common word.
+        """
+        by_root, parts = {}, [_NO_COUNTS]
+        for (root,), vocabulary, counts, *numbers in map(unpack, pieces["columns"]):
+            by_root.setdefault(int(root), []).append((vocabulary[np.stack(numbers)], counts))
+        for root in list(by_root):
+            spans, times = (np.concatenate(part, axis=-1) for part in zip(*by_root.pop(root), strict=True))
+            for _, grams, counts in _adjusted_counts(spans[1:], times, root, shortest=3):
+                parts.append(_as_contexts(grams[:-1], root, counts))
+            for keys, grams, counts in _adjusted_counts(spans[:-1], times, root, shortest=2):
+                parts.append(_as_grams(keys, _level(root, len(grams)), counts))
+            parts.append(_as_contexts(grams[:1], root, counts))
+            keys, predecessors = np.unique(_keys(grams[1:], root), return_counts=True)
+            parts.append(_as_grams(keys, _level(root, 1), predecessors))
+        return add_up(parts)
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """The n-grams of all orders in these tokens, and their contexts."""
+        """The n-grams of all orders in these tokens. A context is one of those too, or else begin marks."""
         wanted = []
         for root in _MASKS:
-            for grams in self._pieces(tokens, root):
-                parts = [grams[first:end] for first in range(self.order) for end in (-1, None)]
-                wanted.append(distinct(np.concatenate([_keys(part, root) for part in parts])))
+            wanted += [_keys(np.full((size, 1), BEGIN), root) for size in range(1, self.order)]
+            for grams, _ in self._pieces(tokens, root):
+                wanted += [_keys(grams[first:], root) for first in range(self.order)]
         return distinct(np.concatenate(wanted))
 
+    def entries(self, counts: Counts) -> pa.Table:
+        """Counts as rows of :attr:`KneserNeyModel.table`."""
+        keys, levels, times, totals, *followers = counts
+        discounts = np.pad(self.discounts, ((0, 0), (1, 0)))
+        freed = sum(discounts[:, seen].take(levels + 1) * tokens for seen, tokens in enumerate(followers, 1))
+        backoffs = np.divide(freed, totals, out=np.ones(len(keys)), where=totals > 0).astype(np.float32)
+        discounted = (times - discounts[levels, np.minimum(times, 3)]).astype(np.float32)
+        totals = np.maximum(totals, 1, dtype=np.int64)
+        return pa.table({"key": keys, "discounted": discounted, "total": totals, "backoff": backoffs})
+
+    def index(self, counts: Counts) -> "Entries":
+        """Counts by key, along with those of the empty contexts."""
+        return Entries(pa.concat_tables([self.entries(counts or _NO_COUNTS), self.empty_contexts()]))
+
+    def empty_contexts(self) -> pa.Table:
+        """The entries on which single words and single shapes depend."""
+        return self.entries(np.array(self.roots, np.int64).reshape(-1, len(_NO_COUNTS)).T)
+
     def probabilities(self, grams: np.ndarray, root: int, entries: "Entries") -> np.ndarray:
         """The probability of the last token of each longest n-gram, given the others."""
         chances = np.full(grams.shape[1], 1 / self.token_types(root))
@@ -112,18 +175,25 @@ class Grams:
             chances = entries.counts[ending] / entries.totals[context] + entries.backoffs[context] * chances
         return chances
 
-    def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: pa.Table) -> Columns:
+    def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: "Entries") -> Columns:
         """The words of each text, and its perplexities over them and its end."""
-        indexed, predicted = Entries(entries), lengths - self.order + 1
+        predicted = lengths - self.order + 1
         columns = {"n_words": group_sums(tokens & _MASKS[SHAPES] > GOES_ON, bounds_of(lengths), np.int64)}
         for name, root in (("perplexity", WORDS), ("shape_perplexity", SHAPES)):
-            surprises = [-np.log(self.probabilities(grams, root, indexed)) for grams in self._pieces(tokens, root)]
+            pieces = self._pieces(tokens, root)
+            surprises = [-np.log(self.probabilities(grams, root, entries))[places] for grams, places in pieces]
             columns[name] = np.exp(group_sums(np.concatenate(surprises), bounds_of(predicted)) / predicted)
         return columns
 
-    def _pieces(self, tokens: np.ndarray, root: int) -> Iterator[np.ndarray]:
+    def _pieces(self, tokens: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
+        """Longest n-grams and each token's place among them. Those of shapes mostly repeat, and are listed once."""
         for first in range(0, len(tokens) - self.order + 1, _SCORED_AT_ONCE):
-            yield self.longest(tokens[first : first + _SCORED_AT_ONCE + self.order - 1], root)
+            grams, places = self.longest(tokens[first : first + _SCORED_AT_ONCE + self.order - 1], root), slice(None)
+            if root == SHAPES:
+                shifts = SHAPE_BITS * np.arange(self.order)[:, None]
+                different, places = factorize((grams << shifts).sum(axis=0))
+                grams = different >> shifts & _MASKS[SHAPES]
+            yield grams, places
 
 
 class Entries:
@@ -138,37 +208,55 @@ class Entries:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``table`` has, per n-gram ``key``, its ``discounted`` count, and its ``total`` and ``backoff`` as a context."""
+    """The ``counts`` of all ``size`` different n-grams of words and of shapes."""
 
     grams: Grams
-    table: DataFrame
+    counts: ShardedCounts
+    size: int
 
     @classmethod
     def fit(cls, trusted: DataFrame, order: int = 3) -> "KneserNeyModel":
         """Count all n-grams of all trusted documents. Without any, all tokens are equally likely."""
         if not 2 <= order <= _MAX_ORDER:
             raise ValueError(f"Orders go from 2 to {_MAX_ORDER}")
-        columns = ["root", *_token_columns(order)]
-        partial = map_texts(trusted, Grams(order).count, ", ".join(f"{name} bigint" for name in (*columns, "n")))
-        longest = aggregate(partial.repartition(*columns), columns, {"n": "sum(n)"})
-        counts = stage(_adjusted_counts(longest, order), "adjusted-counts")
-
-        seen = {f"n{times}": f"count_if(n = {times})" for times in range(1, 5)}
-        tallies = aggregate(counts, ["root", "size"], {"types": "count(*)"} | seen).collect()
-        word_types = sum(row.types for row in tallies if (row.root, row.size) == (WORDS, 1))
-        return cls(Grams(order, word_types), stage(_entries(counts, _discounts(tallies, order)), "n-gram-model"))
+        spark, grams = trusted.sparkSession, Grams(order)
+        with releasing_shuffles(spark):
+            with staged_briefly(token_blocks(trusted, grams.tokenize, (), BLOCK_TOKENS), "blocks") as blocks:
+                counts = _count_blocks(blocks, grams)
+        sums = ("entries", "types", "total", "n1", "n2", "n3", "n4")
+        partial = counts.map_shards(_level_tallies, ", ".join(f"{name} bigint" for name in ("level", *sums)))
+        tallies = {row.level: row for row in aggregate(partial, ["level"], {n: f"sum({n})" for n in sums}).collect()}
+
+        discounts = [_PLAIN_DISCOUNTS] * (_level(SHAPES, _MAX_ORDER) + 2)
+        for level, row in tallies.items():
+            discounts[level] = _discounts([row.n1, row.n2, row.n3, row.n4])
+        singles = {root: tallies[_level(root, 1)] for root in _MASKS if tallies}
+        roots = [
+            (root, _level(root, 0), 0, row.total, row.n1, row.n2, row.types - row.n1 - row.n2)
+            for root, row in singles.items()
+        ]
+        word_types = singles[WORDS].types if singles else 0
+        return cls(Grams(order, word_types, discounts, roots), counts, sum(row.entries for row in tallies.values()))
+
+    @property
+    def table(self) -> DataFrame:
+        """Per n-gram ``key``, its ``discounted`` count, and its ``total`` and ``backoff`` as a context."""
+        rows = self.counts.map_shards(self.grams.entries, "key bigint, discounted float, total bigint, backoff float")
+        return rows.union(rows.sparkSession.createDataFrame(self.grams.empty_contexts()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, for :meth:`load`."""
-        write_table(self.table, join(folder, _ENTRIES_TABLE))
-        save_arrays(spark, folder, order=np.array(self.grams.order), word_types=np.array(self.grams.word_types))
+        write_table(self.counts.pieces, join(folder, _COUNTS_TABLE))
+        settings = vars(self.grams) | {"shards": self.counts.shards, "size": self.size}
+        save_arrays(spark, folder, **{name: np.array(value) for name, value in settings.items()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         """A saved model, which gives the same results as the fitted one."""
-        arrays = load_arrays(spark, folder)
-        grams = Grams(int(arrays["order"]), int(arrays["word_types"]))
-        return cls(grams, read_table(spark, join(folder, _ENTRIES_TABLE)))
+        pieces = read_table(spark, join(folder, _COUNTS_TABLE))
+        settings = {name: array.tolist() for name, array in load_arrays(spark, folder).items()}
+        shards, size = settings.pop("shards"), settings.pop("size")
+        return cls(Grams(**settings), ShardedCounts.store([pieces], shards), size)
 
     def perplexity(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``n_words``, ``perplexity`` and ``shape_perplexity`` for every input row, repeated or not.
@@ -176,26 +264,26 @@ class KneserNeyModel:
         A null or empty text has the perplexities of ending at once.
         """
         added = "n_words bigint, perplexity double, shape_perplexity double"
-        return join_tokens(documents, self.table, self.grams, added, keep)
+        return self.counts.score(documents, self.grams, added, keep, self.size)
 
 
-def _token_columns(order: int) -> list[str]:
-    return [f"token{place}" for place in range(order)]
+def _level(root: int, size: int) -> int:
+    """One number for a model and a length of n-grams. The next one is that of the n-grams that continue them."""
+    return size + (root == SHAPES) * (_MAX_ORDER + 1)
 
 
 def _keys(grams: np.ndarray, root: int) -> np.ndarray:
-    keys = np.full(grams.shape[1], root, np.uint64)
-    for tokens in grams:
-        keys = (keys << SHAPE_BITS | keys >> 64 - SHAPE_BITS) ^ tokens.view(np.uint64)
-    return keys.view(np.int64)
+    """A hash of each column. Those that end in the same two tokens share a shard."""
+    keys = ending = np.full(grams.shape[1], root, np.int64)
+    for size, tokens in enumerate(grams[::-1], 1):
+        keys = mix(keys + tokens)
+        ending = keys if size <= 2 else ending
+    return keys if keys is ending else _same_shard(keys, ending)
 
 
-def _key_sql(columns: Sequence[str]) -> str:
-    """The same keys as :func:`_keys`, from columns of tokens."""
-    key = "root"
-    for name in columns:
-        key = f"(shiftleft({key}, {SHAPE_BITS}) | shiftrightunsigned({key}, {64 - SHAPE_BITS})) ^ {name}"
-    return key
+def _same_shard(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
+    own_bits = (1 << 64 - SHARD_BITS) - 1
+    return keys & own_bits | others & ~own_bits
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -225,37 +313,67 @@ def _loops(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(periods > 0, _repeats(periods, bounds) // np.maximum(periods, 1), 0)
 
 
-def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
+def _count_blocks(blocks: DataFrame, grams: Grams) -> ShardedCounts:
+    """Count the n-grams of stored blocks, for some of the shards at a time."""
+    tokens = measure(blocks, {"tokens": "sum(aggregate(lengths, 0L, (total, n) -> total + n))"})["tokens"] or 1
+    needed = min(math.ceil(tokens / _SHARD_TOKENS), 1 << SHARD_BITS)
+    shards = max(needed, blocks.sparkSession.sparkContext.defaultParallelism)
+    passes = min(math.ceil(needed / _PASS_SHARDS), _COUNTING_PASSES)
+
+    def count(wanted: range) -> DataFrame:
+        def cut(batches):
+            return (grams.windows(unpack_block(block)[0], shards, wanted) for block in one_by_one(batches))
+
+        by_shard = map_batches(blocks, cut, PIECE).groupBy("shard")
+        return by_shard.applyInArrow(lambda pieces: count_pieces(grams.count(pieces), shards), PIECE)
+
+    return ShardedCounts.store((count(range(first, shards, passes)) for first in range(passes)), shards)
+
+
+def _tally(keys: np.ndarray, grams: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The different keys in ascending order, the n-gram of each, and its total weight or else its occurrences."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    totals = np.diff(starts, append=len(keys)) if weights is None else np.add.reduceat(weights[order], starts)
+    return keys[order[starts]], grams[:, order[starts]], totals
+
+
+def _adjusted_counts(
+    longest: np.ndarray, times: np.ndarray, root: int, shortest: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Below the highest order, an n-gram counts its different predecessors, unless it begins a text."""
+    predicted = longest[-1] != BEGIN
+    grams, counts = longest[:, predicted], times[predicted]
+    while len(grams) >= shortest:
+        keys, grams, counts = _tally(_keys(grams, root), grams, counts)
+        yield keys, grams, counts
+        grams, counts = grams[1:], np.where(grams[1] == BEGIN, counts, 1)
+
+
+def _as_grams(keys: np.ndarray, level: int, counts: np.ndarray) -> Counts:
+    return np.broadcast_arrays(keys, level, counts, 0, 0, 0, 0)
+
+
+def _as_contexts(contexts: np.ndarray, root: int, counts: np.ndarray) -> Counts:
+    """What different n-grams with these contexts and counts add to the contexts."""
+    keys, places = factorize(_keys(contexts, root))
+    sums = (np.bincount(places, weights).astype(np.int64) for weights in (counts, counts == 1, counts == 2, counts > 2))
+    return np.broadcast_arrays(keys, _level(root, len(contexts)), 0, *sums)
+
+
+def _level_tallies(counts: Counts) -> pa.Table:
+    """For each level its entries, its n-grams, their total count, and how many have a count of 1 to 4."""
+    _, levels, times, *_ = counts
+    present = np.flatnonzero(np.bincount(levels))
+    weights = {"entries": None, "types": times > 0, "total": times} | {f"n{n}": times == n for n in range(1, 5)}
+    sums = {name: np.bincount(levels, weight)[present].astype(np.int64) for name, weight in weights.items()}
+    return pa.table({"level": present} | sums)
+
 
-    def keyed(level, columns):
-        keys = {"size": str(len(columns)), "key": _key_sql(columns), "context": _key_sql(columns[:-1])}
-        return project(level, ["root", "n"], keys)
-
-    level, columns = longest, _token_columns(order)
-    counts = keyed(level, columns)
-    while columns := columns[1:]:
-        level = aggregate(level, ["root", *columns], {"n": f"if({columns[0]} = {BEGIN}, sum(n), count(*))"})
-        counts = counts.union(keyed(level, columns))
-    return counts
-
-
-def _discounts(tallies: Iterable[Sequence[int]], order: int) -> dict[int, list[Sequence[float]]]:
-    """For each model and order, what is taken off counts of 1, 2 and more."""
-    discounts = {root: [_PLAIN_DISCOUNTS] * order for root in _MASKS}
-    for root, size, _, *seen in tallies:
-        if all(seen):
-            ratio = seen[0] / (seen[0] + 2 * seen[1])
-            estimates = [times - (times + 1) * ratio * seen[times] / seen[times - 1] for times in (1, 2, 3)]
-            discounts[root][size - 1] = estimates if min(estimates) > 0 else _PLAIN_DISCOUNTS
-    return discounts
-
-
-def _entries(counts: DataFrame, discounts: dict[int, list[Sequence[float]]]) -> DataFrame:
-    """Totals stay with the contexts, so no task has to hold all that follows a common word."""
-    own = f"if(root = {WORDS}, {literal(discounts[WORDS])}, {literal(discounts[SHAPES])})"
-    discounted = assign(counts, {"discount": f"{own}[size - 1][int(least(n, 3)) - 1]"})
-    grams = project(discounted, ["key", "n"], {"discounted": "float(n - discount)", "total": "1L", "backoff": "1F"})
-    sums = {"n": "sum(n)", "discounted": "0F", "total": "sum(n)", "backoff": "float(sum(discount) / sum(n))"}
-    merged = {"uses": "max(n)", "discounted": "max(discounted)", "total": "max(total)", "backoff": "min(backoff)"}
-    return aggregate(grams.union(aggregate(discounted, ["context"], sums)).repartition("key"), ["key"], merged)
+def _discounts(seen: Sequence[int]) -> Sequence[float]:
+    """What is taken off counts of 1, 2 and more, given how many n-grams have a count of 1 to 4."""
+    if not all(seen):
+        return _PLAIN_DISCOUNTS
+    ratio = seen[0] / (seen[0] + 2 * seen[1])
+    estimates = [times - (times + 1) * ratio * seen[times] / seen[times - 1] for times in (1, 2, 3)]
+    return estimates if min(estimates) > 0 else _PLAIN_DISCOUNTS

@@ -6,7 +6,7 @@ each key once, which also bounds any key's share of the join, and then meets its
 fixed number of the commonest entries, which every block would ask for, are broadcast instead.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -26,6 +26,8 @@ COMMON_ENTRIES = 250_000
 
 _BLOCK = "lengths array<int>, vocabulary array<bigint>, tokens binary"
 
+type Tokenizer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 class TokenScorer(Protocol):
     """How a model reads texts, what it needs of its table, and what it makes of that."""
@@ -55,25 +57,31 @@ def join_tokens(
     common = documents.sparkSession.sparkContext.broadcast(table.where(is_common).drop("uses").toArrow())
 
     def ask(batches):
-        for block in _one_by_one(batches):
-            keys = pa.array(scorer.keys(_unpack(block)[0]))
+        for block in one_by_one(batches):
+            keys = pa.array(scorer.keys(unpack_block(block)[0]))
             keys = keys.filter(pc.invert(pc.is_in(keys, common.value["key"])))
             yield {"block": np.full(len(keys), block["block"][0].as_py()), "key": keys}
 
     def finish(block, answers):
         rows = block["rows"][0].values
         entries = pa.concat_tables([common.value, answers.drop_columns("block")], promote_options="default")
-        columns = {name: rows.field(name) for name in keep} | dict(scorer.measure(*_unpack(block), entries))
+        columns = {name: rows.field(name) for name in keep} | dict(scorer.measure(*unpack_block(block), entries))
         return pa.Table.from_pydict(columns, arrow_schema)
 
-    block_schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(kept))
-    packed = map_texts(documents, lambda slices: _pack(slices, scorer), block_schema, keep)
-    blocks = materialize(assign(packed, {"block": "monotonically_increasing_id()"}))
+    blocks = materialize(token_blocks(documents, scorer.tokenize, keep, BLOCK_TOKENS))
     asked = map_batches(blocks.drop("rows"), ask, "block bigint, key bigint")
     answered = asked.join(table.where(f"NOT ({is_common})").drop("uses"), "key")
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
 
 
+def token_blocks(documents: DataFrame, tokenize: Tokenizer, keep: Sequence[str], block_tokens: int) -> DataFrame:
+    """One row per numbered ``block`` of about so many tokens, with the kept columns of its documents as ``rows``."""
+    kept = texts(documents, keep).drop("text").schema.toNullable()
+    schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(kept)) if keep else _BLOCK
+    packed = map_texts(documents, lambda slices: _pack(slices, tokenize, block_tokens), schema, keep)
+    return assign(packed, {"block": "monotonically_increasing_id()"})
+
+
 def commonest(table: DataFrame, limit: int) -> str:
     """A condition on ``uses`` that at most ``limit`` rows meet, from a logarithmic histogram."""
     level = "floor(8 * log2(uses))"
@@ -85,14 +93,15 @@ def commonest(table: DataFrame, limit: int) -> str:
     return "true"
 
 
-def _pack(slices: Iterable[pa.RecordBatch], scorer: TokenScorer) -> Iterator[Columns]:
+def _pack(slices: Iterable[pa.RecordBatch], tokenize: Tokenizer, block_tokens: int) -> Iterator[Columns]:
     held, size = [], 0
     for rows in slices:
-        tokens, lengths = scorer.tokenize(rows["text"])
+        tokens, lengths = tokenize(rows["text"])
         # Taking copies the kept columns, which lets go of the batch that the texts came in.
-        held.append((rows.drop_columns("text").to_struct_array().take(np.arange(len(rows))), tokens, lengths))
+        kept = rows.drop_columns("text").to_struct_array()
+        held.append((kept.take(np.arange(len(kept))), tokens, lengths))
         size += len(tokens)
-        if size >= BLOCK_TOKENS:
+        if size >= block_tokens:
             yield _block(*zip(*held, strict=True))
             held, size = [], 0
     if held:
@@ -108,12 +117,14 @@ def _block(rows: Sequence[pa.StructArray], tokens: Sequence[np.ndarray], lengths
     return columns | {"tokens": [compressed]}
 
 
-def _unpack(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def unpack_block(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of a single block, end to end, and how many each of its texts has."""
     lengths, vocabulary = (block[name][0].values.to_numpy() for name in ("lengths", "vocabulary"))
     planes = pa.decompress(block["tokens"][0].as_buffer(), 4 * int(lengths.sum()), "zstd")
     numbers = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view(np.int32).ravel()
     return vocabulary[numbers], lengths
 
 
-def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own."""
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))

@@ -12,6 +12,8 @@ def as_if_large(as_if_large, monkeypatch):
     """Also join what would be broadcast: lists of documents, and all but a few entries of a model."""
     monkeypatch.setattr("riskloom.llm.corpus.BROADCAST_KEYS", 0)
     monkeypatch.setattr("riskloom.llm.token_join.COMMON_ENTRIES", 50)
+    monkeypatch.setattr("riskloom.llm.sharded_counts.BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr("riskloom.llm.sharded_counts._PASS_TEXT_BYTES", 2000)
 
 
 @pytest.fixture(scope="session")

@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom import storage
 from riskloom.functions.frames import small_frame
 from riskloom.llm import queries
 from riskloom.llm.kneser_ney import BEGIN, END, SHAPE_BITS, SHAPES, WORDS, Entries, KneserNeyModel
 from riskloom.llm.quality import classify_quality
 from riskloom.llm.tables import load_corpus_table, trusted_documents
+from riskloom.shipping import ship_package
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, column
 
@@ -81,6 +83,21 @@ def test_every_word_of_a_large_vocabulary_is_likelier_than_an_unseen_one(spark):
     assert max(known) < unseen
 
 
+def test_a_fit_in_several_passes_gives_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.kneser_ney._SHARD_TOKENS", 500)
+    assert_same_rows(KneserNeyModel.fit(documents(spark, TRUSTED)).table, model.table, tolerance=0)
+
+
+def test_a_fit_leaves_under_eight_bytes_per_n_gram_on_disk(spark, tmp_path, monkeypatch):
+    # The text is made up for the test, from random numbers.
+    text = " ".join(map(str, random.Random(0).choices(range(5000), k=100_000)))
+    folders = (str(tmp_path / str(number)) for number in range(1000))
+    ship_package(spark)
+    monkeypatch.setattr(storage, "new_folder", lambda *_: next(folders))
+    fitted = KneserNeyModel.fit(documents(spark, [text]))
+    assert 0 < sum(size for *_, size in storage.walk(spark, str(tmp_path))) < 8 * fitted.table.count()
+
+
 def test_lower_case_gibberish_and_repeated_phrases_are_rejected(spark, tables):
     # This junk is made up for the test.
     chance = random.Random(0)

@@ -131,3 +131,18 @@ def test_appended_batches_are_merged_without_losing_or_doubling_a_row(spark, tmp
     (tmp_path / "rows" / "batch-000000000006-000000000007.parquet" / "_temporary").mkdir(parents=True)
     assert not (tmp_path / "rows" / "batch-000000000000.parquet").exists()
     assert_same_rows(restarted.read("id bigint"), [(number,) for number in range(8)])
+
+
+def test_bucketed_staging_keeps_every_part_and_groups_without_a_shuffle(spark):
+    staged = storage.stage_buckets([spark.range(3), spark.range(2)], "parts", "id", 4)
+    counted = staged.groupBy("id").count()
+    assert_same_rows(counted, [(0, 2), (1, 2), (2, 1)])
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.listTables(pattern="riskloom_*")
+
+
+def test_brief_staging_gives_its_disk_back(spark):
+    with storage.staged_briefly(spark.range(3), "brief") as staged:
+        files = staged.inputFiles()
+        assert staged.count() == 3
+    assert not any(storage.exists(spark, name) for name in files)
