@@ -1,5 +1,6 @@
 """The batch jobs, from their inputs to the files that they publish."""
 
+import gzip
 import json
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
@@ -47,6 +48,11 @@ def trained(payments, tmp_path_factory):
     return training.train(payments, tmp_path_factory.mktemp("training"), grids=SMALL_GRIDS)
 
 
+def assert_gzipped_to_under_half(folder):
+    parts = [part.read_bytes() for part in folder.glob("part-*")]
+    assert 0 < 2 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
 def test_each_exploration_report_holds_the_rows_of_its_query(spark, small_tables, raw, tmp_path):
     explore_raw(raw, read_csv(load_table(spark, small_tables, "csv_files")).rows, tmp_path)
     reports = [path for path in tmp_path.iterdir() if path.stem != "overview"]
@@ -131,6 +137,12 @@ def test_the_feature_job_publishes_its_side_tables_and_a_working_encoder(spark,
     assert_same_rows(again.select(*run.table.columns), run.table)
 
 
+def test_the_text_copies_of_the_modelling_table_are_compressed(feature_run):
+    _, folder = feature_run
+    for name in ("classified.csv", "classified.json", "woe_columns.csv"):
+        assert_gzipped_to_under_half(folder / name)
+
+
 def test_the_encoded_side_table_has_one_form_however_many_levels_there_are(spark, feature_run, payments, tmp_path):
     copies = assign(payments, {"copy": "explode(sequence(1, 3))"})
     varied = assign(copies, {name: f"concat({ROLES.key}, '/', copy)" for name in (ROLES.key, "product_category")})
