@@ -14,7 +14,7 @@ from riskloom.modeling.classifiers import LOGISTIC, TREE
 from riskloom.modeling.features import FeatureEncoder
 from riskloom.modeling.scoring import load_model
 from riskloom.modeling.splitting import IS_TEST, add_split
-from riskloom.operators.cleaning import Cleaner
+from riskloom.operators.cleaning import Cleaner, CleaningRules
 from riskloom.operators.customers import customer_rfms
 from riskloom.operators.encoding import OneHotEncoder
 from riskloom.plans import end_to_end, serving, training
@@ -72,6 +72,17 @@ def test_a_rerun_of_preprocessing_replaces_both_copies(spark, raw, tmp_path):
         assert_same_rows(read_table(spark, tmp_path / name, run.table.schema), run.table)
 
 
+def test_clean_copies_are_compressed_unless_plain_text_is_asked_for(spark, tmp_path):
+    rows, rules = spark.range(5000).selectExpr("id", "'a remark' AS note"), CleaningRules(time=None)
+    preprocess(rows, tmp_path / "packed", rules)
+    preprocess(rows, tmp_path / "plain", rules, compress=False)
+    assert not list((tmp_path / "plain").rglob("*.gz"))
+    for name in ("clean.csv", "clean.json"):
+        assert_gzipped_to_under_half(tmp_path / "packed" / name)
+        for form in ("packed", "plain"):
+            assert_same_rows(read_table(spark, tmp_path / form / name, rows.schema), rows)
+
+
 def test_workbooks_are_cleaned_as_one_table(spark, raw, tmp_path, capsys):
     rows = [tuple(None if value == "" else value for value in row) for row in raw.take(200)]
     (tmp_path / "in").mkdir()
