@@ -25,6 +25,8 @@ BROADCAST_KEYS = 1_000_000
 IDENTITY = ("doc_id", "text_hash")
 
 _ROW_BYTES = 64
+# A bitmap of hashed ids has at most so many rows of 64 bits.
+_BITMAP_ROWS = 1 << 19
 _DERIVED = {
     "doc_id": "bigint(doc_id)",
     "text_hash": "xxhash64(string(text))",
@@ -106,8 +108,15 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
 
 
 def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among those of ``ids``."""
-    wanted = _broadcast_if_few(ids.selectExpr("doc_id AS wanted"))
+    """The documents whose ``doc_id`` is among those of ``ids``.
+
+    Where the ids are too many to broadcast, a bitmap of them keeps nearly all other texts out of the shuffle.
+    """
+    wanted = ids.selectExpr("doc_id AS wanted")
+    if wanted.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    elif documents.select("doc_id").dtypes == ids.select("doc_id").dtypes:
+        documents = _with_hashed_ids(documents, ids)
     return documents.join(wanted, documents["doc_id"] == wanted["wanted"], "left_semi")
 
 
@@ -121,6 +130,15 @@ def among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return _match(documents, chosen, "left_semi")
 
 
+def _with_hashed_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id has the bit of one of these. Ids of different types would hash differently."""
+    row, bit = f"pmod(xxhash64(doc_id) >> 6, {_BITMAP_ROWS})", "shiftleft(1L, int(xxhash64(doc_id) & 63))"
+    bits = project(ids, [], {"_bitmap_row": row, "bit": bit})
+    bitmap = materialize(aggregate(bits, ["_bitmap_row"], {"_bitmap_bits": "bit_or(bit)"}))
+    is_set = F.expr(f"{row} = _bitmap_row AND (_bitmap_bits & {bit}) != 0")
+    return documents.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _match(documents: DataFrame, others: DataFrame, how: str) -> DataFrame:
     others = _broadcast_if_few(materialize(others.select(*IDENTITY)).toDF("other_id", "other_hash"))
     same_id = documents["doc_id"].cast("bigint").eqNullSafe(others["other_id"])

@@ -12,7 +12,7 @@ from riskloom.functions.sql import literal
 from riskloom.llm.corpus import IDENTITY, without
 from riskloom.llm.kneser_ney import KneserNeyModel
 from riskloom.operators.joins import attach
-from riskloom.storage import materialize, stage
+from riskloom.storage import materialize, release_buckets, stage
 
 # One trusted text in four sets the thresholds. Going by the text keeps copies on one side.
 _CALIBRATES = "pmod(xxhash64(string(text)), 4) = 0"
@@ -41,6 +41,8 @@ def classify_quality(
     model = KneserNeyModel.fit(trusted.where(f"NOT {_CALIBRATES}"))
     both = _marked(documents, "false").union(_marked(trusted.where(_CALIBRATES), "true"))
     scored = stage(model.perplexity(both, [*IDENTITY, "lang", "calibrates"]), "perplexities")
+    # The counts take nearly the disk of the corpus, which whatever follows needs for itself.
+    release_buckets(model.counts.pieces)
 
     examples, judged = scored.where("calibrates AND n_words > 0"), scored.where("NOT calibrates").drop("calibrates")
     for name in _BOUNDS:

@@ -4,8 +4,11 @@ import random
 
 import corpus_pipeline
 from riskloom import storage
+from riskloom.llm.corpus import with_ids
+from riskloom.llm.quality import classify_quality
 from riskloom.shipping import ship_package
-from tests.llm.support import documents
+from tests.llm.support import documents, prose
+from tests.support import column
 
 
 def test_the_quality_stage_leaves_less_than_four_times_its_text_on_disk(spark, tmp_path, monkeypatch):
@@ -21,3 +24,38 @@ def test_the_quality_stage_leaves_less_than_four_times_its_text_on_disk(spark, t
 
     assert corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).count() == len(texts)
     assert 0 < sum(size for *_, size in storage.walk(spark, str(tmp_path / "shared"))) < 4 * sum(map(len, texts))
+
+
+def test_verdicts_leave_no_n_gram_counts_on_disk(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [prose(seed, 40) for seed in range(20)]).selectExpr("*", "'xx' AS lang").coalesce(2)
+    numbers = iter(range(1000))
+    ship_package(spark)
+    monkeypatch.setattr(storage, "new_folder", lambda _, purpose: str(tmp_path / f"{purpose}-{next(numbers)}"))
+
+    assert classify_quality(docs, docs).count() == 20
+    assert list(tmp_path.glob("perplexities-*")) and not list(tmp_path.glob("counts-*"))
+
+
+def test_choosing_by_many_ids_shuffles_only_the_chosen_texts(spark, tmp_path, as_if_large):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty(30_000)
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        latest = map(stages.apply, range(min(stages.size(), 50)))
+        return {stage.stageId(): stage.shuffleWriteBytes() for stage in latest}
+
+    # The texts are made up for the test, from hashes that do not compress.
+    text = "array_join(transform(sequence(1, 32), word -> sha2(concat(id, ' ', word), 256)), ' ')"
+    spark.range(2000).selectExpr("id AS doc_id", f"{text} AS text").write.parquet(path := str(tmp_path / "documents"))
+    ids = spark.range(0, 4000, 20).selectExpr("explode(array(id, id, NULL)) AS doc_id")
+    earlier = max(shuffled_bytes())
+    chosen = with_ids(spark.read.parquet(path), ids).collect()
+
+    assert sorted(row.doc_id for row in chosen) == list(range(0, 2000, 20))
+    assert 0 < sum(size for stage, size in shuffled_bytes().items() if stage > earlier) < 2 * 2080 * len(chosen)
+
+
+def test_many_ids_of_another_type_choose_the_same_documents(spark, as_if_large):
+    chosen = with_ids(spark.range(50).toDF("doc_id"), spark.range(0, 50, 7).selectExpr("int(id) AS doc_id"))
+    assert sorted(column(chosen, "doc_id")) == list(range(0, 50, 7))
