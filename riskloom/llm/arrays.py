@@ -52,6 +52,23 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and the place that each came from. Equal ones keep their order.
+
+    Sorting values is much faster than ``argsort``, so each place rides in the low bits of its hash.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes.take(order)
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    by_all_bits = np.argsort(ordered, kind="stable")
+    return ordered[by_all_bits], order[by_all_bits]
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order of appearance, and the place of each value among them."""
     encoded = pa.array(values).dictionary_encode()

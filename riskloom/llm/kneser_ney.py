@@ -11,13 +11,14 @@ import math
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.frames import aggregate, measure
-from riskloom.llm.arrays import KeyMap, bounds_of, distinct, factorize, group_sums, mix, owners, run_starts
+from riskloom.llm.arrays import KeyMap, bounds_of, factorize, group_sums, mix, owners, run_starts, sort_hashes
 from riskloom.llm.corpus import Columns, map_batches
 from riskloom.llm.saving import load_arrays, save_arrays
 from riskloom.llm.sharded_counts import (
@@ -54,7 +55,7 @@ _FIRST_REPEAT, _REPEATS = 4, 32
 _FIRST_SHAPE = _FIRST_REPEAT + _REPEATS
 _SHAPE_TYPES = _FIRST_SHAPE + (1 << 11) - END
 _MASKS = {WORDS: -1, SHAPES: (1 << SHAPE_BITS) - 1}
-_SCORED_AT_ONCE = 1 << 15
+_TOKENS_AT_ONCE = 1 << 15
 _PHRASE_WORDS = 4
 _LONG_WORD = 24
 _BYTES_PER_TOKEN = 256
@@ -102,18 +103,16 @@ class Grams:
         tokens[places[:-1] + (owners(words.counts) + 1) * self.order - 1] = hashes << SHAPE_BITS | shapes
         return tokens, lengths
 
-    def longest(self, tokens: np.ndarray, root: int) -> np.ndarray:
-        """The longest n-gram of words or shapes that ends in each token but the begin marks, one per column."""
-        grams = np.lib.stride_tricks.sliding_window_view(tokens & _MASKS[root], self.order).T
-        return grams.compress(grams[-1] != BEGIN, axis=1)
-
     def windows(self, tokens: np.ndarray, shards: int, wanted: range) -> Columns:
         """Each wanted shard's different longest n-grams with the token after them, and how often they occur."""
-        pieces = []
+        pieces, is_wanted = [], np.isin(np.arange(shards), wanted)
         for root, mask in _MASKS.items():
-            padded = np.pad(tokens & mask, 1, constant_values=BEGIN)
-            spans = np.lib.stride_tricks.sliding_window_view(padded, self.order + 1).T
-            spans = spans[:, np.isin(np.arange(shards), wanted)[shard_of(_keys(spans[-3:-1], root), shards)]]
+            padded, chosen = np.pad(tokens & mask, 1, constant_values=BEGIN), []
+            pairs = np.lib.stride_tricks.sliding_window_view(padded, self.order + 1).T[-3:-1]
+            for first in range(0, pairs.shape[1], _TOKENS_AT_ONCE):
+                own_shards = shard_of(_keys(pairs[:, first : first + _TOKENS_AT_ONCE], root), shards)
+                chosen.append(first + np.flatnonzero(is_wanted.take(own_shards)))
+            spans = padded.take(np.concatenate(chosen) + np.arange(self.order + 1)[:, None])
             keys, spans, counts = _tally(_same_shard(_keys(spans, root), _keys(spans[-3:-1], root)), spans)
             for shard, own in shard_ranges(keys, shards):
                 vocabulary, numbers = factorize(spans[:, own].ravel())
@@ -128,7 +127,7 @@ class Grams:
         """
         by_root, parts = {}, [_NO_COUNTS]
         for (root,), vocabulary, counts, *numbers in map(unpack, pieces["columns"]):
-            by_root.setdefault(int(root), []).append((vocabulary[np.stack(numbers)], counts))
+            by_root.setdefault(int(root), []).append((vocabulary.take(np.stack(numbers)), counts))
         for root in list(by_root):
             spans, times = (np.concatenate(part, axis=-1) for part in zip(*by_root.pop(root), strict=True))
             for _, grams, counts in _adjusted_counts(spans[1:], times, root, shortest=3):
@@ -141,13 +140,15 @@ class Grams:
         return add_up(parts)
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """The n-grams of all orders in these tokens. A context is one of those too, or else begin marks."""
-        wanted = []
-        for root in _MASKS:
-            wanted += [_keys(np.full((size, 1), BEGIN), root) for size in range(1, self.order)]
-            for grams, _ in self._pieces(tokens, root):
-                wanted += [_keys(grams[first:], root) for first in range(self.order)]
-        return distinct(np.concatenate(wanted))
+        """The n-grams of words by length and place, then the different ones of shapes, then their contexts."""
+        shapes, _ = self._shape_grams(tokens)
+        of_shapes = [_keys(shapes[-size:end], SHAPES) for end in (None, -1) for size in range(1, self.order + 1)]
+        of_words = [hashes := mix(tokens + WORDS)]
+        # As in _keys, each hash extends that of the n-gram without its first word.
+        for size in range(2, self.order + 1):
+            hashes = mix(hashes[1:] + tokens[: 1 - size])
+            of_words.append(hashes if size == 2 else _same_shard(hashes, of_words[1][size - 2 :]))
+        return np.concatenate(of_words + of_shapes)
 
     def entries(self, counts: Counts) -> pa.Table:
         """Counts as rows of :attr:`KneserNeyModel.table`."""
@@ -169,42 +170,70 @@ class Grams:
 
     def probabilities(self, grams: np.ndarray, root: int, entries: "Entries") -> np.ndarray:
         """The probability of the last token of each longest n-gram, given the others."""
-        chances = np.full(grams.shape[1], 1 / self.token_types(root))
-        for order in range(1, self.order + 1):
-            ending, context = (entries.rows[_keys(grams[-order:end], root)] for end in (None, -1))
-            chances = entries.counts[ending] / entries.totals[context] + entries.backoffs[context] * chances
-        return chances
+        sizes = range(1, self.order + 1)
+        endings, contexts = ([entries.rows[_keys(grams[-size:end], root)] for size in sizes] for end in (None, -1))
+        return entries.interpolate(root, endings, contexts[1:], self.token_types(root))
 
-    def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: "Entries") -> Columns:
+    def measure(
+        self, tokens: np.ndarray, lengths: np.ndarray, entries: "Entries", rows: np.ndarray | None = None
+    ) -> Columns:
         """The words of each text, and its perplexities over them and its end."""
+        rows = entries.rows[self.keys(tokens)] if rows is None else rows
+        *words, shapes = np.split(rows, np.cumsum(len(tokens) - np.arange(self.order)))
+        endings, contexts = shapes.reshape(2, self.order, -1)
+        of_shapes = -np.log(entries.interpolate(SHAPES, endings, contexts[1:], self.token_types(SHAPES)))
+        surprises = {
+            "perplexity": self._word_surprises(words, entries)[tokens[self.order - 1 :] != BEGIN],
+            "shape_perplexity": of_shapes[self._shape_grams(tokens)[1]],
+        }
         predicted = lengths - self.order + 1
         columns = {"n_words": group_sums(tokens & _MASKS[SHAPES] > GOES_ON, bounds_of(lengths), np.int64)}
-        for name, root in (("perplexity", WORDS), ("shape_perplexity", SHAPES)):
-            pieces = self._pieces(tokens, root)
-            surprises = [-np.log(self.probabilities(grams, root, entries))[places] for grams, places in pieces]
-            columns[name] = np.exp(group_sums(np.concatenate(surprises), bounds_of(predicted)) / predicted)
+        for name, own in surprises.items():
+            columns[name] = np.exp(group_sums(own, bounds_of(predicted)) / predicted)
         return columns
 
-    def _pieces(self, tokens: np.ndarray, root: int) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
-        """Longest n-grams and each token's place among them. Those of shapes mostly repeat, and are listed once."""
-        for first in range(0, len(tokens) - self.order + 1, _SCORED_AT_ONCE):
-            grams, places = self.longest(tokens[first : first + _SCORED_AT_ONCE + self.order - 1], root), slice(None)
-            if root == SHAPES:
-                shifts = SHAPE_BITS * np.arange(self.order)[:, None]
-                different, places = factorize((grams << shifts).sum(axis=0))
-                grams = different >> shifts & _MASKS[SHAPES]
-            yield grams, places
+    def _word_surprises(self, rows: Sequence[np.ndarray], entries: "Entries") -> np.ndarray:
+        """The nats of each token that ends a longest n-gram. One token's n-grams are the contexts of the next."""
+        count = len(rows[-1])
+        surprises = np.empty(count)
+        for first in range(0, count, _TOKENS_AT_ONCE):
+            some = slice(first, first + _TOKENS_AT_ONCE)
+            endings, contexts = [own[-count:][some] for own in rows], [own[-count - 1 : -1][some] for own in rows[:-1]]
+            surprises[some] = -np.log(entries.interpolate(WORDS, endings, contexts, self.token_types(WORDS)))
+        return surprises
+
+    def _shape_grams(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different longest n-grams of shapes, one per column, and that of each token but the begin marks."""
+        shapes, shifts = tokens & _MASKS[SHAPES], SHAPE_BITS * np.arange(self.order)
+        packed = np.zeros(len(tokens) - self.order + 1, np.int64)
+        for first, shift in enumerate(shifts):
+            packed |= shapes[first : first + len(packed)] << shift
+        different, places = factorize(packed[shapes[self.order - 1 :] != BEGIN])
+        return different >> shifts[:, None] & _MASKS[SHAPES], places
 
 
 class Entries:
     """Rows of a model's table by key. A missing key has no count, and as a context it backs off in full."""
 
     def __init__(self, table: pa.Table):
-        self.rows = KeyMap(table["key"].to_numpy(), np.arange(len(table), dtype=np.int32), -1)
+        self.keys = table["key"].to_numpy()
+        self.roots = {root: np.flatnonzero(self.keys == root).max(initial=-1) for root in _MASKS}
         self.counts = np.append(table["discounted"].to_numpy(), 0)
         self.totals = np.append(table["total"].to_numpy(), 1)
         self.backoffs = np.append(table["backoff"].to_numpy(), 1)
 
+    @cached_property
+    def rows(self) -> KeyMap:
+        """The row of each key; -1 for a missing one."""
+        return KeyMap(self.keys, np.arange(len(self.keys), dtype=np.int32), -1)
+
+    def interpolate(self, root: int, endings: Sequence, contexts: Sequence, token_types: int) -> np.ndarray:
+        """Probabilities of tokens, from the rows of their n-grams and non-empty contexts, shortest first."""
+        chances = 1 / token_types
+        for ending, context in zip(endings, [self.roots[root], *contexts], strict=True):
+            chances = self.counts.take(ending) / self.totals.take(context) + self.backoffs.take(context) * chances
+        return chances
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -258,13 +287,15 @@ class KneserNeyModel:
         shards, size = settings.pop("shards"), settings.pop("size")
         return cls(Grams(**settings), ShardedCounts.store([pieces], shards), size)
 
-    def perplexity(self, documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    def perplexity(self, documents: DataFrame | list[DataFrame], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """The kept columns, ``n_words``, ``perplexity`` and ``shape_perplexity`` for every input row, repeated or not.
 
-        A null or empty text has the perplexities of ending at once.
+        A null or empty text has the perplexities of ending at once. A list of like tables gives what their
+        union would, in fewer scans.
         """
         added = "n_words bigint, perplexity double, shape_perplexity double"
-        return self.counts.score(documents, self.grams, added, keep, self.size)
+        tables = documents if isinstance(documents, list) else [documents]
+        return self.counts.score(tables, self.grams, added, keep, self.size)
 
 
 def _level(root: int, size: int) -> int:
@@ -306,8 +337,8 @@ def _loops(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     phrases, holders = hashes.copy(), owners(np.diff(bounds))
     for _ in range(_PHRASE_WORDS - 1):
         phrases[1:] = mix(phrases[:-1]) + hashes[1:]
-    order = np.argsort(phrases, kind="stable")
-    again = (np.diff(phrases[order]) == 0) & (np.diff(holders[order]) == 0)
+    phrases, order = sort_hashes(phrases)
+    again = (np.diff(phrases) == 0) & (np.diff(holders[order]) == 0)
     periods = np.zeros(len(hashes), np.int64)
     periods[order[1:][again]] = np.diff(order)[again]
     return np.where(periods > 0, _repeats(periods, bounds) // np.maximum(periods, 1), 0)
@@ -332,10 +363,10 @@ def _count_blocks(blocks: DataFrame, grams: Grams) -> ShardedCounts:
 
 def _tally(keys: np.ndarray, grams: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The different keys in ascending order, the n-gram of each, and its total weight or else its occurrences."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    keys, order = sort_hashes(keys)
+    starts = run_starts(keys)
     totals = np.diff(starts, append=len(keys)) if weights is None else np.add.reduceat(weights[order], starts)
-    return keys[order[starts]], grams[:, order[starts]], totals
+    return keys[starts], grams.take(order[starts], axis=1), totals
 
 
 def _adjusted_counts(
@@ -343,7 +374,7 @@ def _adjusted_counts(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Below the highest order, an n-gram counts its different predecessors, unless it begins a text."""
     predicted = longest[-1] != BEGIN
-    grams, counts = longest[:, predicted], times[predicted]
+    grams, counts = longest.compress(predicted, axis=1), times[predicted]
     while len(grams) >= shortest:
         keys, grams, counts = _tally(_keys(grams, root), grams, counts)
         yield keys, grams, counts
@@ -351,14 +382,16 @@ def _adjusted_counts(
 
 
 def _as_grams(keys: np.ndarray, level: int, counts: np.ndarray) -> Counts:
-    return np.broadcast_arrays(keys, level, counts, 0, 0, 0, 0)
+    return np.broadcast_arrays(keys, np.uint8(level), counts, 0, 0, 0, 0)
 
 
 def _as_contexts(contexts: np.ndarray, root: int, counts: np.ndarray) -> Counts:
     """What different n-grams with these contexts and counts add to the contexts."""
-    keys, places = factorize(_keys(contexts, root))
-    sums = (np.bincount(places, weights).astype(np.int64) for weights in (counts, counts == 1, counts == 2, counts > 2))
-    return np.broadcast_arrays(keys, _level(root, len(contexts)), 0, *sums)
+    keys, order = sort_hashes(_keys(contexts, root))
+    starts, counts = run_starts(keys), counts.take(order)
+    keys, bounds = keys.take(starts), np.append(starts, len(keys))
+    sums = (np.diff(bounds_of(weights).take(bounds)) for weights in (counts, counts == 1, counts == 2, counts > 2))
+    return np.broadcast_arrays(keys, np.uint8(_level(root, len(contexts))), 0, *sums)
 
 
 def _level_tallies(counts: Counts) -> pa.Table:

@@ -39,7 +39,7 @@ def classify_quality(
     that are null or blank are rejected.
     """
     model = KneserNeyModel.fit(trusted.where(f"NOT {_CALIBRATES}"))
-    both = _marked(documents, "false").union(_marked(trusted.where(_CALIBRATES), "true"))
+    both = [_marked(documents, "false"), _marked(trusted.where(_CALIBRATES), "true")]
     scored = stage(model.perplexity(both, [*IDENTITY, "lang", "calibrates"]), "perplexities")
     # The counts take nearly the disk of the corpus, which whatever follows needs for itself.
     release_buckets(model.counts.pieces)

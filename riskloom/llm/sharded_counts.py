@@ -14,12 +14,12 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.frames import measure
-from riskloom.llm.arrays import run_starts
+from riskloom.llm.arrays import distinct, run_starts, sort_hashes
 from riskloom.llm.corpus import Columns, annotate, map_batches, texts
 from riskloom.llm.token_join import one_by_one, token_blocks, unpack_block
 from riskloom.shipping import ship_package
@@ -33,8 +33,13 @@ PIECE = "shard int, columns array<binary>"
 
 # A large corpus is joined in so many passes, and a small one in fewer of about so much text.
 _PASSES, _PASS_TEXT_BYTES = 9, 48 << 20
+# A pass may exceed its share of the text by this factor, where that saves a pass.
+_PASS_SLACK = 1.05
 # Bounds what one shard is asked in one pass.
 _TEXT_BYTES_PER_SHARD = 32 << 20
+# Starting a Python task costs about as much as the work on one shard, or on a few megabytes of text.
+_SHARDS_PER_TASK, _TASK_TEXT_BYTES = 8, 32 << 20
+_SIEVE_MASK = (1 << 22) - 1
 _COLUMNS = pa.list_(pa.binary())
 
 # Ascending keys, a label of each, and any number of columns of counts.
@@ -48,13 +53,15 @@ class CountScorer(Protocol):
         """The integer tokens of all texts, end to end, and how many each text has."""
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """The different keys that these tokens need, in ascending order."""
+        """The keys that these tokens need, repeated or not, always in the same order."""
 
     def index(self, counts: Counts) -> object:
         """The counts in the form that :meth:`measure` takes."""
 
-    def measure(self, tokens: np.ndarray, lengths: np.ndarray, entries: object) -> Columns:
-        """Columns with one value per text."""
+    def measure(
+        self, tokens: np.ndarray, lengths: np.ndarray, entries: object, rows: np.ndarray | None = None
+    ) -> Columns:
+        """Columns with one value per text. ``rows`` may give the place of each key among the counts, or -1."""
 
 
 @dataclass(frozen=True)
@@ -63,47 +70,62 @@ class ShardedCounts:
 
     pieces: DataFrame
     shards: int
+    buckets: int
 
     @classmethod
     def store(cls, parts: Iterable[DataFrame], shards: int) -> "ShardedCounts":
         """Add up frames of :func:`count_pieces`, which are computed one after the other."""
+        parts = list(parts)
+        spark = parts[0].sparkSession
+        buckets = min(shards, _tasks(spark, shards / _SHARDS_PER_TASK))
 
         def merge(pieces):
             return count_pieces(_total(pieces), shards)
 
-        def merged(part: DataFrame) -> DataFrame:
-            ship_package(part.sparkSession)
-            return part.repartition(shards, "shard").groupBy("shard").applyInArrow(merge, PIECE)
-
-        return cls(stage_buckets(map(merged, parts), "counts", "shard", shards), shards)
+        ship_package(spark)
+        merged = (part.repartition(buckets, "shard").groupBy("shard").applyInArrow(merge, PIECE) for part in parts)
+        return cls(stage_buckets(merged, "counts", "shard", buckets), shards, buckets)
 
     def map_shards(self, work: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
         """What ``work`` makes of the counts of each shard."""
         return self.pieces.groupBy("shard").applyInArrow(lambda pieces: work(_total(pieces)), schema)
 
     def score(
-        self, documents: DataFrame, scorer: CountScorer, added: str, keep: Sequence[str], entries: int
+        self, tables: Sequence[DataFrame], scorer: CountScorer, added: str, keep: Sequence[str], entries: int
     ) -> DataFrame:
-        """One row per input row: the kept columns, then the ``added`` ones that the scorer measures.
+        """One row per row of the like tables: the kept columns, then the ``added`` ones that the scorer measures.
 
         ``entries`` is the number of keys. Up to :data:`BROADCAST_ENTRIES` are broadcast, and more are joined.
         """
+        documents = _union(tables)
         spark = documents.sparkSession
         if entries <= BROADCAST_ENTRIES:
             pieces = self.pieces.toArrow()
             shared = spark.sparkContext.broadcast(scorer.index(_total(pieces) if len(pieces) else ()))
             return annotate(documents, lambda text: scorer.measure(*scorer.tokenize(text), shared.value), added, keep)
 
-        identity = "string(text), doc_id" if "doc_id" in documents.columns else "string(text)"
         scored = []
         with releasing_shuffles(spark):
-            size = measure(documents, {"bytes": "sum(octet_length(string(text)))"})["bytes"] or 1
-            passes = math.ceil(max(min(size / _PASS_TEXT_BYTES, _PASSES), size / self.shards / _TEXT_BYTES_PER_SHARD))
-            for number in range(passes):
-                some = documents.where(f"pmod(xxhash64('pass', {identity}), {passes}) = {number}")
+            for some in self._passes(tables):
                 with staged_briefly(token_blocks(some, scorer.tokenize, keep, BLOCK_TOKENS), "blocks") as blocks:
                     scored.append(stage(self._join(blocks, scorer, _result(documents, keep, added)), "scores"))
-        return reduce(lambda some, more: some.union(more), scored)
+        return _union(scored)
+
+    def _passes(self, tables: Sequence[DataFrame]) -> Iterator[DataFrame]:
+        """The documents of each pass. Unless one pass takes them all, a pass scans only one of the tables."""
+        sizes = [measure(table, {"bytes": "sum(octet_length(string(text)))"})["bytes"] or 1 for table in tables]
+        total = sum(sizes)
+        wanted = math.ceil(max(min(total / _PASS_TEXT_BYTES, _PASSES), total / self.shards / _TEXT_BYTES_PER_SHARD))
+        if wanted == 1:
+            yield _union(tables)
+            return
+        for table, size in zip(tables, sizes, strict=True):
+            identity = "string(text), doc_id" if "doc_id" in table.columns else "string(text)"
+            passes = math.ceil(wanted * size / total / _PASS_SLACK)
+            # A pass takes little from each split, and every block, however small, asks every shard.
+            tasks = _tasks(table.sparkSession, size / passes / _TASK_TEXT_BYTES)
+            for number in range(passes):
+                yield table.where(f"pmod(xxhash64('pass', {identity}), {passes}) = {number}").coalesce(tasks)
 
     def _join(self, blocks: DataFrame, scorer: CountScorer, schema: StructType) -> DataFrame:
         """A block asks for each key once. Answers keep the order of the questions, so no key travels back."""
@@ -111,31 +133,25 @@ class ShardedCounts:
 
         def ask(batches):
             for block in one_by_one(batches):
-                asked = count_pieces([scorer.keys(unpack_block(block)[0])], shards).to_batches()[0]
+                asked = count_pieces([distinct(scorer.keys(unpack_block(block)[0]))], shards).to_batches()[0]
                 number = np.full(len(asked), block["block"][0].as_py())
                 yield {"block": number, "shard": asked["shard"], "columns": asked["columns"]}
 
         def answer(asked, pieces):
             if not len(asked) or not len(pieces):
                 return asked.slice(0, 0)
-            keys, *values = _total(pieces)
-            answers = []
-            for question in asked["columns"]:
-                (wanted,) = _counts(question)
-                places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = keys[places] == wanted
-                places = places[found]
-                answers.append(pack([found, *(column[places] for column in values)]))
-            return asked.set_column(2, "columns", pa.array(answers, _COLUMNS))
+            answers = _answers([_counts(question)[0] for question in asked["columns"]], pieces)
+            return asked.set_column(2, "columns", pa.array(list(answers), _COLUMNS))
 
         def finish(block, answers):
             tokens, lengths = unpack_block(block)
-            entries = scorer.index(_answered(scorer.keys(tokens), answers, shards))
+            counts, rows = _answered(*sort_hashes(scorer.keys(tokens)), answers, shards)
+            measured = scorer.measure(tokens, lengths, scorer.index(counts), rows)
             kept = block["rows"][0].values if "rows" in block.column_names else None
             columns = {} if kept is None else {field.name: kept.field(field.name) for field in kept.type}
-            return pa.Table.from_pydict(columns | dict(scorer.measure(tokens, lengths, entries)), arrow_schema)
+            return pa.Table.from_pydict(columns | dict(measured), arrow_schema)
 
-        asked = map_batches(blocks.drop("rows"), ask, f"block bigint, {PIECE}").repartition(shards, "shard")
+        asked = map_batches(blocks.drop("rows"), ask, f"block bigint, {PIECE}").repartition(self.buckets, "shard")
         answers = asked.groupBy("shard").cogroup(self.pieces.groupBy("shard")).applyInArrow(answer, asked.schema)
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
@@ -147,8 +163,9 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def shard_ranges(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     """Each shard that occurs among some ascending keys, with its stretch of them."""
-    numbers = shard_of(keys, shards)
-    return ((int(numbers[first]), slice(first, end)) for first, end in pairwise([*run_starts(numbers), len(keys)]))
+    lowest = -((-np.arange(shards) << SHARD_BITS) // shards) - (1 << SHARD_BITS - 1) << 64 - SHARD_BITS
+    bounds = pairwise([*np.searchsorted(keys, lowest).tolist(), len(keys)])
+    return ((shard, slice(first, end)) for shard, (first, end) in enumerate(bounds) if first < end)
 
 
 def count_pieces(counts: Counts, shards: int) -> pa.Table:
@@ -166,13 +183,18 @@ def add_up(parts: Iterable[Sequence[np.ndarray]]) -> Counts:
     columns = map(np.concatenate, zip(*parts, strict=True))
     keys = next(columns)
     order = np.argsort(keys, kind="stable")
-    fresh = np.zeros(len(keys), bool)
-    fresh[run_starts(keys[order])] = True
-    firsts, others, targets = order[fresh], order[~fresh], np.cumsum(fresh)[~fresh] - 1
-    totals = [keys[firsts]]
+    keys = keys.take(order)
+    starts, repeats = run_starts(keys), np.flatnonzero(keys[1:] == keys[:-1])
+    firsts, others, targets = order.take(starts), order.take(repeats + 1), repeats - np.arange(len(repeats))
+    totals = [keys.take(starts)]
     for number, column in enumerate(columns):
-        totals.append(column[firsts].astype(np.int64) if column[others].any() else column[firsts])
-        (np.add if number else np.maximum).at(totals[-1], targets, column[others])
+        total, more = column.take(firsts), column.take(others)
+        if not number:
+            np.maximum.at(total, targets, more)
+        elif more.any():
+            # Adding in place is only fast between equal types.
+            np.add.at(total := total.astype(np.int64, copy=False), targets, more.astype(np.int64, copy=False))
+        totals.append(total)
     return totals
 
 
@@ -182,7 +204,7 @@ def pack(columns: Iterable[np.ndarray]) -> list[bytes]:
     for column in columns:
         unsigned = column.astype(np.int64, copy=False).view(np.uint64)
         narrow = unsigned.astype(np.min_scalar_type(unsigned.max(initial=0)))
-        planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.tobytes()
+        planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.ravel()
         packed.append(len(column).to_bytes(4) + narrow.itemsize.to_bytes() + pa.compress(planes, "zstd", asbytes=True))
     return packed
 
@@ -197,6 +219,16 @@ def unpack(packed: pa.ListScalar) -> list[np.ndarray]:
     return columns
 
 
+def _tasks(spark: SparkSession, needed: float) -> int:
+    """At least so many tasks, in whole rounds of the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda some, more: some.union(more), frames)
+
+
 def _counts(piece: pa.ListScalar) -> Counts:
     gaps, *values = unpack(piece)
     return [np.cumsum(gaps, dtype=np.int64), *values]
@@ -206,13 +238,41 @@ def _total(pieces: pa.Table) -> Counts:
     return add_up(map(_counts, pieces["columns"]))
 
 
-def _answered(keys: np.ndarray, answers: pa.Table, shards: int) -> Counts:
-    """The counts of those of the keys that their shards know."""
+def _sieve(parts: Iterable[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives the places of all keys that are in one of the parts, and of a few others."""
+    present = np.zeros(_SIEVE_MASK + 1, bool)
+    for part in parts:
+        present[part & _SIEVE_MASK] = True
+    return lambda keys: np.flatnonzero(present.take(keys & _SIEVE_MASK))
+
+
+def _answers(questions: Sequence[np.ndarray], pieces: pa.Table) -> Iterator[list[bytes]]:
+    """For each list of keys, which of them a shard has, and their counts. Most of a shard is never asked for."""
+    maybe_asked, parts = _sieve(questions), []
+    for counts in map(_counts, pieces["columns"]):
+        places = maybe_asked(counts[0])
+        parts.append([column.take(places) for column in counts])
+    keys, *values = add_up(parts)
+    maybe_known = _sieve([keys])
+    for wanted in questions:
+        found, tried = np.zeros(len(wanted), bool), maybe_known(wanted)
+        places = np.minimum(np.searchsorted(keys, wanted[tried]), len(keys) - 1)
+        found[tried] = known = keys[places] == wanted[tried]
+        places = places[known]
+        yield pack([found, *(column.take(places) for column in values)])
+
+
+def _answered(wanted: np.ndarray, order: np.ndarray, answers: pa.Table, shards: int) -> tuple[Counts, np.ndarray]:
+    """The counts that the shards have for keys from :func:`sort_hashes`, and each key's place among them or -1."""
+    starts = run_starts(wanted)
+    keys, found = wanted.take(starts), np.zeros(len(starts), bool)
     ranges, parts = dict(shard_ranges(keys, shards)), {}
     for shard, answer in zip(answers["shard"].to_pylist(), answers["columns"], strict=True):
-        found, *values = unpack(answer)
-        parts[shard] = [keys[ranges[shard]][found.view(bool)], *values]
-    return [np.concatenate(column) for column in zip(*map(parts.get, sorted(parts)), strict=True)]
+        found[ranges[shard]], *parts[shard] = unpack(answer)
+    values = [np.concatenate(column) for column in zip(*map(parts.get, sorted(parts)), strict=True)]
+    rows = np.empty(len(wanted), np.int32)
+    rows[order] = np.repeat(np.cumsum(found, dtype=np.int32) * found - 1, np.diff(starts, append=len(wanted)))
+    return [keys.compress(found), *values] if values else (), rows
 
 
 def _result(documents: DataFrame, keep: Sequence[str], added: str) -> StructType:

@@ -12,6 +12,7 @@ import pytest
 from riskloom import storage
 from riskloom.functions.frames import small_frame
 from riskloom.llm import queries
+from riskloom.llm.arrays import KeyMap, sort_hashes
 from riskloom.llm.kneser_ney import BEGIN, END, SHAPE_BITS, SHAPES, WORDS, Entries, KneserNeyModel
 from riskloom.llm.quality import classify_quality
 from riskloom.llm.tables import load_corpus_table, trusted_documents
@@ -76,6 +77,26 @@ def test_the_next_token_has_a_proper_distribution(model):
             assert model.grams.probabilities(grams, root, entries).sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_scoring_looks_up_each_n_gram_of_words_once(model, monkeypatch):
+    entries, find, sizes = Entries(model.table.toArrow()), KeyMap.__getitem__, []
+    # The text is made up for the test, from random numbers.
+    text = " ".join(map(str, random.Random(0).choices(range(1000, 5000), k=100_000))) + " " + TRUSTED[-1]
+    tokens, lengths = model.grams.tokenize(pa.array([text]))
+    chances = model.grams.probabilities(np.array(trigrams(model, text, WORDS)).T, WORDS, entries)
+    monkeypatch.setattr(KeyMap, "__getitem__", lambda rows, keys: sizes.append(len(keys)) or find(rows, keys))
+
+    (perplexity,) = model.grams.measure(tokens, lengths, entries)["perplexity"]
+    assert perplexity == pytest.approx(math.exp(-np.log(chances).mean()), rel=1e-12)
+    assert sum(sizes) < 3.1 * len(tokens)
+
+
+@pytest.mark.parametrize(("size", "bits"), [(0, 63), (1, 63), (5000, 63), (5000, 16), (5000, 3)])
+def test_hashes_sort_stably_even_if_only_their_low_bits_differ(size, bits):
+    hashes = np.tile(np.random.default_rng(0).integers(-(2**bits), 2**bits, size), 2)
+    ordered, order = sort_hashes(hashes)
+    assert list(order) == list(np.argsort(hashes, kind="stable")) and list(ordered) == sorted(hashes)
+
+
 def test_every_word_of_a_large_vocabulary_is_likelier_than_an_unseen_one(spark):
     words = [f"a{number}zz" for number in range(40_000)]
     fitted = KneserNeyModel.fit(documents(spark, [" ".join(words)]))
