@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.functions import vector_to_array
 
 from riskloom.functions.frames import assign
 from riskloom.modeling import classifiers
@@ -113,6 +114,17 @@ def test_a_seeded_forest_depends_neither_on_the_cores_nor_on_the_layout(spark, m
     assert_same_rows(*scores, tolerance=0)
 
 
+def test_a_forest_scores_in_batches_exactly_as_mllib_does_row_by_row(spark):
+    inputs = planted(spark, 3000, "hash(id, 1) % 3 = 0")
+    forest = fit_classifier(training_rows(inputs.where("id % 2 = 0")), FOREST, {"trees": 7, "max_depth": 14})
+    inputs = assign(inputs, {"amount": "if(id % 100 = 1, float('nan'), amount)"})
+    scored = forest.add_probability(inputs)
+    expected = forest.model.transform(add_vector(inputs, ROLES.model_features))
+    expected = expected.select("id", vector_to_array("probability")[1].alias("probability"))
+    assert_same_rows(scored.select("id", "probability"), expected, tolerance=0)
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
     ("model_name", "settings"),
     [
