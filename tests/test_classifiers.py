@@ -6,7 +6,7 @@ from pyspark import SparkContext
 from pyspark.ml.functions import vector_to_array
 
 from riskloom.functions.frames import assign
-from riskloom.modeling import classifiers
+from riskloom.modeling import classifiers, tuning
 from riskloom.modeling.classifiers import BOOSTING, FOREST, LOGISTIC, TREE, fit_classifier, training_rows
 from riskloom.modeling.features import add_vector
 from riskloom.modeling.scoring import load_model, training_table
@@ -188,6 +188,20 @@ def test_grid_search_reports_each_folds_held_out_auc(spark, rows):
     assert_same_rows(searches[BOOSTING].classifier.add_probability(rows), refit.add_probability(rows))
 
 
+def test_forests_of_all_depths_come_from_one_fit_per_fold_and_keep_their_aucs(spark, monkeypatch):
+    rows, fits = training_rows(planted(spark, 1500, "pmod(hash(id, 1), 3000) < id")), []
+    monkeypatch.setattr(tuning, "fit_classifier", lambda *given: fits.append(given) or fit_classifier(*given))
+    search = grid_search(rows, {FOREST: {"max_depth": [3, 5, 8], "trees": [4]}})[FOREST]
+    assert len(fits) == 5 + 1
+
+    folded = add_folds(rows, ROLES.key, ROLES.target)
+    for trial in search.trials:
+        alone = fit_classifier(folded.where("fold != 3"), FOREST, trial.settings).model
+        scored = alone.transform(add_vector(folded.where("fold = 3"), ROLES.model_features))
+        scored = scored.select(vector_to_array("probability")[1].alias("probability"), ROLES.target).toPandas()
+        assert trial.fold_aucs[3] == pytest.approx(brute_force_auc(scored.probability, scored.fraud_result))
+
+
 def test_the_limits_bound_what_is_fitted_but_not_what_is_scored(spark):
     inputs = planted(spark, 3000, "hash(id, 1) % 2 = 0")
     limits = FitLimits(max_rows=40, max_search_rows=1, parallel_fits=1)
