@@ -23,7 +23,7 @@ from riskloom.llm.arrays import bounds_of, distinct, ranges, run_starts
 from riskloom.llm.corpus import IDENTITY, Columns, map_texts, texts, without
 from riskloom.llm.words import ALPHANUMERIC, Words
 from riskloom.shipping import ship_package
-from riskloom.storage import stage
+from riskloom.storage import small_batches, stage
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
 
@@ -80,7 +80,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """All columns of the rows that :func:`find_contamination` does not call contaminated."""
-    return without(documents, find_contamination(documents, benchmark, window, percent).where("contaminated"))
+    with small_batches(documents.sparkSession):
+        return without(documents, find_contamination(documents, benchmark, window, percent).where("contaminated"))
 
 
 def suffix_array(words: np.ndarray) -> np.ndarray:

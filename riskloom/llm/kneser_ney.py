@@ -28,16 +28,16 @@ from riskloom.llm.sharded_counts import (
     Counts,
     ShardedCounts,
     add_up,
-    count_pieces,
     pack,
     shard_of,
     shard_ranges,
+    short_pieces,
     unpack,
 )
 from riskloom.llm.token_join import one_by_one, token_blocks, unpack_block
 from riskloom.llm.words import Words
 from riskloom.sources.sinks import read_table, write_table
-from riskloom.storage import join, releasing_shuffles, staged_briefly
+from riskloom.storage import join, releasing_shuffles, small_batches, staged_briefly
 
 # A token is the hash of a word above its shape.
 SHAPE_BITS = 13
@@ -249,7 +249,7 @@ class KneserNeyModel:
         if not 2 <= order <= _MAX_ORDER:
             raise ValueError(f"Orders go from 2 to {_MAX_ORDER}")
         spark, grams = trusted.sparkSession, Grams(order)
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), small_batches(spark):
             with staged_briefly(token_blocks(trusted, grams.tokenize, (), BLOCK_TOKENS), "blocks") as blocks:
                 counts = _count_blocks(blocks, grams)
         sums = ("entries", "types", "total", "n1", "n2", "n3", "n4")
@@ -356,7 +356,7 @@ def _count_blocks(blocks: DataFrame, grams: Grams) -> ShardedCounts:
             return (grams.windows(unpack_block(block)[0], shards, wanted) for block in one_by_one(batches))
 
         by_shard = map_batches(blocks, cut, PIECE).groupBy("shard")
-        return by_shard.applyInArrow(lambda pieces: count_pieces(grams.count(pieces), shards), PIECE)
+        return by_shard.applyInArrow(lambda pieces: short_pieces(grams.count(pieces), shards), PIECE)
 
     return ShardedCounts.store((count(range(first, shards, passes)) for first in range(passes)), shards)
 

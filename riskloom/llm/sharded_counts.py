@@ -1,7 +1,7 @@
 """Counts by 64-bit key that outnumber the words of their corpus, and their join with documents.
 
 A Spark row for each key would take many times the disk of the corpus. Here a row holds the compressed
-columns of a whole range of keys, its shard. The table is bucketed by shard, so a join leaves it in
+columns of many keys of one range, its shard. The table is bucketed by shard, so a join leaves it in
 place, and large jobs run in passes that each give back their shuffle files before the next begins.
 """
 
@@ -23,7 +23,7 @@ from riskloom.llm.arrays import distinct, run_starts, sort_hashes
 from riskloom.llm.corpus import Columns, annotate, map_batches, texts
 from riskloom.llm.token_join import one_by_one, token_blocks, unpack_block
 from riskloom.shipping import ship_package
-from riskloom.storage import releasing_shuffles, stage, stage_buckets, staged_briefly
+from riskloom.storage import releasing_shuffles, small_batches, stage, stage_buckets, staged_briefly
 
 # So many leading bits of a key choose its shard.
 SHARD_BITS = 16
@@ -39,6 +39,8 @@ _PASS_SLACK = 1.05
 _TEXT_BYTES_PER_SHARD = 32 << 20
 # Starting a Python task costs about as much as the work on one shard, or on a few megabytes of text.
 _SHARDS_PER_TASK, _TASK_TEXT_BYTES = 8, 32 << 20
+# Keeps a row of counts under half a megabyte. Spark copies it many times, and larger copies make the heap grow.
+_PIECE_KEYS = 1 << 16
 _SIEVE_MASK = (1 << 22) - 1
 _COLUMNS = pa.list_(pa.binary())
 
@@ -80,7 +82,7 @@ class ShardedCounts:
         buckets = min(shards, _tasks(spark, shards / _SHARDS_PER_TASK))
 
         def merge(pieces):
-            return count_pieces(_total(pieces), shards)
+            return short_pieces(_total(pieces), shards)
 
         ship_package(spark)
         merged = (part.repartition(buckets, "shard").groupBy("shard").applyInArrow(merge, PIECE) for part in parts)
@@ -105,7 +107,7 @@ class ShardedCounts:
             return annotate(documents, lambda text: scorer.measure(*scorer.tokenize(text), shared.value), added, keep)
 
         scored = []
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), small_batches(spark):
             for some in self._passes(tables):
                 with staged_briefly(token_blocks(some, scorer.tokenize, keep, BLOCK_TOKENS), "blocks") as blocks:
                     scored.append(stage(self._join(blocks, scorer, _result(documents, keep, added)), "scores"))
@@ -178,6 +180,12 @@ def count_pieces(counts: Counts, shards: int) -> pa.Table:
     return pa.table({"shard": pa.array(list(pieces), pa.int32()), "columns": pa.array(list(pieces.values()), _COLUMNS)})
 
 
+def short_pieces(counts: Counts, shards: int) -> pa.Table:
+    """Like :func:`count_pieces`, but a large shard takes several rows."""
+    stretches = (slice(first, first + _PIECE_KEYS) for first in range(0, len(counts[0]) or 1, _PIECE_KEYS))
+    return pa.concat_tables(count_pieces([column[own] for column in counts], shards) for own in stretches)
+
+
 def add_up(parts: Iterable[Sequence[np.ndarray]]) -> Counts:
     """Each key of the parts once, with its largest label and the sums of its counts."""
     columns = map(np.concatenate, zip(*parts, strict=True))
