@@ -208,3 +208,14 @@ def test_the_limits_bound_what_is_fitted_but_not_what_is_scored(spark):
     search = grid_search(inputs, {TREE: {"max_depth": [None]}}, limits=limits)[TREE]
     assert 1 < search.classifier.model.numNodes < 2 * limits.max_rows
     assert search.best.fold_aucs == [0.5] * 5
+
+
+def test_a_forest_is_written_out_once_however_often_it_scores_and_never_after_loading(spark, tmp_path, monkeypatch):
+    rows, written, nodes_of = training_rows(planted(spark, 300, "id % 3 = 0")), [], classifiers.TreeNodes.of
+    monkeypatch.setattr(classifiers.TreeNodes, "of", lambda *given: written.append(given) or nodes_of(*given))
+    forest = fit_classifier(rows, FOREST, {"trees": 3, "max_depth": 3})
+    classifiers.save_classifier(spark, str(tmp_path), forest)
+    loaded = classifiers.load_classifier(spark, str(tmp_path))
+    first, *later = (column(model.add_probability(rows), "probability") for model in (forest, forest, loaded))
+    assert later == [first, first]
+    assert len(written) == 1
