@@ -1,5 +1,7 @@
 """Splits, the four classifiers and their tuning."""
 
+from threading import Event
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -219,3 +221,23 @@ def test_a_forest_is_written_out_once_however_often_it_scores_and_never_after_lo
     first, *later = (column(model.add_probability(rows), "probability") for model in (forest, forest, loaded))
     assert later == [first, first]
     assert len(written) == 1
+
+
+def test_a_fold_is_scanned_once_per_model_and_no_refit_waits_for_another_model(spark, monkeypatch):
+    rows, scans, refitted = training_rows(planted(spark, 300, "id < 100")), [], Event()
+
+    def fit(fitted_rows, name, *others):
+        if name == BOOSTING:
+            assert refitted.wait(120)
+        elif fitted_rows.count() == 300:
+            refitted.set()
+        return fit_classifier(fitted_rows, name, *others)
+
+    def score(entrants, *others):
+        scans.append(len(entrants))
+        return classifiers.score_side_by_side(entrants, *others)
+
+    monkeypatch.setattr(tuning, "fit_classifier", fit)
+    monkeypatch.setattr(tuning, "score_side_by_side", score)
+    grid_search(rows, {BOOSTING: {"trees": [1]}, TREE: {"max_depth": [1, 2]}})
+    assert scans == [2] * 5 + [1] * 5
